@@ -1,0 +1,43 @@
+"""Folders on whatever file system the cluster uses, reached through Hadoop's client."""
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    spark: SparkSession
+    path: str
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob, relative to it and sorted."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        found = self._file_system().globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+
+    def size_in_bytes(self) -> int:
+        return self._file_system().getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def create(self) -> None:
+        self._file_system().mkdirs(self._hadoop_path(self.path))
+
+    def create_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        file_system, path = self._file_system(), self._hadoop_path(self.path)
+        if file_system.exists(path):
+            raise FileExistsError(self.path)
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+
+    def move_to(self, target: str) -> None:
+        if not self._file_system().rename(self._hadoop_path(self.path), self._hadoop_path(target)):
+            raise OSError(f"could not move {self.path} to {target}")
+
+    def _hadoop_path(self, path: str):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+    def _file_system(self):
+        return self._hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -1,0 +1,86 @@
+"""Intermediate results, written where every executor can read them.
+
+A written table outlives the executor that computed it, ends the lineage of an iterative job, and
+has a measured size on which to base the choice of a join.
+"""
+
+import re
+import tempfile
+import uuid
+from dataclasses import dataclass, replace
+from functools import cache
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from plumbline.sources.folders import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+# Files can be far smaller than the rows they expand to, so the row count is limited as well.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+@cache
+def _folder_for_local_mode() -> str:
+    return tempfile.mkdtemp(prefix="plumbline-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder. Only a single-machine session may leave it unset."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return _folder_for_local_mode()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark)}/plumbline/{label}-{uuid.uuid4().hex}"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit for broadcast joins in bytes; negative if they are turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** " kmgtp".index(unit or " ")
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows that were written out, with what was measured on the way."""
+
+    rows: DataFrame
+    count: int
+    size_in_bytes: int
+    metrics: dict[str, Any]
+
+    @property
+    def fits_broadcast(self) -> bool:
+        limit = broadcast_limit(self.rows.sparkSession)
+        return self.count <= MAX_BROADCAST_ROWS and self.size_in_bytes <= limit
+
+    def reduced_to(self, rows: DataFrame) -> "Staged":
+        """A projection, filter or aggregate of these rows, which their size still bounds."""
+        return replace(self, rows=rows)
+
+
+def stage(rows: DataFrame, **metrics: Column) -> Staged:
+    """Compute the rows once and write them, taking the given aggregates in the same pass."""
+    spark = rows.sparkSession
+    folder = Folder(spark, new_folder(spark, "stage"))
+    folder.create_temporary()
+    observation = Observation()
+    measures = [metric.alias(name) for name, metric in metrics.items()]
+    observed = rows.observe(observation, F.count(F.lit(1)).alias("staged_rows"), *measures)
+    observed.write.mode("append").parquet(folder.path)
+    measured = dict(observation.get)
+    return Staged(
+        rows=spark.read.schema(rows.schema).parquet(folder.path),
+        count=measured.pop("staged_rows"),
+        size_in_bytes=folder.size_in_bytes(),
+        metrics=measured,
+    )
