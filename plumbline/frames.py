@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
-from plumbline.functions.values import quoted
+from plumbline.functions.values import column, comparable, groups_natively, quoted
 
 Tables = Mapping[str, DataFrame]
 
@@ -24,8 +24,7 @@ def session_of(tables: Tables) -> SparkSession:
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(nulls).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -39,7 +38,14 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
 
 
 def select_columns(table: DataFrame, names: Iterable[str]) -> DataFrame:
-    return table.select([quoted(name) for name in names])
+    return table.selectExpr([quoted(name) for name in names])
+
+
+def with_comparable_columns(table: DataFrame) -> DataFrame:
+    """The table with its maps and variants in a form that groups and hashes by content."""
+    fields = [field for field in table.schema if not groups_natively(field.dataType)]
+    forms = {field.name: comparable(column(field.name), field.dataType) for field in fields}
+    return table.withColumns(forms) if forms else table
 
 
 def names_of_type(table: DataFrame, accepts: Callable[[DataType], bool]) -> list[str]:

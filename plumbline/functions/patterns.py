@@ -11,14 +11,14 @@ KNOWN_PATTERNS = {
 }
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """The whole untrimmed text fits a known pattern's name or a regular expression."""
-    return text.rlike(rf"\A(?:{KNOWN_PATTERNS.get(pattern, pattern)})\z")
+def whole_text(pattern: str) -> str:
+    """A known pattern, or a regular expression, anchored so that no line break slips past."""
+    return rf"\A(?:{KNOWN_PATTERNS.get(pattern, pattern)})\z"
 
 
 def breaks(text: Column, pattern: str) -> Column:
     """The text is filled and does not fit. Nulls and empty strings have checks of their own."""
-    return (text != "") & ~matches(text, pattern)
+    return (text != "") & ~text.rlike(whole_text(pattern))
 
 
 def shape(text: Column) -> Column:

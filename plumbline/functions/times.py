@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampType
 
 # An ISO 8601 instant. The groups are the local time and the sign, hours and minutes of the offset.
 _INSTANT = (
@@ -27,14 +26,6 @@ def time_literal(moment: datetime | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def as_utc(value: Column, kind: DataType) -> Column:
-    """A date or timestamp of any kind as UTC. A date stands for its midnight."""
-    if isinstance(kind, TimestampType):
-        epoch = time_literal(datetime(1970, 1, 1))
-        return F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
-    return value.cast("timestamp_ntz")
-
-
 def hour_number(moment: Column) -> Column:
     """Whole hours since 1970."""
     return F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)

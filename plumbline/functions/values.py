@@ -1,6 +1,7 @@
 """What a column's type means for profiling, and how its values compare and print."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,13 +14,24 @@ def quoted(name: str) -> str:
 
 
 def column(name: str) -> Column:
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array, handed to the JVM in one piece where ``lit`` makes calls per element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
 def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def record_of(layout: T.StructType, **fields: Column | str | int) -> Column:
+    """A struct with the layout's names and types, in which the fields not given are null."""
+    null = F.lit(None)
+    return F.struct(*(F.lit(fields.get(name, null)) for name in layout.names)).cast(layout)
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The array of the labels whose condition holds, in the order given."""
     labels = [F.when(holds, label) for label, holds in conditions.items()]
@@ -27,10 +39,8 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def sentence(template: str, *values: Column) -> Column:
-    """The template with each ``{}`` replaced by a value as text."""
-    first, *rest = map(F.lit, template.split("{}"))
-    filled = (F.concat(value.cast("string"), text) for value, text in zip(values, rest, strict=True))
-    return F.concat(first, *filled)
+    """The template with each ``%s`` replaced by a value as text."""
+    return F.format_string(template, *(value.cast("string") for value in values))
 
 
 def or_false(condition: Column) -> Column:
@@ -57,18 +67,25 @@ def is_nested(kind: T.DataType) -> bool:
     return isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
 
 
-def _groups_natively(kind: T.DataType) -> bool:
+def groups_natively(kind: T.DataType) -> bool:
     if isinstance(kind, T.ArrayType):
-        return _groups_natively(kind.elementType)
+        return groups_natively(kind.elementType)
     if isinstance(kind, T.StructType):
-        return all(_groups_natively(field.dataType) for field in kind)
+        return all(groups_natively(field.dataType) for field in kind)
+    if isinstance(kind, T.StringType):
+        return kind == T.StringType()
     return not isinstance(kind, (T.MapType, T.VariantType))
 
 
 def comparable(value: Column, kind: T.DataType) -> Column:
-    """The value in a form that groups by content: maps as sorted entries, variants as JSON."""
-    if _groups_natively(kind):
+    """The value in a form that groups by its exact content.
+
+    Maps become sorted entries and variants JSON, and text loses any collation.
+    """
+    if groups_natively(kind):
         return value
+    if isinstance(kind, T.StringType):
+        return value.cast("string")
     if isinstance(kind, T.VariantType):
         return F.to_json(value)
     if isinstance(kind, T.ArrayType):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.frames import local_frame
 from plumbline.functions.patterns import shape
-from plumbline.functions.values import is_text, quoted
+from plumbline.functions.values import is_text, quoted, text_array
 from plumbline.operators.snapshots import shared_columns
 
 _SHAPE_KEY = ["column_name", "shape"]
@@ -15,7 +15,7 @@ _SHAPE_KEY = ["column_name", "shape"]
 
 def _shaped_values(table: DataFrame, names: Sequence[str]) -> DataFrame:
     values = F.array(*map(quoted, names)).cast("array<string>")
-    column_name = F.get(F.lit(list(names)).cast("array<string>"), "position")
+    column_name = F.get(text_array(names), "position")
     return (
         table.select(F.posexplode(values).alias("position", "value"))
         .where(F.col("value") != "")

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, TimestampType
 
 from plumbline.frames import emit, names_of_type
 from plumbline.functions.conditions import (
@@ -18,8 +18,8 @@ from plumbline.functions.conditions import (
     unlisted,
 )
 from plumbline.functions.exact import Number, as_decimal, exact_literal, percent
-from plumbline.functions.patterns import KNOWN_PATTERNS, breaks, matches
-from plumbline.functions.times import as_utc, hours_between, time_literal
+from plumbline.functions.patterns import KNOWN_PATTERNS, breaks, whole_text
+from plumbline.functions.times import hours_between, time_literal
 from plumbline.functions.values import column, comparable, is_temporal, is_text, join_form, record
 from plumbline.operators.tallies import count_profile, non_null_count, tally
 
@@ -123,9 +123,9 @@ def check_empty_strings(
 def detect_patterns(table: DataFrame, min_match_pct: Number = 90) -> DataFrame:
     """Text columns whose filled values mostly are emails, UUIDs or URLs, and how many are not."""
 
-    def measures(value: Column, _: DataType) -> dict[str, Column]:
-        fitting = {pattern: F.count_if(matches(value, pattern)) for pattern in KNOWN_PATTERNS}
-        return {"tested_count": F.count_if(value != ""), **fitting}
+    def measures(value: str, _: DataType) -> dict[str, str]:
+        fitting = {p: f"count_if({value} RLIKE r'{whole_text(p)}')" for p in KNOWN_PATTERNS}
+        return {"tested_count": f"count_if({value} <> '')", **fitting}
 
     def detection(pattern: str) -> Column:
         tested, fitting = F.col("tested_count"), F.col(pattern)
@@ -143,10 +143,16 @@ def detect_patterns(table: DataFrame, min_match_pct: Number = 90) -> DataFrame:
 
 
 def data_freshness(table: DataFrame, as_of: datetime, max_hours: int = STALE_HOURS) -> DataFrame:
-    """Date and time columns whose newest value is more than ``max_hours`` old."""
+    """Date and time columns whose newest value is more than ``max_hours`` old.
 
-    def measures(value: Column, kind: DataType) -> dict[str, Column]:
-        return {"newest_value": as_utc(F.max(value), kind)}
+    Everything is compared in UTC, and a date stands for its midnight.
+    """
+
+    def measures(value: str, kind: DataType) -> dict[str, str]:
+        if isinstance(kind, TimestampType):
+            epoch = "TIMESTAMP_NTZ '1970-01-01'"
+            return {"newest_value": f"timestampadd(MICROSECOND, unix_micros(max({value})), {epoch})"}
+        return {"newest_value": f"cast(max({value}) AS timestamp_ntz)"}
 
     return (
         tally(table, measures, names_of_type(table, is_temporal))

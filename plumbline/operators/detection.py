@@ -17,7 +17,7 @@ from plumbline.functions.conditions import (
 )
 from plumbline.functions.exact import exact_pct, percent
 from plumbline.functions.times import time_literal
-from plumbline.functions.values import record, sentence
+from plumbline.functions.values import record_of, sentence
 from plumbline.operators.checks import check_orphans
 from plumbline.operators.drift import (
     COLUMN_ADDED,
@@ -47,8 +47,7 @@ _SCHEMA_CHANGES = {
 
 
 def _finding(holds: Column, **fields: Column | str) -> Column:
-    texts = {name: F.lit(fields.get(name)).cast("string") for name in FINDING_BODY.names[2:]}
-    return F.when(holds, record(**texts))
+    return F.when(holds, record_of(FINDING_BODY[len(COLUMN_KEY) :], **fields))
 
 
 def detect_findings(history: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -73,10 +72,10 @@ def profile_findings(current: Run, baseline: Run, limits: Thresholds) -> DataFra
 
 
 def _schema_findings() -> list[Column]:
-    data_type, baseline_type = both("data_type")
+    (data_type, baseline_type), found = both("data_type"), schema_change()
     return [
         _finding(
-            schema_change() == change,
+            found == change,
             category="schema_change",
             severity=severity,
             message=message,
@@ -96,7 +95,7 @@ def _content_findings(limits: Thresholds) -> list[Column]:
             null_spike(nulls, baseline_nulls, limits.null_multiplier),
             category="null_anomaly",
             severity=F.when(nulls >= baseline_nulls * SEVERE_NULL_GROWTH, HIGH).otherwise(MEDIUM),
-            message=sentence("Nulls are {} times as common", null_growth(nulls, baseline_nulls)),
+            message=sentence("Nulls are %s times as common", null_growth(nulls, baseline_nulls)),
             detail=f"Up to {limits.null_multiplier} times the baseline rate is allowed",
             current_value=nulls,
             baseline_value=baseline_nulls,
@@ -105,7 +104,7 @@ def _content_findings(limits: Thresholds) -> list[Column]:
             mostly_empty(limits.empty_pct),
             category="empty_strings",
             severity=MEDIUM,
-            message=sentence("{} of {} values are empty strings", empties, non_null_count()),
+            message=sentence("%s of %s values are empty strings", empties, non_null_count()),
             detail=f"Up to {limits.empty_pct}% is allowed",
             current_value=percent(empties, non_null_count()),
         ),
@@ -126,7 +125,7 @@ def _volume_finding(limits: Thresholds) -> Column:
         volume_moved(rows, baseline_rows, limits.row_change_pct),
         category="row_count",
         severity=MEDIUM,
-        message=sentence("The table's size moved by {}%", volume_change(rows, baseline_rows)),
+        message=sentence("The table's size moved by %s%%", volume_change(rows, baseline_rows)),
         detail=f"Up to {limits.row_change_pct}% either way is allowed",
         current_value=rows,
         baseline_value=baseline_rows,
@@ -152,7 +151,7 @@ def foreign_key_findings(
             category="fk_mismatch",
             severity=HIGH,
             message=f"Some rows have no match in {key.target_table}.{key.target_column}",
-            detail=sentence("{} different values are missing there", F.col("values")),
+            detail=sentence("%s different values are missing there", F.col("values")),
             current_value=F.col("rows"),
         )
         parts.append(emit(totals, COLUMN_KEY, [finding]))

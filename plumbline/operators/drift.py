@@ -216,26 +216,26 @@ def list_failures(paired: DataFrame, limits: Thresholds, keep: Sequence[str] = (
         failure(
             "null_drift",
             null_spike(nulls, baseline_nulls, limits.null_multiplier),
-            sentence("Nulls went from {}% to {}%", exact_pct(baseline_nulls), exact_pct(nulls)),
+            sentence("Nulls went from %s%% to %s%%", exact_pct(baseline_nulls), exact_pct(nulls)),
             metric=null_growth(nulls, baseline_nulls),
         ),
         failure(
             "row_count_anomaly",
             volume_moved(*both("row_count"), limits.row_change_pct),
-            sentence("The table's size moved by {}%", change),
+            sentence("The table's size moved by %s%%", change),
             metric=change,
             column_name=F.lit(None).cast("string"),
         ),
         failure(
             "empty_strings",
             exceeds_percent(empties, non_null_count(), limits.empty_pct),
-            sentence("{}% of the values are empty strings", empty_rate),
+            sentence("%s%% of the values are empty strings", empty_rate),
             metric=empty_rate,
         ),
         failure(
             "schema_drift",
             schema_change() != COLUMN_ADDED,
-            sentence("This {} column is now {}", baseline_type, F.ifnull(data_type, F.lit("gone"))),
+            sentence("This %s column is now %s", baseline_type, F.ifnull(data_type, F.lit("gone"))),
             baseline_type=baseline_type,
             current_type=data_type,
         ),

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField
 
-from plumbline.frames import Tables, empty_frame, session_of, union_all
+from plumbline.frames import Tables, empty_frame, session_of, union_all, with_comparable_columns
 from plumbline.functions.values import (
-    comparable,
     is_integer,
     is_numeric,
     is_text,
     quoted,
+    text_array,
     text_form,
 )
 from plumbline.schemas import FREQUENCIES
@@ -66,29 +66,27 @@ def _count_cells(
     slots = {kind: f"slot_{index}" for index, kind in enumerate(names_by_type)}
     packed, unpacked, names = [], [], []
     for kind, slot in slots.items():
-        packed.append(F.array(*map(quoted, names_by_type[kind])).alias(slot))
-        cell = F.get(slot, F.col("position") - len(names)).cast(kind)
-        unpacked.append(comparable(cell, kind).alias(slot))
+        packed.append(F.expr(f"array({', '.join(map(quoted, names_by_type[kind]))}) AS {slot}"))
+        unpacked.append(f"get({slot}, position - {len(names)}) AS {slot}")
         names += names_by_type[kind]
 
     counted = (
-        table.select(*(group.alias(name) for name, group in by.items()), *packed)
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1))))
-        .select(*by, "position", *unpacked)
+        with_comparable_columns(table)
+        .select(*(group.alias(name) for name, group in by.items()), *packed)
+        .selectExpr("*", f"explode(sequence(0, {len(names) - 1})) AS position")
+        .selectExpr(*by, "position", *unpacked)
         .groupBy(*by, "position", *slots.values())
-        .agg(F.count("*").alias("n_records"))
+        .agg(F.expr("count(*) AS n_records"))
     )
 
-    texts = [text_form(F.col(slot), counted.schema[slot].dataType) for slot in slots.values()]
-    numbers = [F.col(slot).cast("double") for kind, slot in slots.items() if is_numeric(kind)]
-    filled = [F.when(F.isnotnull(slot), False) for slot in slots.values()]
-    empty = [F.col(slot) == "" for kind, slot in slots.items() if is_text(kind)]
+    texts = [text_form(F.expr(slot), counted.schema[slot].dataType) for slot in slots.values()]
+    numbers = [f"double({slot})" for kind, slot in slots.items() if is_numeric(kind)]
     return counted.select(
         *by,
-        F.get(F.lit(names), "position").alias("column_name"),
+        F.get(text_array(names), "position").alias("column_name"),
         F.coalesce(*texts).alias("value"),
-        F.coalesce(*numbers, F.lit(None).cast("double")).alias("number"),
-        F.coalesce(*filled, F.lit(True)).alias("is_null"),
-        F.coalesce(*empty, F.lit(False)).alias("is_empty"),
+        F.expr(f"coalesce({', '.join([*numbers, 'double(NULL)'])}) AS number"),
+        F.expr(f"{' AND '.join(f'{slot} IS NULL' for slot in slots.values())} AS is_null"),
+        F.expr(f"{slots.get(StringType(), 'NULL')} <=> '' AS is_empty"),
         "n_records",
     )

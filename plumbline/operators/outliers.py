@@ -1,16 +1,17 @@
 """Outlier bounds taken from the data itself."""
 
 import math
-import operator
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from plumbline.frames import Tables, local_frame
+from plumbline.frames import Tables, local_frame, names_of_type, select_columns
 from plumbline.functions.exact import FENCE_WIDTH, as_decimal, quartile_fences
+from plumbline.functions.values import is_numeric
 from plumbline.operators.percentiles import SortedValues
 from plumbline.schemas import COLUMN_KEY
 from plumbline.sources.scratch import stage
@@ -52,30 +53,20 @@ def outlier_scan(tables: Tables) -> DataFrame:
 class _Remainder:
     """The values of a column that are still in. They always are a range of its ranks."""
 
-    name: str
+    alias: str
     total: int
     first: int
     last: int
     passes: int = 0
     bounds: tuple[float, float] | None = None
 
-    def quartile_positions(self) -> list[Fraction]:
-        return [self.first + Fraction(q, 4) * (self.last - self.first) for q in (1, 3)]
-
-    def ranks(self, first: int, last: int) -> Column:
-        overlaps = (F.col("last_rank") >= first) & (F.col("first_rank") <= last)
-        return (F.col("column_name") == self.name) & overlaps
-
-    def around_quartiles(self) -> Column:
-        low, high = (self.ranks(math.floor(p), math.ceil(p)) for p in self.quartile_positions())
-        return low | high
+    def around_quartiles(self) -> str:
+        """A filter for the at most four values from which the quartiles are interpolated."""
+        return " OR ".join(self._ranks(math.floor(p), math.ceil(p)) for p in self._positions())
 
     def set_bounds(self, neighbours: list[Row]) -> None:
-        """Begin a pass with the values found around the quartile positions."""
-        own = [row for row in neighbours if row.column_name == self.name]
-
         def value_at(rank: int) -> Fraction:
-            number = next(row.number for row in own if row.first_rank <= rank <= row.last_rank)
+            (number,) = (row.number for row in neighbours if row.first_rank <= rank <= row.last_rank)
             return Fraction(as_decimal(number))
 
         def quartile(position: Fraction) -> Fraction:
@@ -84,54 +75,63 @@ class _Remainder:
 
         self.passes += 1
         self.bounds = None
-        if all(math.isfinite(row.number) for row in own):
-            p25, p75 = map(quartile, self.quartile_positions())
+        if all(math.isfinite(row.number) for row in neighbours):
+            p25, p75 = map(quartile, self._positions())
             if margin := (p75 - p25) * Fraction(FENCE_WIDTH):
                 self.bounds = float(p25 - margin), float(p75 + margin)
 
-    def too_low(self) -> Column:
-        return self.ranks(self.first, self.last) & (F.col("number") < self.bounds[0])
+    def innermost_outliers(self) -> str:
+        """A filter for each slice's last value below the bounds and first value above them."""
+        lower, upper = (f"{bound!r}D" for bound in self.bounds)
+        below = f"number < {lower} AND (next >= {lower} OR next IS NULL)"
+        above = f"number > {upper} AND (previous <= {upper} OR previous IS NULL)"
+        return f"{self._ranks(self.first, self.last)} AND ({below} OR {above})"
 
-    def too_high(self) -> Column:
-        return self.ranks(self.first, self.last) & (F.col("number") > self.bounds[1])
+    def drop(self, outliers: list[Row]) -> None:
+        for row in outliers:
+            if row.number < self.bounds[0]:
+                self.first = max(self.first, row.last_rank + 1)
+            else:
+                self.last = min(self.last, row.first_rank - 1)
+
+    def _positions(self) -> list[Fraction]:
+        return [self.first + Fraction(quarter, 4) * (self.last - self.first) for quarter in (1, 3)]
+
+    def _ranks(self, first: int, last: int) -> str:
+        return f"column_name = '{self.alias}' AND last_rank >= {first} AND first_rank <= {last}"
 
 
 def stable_outlier_bounds(table: DataFrame) -> DataFrame:
     """Per numeric column, drop the values outside the quartile bounds until none is left.
 
-    Bad values so stop widening the bounds that should catch them. The values are ranked once. A
-    pass then reads only the four next to the quartiles and those it drops, through filters that
-    skip the rest of the sorted files.
+    Bad values so stop widening the bounds that should catch them. The values are sorted and ranked
+    once. A pass is then two lookups without a shuffle, whose filters skip most of the sorted files.
     """
-    ranked = stage(SortedValues({"": table}).ranked()).rows
-    sizes = ranked.where(F.col("first_rank") == 0).select("column_name", "value_count").collect()
-    columns = {name: _Remainder(name, count, 0, count - 1) for name, count in sizes}
-
-    shrinking = list(columns.values())
+    names = {f"c{number}": name for number, name in enumerate(names_of_type(table, is_numeric))}
+    aliased = select_columns(table, names.values()).toDF(*names)
+    ranked = stage(SortedValues({"": aliased}).ranked()).rows
+
+    def find(filters: Iterable[str]) -> dict[str, list[Row]]:
+        found = defaultdict(list)
+        for row in ranked.where(" OR ".join(["false", *filters])).collect():
+            found[row.column_name].append(row)
+        return found
+
+    shrinking = columns = {
+        alias: _Remainder(alias, row.value_count, first=0, last=row.value_count - 1)
+        for alias, (row,) in find(["first_rank = 0"]).items()
+    }
     while shrinking:
-        wanted = reduce(operator.or_, (column.around_quartiles() for column in shrinking))
-        neighbours = ranked.where(wanted).collect()
-        for column in shrinking:
-            column.set_bounds(neighbours)
-        shrinking = _drop_outliers(ranked, {c.name: c for c in shrinking if c.bounds})
-
-    rows = []
-    for column in columns.values():
+        for alias, rows in find(c.around_quartiles() for c in shrinking.values()).items():
+            columns[alias].set_bounds(rows)
+        outliers = find(c.innermost_outliers() for c in shrinking.values() if c.bounds)
+        for alias, rows in outliers.items():
+            columns[alias].drop(rows)
+        shrinking = {alias: columns[alias] for alias in outliers}
+
+    results = []
+    for alias, column in columns.items():
         kept = column.last - column.first + 1
         bounds = column.bounds or (None, None)
-        rows.append((column.name, column.passes, *bounds, kept, column.total - kept))
-    return local_frame(table.sparkSession, rows, _STABLE_BOUNDS)
-
-
-def _drop_outliers(ranked: DataFrame, columns: dict[str, _Remainder]) -> list[_Remainder]:
-    """Narrow each column's ranks to its bounds, and return the columns that lost values."""
-    if not columns:
-        return []
-    too_low = reduce(operator.or_, (column.too_low() for column in columns.values()))
-    too_high = reduce(operator.or_, (column.too_high() for column in columns.values()))
-    counts = [F.sum(F.when(side, F.col("n_records")).otherwise(0)) for side in (too_low, too_high)]
-    dropped = ranked.where(too_low | too_high).groupBy("column_name").agg(*counts).collect()
-    for name, below, above in dropped:
-        columns[name].first += below
-        columns[name].last -= above
-    return [columns[name] for name, *_ in dropped]
+        results.append((names[alias], column.passes, *bounds, kept, column.total - kept))
+    return local_frame(table.sparkSession, results, _STABLE_BOUNDS)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from plumbline.frames import names_of_type
-from plumbline.functions.exact import is_finite, quartile_fences
-from plumbline.functions.values import column, is_integer, is_nested, is_numeric, is_text, text_form
+from plumbline.functions.exact import quartile_fences
+from plumbline.functions.values import column, is_integer, is_nested, is_numeric, is_text
 from plumbline.operators.percentiles import PERCENTILES
 from plumbline.operators.tallies import tally
 
@@ -16,26 +16,27 @@ from plumbline.operators.tallies import tally
 _LOG2_REGISTERS = 14
 
 
-def distinct_sketch(value: Column, kind: DataType) -> Column:
+def _distinct_sketch(value: str, kind: DataType) -> str:
     """A mergeable sketch of the non-null values.
 
-    It is fed hashes, because it accepts few types and would ignore the empty string.
+    It is fed hashes, because it accepts few types and would ignore the empty string. Nested values
+    are hashed as JSON, since the hash passes over nulls inside them.
     """
-    hashed = F.xxhash64(text_form(value, kind) if is_nested(kind) else value)
-    return F.hll_sketch_agg(F.when(F.isnotnull(value), hashed), _LOG2_REGISTERS)
+    content = f"to_json(array({value}))" if is_nested(kind) else value
+    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({content})), {_LOG2_REGISTERS})"
 
 
-def distinct_estimate(value: Column, kind: DataType) -> Column:
+def distinct_estimate(value: str, kind: DataType) -> str:
     """The estimated number of different non-null values, never more than there are values."""
-    return F.least(F.count(value), F.hll_sketch_estimate(distinct_sketch(value, kind)))
+    return f"least(count({value}), hll_sketch_estimate({_distinct_sketch(value, kind)}))"
 
 
 def estimate_distinct(table: DataFrame) -> DataFrame:
     """Each column's exact ``non_null_count`` and its ``distinct_estimate``."""
 
-    def measures(value: Column, kind: DataType) -> dict[str, Column]:
+    def measures(value: str, kind: DataType) -> dict[str, str]:
         estimate = distinct_estimate(value, kind)
-        return {"non_null_count": F.count(value), "distinct_estimate": estimate}
+        return {"non_null_count": f"count({value})", "distinct_estimate": estimate}
 
     return tally(table, measures).drop("row_count")
 
@@ -43,8 +44,8 @@ def estimate_distinct(table: DataFrame) -> DataFrame:
 def daily_sketches(table: DataFrame, loaded_at: str, names: Iterable[str]) -> DataFrame:
     """One count and one sketch per load day and named column, for ``roll_up_distinct``."""
 
-    def measures(value: Column, kind: DataType) -> dict[str, Column]:
-        return {"non_null_count": F.count(value), "sketch": distinct_sketch(value, kind)}
+    def measures(value: str, kind: DataType) -> dict[str, str]:
+        return {"non_null_count": f"count({value})", "sketch": _distinct_sketch(value, kind)}
 
     load_day = {"load_day": column(loaded_at).cast("date")}
     return tally(table, measures, names, by=load_day).drop("row_count")
@@ -73,13 +74,12 @@ def estimate_percentiles(table: DataFrame, rank_error: float = 0.001) -> DataFra
 
     Each percentile is a value of the column whose rank is off by at most ``rank_error`` × n.
     """
-    shares = F.lit([share / 100 for share in PERCENTILES.values()])
+    shares = ", ".join(str(share / 100) for share in PERCENTILES.values())
 
-    def measures(value: Column, _: DataType) -> dict[str, Column]:
-        number = value.cast("double")
-        finite = F.when(is_finite(number), number)
-        found = F.percentile_approx(finite, shares, round(1 / rank_error))
-        return {"value_count": F.count(finite), "found": found}
+    def measures(value: str, _: DataType) -> dict[str, str]:
+        finite = f"if(abs(double({value})) < double('inf'), double({value}), NULL)"
+        found = f"percentile_approx({finite}, array({shares}), {round(1 / rank_error)})"
+        return {"value_count": f"count({finite})", "found": found}
 
     named = [F.col("found")[index].alias(name) for index, name in enumerate(PERCENTILES)]
     lower, upper = quartile_fences(F.col("p25"), F.col("p75"))
@@ -97,12 +97,12 @@ def dominant_values(table: DataFrame, min_share: float = 0.01) -> DataFrame:
     than half of that. Counts are off by less than a tenth of it.
     """
     # The sketch errs by at most 3.5 / tracked of the values. One more is listed for null.
-    tracked, listed = F.lit(round(40 / min_share)), F.lit(round(2 / min_share) + 1)
+    tracked, listed = round(40 / min_share), round(2 / min_share) + 1
 
-    def measures(value: Column, _: DataType) -> dict[str, Column]:
-        top = F.call_function("approx_top_k", value, listed, tracked)
-        as_text = top.cast("array<struct<value:string,count_estimate:bigint>>")
-        return {"non_null_count": F.count(value), "top": as_text}
+    def measures(value: str, _: DataType) -> dict[str, str]:
+        top = f"approx_top_k({value}, {listed}, {tracked})"
+        as_text = f"cast({top} AS array<struct<value: string, count_estimate: bigint>>)"
+        return {"non_null_count": f"count({value})", "top": as_text}
 
     names = names_of_type(table, lambda kind: is_text(kind) or is_integer(kind))
     is_dominant = F.col("count_estimate") >= F.col("non_null_count") * (0.75 * min_share)

@@ -154,8 +154,8 @@ def judge_daily_loads(
     empties = exceeds_percent(F.col("empty_string_count"), non_null_count(), limits.empty_pct)
     found = F.array(
         F.when(volume, "row_count"),
-        F.when(nulls, sentence("null_drift:{}", name)),
-        F.when(name.isin(list(never_empty)) & empties, sentence("empty_strings:{}", name)),
+        F.when(nulls, sentence("null_drift:%s", name)),
+        F.when(name.isin(list(never_empty)) & empties, sentence("empty_strings:%s", name)),
     )
     reasons = F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_list("found")))))
     return (

@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumbline.functions.conditions import EMPTY_PCT, NULL_MULTIPLIER
 from plumbline.functions.exact import exact_pct, quartile_fences
-from plumbline.functions.values import or_false, record
+from plumbline.functions.values import or_false, record_of
 from plumbline.operators.runs import newest_runs, with_baseline
 from plumbline.schemas import COLUMN_KEY, RULE_ARGUMENTS, RULES
 
@@ -15,6 +16,7 @@ MAX_CATEGORY_VALUES = 20
 MAX_CATEGORY_PCT = 5
 
 RULE_KEY = [*COLUMN_KEY, "rule_kind"]
+_KIND_AND_ARGUMENTS = StructType([RULES["rule_kind"], *RULE_ARGUMENTS])
 
 
 def is_key() -> Column:
@@ -23,8 +25,7 @@ def is_key() -> Column:
 
 
 def _rule(kind: str, applies: Column, **arguments: Column) -> Column:
-    typed = {f.name: arguments.get(f.name, F.lit(None)).cast(f.dataType) for f in RULE_ARGUMENTS}
-    return F.when(applies, record(rule_kind=F.lit(kind), **typed))
+    return F.when(applies, record_of(_KIND_AND_ARGUMENTS, rule_kind=kind, **arguments))
 
 
 def suggest_rules(
@@ -48,7 +49,7 @@ def suggest_rules(
         & ~F.col("is_unique")
     )
 
-    key_rules = F.array(_rule("unique", is_key()), _rule("not_null", is_key()))
+    key_rules = F.array(_rule("unique", F.lit(True)), _rule("not_null", F.lit(True)))
     other_rules = F.array(
         _rule("not_null", (F.col("null_count") == 0) & (F.col("row_count") > 0)),
         _rule(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plumbline.frames import Tables, local_frame, select_columns, union_all
 from plumbline.functions.conditions import outside, rate_above, unlisted
-from plumbline.functions.values import column, or_false, record
+from plumbline.functions.values import column, or_false
 from plumbline.operators.checks import check_orphans
 from plumbline.operators.frequencies import value_frequencies
 from plumbline.operators.rules import UNKNOWN_TABLE, Rule, rules_for
@@ -18,6 +18,7 @@ PASS, FAIL, ERROR = "pass", "fail", "error"
 
 _ROW_KINDS = ("not_null", "outliers", "null_drift", "empty_strings")
 _VALUE_KINDS = ("unique", "accepted_values")
+_OUTCOME = "rule_id: long, failures: long, defect: string"
 
 
 def evaluate_suite(suite: DataFrame, tables: Tables) -> DataFrame:
@@ -35,7 +36,7 @@ def evaluate_suite(suite: DataFrame, tables: Tables) -> DataFrame:
             runnable[rule.table_name].append(rule)
 
     outcomes = [
-        local_frame(suite.sparkSession, defects, "rule_id long, failures long, defect string"),
+        local_frame(suite.sparkSession, defects, _OUTCOME),
         *(part for name in runnable for part in _count_failures(name, runnable[name], tables)),
     ]
     failures = F.col("failures")
@@ -89,9 +90,7 @@ def _failures_in_values(rule: Rule) -> Column:
 
 def _outcomes(rows: DataFrame, failures: dict[int, Column]) -> DataFrame:
     """Compute the rules' aggregates together and return one row for each rule."""
-    outcomes = [
-        record(rule_id=F.lit(rule_id).cast("long"), failures=count.cast("long"))
-        for rule_id, count in failures.items()
-    ]
-    together = rows.agg(F.array(*outcomes).alias("outcomes"))
-    return together.select(F.inline("outcomes"), F.lit(None).cast("string").alias("defect"))
+    no_defect = F.lit(None)
+    outcomes = [F.struct(F.lit(rule_id), count, no_defect) for rule_id, count in failures.items()]
+    together = F.array(*(outcome.cast(f"struct<{_OUTCOME}>") for outcome in outcomes))
+    return rows.agg(together.alias("outcomes")).select(F.inline("outcomes"))

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from plumbline.frames import union_all
+from plumbline.frames import union_all, with_comparable_columns
 from plumbline.functions.exact import percent_column
-from plumbline.functions.values import column, is_numeric, is_text
+from plumbline.functions.values import is_numeric, is_text, quoted, text_array
 from plumbline.operators.frequencies import column_groups
 
-Measures = Callable[[Column, DataType], dict[str, Column]]
+# Takes a column as SQL and its type, and gives named aggregates as SQL. Text reaches the JVM in one
+# call, where Column objects for a table of 200 columns would take tens of thousands.
+Measures = Callable[[str, DataType], dict[str, str]]
 
 
 def tally(
@@ -22,43 +24,39 @@ def tally(
 ) -> DataFrame:
     """Aggregate the named columns, or all, in one pass and return one row for each.
 
-    The result has the groups of ``by``, then ``column_name``, ``row_count`` and the aggregates that
-    ``measures`` builds from a column and its type. Works on streams too.
+    The result has the groups of ``by``, then ``column_name``, ``row_count`` and the measures. Works
+    on streams too.
     """
     groups = by or {}
     fields = list(table.schema) if names is None else [table.schema[name] for name in names]
+    grouped = with_comparable_columns(table).groupBy(*(groups[key].alias(key) for key in groups))
 
-    def aggregate(measured: dict[str, dict[str, Column]]) -> DataFrame:
+    def aggregate(measured: dict[str, dict[str, str]]) -> DataFrame:
         labels = list(next(iter(measured.values())))
-        arrays = [F.array(*(m[label] for m in measured.values())).alias(label) for label in labels]
+        lists = {label: ", ".join(each[label] for each in measured.values()) for label in labels}
+        arrays = [F.expr(f"array({items}) AS {label}") for label, items in lists.items()]
+        own_entries = [f"{label}[position] AS {label}" for label in labels]
         return (
-            table.groupBy(*(group.alias(name) for name, group in groups.items()))
-            .agg(F.count("*").alias("row_count"), *arrays)
-            .select("*", F.posexplode(F.lit(list(measured))).alias("position", "column_name"))
-            .select(
-                *groups,
-                "column_name",
-                "row_count",
-                *(F.get(label, "position").alias(label) for label in labels),
-            )
+            grouped.agg(F.expr("count(*) AS row_count"), *arrays)
+            .select("*", F.posexplode(text_array(measured)).alias("position", "column_name"))
+            .selectExpr(*groups, "column_name", "row_count", *own_entries)
         )
 
     if not fields:
-        return aggregate({"": measures(F.lit(None).cast("string"), StringType())}).limit(0)
+        return aggregate({"": measures("string(NULL)", StringType())}).limit(0)
     return union_all(
-        aggregate({field.name: measures(column(field.name), field.dataType) for field in group})
+        aggregate({field.name: measures(quoted(field.name), field.dataType) for field in group})
         for group in ([fields] if table.isStreaming else column_groups(fields))
     )
 
 
-def basic_measures(value: Column, kind: DataType) -> dict[str, Column]:
+def basic_measures(value: str, kind: DataType) -> dict[str, str]:
     """Nulls of any column, the range of a numeric one and the empty strings of a text one."""
-    no_number = F.lit(None).cast("double")
     return {
-        "null_count": F.count("*") - F.count(value),
-        "min_value": F.min(value).cast("double") if is_numeric(kind) else no_number,
-        "max_value": F.max(value).cast("double") if is_numeric(kind) else no_number,
-        "empty_string_count": F.count_if(value == "") if is_text(kind) else F.lit(0).cast("long"),
+        "null_count": f"count(*) - count({value})",
+        "min_value": f"double(min({value}))" if is_numeric(kind) else "double(NULL)",
+        "max_value": f"double(max({value}))" if is_numeric(kind) else "double(NULL)",
+        "empty_string_count": f"count_if({value} = '')" if is_text(kind) else "0L",
     }
 
 

@@ -18,7 +18,7 @@ from plumbline.streaming.runner import Monitor, Watch
 def watch_profile(rows: DataFrame, watch: Watch) -> Monitor:
     """Keep the profile of all rows so far. The state is a few counts and one sketch per column."""
 
-    def measures(value: Column, kind: DataType) -> dict[str, Column]:
+    def measures(value: str, kind: DataType) -> dict[str, str]:
         return {**basic_measures(value, kind), "distinct_estimate": distinct_estimate(value, kind)}
 
     def finish(totals: DataFrame) -> DataFrame:

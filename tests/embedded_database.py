@@ -1,0 +1,41 @@
+"""A throwaway SQL database inside Spark's own JVM. It starts no server and opens no port."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager, suppress
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+
+
+@dataclass(frozen=True)
+class Database:
+    spark: SparkSession
+    url: str
+    schema: str = "APP"
+
+    def connect(self, attribute: str = ""):
+        return self.spark._jvm.java.sql.DriverManager.getConnection(f"{self.url};{attribute}")
+
+    def execute(self, statement: str) -> None:
+        with closing(self.connect()) as connection:
+            connection.createStatement().execute(statement)
+
+    def load(self, name: str, rows: DataFrame) -> None:
+        rows.write.jdbc(self.url, f'"{name}"', mode="append")
+
+
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[Database]:
+    log_file = f"{tempfile.mkdtemp(prefix='derby-')}/derby.log"
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", log_file)
+    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex}")
+    database.connect("create=true").close()
+    try:
+        yield database
+    finally:
+        # Derby reports a successful drop by raising.
+        with suppress(Py4JJavaError):
+            database.connect("drop=true")
