@@ -7,7 +7,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from plumbline.functions.exact import Number, exact_literal, exact_pct, exceeds_percent, percent
+from plumbline.functions.exact import (
+    Number,
+    exact_literal,
+    exact_pct,
+    exceeds_percent,
+    hundredths,
+    percent,
+)
 from plumbline.functions.values import text_form
 
 # The default limits: how many times a null rate may grow and the rate below which growth is
@@ -33,9 +40,9 @@ DEFAULT_THRESHOLDS = Thresholds()
 
 def null_spike(current_pct: Column, baseline_pct: Column, multiplier: Number) -> Column:
     """The null rate is above the noise floor and above a multiple of a positive baseline."""
-    current, baseline = exact_pct(current_pct), exact_pct(baseline_pct)
+    current, baseline = hundredths(current_pct), hundredths(baseline_pct)
     grew = current > baseline * exact_literal(multiplier)
-    return (baseline > 0) & (current > NULL_FLOOR_PCT) & grew
+    return (baseline > 0) & (current > 100 * NULL_FLOOR_PCT) & grew
 
 
 def null_growth(current_pct: Column, baseline_pct: Column) -> Column:

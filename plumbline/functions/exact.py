@@ -6,6 +6,7 @@ becomes a double only for output.
 """
 
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ def as_decimal(number: Number) -> Decimal:
     return Decimal(str(number))
 
 
+def as_fraction(number: Number) -> Fraction:
+    return Fraction(as_decimal(number))
+
+
 def exact_literal(number: Number) -> Column:
     """A decimal literal, or a double for the infinite, huge and tiny numbers that have none."""
     written = as_decimal(number)
@@ -36,7 +41,7 @@ def exact_literal(number: Number) -> Column:
     return F.lit(float(number))
 
 
-def exact_measure(number: Column) -> Column:
+def _exact_measure(number: Column) -> Column:
     """A double as the decimal it prints as, to 12 places; null if it is too large or not finite."""
     return number.try_cast(_MEASURE)
 
@@ -46,6 +51,11 @@ def exact_pct(stored: Column) -> Column:
     return stored.try_cast("decimal(9,2)")
 
 
+def hundredths(stored: Column) -> Column:
+    """The same in whole hundredths, which is far cheaper where it is only compared."""
+    return F.rint(stored * 100).try_cast("long")
+
+
 def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
@@ -70,8 +80,8 @@ def quartile_fences(p25: Column, p75: Column) -> tuple[Column, Column]:
     """Outlier bounds, half even to 2 decimals; null unless the quartiles are finite and differ."""
 
     def beyond(near: Column, far: Column) -> Column:
-        start = exact_measure(near)
-        in_decimals = F.bround(start + (start - exact_measure(far)) * F.lit(FENCE_WIDTH), 2)
+        start = _exact_measure(near)
+        in_decimals = F.bround(start + (start - _exact_measure(far)) * F.lit(FENCE_WIDTH), 2)
         in_doubles = near + (near - far) * float(FENCE_WIDTH)
         return F.when(has_spread, F.coalesce(in_decimals.cast("double"), in_doubles))
 

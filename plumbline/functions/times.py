@@ -4,16 +4,14 @@
 shift values that fall into a daylight-saving gap. The expressions here never consult it.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO 8601 instant. The groups are the local time and the sign, hours and minutes of the offset.
-_INSTANT = (
-    r"\A(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
-    r"(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))\z"
-)
+# An ISO 8601 instant: a date, a time with up to six decimals, and Z or an offset.
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_INSTANT = rf"\A\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_CLOCK})\z"
 
 
 def naive_utc(moment: datetime) -> datetime:
@@ -42,10 +40,10 @@ def hour_start(moment: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Text like ``2025-03-20T09:32:30.94+02:00`` as UTC; null for anything else."""
-
-    def group(index: int) -> Column:
-        return F.regexp_extract(text, _INSTANT, index)
-
-    minutes = F.coalesce(group(3).try_cast("int") * 60 + group(4).try_cast("int"), F.lit(0))
-    offset = F.when(group(2) == "-", -1).otherwise(1) * minutes
-    return group(1).try_cast("timestamp_ntz") - F.make_dt_interval(mins=offset)
+    in_utc = text.endswith("Z")
+    local = F.left(text, F.length(text) - F.when(in_utc, len("Z")).otherwise(len("+hh:mm")))
+    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
+    ahead = hours * 60 + minutes
+    offset = F.when(in_utc, 0).when(F.substring(text, -6, 1) == "+", ahead).otherwise(-ahead)
+    instant = local.try_cast("timestamp_ntz") - F.lit(timedelta(minutes=1)) * offset
+    return F.when(text.rlike(_INSTANT), instant)

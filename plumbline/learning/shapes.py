@@ -5,22 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.frames import local_frame
+from plumbline.frames import local_frame, select_columns
 from plumbline.functions.patterns import shape
-from plumbline.functions.values import is_text, quoted, text_array
+from plumbline.functions.values import is_text
+from plumbline.operators.frequencies import value_frequencies
 from plumbline.operators.snapshots import shared_columns
 
 _SHAPE_KEY = ["column_name", "shape"]
 
 
 def _shaped_values(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    values = F.array(*map(quoted, names)).cast("array<string>")
-    column_name = F.get(text_array(names), "position")
-    return (
-        table.select(F.posexplode(values).alias("position", "value"))
-        .where(F.col("value") != "")
-        .select(column_name.alias("column_name"), shape(F.col("value")).alias("shape"), "value")
-    )
+    """The columns' different filled values, so that a common one is shaped only once."""
+    values = value_frequencies({"": select_columns(table, names)}).where(F.col("value") != "")
+    return values.select("column_name", shape(F.col("value")).alias("shape"), "value", "n_records")
 
 
 def learn_shapes(
@@ -31,7 +28,7 @@ def learn_shapes(
     A shape is usual if ``min_shape_pct`` of the filled values have it, so a column has at most 100.
     Columns whose usual shapes cover less than ``min_cover_pct`` are free text and are left out.
     """
-    counts = _shaped_values(table, names).groupBy(*_SHAPE_KEY).count()
+    counts = _shaped_values(table, names).groupBy(_SHAPE_KEY).agg(F.sum("n_records").alias("count"))
     totals = counts.groupBy("column_name").agg(F.sum("count").alias("total"))
     patterned = (
         counts.join(F.broadcast(totals), "column_name")
@@ -51,7 +48,7 @@ def unusual_shapes(table: DataFrame, learned: Mapping[str, Sequence[str]]) -> Da
         _shaped_values(table, list(learned))
         .join(F.broadcast(known), _SHAPE_KEY, "left_anti")
         .groupBy(*_SHAPE_KEY)
-        .agg(F.count("*").alias("n_records"), F.min("value").alias("example"))
+        .agg(F.sum("n_records").alias("n_records"), F.min("value").alias("example"))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.conditions import NULL_FLOOR_PCT
-from plumbline.functions.exact import FENCE_WIDTH, exact_pct
+from plumbline.functions.exact import FENCE_WIDTH, hundredths
 from plumbline.functions.times import time_literal
 from plumbline.operators.runs import newest_runs, table_row_counts
 from plumbline.schemas import COLUMN_KEY
@@ -60,8 +60,8 @@ def learned_null_limits(history: DataFrame, min_runs: int = MIN_TRAINING_RUNS) -
     """
     is_newest = F.col("profiled_at") == time_literal(newest_runs(history, 1)[0].at)
     # Quartiles and bounds of whole hundredths are eighths, which doubles hold exactly.
-    hundredths = (exact_pct(F.col("null_pct")) * 100).cast("int")
-    training = F.when(~is_newest, hundredths)
+    rate = hundredths(F.col("null_pct"))
+    training = F.when(~is_newest, rate)
     p25, p50, p75 = (F.col("quartiles")[index] for index in range(3))
     limit = F.greatest(p75 + (p75 - p25) * float(FENCE_WIDTH), F.lit(NULL_FLOOR_PCT * 100))
 
@@ -73,7 +73,7 @@ def learned_null_limits(history: DataFrame, min_runs: int = MIN_TRAINING_RUNS) -
         .agg(
             F.count(training).alias("training_runs"),
             F.percentile(training, [0.25, 0.5, 0.75]).alias("quartiles"),
-            F.max(F.when(is_newest, hundredths)).alias("current"),
+            F.max(F.when(is_newest, rate)).alias("current"),
         )
         .where(F.isnotnull("current") & (F.col("training_runs") >= min_runs))
         .select(

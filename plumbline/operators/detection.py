@@ -92,7 +92,7 @@ def _content_findings(limits: Thresholds) -> list[Column]:
     empties = F.col("empty_string_count")
     return [
         _finding(
-            null_spike(nulls, baseline_nulls, limits.null_multiplier),
+            null_spike(*both("null_pct"), limits.null_multiplier),
             category="null_anomaly",
             severity=F.when(nulls >= baseline_nulls * SEVERE_NULL_GROWTH, HIGH).otherwise(MEDIUM),
             message=sentence("Nulls are %s times as common", null_growth(nulls, baseline_nulls)),

@@ -1,23 +1,35 @@
 """Finding keys in tables that declare none."""
 
 import json
+import operator
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterable, Sequence
+from itertools import accumulate, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.frames import Tables, local_frame, names_of_type, session_of, union_all
+from plumbline.frames import (
+    Tables,
+    columns_of_type,
+    for_each_table,
+    local_frame,
+    select_columns,
+    session_of,
+    union_all,
+    with_comparable_columns,
+)
 from plumbline.functions.exact import percent_column
-from plumbline.functions.values import column, comparable, is_integer, quoted
+from plumbline.functions.values import is_integer, quoted
 from plumbline.operators.joins import lookup
 from plumbline.operators.suggest import MAX_CATEGORY_VALUES
+from plumbline.operators.tallies import count_profile, non_null_count
 from plumbline.schemas import COLUMN_KEY
-from plumbline.sources.scratch import Staged, stage
+from plumbline.sources.scratch import stage
 
-# Enough rows to show a repeat in nearly every set of columns with under a million combinations.
-_SCREENING_ROWS = 4_000
+# The sample shows a repeat in nearly every set of columns with under a million combinations.
+SAMPLE_ROWS = 4_000
+TRIAL_ROWS = 50_000
 
 _Positions = tuple[int, ...]
 
@@ -27,41 +39,29 @@ def discover_foreign_keys(
 ) -> DataFrame:
     """Pairs of integer columns in which one's values nearly all occur in a nearly unique other.
 
-    Columns with as few values as a category are not proposed. Values are grouped by the set of
-    columns that hold them, and only those sets are expanded into pairs of columns.
+    Columns with as few values as a category are not proposed. One shuffle finds, for each value,
+    the set of columns that hold it; only the different sets are expanded into pairs of columns.
     """
-    columns, cells = [], []
-    for name, table in tables.items():
-        integers = names_of_type(table, is_integer)
-        values = F.array(*map(quoted, integers)).cast("array<bigint>")
-        exploded = table.select(F.posexplode(values).alias("position", "value"))
-        cells.append(exploded.select((F.col("position") + len(columns)).alias("id"), "value"))
-        columns += [(len(columns) + i, name, integer) for i, integer in enumerate(integers)]
-
-    counts = union_all(cells).where(F.isnotnull("value")).groupBy("id", "value").count()
-    sizes = counts.groupBy("id").agg(
-        F.count("*").alias("distinct_count"), F.sum("count").alias("filled")
-    )
-    named = local_frame(session_of(tables), columns, "id int, table_name string, column_name string")
-    sizes = sizes.join(F.broadcast(named), "id")
-    distinct = F.col("distinct_count")
+    integers = columns_of_type(tables, is_integer)
+    columns = [(name, column) for name, table in integers.items() for column in table.columns]
+    ids = [(number, *names) for number, names in enumerate(columns)]
+    named = local_frame(session_of(tables), ids, "id int, table_name string, column_name string")
+    filled = for_each_table(integers, count_profile).select(*COLUMN_KEY, non_null_count().alias("n"))
+
+    sets = stage(_count_holder_sets(integers, len(columns))).rows
+    members = sets.withColumn("id", F.explode("ids"))
+    distinct, contained = F.col("distinct_count"), F.col("contained_count")
+    sizes = members.groupBy("id").agg(F.sum("count").alias("distinct_count")).join(named, "id")
     sources = sizes.where(distinct > MAX_CATEGORY_VALUES)
-    targets = sizes.where(distinct * 100 >= F.col("filled") * min_unique_pct).select(
-        F.col("id").alias("target_id"),
-        F.col("table_name").alias("target_table"),
-        F.col("column_name").alias("target_column"),
+    targets = (
+        sizes.join(filled, COLUMN_KEY)
+        .where(distinct * 100 >= F.col("n") * min_unique_pct)
+        .selectExpr("id AS target_id", "table_name AS target_table", "column_name AS target_column")
     )
-
-    holders = counts.groupBy("value").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    contained = F.col("contained_count")
     return (
-        holders.where(F.size("ids") > 1)
-        .groupBy("ids")
-        .count()
-        .withColumn("target_id", F.explode("ids"))
+        members.join(F.broadcast(sources), "id")
+        .withColumn("target_id", F.explode(F.array_remove("ids", F.col("id"))))
         .join(F.broadcast(targets), "target_id")
-        .withColumn("id", F.explode(F.array_remove("ids", F.col("target_id"))))
-        .join(F.broadcast(sources), "id")
         .groupBy(*COLUMN_KEY, "target_table", "target_column", "distinct_count")
         .agg(F.sum("count").alias("contained_count"))
         .where(contained * 100 >= distinct * min_contained_pct)
@@ -69,28 +69,55 @@ def discover_foreign_keys(
     )
 
 
+def _count_holder_sets(integers: Tables, width: int) -> DataFrame:
+    """How many values each set of columns, ``ids``, holds and no other. Sets travel as bits."""
+    cells, first_id = [], 0
+    for table in integers.values():
+        values = F.array(*map(quoted, table.columns)).cast("array<bigint>")
+        exploded = table.select(F.posexplode(values).alias("position", "value"))
+        cells.append(exploded.selectExpr(f"position + {first_id} AS id", "value"))
+        first_id += len(table.columns)
+
+    words = [f"bit_or(if(id div 64 = {n}, shiftleft(1L, id), 0))" for n in range(width // 64 + 1)]
+    ids = f"filter(sequence(0, {width}), id -> getbit(bits[int(id div 64)], id % 64) = 1)"
+    return (
+        union_all(cells)
+        .where(F.isnotnull("value"))
+        .groupBy("value")
+        .agg(F.expr(f"array({', '.join(words)}) AS bits"))
+        .groupBy("bits")
+        .count()
+        .selectExpr(f"{ids} AS ids", "count")
+    )
+
+
 def discover_composite_keys(table: DataFrame, max_columns: int = 3) -> DataFrame:
     """The minimal sets of columns that tell all of the table's different rows apart.
 
-    Grouping the table once per candidate would take hundreds of shuffles. Instead, a repeat within
-    a small sample rules out most candidates, and the rest are decided on the whole table in two.
+    Grouping the table once per candidate would take hundreds of shuffles. But one repeat rules a
+    candidate out, so repeats are first sought in a small sample, then among a share of the values,
+    and only the candidates that are left are tried on the whole table.
     """
     names = sorted(table.columns)
-    cells = [comparable(column(name), table.schema[name].dataType) for name in names]
-    rows = stage(
-        table.select(*(cell.alias(f"c{i}") for i, cell in enumerate(cells))).distinct(),
-        **{f"c{i}": F.approx_count_distinct(F.xxhash64(f"c{i}")) for i in range(len(names))},
-    )
+    aliases = [f"c{position}" for position in range(len(names))]
+    rows = stage(with_comparable_columns(select_columns(table, names)).toDF(*aliases).distinct())
     keys = {
         candidate
         for size in range(1, max_columns + 1)
         for candidate in combinations(range(len(names)), size)
     }
-    if rows.count > _SCREENING_ROWS:
-        sample = rows.rows.sample(fraction=_SCREENING_ROWS / rows.count, seed=0)
+    if rows.count > SAMPLE_ROWS:
+        sample = rows.rows.sample(fraction=SAMPLE_ROWS / rows.count, seed=0)
         keys -= _with_repeats(sample.withColumn("family", F.lit(0)), [sorted(keys)])
-    if keys:
-        keys -= _with_repeats_anywhere(rows, sorted(keys))
+
+    variety = rows.rows.agg(*(F.approx_count_distinct(F.xxhash64(a)) for a in aliases)).first()
+    trial_shares = [TRIAL_ROWS / rows.count] if rows.count > 4 * TRIAL_ROWS else []
+    for share in [*trial_shares, 1.0]:
+        families = defaultdict(list)
+        for candidate in sorted(keys):
+            families[_most_varied(candidate, variety, rows.count)].append(candidate)
+        if families:
+            keys -= _with_repeats(_suspects(rows.rows, families, share), list(families.values()))
 
     minimal = [
         (",".join(names[i] for i in key), len(key))
@@ -100,35 +127,30 @@ def discover_composite_keys(table: DataFrame, max_columns: int = 3) -> DataFrame
     return local_frame(table.sparkSession, minimal, "key_columns string, column_count int")
 
 
-def _with_repeats_anywhere(rows: Staged, candidates: Sequence[_Positions]) -> set[_Positions]:
-    """The candidates in which any two rows of the whole table agree.
+def _most_varied(candidate: _Positions, variety: Sequence[int], row_count: int) -> _Positions:
+    """The fewest columns of the candidate in which only a few rows are likely to agree."""
+    ordered = sorted(candidate, key=lambda position: -variety[position])
+    if variety[ordered[0]] >= 0.8 * row_count:
+        return (ordered[0],)
+    combinations_so_far = accumulate((variety[position] for position in ordered), operator.mul)
+    too_few = sum(possible < 20 * row_count for possible in combinations_so_far)
+    return tuple(ordered[: too_few + 1])
 
-    Such rows also agree in the candidate's most varied columns. Candidates that share those form a
-    family, for which one narrow shuffle of hashes finds the few rows worth comparing.
-    """
-    families = defaultdict(list)
-    for candidate in candidates:
-        families[_most_varied(rows, candidate)].append(candidate)
 
+def _suspects(rows: DataFrame, families: Iterable[_Positions], share: float) -> DataFrame:
+    """The rows that may agree with another in the columns that a family of candidates shares.
+
+    Only hashes of those columns are shuffled. Rows that agree have the same hash, so a share of the
+    hashes holds that share of the repeats, where a sample of rows would hold its square.
+    """
     hashes = [
-        F.xxhash64(F.lit(family), *(f"c{i}" for i in shared))
+        F.xxhash64(F.lit(family), *(f"c{position}" for position in shared))
         for family, shared in enumerate(families)
     ]
-    hashed = rows.rows.select("*", F.posexplode(F.array(*hashes)).alias("family", "hash"))
+    hashed = rows.select("*", F.posexplode(F.array(*hashes)).alias("family", "hash"))
+    hashed = hashed.where(F.col("hash") / 2.0**64 + 0.5 <= share)
     repeated = stage(hashed.groupBy("hash").count().where(F.col("count") > 1))
-    suspects = lookup(hashed, repeated, "hash").where(F.isnotnull("count"))
-    return _with_repeats(suspects, list(families.values()))
-
-
-def _most_varied(rows: Staged, candidate: _Positions) -> _Positions:
-    """The fewest columns of the candidate that may have about as many combinations as rows."""
-    chosen, possible = [], 1
-    for position in sorted(candidate, key=lambda i: -rows.metrics[f"c{i}"]):
-        chosen.append(position)
-        possible *= rows.metrics[f"c{position}"]
-        if possible >= 0.8 * rows.count:
-            break
-    return tuple(chosen)
+    return lookup(hashed, repeated, "hash").where(F.isnotnull("count"))
 
 
 def _with_repeats(rows: DataFrame, families: list[list[_Positions]]) -> set[_Positions]:

@@ -15,7 +15,8 @@ PROBLEM_KEY = [*COLUMN_KEY, "category"]
 
 def severity_rank(severity: str = "severity") -> Column:
     """1 for HIGH to 3 for LOW, spelled exactly so; null for anything else."""
-    return F.nullif(F.array_position(F.lit(list(SEVERITIES)), F.col(severity)), F.lit(0))
+    cases = (f"WHEN '{name}' THEN {rank}" for rank, name in enumerate(SEVERITIES, start=1))
+    return F.expr(f"CASE {severity} {' '.join(cases)} END")
 
 
 def empty_as_null(raw: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-
-from plumbline.frames import Tables, local_frame, names_of_type, select_columns
-from plumbline.functions.exact import FENCE_WIDTH, as_decimal, quartile_fences
-from plumbline.functions.values import is_numeric
-from plumbline.operators.percentiles import SortedValues
+from pyspark.sql.types import DataType
+
+from plumbline.frames import Tables, local_frame, names_of_type, select_columns, union_all
+from plumbline.functions.exact import FENCE_WIDTH, quartile_fences
+from plumbline.functions.values import is_numeric, quoted
+from plumbline.operators.percentiles import exact_percentiles, interpolate
+from plumbline.operators.sorted_values import ranked_values, sliced_values
+from plumbline.operators.tallies import tally
 from plumbline.schemas import COLUMN_KEY
 from plumbline.sources.scratch import stage
 
@@ -23,30 +26,35 @@ _STABLE_BOUNDS = (
 
 
 def outlier_scan(tables: Tables) -> DataFrame:
-    """Quartile bounds of every numeric column with a spread, and the values beyond them.
-
-    The tables are read once; the counts come from the same sorted values as the quartiles.
-    """
-    ordered = SortedValues(tables)
+    """Quartile bounds of every numeric column with a spread, and the values beyond them."""
     lower, upper = quartile_fences(F.col("p25"), F.col("p75"))
     bounds = (
-        ordered.percentiles()
+        exact_percentiles(tables)
         .select(*COLUMN_KEY, "value_count", "p25", "p75")
         .withColumns({"lower_bound": lower, "upper_bound": upper})
+        .where(F.isnotnull("lower_bound"))
     )
-
-    def values_where(beyond: Column) -> Column:
-        return F.sum(F.when(beyond, F.col("n_records")).when(~beyond, 0))
-
-    return (
-        ordered.values.join(F.broadcast(bounds), COLUMN_KEY)
-        .groupBy(*bounds.columns)
-        .agg(
-            values_where(F.col("number") < F.col("lower_bound")).alias("below_count"),
-            values_where(F.col("number") > F.col("upper_bound")).alias("above_count"),
+    bounded = bounds.collect()
+    counts = union_all(
+        _count_beyond(table, [row for row in bounded if row.table_name == name]).withColumn(
+            "table_name", F.lit(name)
         )
-        .where(F.isnotnull("below_count"))
+        for name, table in tables.items()
     )
+    return bounds.join(counts.drop("row_count"), COLUMN_KEY)
+
+
+def _count_beyond(table: DataFrame, bounds: list[Row]) -> DataFrame:
+    limits = {quoted(row.column_name): (row.lower_bound, row.upper_bound) for row in bounds}
+
+    def side(value: str, _: DataType) -> str:
+        lower, upper = (f"double('{limit}')" for limit in limits.get(value, (0, 0)))
+        return f"CASE WHEN {value} < {lower} THEN -1 WHEN {value} > {upper} THEN 1 END"
+
+    def measures(value: str, _: DataType) -> dict[str, str]:
+        return {"below_count": f"count_if({value} < 0)", "above_count": f"count_if({value} > 0)"}
+
+    return tally(table, measures, [row.column_name for row in bounds], prepare=side)
 
 
 @dataclass
@@ -65,13 +73,11 @@ class _Remainder:
         return " OR ".join(self._ranks(math.floor(p), math.ceil(p)) for p in self._positions())
 
     def set_bounds(self, neighbours: list[Row]) -> None:
-        def value_at(rank: int) -> Fraction:
-            (number,) = (row.number for row in neighbours if row.first_rank <= rank <= row.last_rank)
-            return Fraction(as_decimal(number))
+        def value_at(rank: int) -> float:
+            return next(row.number for row in neighbours if row.first_rank <= rank <= row.last_rank)
 
-        def quartile(position: Fraction) -> Fraction:
-            low, high = value_at(math.floor(position)), value_at(math.ceil(position))
-            return low + (high - low) * (position % 1)
+        def quartile(at: Fraction) -> Fraction:
+            return interpolate(value_at(math.floor(at)), value_at(math.ceil(at)), at)
 
         self.passes += 1
         self.bounds = None
@@ -109,7 +115,7 @@ def stable_outlier_bounds(table: DataFrame) -> DataFrame:
     """
     names = {f"c{number}": name for number, name in enumerate(names_of_type(table, is_numeric))}
     aliased = select_columns(table, names.values()).toDF(*names)
-    ranked = stage(SortedValues({"": aliased}).ranked()).rows
+    ranked = stage(ranked_values(sliced_values({"": aliased}))).rows
 
     def find(filters: Iterable[str]) -> dict[str, list[Row]]:
         found = defaultdict(list)

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from plumbline.frames import names_of_type
 from plumbline.functions.exact import quartile_fences
@@ -16,39 +16,41 @@ from plumbline.operators.tallies import tally
 _LOG2_REGISTERS = 14
 
 
-def _distinct_sketch(value: str, kind: DataType) -> str:
-    """A mergeable sketch of the non-null values.
+def hashed(value: str, kind: DataType) -> str:
+    """What a distinct sketch is fed, since it accepts few types and would ignore the empty string.
 
-    It is fed hashes, because it accepts few types and would ignore the empty string. Nested values
-    are hashed as JSON, since the hash passes over nulls inside them.
+    Nested values are hashed as JSON, because the hash passes over nulls inside them.
     """
     content = f"to_json(array({value}))" if is_nested(kind) else value
-    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({content})), {_LOG2_REGISTERS})"
+    return f"if({value} IS NULL, NULL, xxhash64({content}))"
 
 
-def distinct_estimate(value: str, kind: DataType) -> str:
+def _sketch(hashes: str) -> str:
+    return f"hll_sketch_agg({hashes}, {_LOG2_REGISTERS})"
+
+
+def distinct_estimate(hashes: str) -> str:
     """The estimated number of different non-null values, never more than there are values."""
-    return f"least(count({value}), hll_sketch_estimate({_distinct_sketch(value, kind)}))"
+    return f"least(count({hashes}), hll_sketch_estimate({_sketch(hashes)}))"
 
 
 def estimate_distinct(table: DataFrame) -> DataFrame:
     """Each column's exact ``non_null_count`` and its ``distinct_estimate``."""
 
-    def measures(value: str, kind: DataType) -> dict[str, str]:
-        estimate = distinct_estimate(value, kind)
-        return {"non_null_count": f"count({value})", "distinct_estimate": estimate}
+    def measures(value: str, _: DataType) -> dict[str, str]:
+        return {"non_null_count": f"count({value})", "distinct_estimate": distinct_estimate(value)}
 
-    return tally(table, measures).drop("row_count")
+    return tally(table, measures, prepare=hashed).drop("row_count")
 
 
 def daily_sketches(table: DataFrame, loaded_at: str, names: Iterable[str]) -> DataFrame:
     """One count and one sketch per load day and named column, for ``roll_up_distinct``."""
 
-    def measures(value: str, kind: DataType) -> dict[str, str]:
-        return {"non_null_count": f"count({value})", "sketch": _distinct_sketch(value, kind)}
+    def measures(value: str, _: DataType) -> dict[str, str]:
+        return {"non_null_count": f"count({value})", "sketch": _sketch(value)}
 
     load_day = {"load_day": column(loaded_at).cast("date")}
-    return tally(table, measures, names, by=load_day).drop("row_count")
+    return tally(table, measures, names, by=load_day, prepare=hashed).drop("row_count")
 
 
 def roll_up_distinct(sketches: DataFrame) -> DataFrame:
@@ -76,15 +78,19 @@ def estimate_percentiles(table: DataFrame, rank_error: float = 0.001) -> DataFra
     """
     shares = ", ".join(str(share / 100) for share in PERCENTILES.values())
 
+    def finite(value: str, kind: DataType) -> str:
+        # Zero times an infinity is NaN, so one test leaves out both.
+        is_float = isinstance(kind, (FloatType, DoubleType))
+        return f"nanvl({value} + {value} * 0D, NULL)" if is_float else f"double({value})"
+
     def measures(value: str, _: DataType) -> dict[str, str]:
-        finite = f"if(abs(double({value})) < double('inf'), double({value}), NULL)"
-        found = f"percentile_approx({finite}, array({shares}), {round(1 / rank_error)})"
-        return {"value_count": f"count({finite})", "found": found}
+        found = f"percentile_approx({value}, array({shares}), {round(1 / rank_error)})"
+        return {"value_count": f"count({value})", "found": found}
 
     named = [F.col("found")[index].alias(name) for index, name in enumerate(PERCENTILES)]
     lower, upper = quartile_fences(F.col("p25"), F.col("p75"))
     return (
-        tally(table, measures, names_of_type(table, is_numeric))
+        tally(table, measures, names_of_type(table, is_numeric), prepare=finite)
         .select("column_name", "value_count", *named)
         .withColumns({"lower_bound": lower, "upper_bound": upper})
     )

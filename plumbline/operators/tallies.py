@@ -1,5 +1,6 @@
 """Per-column aggregates whose state has a fixed size, so that no value is ever shuffled."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -21,31 +22,39 @@ def tally(
     measures: Measures,
     names: Iterable[str] | None = None,
     by: Mapping[str, Column] | None = None,
+    prepare: Callable[[str, DataType], str] = lambda value, kind: value,
 ) -> DataFrame:
     """Aggregate the named columns, or all, in one pass and return one row for each.
 
     The result has the groups of ``by``, then ``column_name``, ``row_count`` and the measures. Works
-    on streams too.
+    on streams too. ``prepare`` transforms each value first, in compiled code, which the arguments
+    of a sketch are not.
     """
     groups = by or {}
     fields = list(table.schema) if names is None else [table.schema[name] for name in names]
-    grouped = with_comparable_columns(table).groupBy(*(groups[key].alias(key) for key in groups))
-
-    def aggregate(measured: dict[str, dict[str, str]]) -> DataFrame:
-        labels = list(next(iter(measured.values())))
-        lists = {label: ", ".join(each[label] for each in measured.values()) for label in labels}
-        arrays = [F.expr(f"array({items}) AS {label}") for label, items in lists.items()]
-        own_entries = [f"{label}[position] AS {label}" for label in labels]
+    keys = {f"_group_{number}": group for number, group in enumerate(groups.values())}
+    keyed = with_comparable_columns(table.withColumns(keys) if keys else table)
+
+    def aggregate(columns: Mapping[str, tuple[str, DataType]]) -> DataFrame:
+        inputs, items = [], defaultdict(list)
+        for number, (value, kind) in enumerate(columns.values()):
+            inputs.append(f"{prepare(value, kind)} AS value_{number}")
+            for label, measure in measures(f"value_{number}", kind).items():
+                items[label].append(measure)
+        arrays = [F.expr(f"array({', '.join(items[label])}) AS {label}") for label in items]
         return (
-            grouped.agg(F.expr("count(*) AS row_count"), *arrays)
-            .select("*", F.posexplode(text_array(measured)).alias("position", "column_name"))
-            .selectExpr(*groups, "column_name", "row_count", *own_entries)
+            keyed.selectExpr(*keys, *inputs)
+            .groupBy(*keys)
+            .agg(F.expr("count(*) AS row_count"), *arrays)
+            .select("*", F.posexplode(text_array(columns)))
+            .selectExpr(*keys, "col", "row_count", *(f"{label}[pos]" for label in items))
+            .toDF(*groups, "column_name", "row_count", *items)
         )
 
     if not fields:
-        return aggregate({"": measures("string(NULL)", StringType())}).limit(0)
+        return aggregate({"": ("string(NULL)", StringType())}).limit(0)
     return union_all(
-        aggregate({field.name: measures(quoted(field.name), field.dataType) for field in group})
+        aggregate({field.name: (quoted(field.name), field.dataType) for field in group})
         for group in ([fields] if table.isStreaming else column_groups(fields))
     )
 

@@ -60,6 +60,16 @@ FREQUENCIES = _struct(
     n_records=_COUNT,
 )
 
+COLUMN_PERCENTILES = _struct(
+    table_name=_TEXT,
+    column_name=_TEXT,
+    value_count=_COUNT,
+    p25=_NUMBER,
+    p50=_NUMBER,
+    p75=_NUMBER,
+    p95=_NUMBER,
+)
+
 KEY_FLAGS = _struct(
     table_name=_TEXT,
     column_name=_TEXT,

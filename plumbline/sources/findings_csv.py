@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from plumbline.functions.values import is_text
 from plumbline.schemas import FINDINGS_AS_TEXT
 
-# RFC 4180 with a header. Spark's defaults would trim blanks and escape quotes with backslashes.
+# RFC 4180 with a header. Spark's defaults would trim blanks, escape quotes with backslashes and
+# swallow NUL characters inside quotes.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",

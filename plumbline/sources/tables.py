@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.frames import empty_frame, select_columns
-from plumbline.functions.values import quoted
+from plumbline.functions.values import or_false, quoted
 from plumbline.sources.folders import Folder
 
 _FULL, _PART = "full", "part"
@@ -140,5 +140,5 @@ class KeyedTable(_WrittenTable):
         return rows.select(
             *map(quoted, self.schema.names),
             F.lit(self._next_number()).cast("long").alias(self._WRITE),
-            withdrawn.alias(self._WITHDRAWN),
+            or_false(withdrawn).alias(self._WITHDRAWN),
         )

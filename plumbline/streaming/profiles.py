@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 from plumbline.functions.conditions import STALE_HOURS
 from plumbline.functions.times import hour_number, hour_start, hours_between, time_literal
 from plumbline.functions.values import column
-from plumbline.operators.sketches import distinct_estimate
+from plumbline.operators.sketches import distinct_estimate, hashed
 from plumbline.operators.tallies import basic_measures, null_pct, tally
 from plumbline.streaming.runner import Monitor, Watch
 
@@ -19,7 +19,8 @@ def watch_profile(rows: DataFrame, watch: Watch) -> Monitor:
     """Keep the profile of all rows so far. The state is a few counts and one sketch per column."""
 
     def measures(value: str, kind: DataType) -> dict[str, str]:
-        return {**basic_measures(value, kind), "distinct_estimate": distinct_estimate(value, kind)}
+        estimate = distinct_estimate(hashed(value, kind))
+        return {**basic_measures(value, kind), "distinct_estimate": estimate}
 
     def finish(totals: DataFrame) -> DataFrame:
         counts = ["column_name", "row_count", "null_count"]

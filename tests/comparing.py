@@ -6,8 +6,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TOLERANCE = 1e-9
-
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each Parquet table of the folder."""
@@ -30,21 +28,21 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
-def _same(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
-    return type(left) is type(right) and left == right
+def assert_rows(actual, expected, tolerance: float = 1e-11) -> None:
+    """Both hold the same rows equally often. Each is a DataFrame or an iterable of tuples."""
 
+    def same(left, right) -> bool:
+        if isinstance(left, float) and isinstance(right, float):
+            both_nan = math.isnan(left) and math.isnan(right)
+            return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+        return type(left) is type(right) and left == right
 
-def assert_rows(actual, expected) -> None:
-    """Both hold the same rows equally often. Each is a DataFrame or an iterable of tuples."""
     got, wanted = (
         sorted(map(_plain, side.collect() if isinstance(side, DataFrame) else side), key=_sort_key)
         for side in (actual, expected)
     )
     for left, right in zip(got, wanted, strict=False):
-        assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
+        assert len(left) == len(right) and all(map(same, left, right)), f"{left} != {right}"
     assert len(got) == len(wanted), f"{len(got)} rows, expected {len(wanted)}"
 
 
