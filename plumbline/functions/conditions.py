@@ -74,6 +74,6 @@ def outside(value: Column, lower: Number, upper: Number) -> Column:
 
 
 def unlisted(value: Column, kind: DataType, accepted: Sequence[str | None]) -> Column:
-    """The value is present and its text form is not accepted. A null in the list accepts nothing."""
+    """The value is present and its text form is not listed. A null in the list accepts nothing."""
     listed = [text for text in accepted if text is not None]
     return value.isNotNull() & ~text_form(value, kind).isin(listed)

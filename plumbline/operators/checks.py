@@ -150,8 +150,8 @@ def data_freshness(table: DataFrame, as_of: datetime, max_hours: int = STALE_HOU
 
     def measures(value: str, kind: DataType) -> dict[str, str]:
         if isinstance(kind, TimestampType):
-            epoch = "TIMESTAMP_NTZ '1970-01-01'"
-            return {"newest_value": f"timestampadd(MICROSECOND, unix_micros(max({value})), {epoch})"}
+            elapsed, epoch = f"unix_micros(max({value}))", "TIMESTAMP_NTZ '1970-01-01'"
+            return {"newest_value": f"timestampadd(MICROSECOND, {elapsed}, {epoch})"}
         return {"newest_value": f"cast(max({value}) AS timestamp_ntz)"}
 
     return (

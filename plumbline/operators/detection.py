@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.frames import Tables, emit, empty_frame, session_of, union_all
+from plumbline.frames import Tables, emit, empty_frame, session_of
 from plumbline.functions.conditions import (
     DEFAULT_THRESHOLDS,
     Thresholds,
@@ -33,6 +33,7 @@ from plumbline.operators.findings import HIGH, LOW, MEDIUM
 from plumbline.operators.runs import Run, newest_runs, with_baseline
 from plumbline.operators.tallies import non_null_count
 from plumbline.schemas import COLUMN_KEY, FINDING_BODY, FINDINGS
+from plumbline.sources.scratch import union_of_many
 from plumbline.sources.warehouse import Relation
 
 # A null rate that grew this many times is a HIGH finding.
@@ -155,4 +156,4 @@ def foreign_key_findings(
             current_value=F.col("rows"),
         )
         parts.append(emit(totals, COLUMN_KEY, [finding]))
-    return union_all(parts)
+    return union_of_many(parts)

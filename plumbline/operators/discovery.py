@@ -46,7 +46,6 @@ def discover_foreign_keys(
     columns = [(name, column) for name, table in integers.items() for column in table.columns]
     ids = [(number, *names) for number, names in enumerate(columns)]
     named = local_frame(session_of(tables), ids, "id int, table_name string, column_name string")
-    filled = for_each_table(integers, count_profile).select(*COLUMN_KEY, non_null_count().alias("n"))
 
     sets = stage(_count_holder_sets(integers, len(columns))).rows
     members = sets.withColumn("id", F.explode("ids"))
@@ -54,8 +53,8 @@ def discover_foreign_keys(
     sizes = members.groupBy("id").agg(F.sum("count").alias("distinct_count")).join(named, "id")
     sources = sizes.where(distinct > MAX_CATEGORY_VALUES)
     targets = (
-        sizes.join(filled, COLUMN_KEY)
-        .where(distinct * 100 >= F.col("n") * min_unique_pct)
+        sizes.join(for_each_table(integers, count_profile), COLUMN_KEY)
+        .where(distinct * 100 >= non_null_count() * min_unique_pct)
         .selectExpr("id AS target_id", "table_name AS target_table", "column_name AS target_column")
     )
     return (

@@ -61,9 +61,8 @@ def worst_first() -> list[Column]:
 
 def findings_report(findings: DataFrame) -> DataFrame:
     """The findings with their ``report_position``, counted from 1 in report order."""
-    return number_rows(findings, worst_first(), "report_position").select(
-        "report_position", *findings.columns
-    )
+    numbered = number_rows(findings, worst_first(), "report_position").rows
+    return numbered.select("report_position", *findings.columns)
 
 
 def findings_rollup(findings: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def chain_ends(parents: DataFrame) -> DataFrame:
     # Once no chain finds its end, all open ones run into loops. Once the smallest node on the
     # stretch ahead is the same for every doubling of that stretch, it is the smallest on the loop.
     while state.metrics["changed"]:
-        state = stage(_double_chains(state), changed=F.count_if("changed"))
+        earlier, state = state, stage(_double_chains(state), changed=F.count_if("changed"))
+        earlier.folder.remove()
 
     ended = F.isnotnull("outcome")
     return state.rows.select(
@@ -83,7 +84,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     routes = _stage_routes(_first_routes(links, sources), F.min)
     while routes.metrics["improved"]:
-        routes = _stage_routes(_extend_routes(routes, F.min), F.min)
+        routes = _extend_routes(routes, F.min)
     return routes.rows.where(F.isnull("target")).select("node", "distance", "source")
 
 
@@ -96,7 +97,7 @@ def longest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
     routes, open_before = _stage_routes(_first_routes(links, sources), F.max), None
     while routes.metrics["open"] not in (0, open_before):
         open_before = routes.metrics["open"]
-        routes = _stage_routes(_extend_routes(routes, F.max), F.max)
+        routes = _extend_routes(routes, F.max)
     return (
         routes.rows.groupBy("node")
         .agg(F.max("distance").alias("distance"), F.count("target").alias("open"))
@@ -125,7 +126,7 @@ def _stage_routes(routes: DataFrame, best: _Best) -> Staged:
     )
 
 
-def _extend_routes(routes: Staged, best: _Best) -> DataFrame:
+def _extend_routes(routes: Staged, best: _Best) -> Staged:
     """Continue every open route by what is known of its target.
 
     It gains the target's arrived route. It ends if the target has no open route, jumps along it if
@@ -139,16 +140,20 @@ def _extend_routes(routes: Staged, best: _Best) -> DataFrame:
         F.max(F.when(is_open, F.col("distance"))).alias("next_distance"),
     )
 
-    def route(holds: Column, target: Column, further: Column, source: str, is_new: bool) -> Column:
+    def route(target: Column, further: Column, source: str = "source") -> Column:
         distance = F.least(F.col("distance") + further, F.lit(_ENDLESS))
-        fields = record(target=target, distance=distance, source=F.col(source), is_new=F.lit(is_new))
-        return F.when(holds, fields)
+        is_new = F.lit(source != "source")
+        return record(target=target, distance=distance, source=F.col(source), is_new=is_new)
 
     ways_on = F.col("ways_on")
+    gained = route(F.lit(None), F.col("arrived.distance"), "arrived.source")
     candidates = [
-        route(~is_open | (ways_on > 1), F.col("target"), F.lit(0), "source", False),
-        route(ways_on == 1, F.col("next_target"), F.col("next_distance"), "source", False),
-        route(F.isnotnull("arrived"), F.lit(None), F.col("arrived.distance"), "arrived.source", True),
+        F.when(F.isnotnull("arrived"), gained),
+        F.when(ways_on == 1, route(F.col("next_target"), F.col("next_distance"))),
+        F.when(~is_open | (ways_on > 1), route(F.col("target"), F.lit(0))),
     ]
     targets = routes.reduced_to(known.withColumnRenamed("node", "target"))
-    return emit(lookup(routes.rows, targets, "target"), ["node"], candidates)
+    continued = emit(lookup(routes.rows, targets, "target"), ["node"], candidates)
+    extended = _stage_routes(continued, best)
+    routes.folder.remove()
+    return extended

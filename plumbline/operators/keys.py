@@ -7,10 +7,10 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.frames import local_frame, union_all
+from plumbline.frames import local_frame
 from plumbline.functions.values import column
 from plumbline.operators.checks import key_pair
-from plumbline.sources.scratch import broadcast_limit
+from plumbline.sources.scratch import broadcast_limit, union_of_many
 from plumbline.sources.warehouse import Relation
 
 _AUDIT = (
@@ -47,7 +47,7 @@ def audit_keys(
             labels = (relation.name, foreign.column, "foreign")
             audits.append(_audit(labels, counts, F.isnull("hit")))
     nulls_allowed = (F.col("key_kind") == "foreign") | (F.col("null_rows") == 0)
-    return union_all(audits).withColumn("holds", (F.col("bad_values") == 0) & nulls_allowed)
+    return union_of_many(audits).withColumn("holds", (F.col("bad_values") == 0) & nulls_allowed)
 
 
 def _key_counts(table: DataFrame, key: Column) -> DataFrame:

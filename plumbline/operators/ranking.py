@@ -1,4 +1,4 @@
-"""Numbering rows in a global order without gathering them in one task."""
+"""Putting rows in a global order without gathering them in one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -7,32 +7,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.frames import local_frame
-from plumbline.sources.scratch import stage
+from plumbline.sources.scratch import Staged, stage
 
 # monotonically_increasing_id keeps the row's index within its partition in this many low bits.
 _INDEX_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``orderBy`` with ties broken by input partition, so that even copies of a row are spread."""
+    keys = [*order, "_source"]
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    return sourced.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_source")
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Staged:
     """Add a column that numbers the rows 1, 2, 3 in the given order.
 
-    Rows are sorted into range partitions and stored with their index there; the partitions' sizes
-    give the offsets. Ties are broken by input partition, so even copies of one row are spread.
+    Sorted rows are stored with their index in their partition. The partitions' sizes, one number
+    each, give the offsets.
     """
-    keys = [*order, "_source"]
     index = F.monotonically_increasing_id().bitwiseAND(2**_INDEX_BITS - 1)
-    sliced = stage(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns({"_slice": F.spark_partition_id(), name: index + 1})
-        .drop("_source")
-    ).rows
-    sizes = dict(sorted(sliced.groupBy("_slice").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
+    place = {"_slice": F.spark_partition_id(), name: index}
+    sliced = stage(sort_rows(rows, order).withColumns(place))
+    sizes = dict(sorted(sliced.rows.groupBy("_slice").count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=1), strict=False)
     offsets = local_frame(rows.sparkSession, starts, "_slice int, _start bigint")
-    return (
-        sliced.join(F.broadcast(offsets), "_slice")
+    return sliced.reduced_to(
+        sliced.rows.join(F.broadcast(offsets), "_slice")
         .withColumn(name, F.col(name) + F.col("_start"))
         .drop("_slice", "_start")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from decimal import Decimal
+from decimal import Context, Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,8 @@ class Rule:
             return as_decimal(EMPTY_PCT if self.max_pct is None else self.max_pct)
         given = self.threshold_multiplier
         multiplier = NULL_MULTIPLIER if given is None else given
-        return as_decimal(self.baseline_pct) * as_decimal(multiplier)
+        # Without traps, zero times infinity is NaN, which no rate exceeds.
+        return Context(traps=[]).multiply(as_decimal(self.baseline_pct), as_decimal(multiplier))
 
     def defect(self, tables: Tables) -> str | None:
         """Why the rule cannot run on these tables, judged from their schemas; None if it can."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.times import time_literal
 from plumbline.operators.ranking import number_rows
 from plumbline.schemas import COLUMN_KEY, HISTORY_KEY, PROFILE
+from plumbline.sources.scratch import Staged
 
 BASELINE = "baseline_"
 
@@ -57,7 +58,7 @@ def baseline_per_table(history: DataFrame) -> DataFrame:
     return baselines.select(*history.columns, "current_at")
 
 
-def run_calendar(history: DataFrame) -> DataFrame:
+def run_calendar(history: DataFrame) -> Staged:
     """Every run time with its ``age``: 1 for the newest run, 2 for the one before, and so on."""
     return number_rows(history.select("profiled_at").distinct(), [F.desc("profiled_at")], "age")
 

@@ -6,13 +6,14 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.frames import Tables, local_frame, select_columns, union_all
+from plumbline.frames import Tables, local_frame, select_columns
 from plumbline.functions.conditions import outside, rate_above, unlisted
 from plumbline.functions.values import column, or_false
 from plumbline.operators.checks import check_orphans
 from plumbline.operators.frequencies import value_frequencies
 from plumbline.operators.rules import UNKNOWN_TABLE, Rule, rules_for
 from plumbline.schemas import COLUMN_KEY, FREQUENCIES
+from plumbline.sources.scratch import union_of_many
 
 PASS, FAIL, ERROR = "pass", "fail", "error"
 
@@ -40,7 +41,7 @@ def evaluate_suite(suite: DataFrame, tables: Tables) -> DataFrame:
         *(part for name in runnable for part in _count_failures(name, runnable[name], tables)),
     ]
     failures = F.col("failures")
-    return suite.join(union_all(outcomes), "rule_id", "left").select(
+    return suite.join(union_of_many(outcomes), "rule_id", "left").select(
         "rule_id",
         *COLUMN_KEY,
         "rule_kind",

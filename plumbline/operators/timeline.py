@@ -21,17 +21,18 @@ from plumbline.functions.exact import Number, exceeds_percent
 from plumbline.functions.times import hours_between, time_literal
 from plumbline.functions.values import record
 from plumbline.operators.drift import COLUMN_REMOVED, TYPE_CHANGED, both, is_all_null, list_failures
+from plumbline.operators.joins import lookup
 from plumbline.operators.runs import newest_runs, run_calendar, table_row_counts, with_baseline
 from plumbline.operators.tallies import non_null_count
 from plumbline.schemas import COLUMN_KEY
+from plumbline.sources.scratch import Staged
 
 
-def _with_run_before(
-    rows: DataFrame, calendar: DataFrame, keys: Sequence[str], how: str
-) -> DataFrame:
+def _with_run_before(rows: DataFrame, calendar: Staged, keys: Sequence[str], how: str) -> DataFrame:
     """Pair the rows of every run with those of the run just before, in one join."""
-    aged = rows.join(calendar, "profiled_at").drop("profiled_at")
-    return with_baseline(aged, aged.withColumn("age", F.col("age") - 1), how, [*keys, "age"])
+    aged = lookup(rows, calendar, "profiled_at").drop("profiled_at")
+    one_later = aged.where(F.col("age") > 1).withColumn("age", F.col("age") - 1)
+    return with_baseline(aged, one_later, how, [*keys, "age"])
 
 
 def _too_many_empties(limit_pct: Number) -> Column:
@@ -41,8 +42,8 @@ def _too_many_empties(limit_pct: Number) -> Column:
 def drift_backfill(history: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """What the catch-all check would have reported after each run."""
     calendar = run_calendar(history)
-    paired = _with_run_before(history, calendar, COLUMN_KEY, "full").join(calendar, "age")
-    return list_failures(paired, limits, keep=["profiled_at"])
+    paired = _with_run_before(history, calendar, COLUMN_KEY, "full")
+    return list_failures(lookup(paired, calendar, "age"), limits, keep=["profiled_at"])
 
 
 def threshold_sweep(
@@ -86,11 +87,9 @@ def threshold_sweep(
 def profile_coverage(history: DataFrame, max_hours: int = STALE_HOURS) -> DataFrame:
     """Per table, the runs it was in and missed since its first, and how far it lags the newest."""
     calendar = run_calendar(history)
-    (newest,) = newest_runs(calendar, 1)
+    (newest,) = newest_runs(calendar.rows, 1)
     return (
-        history.select("table_name", "profiled_at")
-        .distinct()
-        .join(calendar, "profiled_at")
+        lookup(history.select("table_name", "profiled_at").distinct(), calendar, "profiled_at")
         .groupBy("table_name")
         .agg(
             F.min("profiled_at").alias("first_profiled"),
@@ -110,9 +109,9 @@ def failure_streaks(history: DataFrame, empty_pct: Number = EMPTY_PCT) -> DataFr
     incident = [*COLUMN_KEY, "check_type"]
     # Within a streak the run's age and the failure's number rise together.
     streak = F.col("age") - F.row_number().over(Window.partitionBy(*incident).orderBy("age"))
+    failures = emit(history, [*COLUMN_KEY, "profiled_at"], candidates)
     return (
-        emit(history, [*COLUMN_KEY, "profiled_at"], candidates)
-        .join(run_calendar(history), "profiled_at")
+        lookup(failures, run_calendar(history), "profiled_at")
         .withColumn("streak", streak)
         .groupBy(*incident, "streak")
         .agg(

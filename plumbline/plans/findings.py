@@ -14,6 +14,7 @@ from plumbline.operators.findings import (
     typed_findings,
     worst_first,
 )
+from plumbline.operators.ranking import sort_rows
 from plumbline.schemas import PROBLEMS, SIGHTINGS
 from plumbline.sources.findings_csv import read_findings
 from plumbline.sources.history import RunTable
@@ -23,7 +24,7 @@ from plumbline.sources.tables import SnapshotTable
 
 def _replace_findings(findings: DataFrame, store: Store, min_severity: str) -> DataFrame:
     kept = findings_by_severity(findings, min_severity)
-    return store.publish("findings", kept.orderBy(worst_first()))
+    return store.publish("findings", sort_rows(kept, worst_first()))
 
 
 def load_findings(csv_path: str, store: Store, min_severity: str = LOW) -> DataFrame:

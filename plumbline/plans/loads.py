@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +25,13 @@ def profile_new_days(table: DataFrame, loaded_at: str, path: str) -> DataFrame:
     A stored day is not looked at again, so give this only days that have finished loading.
     """
     load_day = {"load_day": column(loaded_at).cast("date")}
-    return _add_new_days(table, loaded_at, path, lambda rows: profile_segments(rows, load_day))
+    return _add_new_days(table, loaded_at, path, partial(profile_segments, by=load_day))
 
 
 def sketch_new_days(table: DataFrame, loaded_at: str, names: list[str], path: str) -> DataFrame:
     """The same for the summaries from which distinct counts over any days are estimated."""
-    return _add_new_days(table, loaded_at, path, lambda rows: daily_sketches(rows, loaded_at, names))
+    summarize = partial(daily_sketches, loaded_at=loaded_at, names=names)
+    return _add_new_days(table, loaded_at, path, summarize)
 
 
 def _add_new_days(
@@ -76,9 +78,10 @@ def gate_daily_loads(
     judged = judge_daily_loads(table, loaded_at, never_empty, limits)
     verdicts = store.publish("load_verdicts", judged)
     passed = verdicts.where("published").select("load_day", F.lit("published").alias("gate"))
+    # The broadcast has at most one row per day of the calendar.
     routed = (
         table.withColumn("load_day", column(loaded_at).cast("date"))
-        .join(passed, "load_day", "left")
+        .join(F.broadcast(passed), "load_day", "left")
         .fillna("held", ["gate"])
     )
     store.publish("gated_loads", routed, partition_by=["gate", "load_day"])

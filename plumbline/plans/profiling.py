@@ -1,18 +1,20 @@
 """The nightly profile run."""
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import batched
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
-from plumbline.frames import local_frame, union_all
+from plumbline.frames import Tables, local_frame
 from plumbline.functions.times import naive_utc
 from plumbline.operators.profile import profile_tables
 from plumbline.schemas import COLUMN_STATISTICS
-from plumbline.sources.scratch import stage
+from plumbline.sources.scratch import stage, union_of_many
 from plumbline.sources.store import Store
 from plumbline.sources.tables import SnapshotTable
 from plumbline.sources.warehouse import Patterns, Warehouse
@@ -28,6 +30,13 @@ _AGENDA = (
 )
 
 
+def profile_in_batches(tables: Tables, profiler: Callable[[Tables], DataFrame]) -> DataFrame:
+    if len(tables) <= TABLES_PER_QUERY:
+        return profiler(tables)
+    batches = batched(tables.items(), TABLES_PER_QUERY)
+    return union_of_many(stage(profiler(dict(batch))).rows for batch in batches)
+
+
 def run_profile(
     warehouse: Warehouse, store: Store, profiled_at: datetime, exclude: Patterns = ()
 ) -> DataFrame:
@@ -36,14 +45,7 @@ def run_profile(
     The run appears whole or not at all, and a rerun under the same time replaces its rows. An
     unreadable table fails the run before anything is stored.
     """
-    tables = list(warehouse.tables(exclude).items())
-    if len(tables) <= TABLES_PER_QUERY:
-        profile = profile_tables(dict(tables))
-    else:
-        profile = union_all(
-            stage(profile_tables(dict(tables[start : start + TABLES_PER_QUERY]))).rows
-            for start in range(0, len(tables), TABLES_PER_QUERY)
-        )
+    profile = profile_in_batches(warehouse.tables(exclude), profile_tables)
     return store.history.store_run(profile, profiled_at)
 
 
@@ -99,7 +101,7 @@ def continue_profile(
     if due != unfinished:
         return False
     if entries:
-        whole = union_all(result.read() for result in results.values())
+        whole = union_of_many(result.read() for result in results.values())
         store.history.store_run(whole, entries[0].profiled_at)
         agenda.replace(local_frame(store.spark, [], _AGENDA))
     return True

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from plumbline.operators.detection import findings_table, foreign_key_findings,
 from plumbline.operators.rich_profile import quick_profile, rich_profile
 from plumbline.operators.runs import newest_runs
 from plumbline.operators.suggest import suggest_rules
+from plumbline.plans.profiling import profile_in_batches
 from plumbline.sources.findings_csv import write_findings
 from plumbline.sources.scratch import stage
 from plumbline.sources.store import Store
@@ -40,11 +42,9 @@ def save_rich_profile(
     sample: float | None = None,
 ) -> DataFrame:
     """Save the rich profile of the monitored tables, or of that fraction of their rows."""
-    tables, relations = warehouse.tables(exclude), warehouse.monitored(exclude)
-    if sample is None:
-        profile = rich_profile(tables, relations)
-    else:
-        profile = quick_profile(tables, relations, sample)
+    profiler = rich_profile if sample is None else partial(quick_profile, fraction=sample)
+    with_keys = partial(profiler, relations=warehouse.monitored(exclude))
+    profile = profile_in_batches(warehouse.tables(exclude), with_keys)
     return store.rich_history.store_run(profile, profiled_at)
 
 

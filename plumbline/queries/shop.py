@@ -43,7 +43,8 @@ def new_store(spark: SparkSession) -> Store:
 def live(spark: SparkSession, folder: str) -> FrameWarehouse:
     """Orders and customers with their declared keys."""
     keys = relations_in(read(spark, folder, CATALOG).where(F.col("table_name").isin(*SNAPSHOTS)))
-    return FrameWarehouse(read_tables(spark, folder, *SNAPSHOTS), keys, partial(read, spark, folder))
+    tables = read_tables(spark, folder, ORDERS, CUSTOMERS)
+    return FrameWarehouse(tables, keys, read_other=partial(read, spark, folder))
 
 
 def snapshot_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.values import is_text
 from plumbline.schemas import FINDINGS_AS_TEXT
+from plumbline.sources.folders import Folder
 
 # RFC 4180 with a header. Spark's defaults would trim blanks, escape quotes with backslashes and
 # swallow NUL characters inside quotes.
@@ -25,6 +26,7 @@ ROWS_PER_FILE = 500_000
 
 def write_findings(findings: DataFrame, path: str) -> None:
     """Overwrite the CSV folder. Nulls and empty strings both become empty fields."""
+    Folder(findings.sparkSession, path).require_replaceable("csv")
     if not is_text(findings.schema["detected_at"].dataType):
         iso_time = F.translate(F.col("detected_at").cast("string"), " ", "T")
         findings = findings.withColumn("detected_at", F.concat(iso_time, F.lit("Z")))

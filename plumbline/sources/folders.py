@@ -24,13 +24,12 @@ class Folder:
     def create(self) -> None:
         self._file_system().mkdirs(self._hadoop_path(self.path))
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        file_system, path = self._file_system(), self._hadoop_path(self.path)
-        if file_system.exists(path):
-            raise FileExistsError(self.path)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+    def require_replaceable(self, extension: str) -> None:
+        """Refuse to go on unless overwriting would replace only an earlier export of that kind."""
+        own = re.compile(rf"_SUCCESS|\..*\.crc|_temporary|part-.*\.{extension}")
+        foreign = [name for name in self.find("*") if not own.fullmatch(name)]
+        if foreign or self._file_system().isFile(self._hadoop_path(self.path)):
+            raise FileExistsError(f"{self.path} holds something other than an earlier export")
 
     def move_to(self, target: str) -> None:
         if not self._file_system().rename(self._hadoop_path(self.path), self._hadoop_path(target)):
@@ -41,3 +40,20 @@ class Folder:
 
     def _file_system(self):
         return self._hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+@dataclass(frozen=True)
+class TemporaryFolder(Folder):
+    """A folder that is made here and so may be removed, at the latest with the application."""
+
+    def __post_init__(self) -> None:
+        file_system, path = self._file_system(), self._hadoop_path(self.path)
+        if file_system.exists(path):
+            raise FileExistsError(self.path)
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+
+    def remove(self) -> None:
+        file_system, path = self._file_system(), self._hadoop_path(self.path)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

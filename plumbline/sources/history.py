@@ -36,6 +36,10 @@ class RunTable:
         """The last ``count`` runs that are not later than ``until``."""
         return self.read([run for run in self.runs() if run <= naive_utc(until)][-count:])
 
+    def superseded(self) -> list[str]:
+        """The folders of runs that have been rewritten since."""
+        return self._table.superseded()
+
     def replace_runs(self, rows: DataFrame) -> list[datetime]:
         """Replace, all at once, every run that has rows here, and return the times of those."""
         without_colons = F.translate(F.col(self._run_column).cast("string"), " :", "T")

@@ -7,20 +7,30 @@ has a measured size on which to base the choice of a join.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import cache
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.sources.folders import Folder
+from plumbline.frames import union_all
+from plumbline.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Files can be far smaller than the rows they expand to, so the row count is limited as well.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# The branches of one query run side by side, but a plan with thousands would be too large.
+BRANCHES_PER_QUERY = 48
+
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
+
 
 @cache
 def _folder_for_local_mode() -> str:
@@ -55,13 +65,13 @@ class Staged:
 
     rows: DataFrame
     count: int
-    size_in_bytes: int
     metrics: dict[str, Any]
+    folder: TemporaryFolder
 
     @property
     def fits_broadcast(self) -> bool:
         limit = broadcast_limit(self.rows.sparkSession)
-        return self.count <= MAX_BROADCAST_ROWS and self.size_in_bytes <= limit
+        return self.count <= MAX_BROADCAST_ROWS and self.folder.size_in_bytes() <= limit
 
     def reduced_to(self, rows: DataFrame) -> "Staged":
         """A projection, filter or aggregate of these rows, which their size still bounds."""
@@ -71,8 +81,8 @@ class Staged:
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
     """Compute the rows once and write them, taking the given aggregates in the same pass."""
     spark = rows.sparkSession
-    folder = Folder(spark, new_folder(spark, "stage"))
-    folder.create_temporary()
+    folder = TemporaryFolder(spark, new_folder(spark, "stage"))
+    _short_lived.get([]).append(folder)
     observation = Observation()
     measures = [metric.alias(name) for name, metric in metrics.items()]
     observed = rows.observe(observation, F.count(F.lit(1)).alias("staged_rows"), *measures)
@@ -81,6 +91,27 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     return Staged(
         rows=spark.read.schema(rows.schema).parquet(folder.path),
         count=measured.pop("staged_rows"),
-        size_in_bytes=folder.size_in_bytes(),
         metrics=measured,
+        folder=folder,
     )
+
+
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Remove, on leaving, what was staged inside. A stream would otherwise fill the folder."""
+    folders = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def union_of_many(frames: Iterable[DataFrame]) -> DataFrame:
+    """A union of small results, one or more per table of a warehouse, computed batch by batch."""
+    frames = list(frames)
+    while len(frames) > BRANCHES_PER_QUERY:
+        frames = [stage(union_all(batch)).rows for batch in batched(frames, BRANCHES_PER_QUERY)]
+    return union_all(frames)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.schemas import COLUMN_KEY, RULES
+from plumbline.sources.folders import Folder
 
 
 def write_suite(rules: DataFrame, path: str) -> None:
@@ -10,6 +11,7 @@ def write_suite(rules: DataFrame, path: str) -> None:
 
     Unused arguments are left out, so a changed rule shows as one short changed line.
     """
+    Folder(rules.sparkSession, path).require_replaceable("json")
     ordered = rules.select(RULES.names).orderBy(*COLUMN_KEY, "rule_order")
     ordered.write.mode("overwrite").json(path, ignoreNullFields=True)
 

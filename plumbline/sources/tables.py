@@ -97,6 +97,12 @@ class PartitionedTable(_WrittenTable):
         folders = [folder for label, folder in self._partitions().items() if wanted(label)]
         return self._scan(folders, self.schema)
 
+    def superseded(self) -> list[str]:
+        """The folders of partitions that a later write has replaced."""
+        current = self._partitions()
+        folders = self._folder.find(f"{_ANY_WRITE}/{self._LABEL}=*")
+        return [f"{self.path}/{f}" for f in folders if f < current.get(f.split("=", 1)[1], "")]
+
     def _partitions(self) -> dict[str, str]:
         """Each label with its folder in the latest finished write that holds it."""
         live = set(self._live_writes())

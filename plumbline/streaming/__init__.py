@@ -1,7 +1,7 @@
 """Checks that follow a table as its rows arrive.
 
-Each ``watch_*`` function takes a streaming DataFrame and a ``Watch``, starts its queries and returns
-a ``Monitor``. None of them uses a watermark: a late row is what a data-quality check must not drop.
+Each ``watch_*`` function takes a streaming DataFrame and a ``Watch``, starts its queries and
+returns a ``Monitor``. None uses a watermark: a late row is what a data-quality check must not drop.
 Results are stored so that a repeated batch changes nothing, and therefore depend neither on the
 order of the rows, nor on where batches are cut, nor on restarts.
 """

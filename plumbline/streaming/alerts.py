@@ -12,6 +12,8 @@ from plumbline.sources.history import ProfileHistory
 from plumbline.sources.tables import KeyedTable
 from plumbline.streaming.runner import Monitor, Watch
 
+_SALTS = 256
+
 
 def null_drift_alerts(history: DataFrame, multiplier: Number = NULL_MULTIPLIER) -> DataFrame:
     """Every null spike in a history, each row against the same column's latest earlier row."""
@@ -62,10 +64,13 @@ def watch_findings(lines: DataFrame, watch: Watch) -> Monitor:
     appended to ``rejected_findings``.
     """
     key = ["alert_day", "table_name", "category"]
+    # Streams drop duplicates without combining them first, so a flood of copies is salted.
+    salt = F.pmod(F.spark_partition_id(), F.lit(_SALTS))
     daily = (
         dated_findings(lines)
         .where(F.col("severity") == HIGH)
-        .select("finding_id", "detected_at", *key[1:])
+        .select("finding_id", "detected_at", *key[1:], salt.alias("salt"))
+        .dropDuplicates(["finding_id", "salt"])
         .dropDuplicates(["finding_id"])
         .withColumn("alert_day", F.col("detected_at").cast("date"))
         .groupBy(*key)

@@ -30,7 +30,7 @@ def read_feed(
     file_format: FileFormat = PARQUET,
     bytes_per_batch: int = 64 * 2**30,
 ) -> DataFrame:
-    """The files that land anywhere below a folder. A backlog is cut into batches of bounded size."""
+    """The files that land anywhere below a folder. A backlog is cut into bounded batches."""
     reader = spark.readStream.format(file_format.name).schema(schema).options(**file_format.options)
     return reader.load(folder, recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
 
@@ -44,8 +44,8 @@ def replay(
     """Show what a streaming check makes of stored tables, and return its final result.
 
     All rows are dealt at random into deliveries, so they arrive in no order. After each delivery
-    lands, ``start`` is called with one stream per table and a ``Watch``; the check works off the new
-    files and stops, and the next start resumes from its stored progress, as under a scheduler.
+    lands, ``start`` is called with one stream per table and a ``Watch``; the check works off the
+    new files and stops, and the next start resumes from its stored progress, as under a scheduler.
     """
     spark = tables[0].sparkSession
     watch = Watch(new_folder(spark, "replay"))

@@ -35,7 +35,7 @@ def watch_unique(rows: DataFrame, watch: Watch, key: str, loaded_at: str) -> Mon
 def watch_orphans(
     rows: DataFrame, watch: Watch, name: str, target: DataFrame, target_name: str
 ) -> Monitor:
-    """Append the rows whose key a fixed target table lacks. Its keys are read once, at the start."""
+    """Append the rows whose key a fixed target table lacks. The target is read once per start."""
     key, target_key = key_pair(rows, name, target, target_name)
     known = stage(target.select(target_key.alias(_KEY)).distinct().withColumn(_KNOWN, F.lit(True)))
     orphans = PartitionedTable(rows.sparkSession, watch.path("orphaned_rows"), rows.schema)

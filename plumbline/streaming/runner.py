@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from plumbline.sources.scratch import short_lived_stages
 from plumbline.sources.tables import KeyedTable, SnapshotTable
 
 # State with a row per id outgrows the heap. RocksDB keeps it on disk and uploads only changes.
@@ -62,8 +63,13 @@ class Watch:
         handle: Callable[[DataFrame, int], None],
         large_state: bool = False,
     ) -> StreamingQuery:
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_stages():
+                handle(batch, batch_id)
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
         with _defaults(rows.sparkSession, _LARGE_STATE if large_state else {}):
-            return self._start(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
+            return self._start(name, writer)
 
     def append(self, name: str, rows: DataFrame) -> Monitor:
         """Add the rows to a Parquet table. Its own log of batches makes that exactly once."""

@@ -61,8 +61,8 @@ def rich_history(*records: dict) -> DataFrame:
 
 
 def deliveries(*records: dict) -> DataFrame:
-    schema = StructType(list(PROFILE)).add("delivery_id", "long").add("received_at", "timestamp_ntz")
-    return from_records(schema, PLAIN_COLUMN, records)
+    schema = StructType(list(PROFILE)).add("delivery_id", "long")
+    return from_records(schema.add("received_at", "timestamp_ntz"), PLAIN_COLUMN, records)
 
 
 def rule(kind: str, name: str = "c", **arguments) -> dict:

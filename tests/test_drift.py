@@ -34,7 +34,8 @@ def test_a_tables_size_is_that_of_its_first_column_in_code_point_order():
 
 
 def test_appending_a_profile_twice_is_appending_it_once():
-    stored, profile = history(seen(1), seen(2), seen(2, "d")), history(seen(2, row_count=7), seen(3))
+    stored = history(seen(1), seen(2), seen(2, "d"))
+    profile = history(seen(2, row_count=7), seen(3))
     once = runs.append_profile(stored, profile)
     assert_rows(once, history(seen(1), seen(2, "d"), seen(2, row_count=7), seen(3)))
     assert_rows(runs.append_profile(once, profile), once)
@@ -144,7 +145,7 @@ def test_a_streak_ends_when_the_column_passes_or_is_missing():
     hollow = [seen(run, null_count=100) for run in (1, 2, 4, 6, 9)]
     rows = history(*hollow, seen(3), seen(5, table_name="other"))
     assert_rows(
-        timeline.failure_streaks(rows).select("first_failed", "last_failed", "run_count", "is_open"),
+        timeline.failure_streaks(rows).drop("table_name", "column_name", "check_type"),
         [(day(1), day(2), 2, False), (day(4), day(4), 1, False), (day(6), day(9), 2, True)],
     )
 

@@ -16,8 +16,9 @@ from tests.comparing import assert_rows
 
 
 def _filled_values(rows: DataFrame) -> dict[str, list]:
+    """All NaNs become one object, so that a set holds them once."""
     columns = zip(rows.columns, zip(*rows.collect()), strict=True)
-    return {name: [v if v == v else NAN for v in values if v is not None] for name, values in columns}
+    return {name: [v if v == v else NAN for v in held if v is not None] for name, held in columns}
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ from tests.building import day, finding_lines, line
 from tests.comparing import assert_rows
 
 # Made up for the test: text that is deliberately hostile to CSV.
-HOSTILE = ['"', '""', 'a"b', ",", "\\", '\\"', "\n", "\r", "\r\n", " ", "\t", "NULL", "#", "é", "\0"]
+HOSTILE = [*'",\\\n\r \t#é\0', '""', 'a"b', '\\"', "\r\n", "NULL"]
 
 
 def test_csv_round_trip_is_exact(spark, store):
@@ -89,8 +89,9 @@ def test_rollup_always_has_its_total():
 
 def test_rollup_keeps_null_names_apart_from_subtotals():
     lines = finding_lines(*[line("1", table_name="", category=None, severity="?")] * 2)
+    rollup = findings.findings_rollup(findings.dated_findings(lines))
     assert_rows(
-        findings.findings_rollup(findings.dated_findings(lines)).select("group_level", "other_count"),
+        rollup.select("group_level", "other_count"),
         [("category", 1), ("table", 1), ("day", 1), ("total", 1)],
     )
 

@@ -63,7 +63,8 @@ def test_composite_keys_match_trying_every_combination(any_size, monkeypatch):
         for n in range(400)
     ]
     look_alikes = [(90, 1, 0, "A", NAN), (91, 1, 1, "a", NAN), (92, None, 2, "", -0.0)]
-    rows = table("hi int, lo int, n int, Word string, x double", records + records[:9] + look_alikes)
+    records += records[:9] + look_alikes
+    rows = table("hi int, lo int, n int, Word string, x double", records)
     expected = _minimal_keys_by_hand(rows)
     assert ("hi,lo", 2) in expected and ("x", 1) not in expected
     assert_rows(discover_composite_keys(rows), expected)
@@ -97,7 +98,7 @@ def _tangle(seed: int) -> list[tuple]:
 
 def _walk_by_hand(links: list[tuple]) -> list[tuple]:
     nodes = {node for node, _ in links} - {None}
-    parents = {n: min((p for m, p in links if m == n and p is not None), default=None) for n in nodes}
+    parents = {n: min({p for m, p in links if m == n} - {None}, default=None) for n in nodes}
     results = []
     for start in nodes:
         path = [start]
@@ -171,7 +172,7 @@ def test_nearest_sources_match_a_breadth_first_search(any_size):
     while frontier:
         steps = [(frontier[target], node) for node, target in links if target in frontier]
         worst_first = sorted(steps, reverse=True)
-        frontier = {node: (d + 1, source) for (d, source), node in worst_first if node not in reached}
+        frontier = {n: (d + 1, source) for (d, source), n in worst_first if n not in reached}
         reached = reached | frontier
 
     found = graphs.nearest_sources(

@@ -21,7 +21,7 @@ from tests.comparing import assert_rows
 def test_steady_growth_is_expected_and_a_stall_is_not():
     days = [1, 2, 3, 8, 10]
     rows = history(
-        *(seen(n, table_name=name, row_count=1000 * n) for n in days for name in ("grew", "stalled")),
+        *(seen(n, table_name=t, row_count=1000 * n) for n in days for t in ("grew", "stalled")),
         *(seen(n, table_name="young") for n in [*days[1:], 20]),
         seen(20, table_name="grew", row_count=20_100),
         seen(20, table_name="stalled", row_count=10_000),
@@ -76,7 +76,7 @@ def test_no_row_is_scored_without_a_usable_model(training):
 
 def test_severity_follows_the_size_of_the_move_and_ignores_the_newest_labels():
     def moved(name: str, run: int, value: str, severity: str, **fields) -> dict:
-        return line(name, run, current_value=value, baseline_value="10", severity=severity, **fields)
+        return line(name, run, current_value=value, baseline_value="10", severity=severity) | fields
 
     earlier = [moved(str(n), 1, str(n), "HIGH" if n > 80 else "MEDIUM") for n in range(11, 120)]
     newest = [
@@ -119,7 +119,7 @@ def test_families_gather_like_columns_and_point_out_the_odd_one():
         return seen(1, name, data_type=data_type, distinct_count=4, null_pct=null_pct)
 
     usual = [status(f"s{n}", ["text", "character varying"][n % 2], n / 2) for n in range(8)]
-    keys = [seen(1, "id", distinct_count=100), seen(1, "no", data_type="BIGINT", is_primary_key=True)]
+    keys = [seen(1, "id", distinct_count=100), seen(1, data_type="BIGINT", is_primary_key=True)]
     families = column_families(rich_history(*usual, status("hollow", "string", 70.0), *keys))
     assert_rows(
         families.drop("table_name", "column_name"),

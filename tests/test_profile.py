@@ -27,12 +27,12 @@ def test_profile_agrees_with_counting_by_hand(rows):
     rows += [(2**62, None), (2**62 + 1, "")]
     numbers, texts = ([v for v in values if v is not None] for values in zip(*rows, strict=True))
     profile = profile_tables({"t": table("n long, s string", rows).repartition(3)})
-    count, low, high = len(rows), float(min(numbers)), float(max(numbers))
+    count, empties, low, high = len(rows), texts.count(""), float(min(numbers)), float(max(numbers))
     assert_rows(
         profile.drop("table_name", "null_pct"),
         [
             ("n", "bigint", count, count - len(numbers), len(set(numbers)), low, high, 0),
-            ("s", "string", count, count - len(texts), len(set(texts)), None, None, texts.count("")),
+            ("s", "string", count, count - len(texts), len(set(texts)), None, None, empties),
         ],
     )
 

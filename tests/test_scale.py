@@ -56,13 +56,14 @@ def test_a_lookup_spreads_hot_and_null_keys(spark, as_if_large, configure, monke
     rows = spark.range(9_000, numPartitions=30).selectExpr(key)
     doubles = stage(spark.range(9_000).selectExpr("id AS key", "2 * id AS twice"))
 
-    joined = joins.lookup(rows, doubles, "key").withColumn("task", F.spark_partition_id()).toPandas()
+    found = joins.lookup(rows, doubles, "key")
+    joined = found.withColumn("task", F.spark_partition_id()).toPandas()
     assert len(joined) == 9_000 and (joined.twice == 2 * joined.key).sum() == 6_000
     assert joined.task.value_counts().max() < 9_000 / 6
 
 
 def test_numbering_spreads_copies_of_one_row(spark, as_if_large):
     copies = spark.range(1_000, numPartitions=8).select(F.lit("same").alias("text"))
-    numbered = number_rows(copies, ["text"], "n")
+    numbered = number_rows(copies, ["text"], "n").rows
     assert len(numbered.inputFiles()) > 1 and "Window" not in executed_plan(numbered)
     assert sorted(row.n for row in numbered.collect()) == list(range(1, 1_001))

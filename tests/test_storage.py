@@ -6,9 +6,10 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from plumbline.plans.monitoring import merge_arrivals
-from plumbline.sources.scratch import shared_folder, stage
+from plumbline.sources.findings_csv import write_findings
+from plumbline.sources.scratch import shared_folder, short_lived_stages, stage, union_of_many
 from plumbline.sources.tables import KeyedTable, SnapshotTable
-from tests.building import day, deliveries, history, one_column, seen, table
+from tests.building import day, deliveries, finding_lines, history, one_column, seen, table
 from tests.comparing import assert_rows
 
 
@@ -59,6 +60,8 @@ def test_history_opens_and_rewrites_only_the_runs_concerned(store):
     assert sorted(store.history.read([day(1), precise]).inputFiles()) == sorted(untouched)
     assert_rows(store.history.newest(1, until=day(5)), history(seen(2, row_count=7), seen(2, "d")))
     assert len({Path(path).parent for path in store.history.newest(2).inputFiles()}) == 2
+    (replaced,) = store.history.superseded()
+    assert replaced.endswith("00000001-part/partition_label=2025-03-02T000000")
 
 
 def test_run_times_with_a_zone_are_stored_in_utc(store):
@@ -94,6 +97,27 @@ def test_staged_rows_go_to_the_shared_folder_and_are_measured(spark, configure):
     assert not staged.fits_broadcast
 
 
+def test_only_what_was_staged_within_a_short_lived_scope_is_removed(spark):
+    lasting = stage(spark.range(1))
+    with short_lived_stages():
+        passing = stage(spark.range(1))
+    assert lasting.folder.find("*") and not passing.folder.find("*")
+
+
+def test_a_union_of_many_frames_keeps_every_row(spark, monkeypatch):
+    monkeypatch.setattr("plumbline.sources.scratch.BRANCHES_PER_QUERY", 2)
+    assert_rows(union_of_many(spark.range(n, n + 1) for n in range(5)), spark.range(5))
+
+
+def test_an_export_does_not_overwrite_other_files(tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_findings(finding_lines(), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr("plumbline.sources.scratch.SHARED_FOLDER_SETTING", "never.set")
     monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda _: None)

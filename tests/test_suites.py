@@ -57,7 +57,8 @@ def test_which_rules_a_profile_suggests():
 @settings(max_examples=2)
 @given(st.lists(st.tuples(st.booleans(), st.sampled_from(["", "a", None])), min_size=100))
 def test_suggested_rules_pass_on_the_rows_they_came_from(rows):
-    tables = {"t": table("id int, flag boolean, word string", [(i, *r) for i, r in enumerate(rows)])}
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    tables = {"t": table("id int, flag boolean, word string", numbered)}
     profile = rich_profile(tables)
     results = evaluate_suite(suggest_rules(profile, profile), tables).collect()
     assert {row.status for row in results} == {"pass"}
