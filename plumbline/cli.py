@@ -149,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     }.items():
         command = commands.add_parser(job.__name__, parents=groups, help=job.__doc__)
         command.add_argument("--store", required=True, help="folder of the monitor's own tables")
+        command.add_argument("--views-in", metavar="DATABASE", help="expose results as SQL views")
         command.set_defaults(job=job)
     commands.choices["profile"].add_argument(
         "--resumable", action="store_true", help="store table by table, and resume an open run"
@@ -159,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
-    store = Store(session_builder().getOrCreate(), options.store)
+    store = Store(session_builder().getOrCreate(), options.store, options.views_in)
     try:
         outcome = options.job(store, options)
     except NoProfileSaved as error:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # An ISO 8601 instant: a date, a time with up to six decimals, and Z or an offset.
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_INSTANT = rf"\A\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_CLOCK})\z"
+_INSTANT = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_CLOCK})\z"
 
 
 def naive_utc(moment: datetime) -> datetime:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.exact import hundredths
 from plumbline.functions.values import labels_where
 from plumbline.operators.suggest import MAX_CATEGORY_VALUES
 from plumbline.operators.tallies import non_null_count
@@ -47,16 +48,17 @@ def column_families(profile: DataFrame) -> DataFrame:
     name means the same in every run, so rules can be attached to it. What is usual within a family
     is learned from its members, and ``odd_traits`` lists where a member is far from that.
     """
-    members = profile.select(*COLUMN_KEY, _family().alias("family"), *TRAITS)
-    # There are a few dozen families, and a two-decimal percentage has 10,001 possible values.
+    traits = [hundredths(F.col(name)).alias(name) for name in TRAITS]
+    members = profile.select(*COLUMN_KEY, _family().alias("family"), *traits)
+    # There are a few dozen families, and a percentage in hundredths has 10,001 possible values.
     usual = members.groupBy("family").agg(
         F.count("*").alias("family_size"),
-        *(F.percentile(F.round(name, 2), [0.25, 0.75]).alias(f"usual_{name}") for name in TRAITS),
+        *(F.percentile(name, [0.25, 0.75]).alias(f"usual_{name}") for name in TRAITS),
     )
 
     def stands_out(name: str) -> Column:
         p25, p75 = F.col(f"usual_{name}")[0], F.col(f"usual_{name}")[1]
-        margin = F.greatest((p75 - p25) * _ODD_RANGES, F.lit(_ODD_POINTS))
+        margin = F.greatest((p75 - p25) * _ODD_RANGES, F.lit(_ODD_POINTS * 100))
         return ~F.col(name).between(p25 - margin, p75 + margin)
 
     odd_traits = labels_where({name: stands_out(name) for name in TRAITS})

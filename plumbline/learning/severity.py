@@ -12,7 +12,7 @@ from plumbline.functions.exact import is_finite
 from plumbline.functions.values import record
 from plumbline.operators.findings import SEVERITIES, split_newest_run
 from plumbline.operators.joins import lookup
-from plumbline.sources.scratch import stage
+from plumbline.scratch import stage
 
 _BANDS_PER_DOUBLING = 6
 

@@ -32,9 +32,9 @@ from plumbline.operators.drift import (
 from plumbline.operators.findings import HIGH, LOW, MEDIUM
 from plumbline.operators.runs import Run, newest_runs, with_baseline
 from plumbline.operators.tallies import non_null_count
+from plumbline.relations import Relation
 from plumbline.schemas import COLUMN_KEY, FINDING_BODY, FINDINGS
-from plumbline.sources.scratch import union_of_many
-from plumbline.sources.warehouse import Relation
+from plumbline.scratch import union_of_many
 
 # A null rate that grew this many times is a HIGH finding.
 SEVERE_NULL_GROWTH = 10

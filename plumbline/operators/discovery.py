@@ -22,10 +22,11 @@ from plumbline.frames import (
 from plumbline.functions.exact import percent_column
 from plumbline.functions.values import is_integer, quoted
 from plumbline.operators.joins import lookup
+from plumbline.operators.sketches import estimate_distinct
 from plumbline.operators.suggest import MAX_CATEGORY_VALUES
 from plumbline.operators.tallies import count_profile, non_null_count
 from plumbline.schemas import COLUMN_KEY
-from plumbline.sources.scratch import stage
+from plumbline.scratch import stage
 
 # The sample shows a repeat in nearly every set of columns with under a million combinations.
 SAMPLE_ROWS = 4_000
@@ -109,7 +110,8 @@ def discover_composite_keys(table: DataFrame, max_columns: int = 3) -> DataFrame
         sample = rows.rows.sample(fraction=SAMPLE_ROWS / rows.count, seed=0)
         keys -= _with_repeats(sample.withColumn("family", F.lit(0)), [sorted(keys)])
 
-    variety = rows.rows.agg(*(F.approx_count_distinct(F.xxhash64(a)) for a in aliases)).first()
+    estimates = {name: estimate for name, _, estimate in estimate_distinct(rows.rows).collect()}
+    variety = [max(estimates[alias], 1) for alias in aliases]
     trial_shares = [TRIAL_ROWS / rows.count] if rows.count > 4 * TRIAL_ROWS else []
     for share in [*trial_shares, 1.0]:
         families = defaultdict(list)
@@ -156,7 +158,7 @@ def _with_repeats(rows: DataFrame, families: list[list[_Positions]]) -> set[_Pos
     """Compare each row, by its real values, on the candidates of its ``family``."""
     candidates = F.from_json(F.lit(json.dumps(families)), "array<array<array<int>>>")
     used = sorted({i for family in families for candidate in family for i in candidate})
-    values = [F.when(F.array_contains("members", i), F.col(f"c{i}")) for i in used]
+    values = [F.expr(f"if(array_contains(members, {i}), c{i}, NULL)") for i in used]
     repeating = (
         rows.select("*", F.posexplode(F.get(candidates, "family")).alias("number", "members"))
         .groupBy("family", "number", *values)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plumbline.frames import emit
 from plumbline.functions.values import record
 from plumbline.operators.joins import lookup
-from plumbline.sources.scratch import Staged, stage
+from plumbline.scratch import Staged, stage
 
 ROOTED, ORPHANED, LOOP = "rooted", "orphaned", "loop"
 

@@ -11,8 +11,8 @@ from plumbline.functions.values import column
 from plumbline.operators.findings import HIGH
 from plumbline.operators.graphs import chain_ends, longest_paths, nearest_sources
 from plumbline.operators.joins import lookup
-from plumbline.sources.scratch import Staged, stage
-from plumbline.sources.warehouse import Relation
+from plumbline.relations import Relation
+from plumbline.scratch import Staged, stage
 
 
 def reference_chains(table: DataFrame, key: str, parent: str) -> DataFrame:

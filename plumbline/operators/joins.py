@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.sources.scratch import Staged, stage
+from plumbline.scratch import Staged, stage
 
 # A key with more rows than this is split over several tasks.
 ROWS_PER_TASK = 250_000

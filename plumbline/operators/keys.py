@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from plumbline.frames import local_frame
 from plumbline.functions.values import column
 from plumbline.operators.checks import key_pair
-from plumbline.sources.scratch import broadcast_limit, union_of_many
-from plumbline.sources.warehouse import Relation
+from plumbline.relations import Relation
+from plumbline.schemas import COLUMN_KEY
+from plumbline.scratch import broadcast_limit, union_of_many
 
 _AUDIT = (
     "table_name string, column_name string, key_kind string, "
@@ -38,14 +39,14 @@ def audit_keys(
         if relation.primary_key:
             counts = _key_counts(read(relation.name), column(relation.primary_key))
             labels = (relation.name, relation.primary_key, "primary")
-            audits.append(_audit(labels, counts, F.col("count") > 1))
+            audits.append(_audit(labels, counts, "count > 1"))
         for foreign in relation.foreign_keys:
             table, target = read(relation.name), read(foreign.target_table)
             key, target_key = key_pair(table, foreign.column, target, foreign.target_column)
             known = target.select(target_key.alias("key")).distinct().withColumn("hit", F.lit(True))
             counts = _key_counts(table, key).join(known, "key", "left")
             labels = (relation.name, foreign.column, "foreign")
-            audits.append(_audit(labels, counts, F.isnull("hit")))
+            audits.append(_audit(labels, counts, "hit IS NULL"))
     nulls_allowed = (F.col("key_kind") == "foreign") | (F.col("null_rows") == 0)
     return union_of_many(audits).withColumn("holds", (F.col("bad_values") == 0) & nulls_allowed)
 
@@ -54,21 +55,16 @@ def _key_counts(table: DataFrame, key: Column) -> DataFrame:
     return table.groupBy(key.alias("key")).count()
 
 
-def _audit(labels: tuple[str, str, str], counts: DataFrame, fails: Column) -> DataFrame:
-    def rows_where(condition: Column) -> Column:
-        return F.ifnull(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
-    table_name, column_name, key_kind = map(F.lit, labels)
-    is_bad = F.isnotnull("key") & fails
-    return counts.agg(
-        table_name.alias("table_name"),
-        column_name.alias("column_name"),
-        key_kind.alias("key_kind"),
-        rows_where(F.lit(True)).alias("row_count"),
-        rows_where(F.isnull("key")).alias("null_rows"),
-        F.count_if(is_bad).alias("bad_values"),
-        rows_where(is_bad).alias("bad_rows"),
-    )
+def _audit(labels: tuple[str, str, str], counts: DataFrame, fails: str) -> DataFrame:
+    is_bad = f"key IS NOT NULL AND {fails}"
+    totals = {
+        "row_count": "sum(count)",
+        "null_rows": "sum(count) FILTER (WHERE key IS NULL)",
+        "bad_values": f"count_if({is_bad})",
+        "bad_rows": f"sum(count) FILTER (WHERE {is_bad})",
+    }
+    figures = (F.expr(f"ifnull({total}, 0)") for total in totals.values())
+    return counts.agg(*map(F.lit, labels), *figures).toDF(*COLUMN_KEY, "key_kind", *totals)
 
 
 def screen_orphans(table: DataFrame, name: str, target: DataFrame, target_name: str) -> DataFrame:

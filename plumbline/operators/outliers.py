@@ -17,7 +17,7 @@ from plumbline.operators.percentiles import exact_percentiles, interpolate
 from plumbline.operators.sorted_values import ranked_values, sliced_values
 from plumbline.operators.tallies import tally
 from plumbline.schemas import COLUMN_KEY
-from plumbline.sources.scratch import stage
+from plumbline.scratch import stage
 
 _STABLE_BOUNDS = (
     "column_name string, rounds int, lower_bound double, upper_bound double, "

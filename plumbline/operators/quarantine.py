@@ -9,7 +9,7 @@ from plumbline.functions.values import column, comparable, labels_where, quoted
 from plumbline.operators.checks import check_orphans, check_unique, key_pair
 from plumbline.operators.joins import lookup
 from plumbline.operators.rules import Rule, rules_for
-from plumbline.sources.scratch import stage
+from plumbline.scratch import stage
 
 _KEY = "_checked_value"
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.frames import local_frame
-from plumbline.sources.scratch import Staged, stage
+from plumbline.scratch import Staged, stage
 
 # monotonically_increasing_id keeps the row's index within its partition in this many low bits.
 _INDEX_BITS = 33

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.times import time_literal
 from plumbline.operators.ranking import number_rows
 from plumbline.schemas import COLUMN_KEY, HISTORY_KEY, PROFILE
-from plumbline.sources.scratch import Staged
+from plumbline.scratch import Staged
 
 BASELINE = "baseline_"
 

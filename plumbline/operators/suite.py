@@ -13,7 +13,7 @@ from plumbline.operators.checks import check_orphans
 from plumbline.operators.frequencies import value_frequencies
 from plumbline.operators.rules import UNKNOWN_TABLE, Rule, rules_for
 from plumbline.schemas import COLUMN_KEY, FREQUENCIES
-from plumbline.sources.scratch import union_of_many
+from plumbline.scratch import union_of_many
 
 PASS, FAIL, ERROR = "pass", "fail", "error"
 

@@ -25,7 +25,7 @@ from plumbline.operators.joins import lookup
 from plumbline.operators.runs import newest_runs, run_calendar, table_row_counts, with_baseline
 from plumbline.operators.tallies import non_null_count
 from plumbline.schemas import COLUMN_KEY
-from plumbline.sources.scratch import Staged
+from plumbline.scratch import Staged
 
 
 def _with_run_before(rows: DataFrame, calendar: Staged, keys: Sequence[str], how: str) -> DataFrame:

@@ -14,7 +14,7 @@ from plumbline.frames import Tables, local_frame
 from plumbline.functions.times import naive_utc
 from plumbline.operators.profile import profile_tables
 from plumbline.schemas import COLUMN_STATISTICS
-from plumbline.sources.scratch import stage, union_of_many
+from plumbline.scratch import stage, union_of_many
 from plumbline.sources.store import Store
 from plumbline.sources.tables import SnapshotTable
 from plumbline.sources.warehouse import Patterns, Warehouse

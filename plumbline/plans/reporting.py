@@ -14,8 +14,8 @@ from plumbline.operators.rich_profile import quick_profile, rich_profile
 from plumbline.operators.runs import newest_runs
 from plumbline.operators.suggest import suggest_rules
 from plumbline.plans.profiling import profile_in_batches
+from plumbline.scratch import stage
 from plumbline.sources.findings_csv import write_findings
-from plumbline.sources.scratch import stage
 from plumbline.sources.store import Store
 from plumbline.sources.suite_files import read_suite, write_suite
 from plumbline.sources.warehouse import Patterns, Warehouse

@@ -48,7 +48,7 @@ def quarantine_table(name: str, tables: Tables, suite: DataFrame, store: Store)
     """
     verdict = F.when(F.size("reasons") == 0, "clean").otherwise("quarantined")
     judged = with_reasons(name, tables, suite).withColumn(_VERDICT, verdict)
-    stored = store.publish(f"checked/{name}", judged, partition_by=[_VERDICT])
+    stored = store.publish(f"checked_{name}", judged, partition_by=[_VERDICT])
     return Split(
         clean=stored.where(F.col(_VERDICT) == "clean").drop(_VERDICT, "reasons"),
         quarantined=stored.where(F.col(_VERDICT) == "quarantined").drop(_VERDICT),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.frames import union_all
-from plumbline.sources.scratch import new_folder
+from plumbline.scratch import new_folder
 from plumbline.sources.store import Store
 from plumbline.sources.warehouse import FrameWarehouse, read_parquet_table, relations_in
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.folders import Folder
 from plumbline.functions.values import is_text
 from plumbline.schemas import FINDINGS_AS_TEXT
-from plumbline.sources.folders import Folder
 
 # RFC 4180 with a header. Spark's defaults would trim blanks, escape quotes with backslashes and
 # swallow NUL characters inside quotes.

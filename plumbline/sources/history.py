@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from plumbline.functions.times import naive_utc, time_literal
 from plumbline.operators.runs import append_profile
 from plumbline.schemas import PROFILE
-from plumbline.sources.scratch import stage
+from plumbline.scratch import stage
 from plumbline.sources.tables import PartitionedTable
 
 

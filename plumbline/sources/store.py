@@ -3,18 +3,26 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from plumbline.functions.values import quoted
 from plumbline.schemas import RICH_PROFILE
 from plumbline.sources.history import ProfileHistory
 from plumbline.sources.tables import SnapshotTable
+from plumbline.sources.warehouse import Warehouse
 
 
 class Store:
-    """Names the tables that several jobs share. Put it on storage that all executors reach."""
+    """Names the tables that several jobs share. Put it on storage that all executors reach.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``views_in``, a database of Spark's catalog, every published table also gets a view there,
+    such as ``dq_findings``, which gives SQL and dashboards a name that does not change.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, views_in: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.views_in = views_in
         self.history = ProfileHistory(spark, self.path("history"))
         self.rich_history = ProfileHistory(spark, self.path("rich_history"), RICH_PROFILE)
         self.findings_csv = self.path("findings_csv")
@@ -27,4 +35,13 @@ class Store:
         """Replace the named table whole and return what it now holds."""
         table = SnapshotTable(self.spark, self.path(name), rows.schema)
         table.replace(rows, partition_by)
+        if self.views_in:
+            view = f"{self.views_in}.{quoted(Warehouse.own_prefix + name)}"
+            files = f"parquet.{quoted(table.current_folder())}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {files}")
         return table.read()
+
+    def read(self, name: str) -> DataFrame:
+        """What was last published under the name."""
+        table = SnapshotTable(self.spark, self.path(name), StructType())
+        return self.spark.read.parquet(table.current_folder())

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.folders import Folder
 from plumbline.schemas import COLUMN_KEY, RULES
-from plumbline.sources.folders import Folder
 
 
 def write_suite(rules: DataFrame, path: str) -> None:

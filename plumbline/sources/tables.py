@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plumbline.folders import Folder
 from plumbline.frames import empty_frame, select_columns
 from plumbline.functions.values import or_false, quoted
-from plumbline.sources.folders import Folder
 
 _FULL, _PART = "full", "part"
 _ANY_WRITE = "[0-9]" * 8 + "-*"
@@ -74,6 +74,12 @@ class SnapshotTable(_WrittenTable):
     def read(self) -> DataFrame:
         return self._own_columns(self._scan(self._live_writes(), self.schema))
 
+    def current_folder(self) -> str:
+        """Where the table's rows lie now, as plain Parquet."""
+        if not (writes := self._live_writes()):
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return f"{self.path}/{writes[0]}"
+
 
 class PartitionedTable(_WrittenTable):
     """A table whose partitions are replaced one by one, so repeating a write doubles nothing."""

@@ -2,43 +2,18 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.frames import Tables, session_of
 from plumbline.functions.values import quoted
+from plumbline.relations import ForeignKey, Relation
 
 Patterns = str | Iterable[str]
 
 
-@dataclass(frozen=True)
-class ForeignKey:
-    column: str
-    target_table: str
-    target_column: str
-
-
-@dataclass(frozen=True)
-class Relation:
-    """A catalog entry. Its keys are declared, which does not mean that they hold."""
-
-    name: str
-    primary_key: str | None = None
-    foreign_keys: tuple[ForeignKey, ...] = ()
-    is_view: bool = False
-
-    def renamed(self, names: Mapping[str, str]) -> "Relation":
-        """The entry with its own name and its targets translated, where ``names`` has them."""
-        keys = tuple(
-            replace(key, target_table=names.get(key.target_table, key.target_table))
-            for key in self.foreign_keys
-        )
-        return replace(self, name=names.get(self.name, self.name), foreign_keys=keys)
-
-
 def is_excluded(name: str, patterns: Patterns) -> bool:
     """Whether a pattern, from a list or a comma-separated setting, matches the whole name.
 

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plumbline.folders import Folder
+from plumbline.scratch import new_folder
 from plumbline.sources.findings_csv import CSV_OPTIONS
-from plumbline.sources.folders import Folder
-from plumbline.sources.scratch import new_folder
-from plumbline.streaming.runner import Monitor, Watch
+from plumbline.streaming.runner import SHUFFLE_PARTITIONS, Monitor, Watch
+
+_BYTES_PER_STATE_PARTITION = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -48,14 +50,15 @@ def replay(
     new files and stops, and the next start resumes from its stored progress, as under a scheduler.
     """
     spark = tables[0].sparkSession
-    watch = Watch(new_folder(spark, "replay"))
-    feeds = {watch.path(f"feed_{number}"): table for number, table in enumerate(tables)}
+    folder = new_folder(spark, "replay")
+    feeds = {f"{folder}/feed_{number}": table for number, table in enumerate(tables)}
     for feed, table in feeds.items():
         dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
         writer = dealt.write.format(file_format.name).options(**file_format.options)
         writer.partitionBy("delivery").save(f"{feed}/waiting")
         Folder(spark, f"{feed}/landed").create()
 
+    watch = Watch(folder, state_partitions=_partitions_for(Folder(spark, folder)))
     for delivery in range(deliveries):
         for feed in feeds:
             for due in Folder(spark, f"{feed}/waiting").find(f"delivery={delivery}"):
@@ -67,3 +70,10 @@ def replay(
         monitor = start(*streams, watch)
         monitor.wait()
     return monitor.read()
+
+
+def _partitions_for(feeds: Folder) -> int:
+    """Every batch writes files for each state partition, so a small replay gets one per core."""
+    needed = feeds.size_in_bytes() // _BYTES_PER_STATE_PARTITION
+    cores = feeds.spark.sparkContext.defaultParallelism
+    return min(max(needed, cores), int(feeds.spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.values import column
 from plumbline.operators.checks import key_pair
 from plumbline.operators.joins import lookup
-from plumbline.sources.scratch import stage
+from plumbline.scratch import stage
 from plumbline.sources.tables import KeyedTable, PartitionedTable
 from plumbline.streaming.runner import Monitor, Watch
 

@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plumbline.sources.scratch import short_lived_stages
+from plumbline.scratch import short_lived_stages
 from plumbline.sources.tables import KeyedTable, SnapshotTable
 
-# State with a row per id outgrows the heap. RocksDB keeps it on disk and uploads only changes.
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# State with a row per id outgrows the heap. Unless the session says otherwise, RocksDB keeps it on
+# disk and uploads only changes.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,11 +49,13 @@ class Watch:
     """Where a check keeps its results and its progress, and how often it looks for new rows.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped. Without one it works off
-    what has arrived and ends. Either way, a start on the same folder resumes the last.
+    what has arrived and ends. Either way, a start on the same folder resumes the last. The first
+    start fixes the number of ``state_partitions``, by default the session's shuffle partitions.
     """
 
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -67,8 +72,13 @@ class Watch:
             with short_lived_stages():
                 handle(batch, batch_id)
 
+        spark, settings = rows.sparkSession, {}
+        if large_state:
+            settings = {key: spark.conf.get(key, value) for key, value in _LARGE_STATE.items()}
+        if self.state_partitions:
+            settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
-        with _defaults(rows.sparkSession, _LARGE_STATE if large_state else {}):
+        with _configured(spark, settings):
             return self._start(name, writer)
 
     def append(self, name: str, rows: DataFrame) -> Monitor:
@@ -101,13 +111,16 @@ class Watch:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for a moment. A query copies them when it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -6,7 +6,6 @@ from plumbline.operators import findings
 from plumbline.plans.findings import load_findings, track_problems
 from plumbline.schemas import FINDINGS_AS_TEXT
 from plumbline.sources.findings_csv import read_findings, write_findings
-from plumbline.sources.tables import SnapshotTable
 from tests.building import day, finding_lines, line
 from tests.comparing import assert_rows
 
@@ -44,7 +43,7 @@ def test_a_csv_from_another_tool_is_read(spark, tmp_path):
     assert_rows(delivered, [("two\nlines", None, "2025-03-01T00:00:00Z")])
 
 
-def test_loading_filters_orders_and_quarantines(spark, store):
+def test_loading_filters_orders_and_quarantines(store):
     lines = finding_lines(
         line("low", severity="LOW"),
         line("medium", severity="MEDIUM", table_name="a"),
@@ -62,7 +61,7 @@ def test_loading_filters_orders_and_quarantines(spark, store):
     assert loaded("anything") == ["undated", "whole table", "medium", "low", "padded"]
     assert loaded("MEDIUM") == ["undated", "whole table", "medium"]
     assert loaded("HIGH") == ["undated", "whole table"]
-    rejected = SnapshotTable(spark, store.path("rejected_findings"), FINDINGS_AS_TEXT).read()
+    rejected = store.read("rejected_findings")
     assert_rows(rejected.select("finding_id", "detected_at"), [("unreadable", "yesterday")])
 
 

@@ -8,10 +8,11 @@ from plumbline.plans import build, profiling, reporting
 from plumbline.plans.loads import gate_daily_loads, profile_new_days
 from plumbline.plans.monitoring import monitor
 from plumbline.plans.profiling import begin_profile, continue_profile, run_profile
+from plumbline.relations import ForeignKey, Relation
 from plumbline.schemas import PROFILE
 from plumbline.sources.findings_csv import read_findings, write_findings
 from plumbline.sources.store import Store
-from plumbline.sources.warehouse import ForeignKey, FrameWarehouse, Relation
+from plumbline.sources.warehouse import FrameWarehouse
 from tests.building import day, finding_lines, line, one_column, rule, suite, table
 from tests.comparing import assert_rows
 
@@ -149,7 +150,7 @@ def test_only_days_that_are_not_stored_are_profiled(tmp_path):
     assert sorted(tmp_path.iterdir()) == written
 
 
-def test_days_are_published_or_held_whole(spark, store):
+def test_days_are_published_or_held_whole(store):
     notes = {1: ["a"] * 9 + [None], 3: ["a"] * 6 + [None] * 4, 4: [""] * 5, 9: ["a"] * 6}
     loads = _loads(*((day(n), note) for n in notes for note in notes[n]))
     for _ in range(2):
@@ -163,7 +164,7 @@ def test_days_are_published_or_held_whole(spark, store):
             (date(2025, 3, 9), 6, [], True),
         ],
     )
-    latest = max(Path(store.path("gated_loads")).iterdir())
+    routed = store.read("gated_loads")
     for gate, days in {"published": "(1, 9)", "held": "(3, 4)"}.items():
-        stored = spark.read.parquet(f"{latest}/gate={gate}").drop("load_day")
+        stored = routed.where(routed.gate == gate).drop("gate", "load_day")
         assert_rows(stored, loads.where(f"day(date(loaded_at)) IN {days}"))

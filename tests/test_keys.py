@@ -10,7 +10,7 @@ from plumbline.operators.integrity import orphan_cascade, reference_chains
 from plumbline.operators.keys import audit_keys
 from plumbline.queries import keys as shop_keys
 from plumbline.queries.shop import read
-from plumbline.sources.warehouse import ForeignKey, Relation
+from plumbline.relations import ForeignKey, Relation
 from tests.building import NAN, one_column, table
 from tests.comparing import assert_rows
 

@@ -13,8 +13,8 @@ from plumbline.operators.percentiles import exact_percentiles
 from plumbline.operators.profile import profile_tables, top_values
 from plumbline.operators.rich_profile import quick_profile, rich_profile
 from plumbline.operators.tallies import count_profile
+from plumbline.relations import ForeignKey, Relation
 from plumbline.schemas import COLUMN_STATISTICS
-from plumbline.sources.warehouse import ForeignKey, Relation
 from tests.building import INF, NAN, one_column, table
 from tests.comparing import assert_rows
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plumbline.operators import joins
 from plumbline.operators.ranking import number_rows
 from plumbline.queries import checks, estimates, history, profiling
-from plumbline.sources.scratch import stage
+from plumbline.scratch import stage
 
 
 def executed_plan(rows: DataFrame) -> str:

@@ -6,8 +6,8 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from plumbline.plans.monitoring import merge_arrivals
+from plumbline.scratch import shared_folder, short_lived_stages, stage, union_of_many
 from plumbline.sources.findings_csv import write_findings
-from plumbline.sources.scratch import shared_folder, short_lived_stages, stage, union_of_many
 from plumbline.sources.tables import KeyedTable, SnapshotTable
 from tests.building import day, deliveries, finding_lines, history, one_column, seen, table
 from tests.comparing import assert_rows
@@ -105,7 +105,7 @@ def test_only_what_was_staged_within_a_short_lived_scope_is_removed(spark):
 
 
 def test_a_union_of_many_frames_keeps_every_row(spark, monkeypatch):
-    monkeypatch.setattr("plumbline.sources.scratch.BRANCHES_PER_QUERY", 2)
+    monkeypatch.setattr("plumbline.scratch.BRANCHES_PER_QUERY", 2)
     assert_rows(union_of_many(spark.range(n, n + 1) for n in range(5)), spark.range(5))
 
 
@@ -119,7 +119,7 @@ def test_an_export_does_not_overwrite_other_files(tmp_path):
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr("plumbline.sources.scratch.SHARED_FOLDER_SETTING", "never.set")
+    monkeypatch.setattr("plumbline.scratch.SHARED_FOLDER_SETTING", "never.set")
     monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda _: None)
     assert Path(shared_folder(spark)).is_dir()
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")

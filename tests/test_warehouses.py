@@ -5,14 +5,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from plumbline.operators.rich_profile import rich_profile
+from plumbline.relations import ForeignKey, Relation
 from plumbline.sources.database import DatabaseWarehouse
-from plumbline.sources.warehouse import (
-    CatalogWarehouse,
-    ForeignKey,
-    ParquetWarehouse,
-    Relation,
-    is_excluded,
-)
+from plumbline.sources.warehouse import CatalogWarehouse, ParquetWarehouse, is_excluded
 from tests.building import table
 from tests.comparing import assert_rows
 
