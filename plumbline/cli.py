@@ -8,7 +8,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from plumbline.functions.conditions import EMPTY_PCT, NULL_MULTIPLIER, ROW_CHANGE_PCT, Thresholds
+from plumbline.functions.conditions import (
+    EMPTY_PCT,
+    NULL_MULTIPLIER,
+    ROW_CHANGE_PCT,
+    STALE_HOURS,
+    Thresholds,
+)
+from plumbline.operators.drift import profile_freshness
 from plumbline.operators.findings import LOW
 from plumbline.plans.build import build_and_test
 from plumbline.plans.findings import load_findings
@@ -69,6 +76,12 @@ def check(store: Store, options: Options) -> Outcome:
     return check_history(store.history.newest(2), store, _limits(options))
 
 
+def freshness(store: Store, options: Options) -> Outcome:
+    """fail if profiling itself has stopped"""
+    stale = profile_freshness(store.history.newest(1), options.at, options.max_hours)
+    return Outcome(stale, passed=stale.isEmpty())
+
+
 def report(store: Store, options: Options) -> None:
     """save a rich profile, check it and the foreign keys, and write the findings CSV"""
     run = (_warehouse(store, options), store, options.at, options.exclude, options.sample)
@@ -89,7 +102,7 @@ def bootstrap(store: Store, options: Options) -> None:
 
 def validate(store: Store, options: Options) -> Outcome:
     """run a check suite against a schema's tables"""
-    tables = _warehouse(store, options).tables(options.exclude)
+    tables = _warehouse(store, options).tables_and_targets(options.exclude)
     return run_suite(_suite(store, options), tables, store)
 
 
@@ -107,7 +120,7 @@ def build(store: Store, options: Options) -> Outcome:
         runs={options.at: warehouse},
         findings_csv=options.csv or store.findings_csv,
         suite=_suite(store, options),
-        tables=warehouse.tables(options.exclude),
+        tables=warehouse.tables_and_targets(options.exclude),
         exclude=options.exclude,
         min_severity=options.min_severity,
         limits=_limits(options),
@@ -140,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     for job, groups in {
         profile: [source, run],
         check: [limits],
+        freshness: [run],
         report: [source, run, sample, limits],
         generate: [],
         bootstrap: [source, run, sample],
@@ -154,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["profile"].add_argument(
         "--resumable", action="store_true", help="store table by table, and resume an open run"
     )
+    commands.choices["freshness"].add_argument("--max-hours", type=int, default=STALE_HOURS)
     return parser
 
 

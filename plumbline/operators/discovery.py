@@ -32,6 +32,11 @@ from plumbline.scratch import stage
 SAMPLE_ROWS = 4_000
 TRIAL_ROWS = 50_000
 
+# About one row in twenty agrees with another in a column that has this many different values per
+# row, or in several columns that have this many possible combinations per row.
+_VALUES_PER_ROW = 0.975
+_COMBINATIONS_PER_ROW = 20
+
 _Positions = tuple[int, ...]
 
 
@@ -58,6 +63,7 @@ def discover_foreign_keys(
         .where(distinct * 100 >= non_null_count() * min_unique_pct)
         .selectExpr("id AS target_id", "table_name AS target_table", "column_name AS target_column")
     )
+    # Sources and targets have at most one row per column.
     return (
         members.join(F.broadcast(sources), "id")
         .withColumn("target_id", F.explode(F.array_remove("ids", F.col("id"))))
@@ -131,10 +137,10 @@ def discover_composite_keys(table: DataFrame, max_columns: int = 3) -> DataFrame
 def _most_varied(candidate: _Positions, variety: Sequence[int], row_count: int) -> _Positions:
     """The fewest columns of the candidate in which only a few rows are likely to agree."""
     ordered = sorted(candidate, key=lambda position: -variety[position])
-    if variety[ordered[0]] >= 0.8 * row_count:
+    if variety[ordered[0]] >= _VALUES_PER_ROW * row_count:
         return (ordered[0],)
     combinations_so_far = accumulate((variety[position] for position in ordered), operator.mul)
-    too_few = sum(possible < 20 * row_count for possible in combinations_so_far)
+    too_few = sum(possible < _COMBINATIONS_PER_ROW * row_count for possible in combinations_so_far)
     return tuple(ordered[: too_few + 1])
 
 

@@ -7,7 +7,8 @@ spreads over the whole cluster.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +30,6 @@ from plumbline.schemas import FREQUENCIES
 COLUMNS_PER_SCAN = 50
 
 
-def column_groups(fields: Sequence[StructField]) -> Iterator[Sequence[StructField]]:
-    for start in range(0, len(fields), COLUMNS_PER_SCAN):
-        yield fields[start : start + COLUMNS_PER_SCAN]
-
-
 def value_frequencies(tables: Tables, by: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per table, column and different value, null included, with its ``n_records``.
 
@@ -44,7 +40,7 @@ def value_frequencies(tables: Tables, by: Mapping[str, Column] | None = None) ->
     parts = [
         _count_cells(table, fields, by or {}).select(F.lit(name).alias("table_name"), "*")
         for name, table in tables.items()
-        for fields in column_groups(sorted(table.schema, key=lambda f: _slot_type(f).json()))
+        for fields in batched(sorted(table.schema, key=_slot_name), COLUMNS_PER_SCAN)
     ]
     return union_all(parts) if parts else empty_frame(session_of(tables), FREQUENCIES)
 
@@ -55,6 +51,11 @@ def _slot_type(field: StructField) -> DataType:
     return StringType() if is_text(field.dataType) else field.dataType
 
 
+def _slot_name(field: StructField) -> str:
+    """Columns are grouped in this order, so that each group needs few slots."""
+    return _slot_type(field).simpleString()
+
+
 def _count_cells(
     table: DataFrame, fields: Sequence[StructField], by: Mapping[str, Column]
 ) -> DataFrame:

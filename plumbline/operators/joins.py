@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from plumbline.scratch import Staged, stage
 
-# A key with more rows than this is split over several tasks.
-ROWS_PER_TASK = 250_000
+# A key with more rows than this is split into parts of that size, or into more parts than any
+# shuffle has tasks.
+ROWS_PER_PART = 20_000
+MAX_PARTS = 1_000_000
 
 # Bounds the broadcast list of such keys. A key beyond it has under 0.01 percent of the rows and is
 # joined unsplit.
@@ -40,7 +42,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     hot = (
         rows.where(F.isnotnull(key))
         .groupBy(key)
-        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias(_WAYS))
+        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_PART), F.lit(MAX_PARTS)).alias(_WAYS))
         .where(F.col(_WAYS) > 1)
     )
     return stage(hot.orderBy(F.desc(_WAYS)).limit(MAX_SPLIT_KEYS)).rows

@@ -96,6 +96,7 @@ def value_drift(
         .where(F.col("baseline_values").between(1, max_values))
     )
     change = F.when(before == 0, "new").when(now == 0, "vanished").otherwise("kept")
+    # The broadcast has one row per column.
     return counts.join(F.broadcast(categories), "column_name").select(
         *counts.columns,
         percent_column("baseline_pct", before, F.col("baseline_total")),

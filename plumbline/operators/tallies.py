@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import DataType, StringType
 from plumbline.frames import union_all, with_comparable_columns
 from plumbline.functions.exact import percent_column
 from plumbline.functions.values import is_numeric, is_text, quoted, text_array
-from plumbline.operators.frequencies import column_groups
+from plumbline.operators.frequencies import COLUMNS_PER_SCAN
 
 # Takes a column as SQL and its type, and gives named aggregates as SQL. Text reaches the JVM in one
 # call, where Column objects for a table of 200 columns would take tens of thousands.
@@ -55,7 +56,7 @@ def tally(
         return aggregate({"": ("string(NULL)", StringType())}).limit(0)
     return union_all(
         aggregate({field.name: (quoted(field.name), field.dataType) for field in group})
-        for group in ([fields] if table.isStreaming else column_groups(fields))
+        for group in ([fields] if table.isStreaming else batched(fields, COLUMNS_PER_SCAN))
     )
 
 

@@ -56,6 +56,12 @@ class Warehouse(ABC):
         """The monitored tables. One that is unreadable raises: skipped, it would look dropped."""
         return {relation.name: self.read(relation.name) for relation in self.monitored(exclude)}
 
+    def tables_and_targets(self, exclude: Patterns = ()) -> dict[str, DataFrame]:
+        """The monitored tables and those that their foreign keys point to: what a suite needs."""
+        relations = self.monitored(exclude)
+        targets = {key.target_table for relation in relations for key in relation.foreign_keys}
+        return {name: self.read(name) for name in sorted(targets.union(r.name for r in relations))}
+
 
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

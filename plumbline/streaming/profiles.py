@@ -52,9 +52,9 @@ def watch_load_gaps(
 ) -> Monitor:
     """Keep the table of silences longer than ``max_hours`` in each value of the ``feed`` column.
 
-    A feed's last load opens a gap up to ``until``, by default the time of each batch. The state is
-    the first and last load per feed and span of time too short to hold a gap, which is all that a
-    late row needs in order to split one.
+    A feed's last load opens a gap up to ``until``. By default that is the time of reading, so it
+    grows even when all feeds are silent and no batch runs. The state is the first and last load per
+    feed and span of time too short to hold a gap, which is all a late row needs to split one.
     """
     moment = column(loaded_at)
     in_scope = moment.isNotNull() if until is None else moment <= time_literal(until)
@@ -64,13 +64,17 @@ def watch_load_gaps(
         .agg(F.min(moment).alias("first_loaded"), F.max(moment).alias("last_loaded"))
     )
 
+    is_long = F.col("gap_hours") > max_hours
+    may_grow = F.isnull("resumed_at") & F.lit(until is None)
+
+    def measured(silences: DataFrame) -> DataFrame:
+        end = F.ifnull("resumed_at", time_literal(until or datetime.now(UTC)))
+        return silences.withColumn("gap_hours", hours_between(F.col("last_loaded"), end))
+
     def gaps(busy: DataFrame) -> DataFrame:
         next_load = F.lead("first_loaded").over(Window.partitionBy(column(feed)).orderBy("span"))
-        end = F.ifnull("resumed_at", time_literal(until or datetime.now(UTC)))
-        return (
-            busy.select(column(feed), "last_loaded", next_load.alias("resumed_at"))
-            .withColumn("gap_hours", hours_between(F.col("last_loaded"), end))
-            .where(F.col("gap_hours") > max_hours)
-        )
+        silences = busy.select(column(feed), "last_loaded", next_load.alias("resumed_at"))
+        return measured(silences).where(is_long | may_grow)
 
-    return watch.replace("load_gaps", spans, gaps)
+    stored = watch.replace("load_gaps", spans, gaps)
+    return Monitor(stored.queries, lambda: measured(stored.read()).where(is_long))

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from plumbline.operators import joins
+from plumbline.operators import joins, percentiles
 from plumbline.session import session_builder
 from plumbline.sources.store import Store
 
@@ -75,7 +75,8 @@ def as_if_large(configure, monkeypatch: pytest.MonkeyPatch) -> None:
     """Send small tables down the paths for large ones: no broadcast, split keys, many slices."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 5)
+    monkeypatch.setattr(percentiles, "ONE_TASK_ROWS", 5)
 
 
 @pytest.fixture(params=["small", "large"])

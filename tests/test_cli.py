@@ -18,6 +18,7 @@ def test_the_commands_in_the_order_that_a_team_uses_them(spark, run, capsys):
     assert run("bootstrap --schema cli --at 2025-03-01") == 0
     assert "Wrote 2 rules" in capsys.readouterr().out
     assert (run("check"), run("validate --schema cli")) == (0, 0)
+    assert (run("freshness --at 2025-03-03"), run("freshness --at 2025-03-04")) == (0, 1)
 
     fill("string(id div 2) AS id")
     assert run("profile --schema cli --at 2025-03-02 --resumable") == 0

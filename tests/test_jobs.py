@@ -92,6 +92,7 @@ def test_report_checks_keys_into_excluded_tables_and_generation_can_follow_later
     keys = [Relation("orders", foreign_keys=(ForeignKey("n", "staging_people", "n"),))]
     warehouse = FrameWarehouse(numbers(orders=5, staging_people=3), keys)
     report = reporting.profile_and_report(warehouse, store, day(1), exclude="staging_*")
+    assert list(warehouse.tables_and_targets("staging_*")) == ["orders", "staging_people"]
     assert (report.table_count, report.column_count) == (1, 1)
     assert_rows(
         read_findings(spark, store.findings_csv).select("category", "current_value", "detected_at"),

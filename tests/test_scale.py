@@ -51,7 +51,7 @@ def test_filters_reach_the_scan(spark, shop_folder, configure):
 
 def test_a_lookup_spreads_hot_and_null_keys(spark, as_if_large, configure, monkeypatch):
     configure("spark.sql.shuffle.partitions", "16")
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 100)
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
     rows = spark.range(9_000, numPartitions=30).selectExpr(key)
     doubles = stage(spark.range(9_000).selectExpr("id AS key", "2 * id AS twice"))

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -131,6 +132,19 @@ def test_a_late_load_splits_the_gap_that_it_falls_in(deliver):
     )
 
 
+def test_a_silence_is_noticed_although_no_batch_runs(deliver, monkeypatch):
+    clock, monitors = Mock(now=Mock(return_value=day(2))), []
+    monkeypatch.setattr("plumbline.streaming.profiles.datetime", clock)
+
+    def check(rows, watch):
+        monitors.append(watch_load_gaps(rows, watch, feed="id", loaded_at="loaded_at"))
+        return monitors[-1]
+
+    assert deliver(check, loads((1, day(1)))).isEmpty()
+    clock.now.return_value = day(4)
+    assert_rows(monitors[-1].read(), [(1, day(1), None, 72)])
+
+
 def test_corrections_and_late_runs_raise_and_withdraw_drift_alerts(deliver, store):
     def alerts(*arrivals: dict, **options) -> DataFrame:
         check = partial(watch_null_drift, history=store.history)
