@@ -17,6 +17,7 @@ from plumbline.functions.conditions import (
 )
 from plumbline.operators.drift import profile_freshness
 from plumbline.operators.findings import LOW
+from plumbline.operators.suite import PASS
 from plumbline.plans.build import build_and_test
 from plumbline.plans.findings import load_findings
 from plumbline.plans.monitoring import check_history
@@ -103,7 +104,8 @@ def bootstrap(store: Store, options: Options) -> None:
 def validate(store: Store, options: Options) -> Outcome:
     """run a check suite against a schema's tables"""
     tables = _warehouse(store, options).tables_and_targets(options.exclude)
-    return run_suite(_suite(store, options), tables, store)
+    outcome = run_suite(_suite(store, options), tables, store)
+    return Outcome(outcome.rows.where(outcome.rows.status != PASS).drop("rule_id"), outcome.passed)
 
 
 def findings(store: Store, options: Options) -> None:

@@ -17,9 +17,13 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
-def text_array(texts: Iterable[str]) -> Column:
+def constant(value: list, kind: T.DataType | str) -> Column:
     """A constant array, handed to the JVM in one piece where ``lit`` makes calls per element."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    return constant(list(texts), "array<string>")
 
 
 def record(**fields: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.frames import local_frame, select_columns
 from plumbline.functions.patterns import shape
 from plumbline.functions.values import is_text
-from plumbline.operators.frequencies import value_frequencies
+from plumbline.operators.frequencies import name_columns, value_frequencies
 from plumbline.operators.snapshots import shared_columns
 
 _SHAPE_KEY = ["column_name", "shape"]
@@ -16,7 +16,8 @@ _SHAPE_KEY = ["column_name", "shape"]
 
 def _shaped_values(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """The columns' different filled values, so that a common one is shaped only once."""
-    values = value_frequencies({"": select_columns(table, names)}).where(F.col("value") != "")
+    texts = {"": select_columns(table, names)}
+    values = name_columns(value_frequencies(texts), texts).where(F.col("value") != "")
     return values.select("column_name", shape(F.col("value")).alias("shape"), "value", "n_records")
 
 

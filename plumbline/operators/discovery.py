@@ -1,6 +1,5 @@
 """Finding keys in tables that declare none."""
 
-import json
 import operator
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -20,7 +19,7 @@ from plumbline.frames import (
     with_comparable_columns,
 )
 from plumbline.functions.exact import percent_column
-from plumbline.functions.values import is_integer, quoted
+from plumbline.functions.values import constant, is_integer, quoted
 from plumbline.operators.joins import lookup
 from plumbline.operators.sketches import estimate_distinct
 from plumbline.operators.suggest import MAX_CATEGORY_VALUES
@@ -162,7 +161,7 @@ def _suspects(rows: DataFrame, families: Iterable[_Positions], share: float) ->
 
 def _with_repeats(rows: DataFrame, families: list[list[_Positions]]) -> set[_Positions]:
     """Compare each row, by its real values, on the candidates of its ``family``."""
-    candidates = F.from_json(F.lit(json.dumps(families)), "array<array<array<int>>>")
+    candidates = constant(families, "array<array<array<int>>>")
     used = sorted({i for family in families for candidate in family for i in candidate})
     values = [F.expr(f"if(array_contains(members, {i}), c{i}, NULL)") for i in used]
     repeating = (

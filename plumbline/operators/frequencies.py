@@ -6,24 +6,16 @@ shuffle, which collapses hot values and nulls, and the shuffle key is the value,
 spreads over the whole cluster.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import batched
+from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructField
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField
 
 from plumbline.frames import Tables, empty_frame, session_of, union_all, with_comparable_columns
-from plumbline.functions.values import (
-    is_integer,
-    is_numeric,
-    is_text,
-    quoted,
-    text_array,
-    text_form,
-)
-from plumbline.schemas import FREQUENCIES
+from plumbline.functions.values import constant, is_integer, is_numeric, is_text, quoted, text_form
+from plumbline.schemas import COLUMN_LIST, FREQUENCIES
 
 # Beyond about this width the generated code grows too large to be compiled well. Wider tables are
 # read in groups of columns, which in a columnar file still reads every byte once.
@@ -31,18 +23,35 @@ COLUMNS_PER_SCAN = 50
 
 
 def value_frequencies(tables: Tables, by: Mapping[str, Column] | None = None) -> DataFrame:
-    """One row per table, column and different value, null included, with its ``n_records``.
+    """One row per ``column_id`` and different value, null included, with its ``n_records``.
 
-    ``value`` is the text form and ``number`` the value of a numeric column as a double;
-    ``is_null`` and ``is_empty`` mark null and the empty string. ``by`` names expressions over the
-    table's rows whose groups are counted apart.
+    Ids count the tables' columns from 0; they group and sort faster than the names that
+    ``name_columns`` gives them. ``value`` is the text form and ``number`` the value of a numeric
+    column as a double; ``is_null`` and ``is_empty`` mark null and the empty string. ``by`` names
+    expressions over the table's rows whose groups are counted apart.
     """
-    parts = [
-        _count_cells(table, fields, by or {}).select(F.lit(name).alias("table_name"), "*")
+    parts, next_id = [], 0
+    for table in tables.values():
+        for fields in batched(_fields_by_slot(table), COLUMNS_PER_SCAN):
+            parts.append(_count_cells(table, fields, next_id, by or {}))
+            next_id += len(fields)
+    return union_all(parts) if parts else empty_frame(session_of(tables), FREQUENCIES)
+
+
+def name_columns(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Replace ``column_id`` by the column's table, name, type and nullability."""
+    columns = [
+        {
+            "table_name": name,
+            "column_name": field.name,
+            "data_type": field.dataType.simpleString(),
+            "is_nullable": field.nullable,
+        }
         for name, table in tables.items()
-        for fields in batched(sorted(table.schema, key=_slot_name), COLUMNS_PER_SCAN)
+        for field in _fields_by_slot(table)
     ]
-    return union_all(parts) if parts else empty_frame(session_of(tables), FREQUENCIES)
+    described = F.get(constant(columns, ArrayType(COLUMN_LIST)), "column_id")
+    return rows.withColumn("column_id", described).select("column_id.*", "*").drop("column_id")
 
 
 def _slot_type(field: StructField) -> DataType:
@@ -51,43 +60,44 @@ def _slot_type(field: StructField) -> DataType:
     return StringType() if is_text(field.dataType) else field.dataType
 
 
-def _slot_name(field: StructField) -> str:
-    """Columns are grouped in this order, so that each group needs few slots."""
-    return _slot_type(field).simpleString()
+def _fields_by_slot(table: DataFrame) -> list[StructField]:
+    """The order of the ids: columns that share a slot are neighbours."""
+    return sorted(table.schema, key=lambda field: _slot_type(field).json())
 
 
 def _count_cells(
-    table: DataFrame, fields: Sequence[StructField], by: Mapping[str, Column]
+    table: DataFrame, fields: Sequence[StructField], first_id: int, by: Mapping[str, Column]
 ) -> DataFrame:
-    """A cell is a column's position and one slot per type, of which only its own is filled."""
-    names_by_type = defaultdict(list)
-    for field in fields:
-        names_by_type[_slot_type(field)].append(field.name)
-
-    slots = {kind: f"slot_{index}" for index, kind in enumerate(names_by_type)}
-    packed, unpacked, names = [], [], []
-    for kind, slot in slots.items():
-        packed.append(F.expr(f"array({', '.join(map(quoted, names_by_type[kind]))}) AS {slot}"))
-        unpacked.append(f"get({slot}, position - {len(names)}) AS {slot}")
-        names += names_by_type[kind]
+    """A cell is a column's id and one slot per type, of which only its own is filled.
+
+    A row's values are packed into one array per slot, and every id falls inside exactly one.
+    """
+    slots, packed, unpacked, next_id = {}, [], [], first_id
+    for kind, neighbours in groupby(fields, _slot_type):
+        names, slot = [quoted(field.name) for field in neighbours], f"slot_{len(slots)}"
+        slots[kind] = slot
+        packed.append(F.expr(f"array({', '.join(names)}) AS {slot}"))
+        unpacked.append(f"get({slot}, column_id - {next_id}) AS {slot}")
+        next_id += len(names)
 
     counted = (
         with_comparable_columns(table)
         .select(*(group.alias(name) for name, group in by.items()), *packed)
-        .selectExpr("*", f"explode(sequence(0, {len(names) - 1})) AS position")
-        .selectExpr(*by, "position", *unpacked)
-        .groupBy(*by, "position", *slots.values())
+        .selectExpr("*", f"explode(sequence({first_id}, {next_id - 1})) AS column_id")
+        .selectExpr(*by, "column_id", *unpacked)
+        .groupBy(*by, "column_id", *slots.values())
         .agg(F.expr("count(*) AS n_records"))
     )
 
     texts = [text_form(F.expr(slot), counted.schema[slot].dataType) for slot in slots.values()]
     numbers = [f"double({slot})" for kind, slot in slots.items() if is_numeric(kind)]
+    unfilled = [f"{slot} IS NULL" for slot in slots.values()]
     return counted.select(
         *by,
-        F.get(text_array(names), "position").alias("column_name"),
+        "column_id",
         F.coalesce(*texts).alias("value"),
         F.expr(f"coalesce({', '.join([*numbers, 'double(NULL)'])}) AS number"),
-        F.expr(f"{' AND '.join(f'{slot} IS NULL' for slot in slots.values())} AS is_null"),
+        F.expr(f"{' AND '.join(unfilled)} AS is_null"),
         F.expr(f"{slots.get(StringType(), 'NULL')} <=> '' AS is_empty"),
         "n_records",
     )

@@ -1,23 +1,25 @@
 """Auditing primary and foreign keys."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import astuple, dataclass
 from functools import cache, reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.frames import local_frame
-from plumbline.functions.values import column
+from plumbline.frames import local_frame, union_all
 from plumbline.operators.checks import key_pair
-from plumbline.relations import Relation
-from plumbline.schemas import COLUMN_KEY
+from plumbline.relations import ForeignKey, Relation
 from plumbline.scratch import broadcast_limit, union_of_many
 
 _AUDIT = (
     "table_name string, column_name string, key_kind string, "
     "row_count bigint, null_rows bigint, bad_values bigint, bad_rows bigint"
 )
+_KEYS_PER_SHUFFLE = 16
 
 # A Bloom filter with 4 keys per 64-bit word and 5 bits per key lets 1 orphan in 200 through.
 _KEYS_PER_WORD = 4
@@ -25,46 +27,70 @@ _BITS_PER_KEY = 5
 _BYTES_PER_WORD_ROW = 16
 
 
+@dataclass(frozen=True)
+class _Key:
+    table_name: str
+    column_name: str
+    key_kind: str
+
+
 def audit_keys(
     spark: SparkSession, relations: Iterable[Relation], read: Callable[[str], DataFrame]
 ) -> DataFrame:
     """One row per declared key, saying whether it ``holds``.
 
     Bad values are those that repeat in a primary key, or that a foreign key's target lacks. Null
-    breaks only a primary key. Each audit reads just its key columns.
+    breaks only a primary key. A column and the keys that point to it share one shuffle.
     """
     read = cache(read)
-    audits = [local_frame(spark, [], _AUDIT)]
+    by_target = defaultdict(list)
     for relation in relations:
-        if relation.primary_key:
-            counts = _key_counts(read(relation.name), column(relation.primary_key))
-            labels = (relation.name, relation.primary_key, "primary")
-            audits.append(_audit(labels, counts, "count > 1"))
-        for foreign in relation.foreign_keys:
-            table, target = read(relation.name), read(foreign.target_table)
-            key, target_key = key_pair(table, foreign.column, target, foreign.target_column)
-            known = target.select(target_key.alias("key")).distinct().withColumn("hit", F.lit(True))
-            counts = _key_counts(table, key).join(known, "key", "left")
-            labels = (relation.name, foreign.column, "foreign")
-            audits.append(_audit(labels, counts, "hit IS NULL"))
-    nulls_allowed = (F.col("key_kind") == "foreign") | (F.col("null_rows") == 0)
-    return union_of_many(audits).withColumn("holds", (F.col("bad_values") == 0) & nulls_allowed)
-
-
-def _key_counts(table: DataFrame, key: Column) -> DataFrame:
-    return table.groupBy(key.alias("key")).count()
-
-
-def _audit(labels: tuple[str, str, str], counts: DataFrame, fails: str) -> DataFrame:
-    is_bad = f"key IS NOT NULL AND {fails}"
-    totals = {
-        "row_count": "sum(count)",
-        "null_rows": "sum(count) FILTER (WHERE key IS NULL)",
-        "bad_values": f"count_if({is_bad})",
-        "bad_rows": f"sum(count) FILTER (WHERE {is_bad})",
-    }
-    figures = (F.expr(f"ifnull({total}, 0)") for total in totals.values())
-    return counts.agg(*map(F.lit, labels), *figures).toDF(*COLUMN_KEY, "key_kind", *totals)
+        name, primary = relation.name, relation.primary_key
+        declared = [("foreign", key) for key in relation.foreign_keys]
+        declared += [("primary", ForeignKey(primary, name, primary))] if primary else []
+        for key_kind, key in declared:
+            target = (key.target_table, key.target_column, read(name).schema[key.column].dataType)
+            by_target[target].append(_Key(name, key.column, key_kind))
+
+    audits = [
+        _audit(batch, read(table), name, read)
+        for (table, name, _), keys in by_target.items()
+        for batch in batched(keys, _KEYS_PER_SHUFFLE)
+    ]
+    holds = F.expr("bad_values = 0 AND (key_kind = 'foreign' OR null_rows = 0)")
+    return union_of_many([local_frame(spark, [], _AUDIT), *audits]).withColumn("holds", holds)
+
+
+def _audit(
+    keys: Sequence[_Key], target: DataFrame, target_name: str, read: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Count each value in the target, as ``n0``, and in each foreign key, which have one type."""
+    values, totals = {}, []
+    for number, key in enumerate(keys, start=1):
+        table = read(key.table_name)
+        value, target_value = key_pair(table, key.column_name, target, target_name)
+        if key.key_kind == "primary":
+            rows, fails = "n0", "n0 > 1"
+        else:
+            rows, fails = f"n{number}", f"n{number} > 0 AND n0 = 0"
+            values[number] = table.select(value.alias("value"))
+        figures = [
+            f"sum({rows})",
+            f"sum({rows}) FILTER (WHERE value IS NULL)",
+            f"count(value) FILTER (WHERE {fails})",
+            f"sum({rows}) FILTER (WHERE value IS NOT NULL AND {fails})",
+        ]
+        counts = (F.expr(f"ifnull({figure}, 0)") for figure in figures)
+        totals.append(F.struct(*map(F.lit, astuple(key)), *counts).cast(f"struct<{_AUDIT}>"))
+
+    values[0] = target.select(target_value.alias("value"))
+    return (
+        union_all(rows.withColumn("source", F.lit(number)) for number, rows in values.items())
+        .groupBy("value")
+        .agg(*(F.expr(f"count_if(source = {number}) AS n{number}") for number in values))
+        .agg(F.array(*totals).alias("totals"))
+        .select(F.inline("totals"))
+    )
 
 
 def screen_orphans(table: DataFrame, name: str, target: DataFrame, target_name: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from plumbline.frames import Tables, local_frame, names_of_type, select_columns, union_all
+from plumbline.frames import Tables, columns_of_type, local_frame, union_all
 from plumbline.functions.exact import FENCE_WIDTH, quartile_fences
 from plumbline.functions.values import is_numeric, quoted
+from plumbline.operators.frequencies import name_columns
 from plumbline.operators.percentiles import exact_percentiles, interpolate
 from plumbline.operators.sorted_values import ranked_values, sliced_values
 from plumbline.operators.tallies import tally
@@ -20,7 +21,7 @@ from plumbline.schemas import COLUMN_KEY
 from plumbline.scratch import stage
 
 _STABLE_BOUNDS = (
-    "column_name string, rounds int, lower_bound double, upper_bound double, "
+    "column_id int, rounds int, lower_bound double, upper_bound double, "
     "kept_count bigint, removed_count bigint"
 )
 
@@ -61,7 +62,7 @@ def _count_beyond(table: DataFrame, bounds: list[Row]) -> DataFrame:
 class _Remainder:
     """The values of a column that are still in. They always are a range of its ranks."""
 
-    alias: str
+    column_id: int
     total: int
     first: int
     last: int
@@ -104,7 +105,7 @@ class _Remainder:
         return [self.first + Fraction(quarter, 4) * (self.last - self.first) for quarter in (1, 3)]
 
     def _ranks(self, first: int, last: int) -> str:
-        return f"column_name = '{self.alias}' AND last_rank >= {first} AND first_rank <= {last}"
+        return f"column_id = {self.column_id} AND last_rank >= {first} AND first_rank <= {last}"
 
 
 def stable_outlier_bounds(table: DataFrame) -> DataFrame:
@@ -113,31 +114,31 @@ def stable_outlier_bounds(table: DataFrame) -> DataFrame:
     Bad values so stop widening the bounds that should catch them. The values are sorted and ranked
     once. A pass is then two lookups without a shuffle, whose filters skip most of the sorted files.
     """
-    names = {f"c{number}": name for number, name in enumerate(names_of_type(table, is_numeric))}
-    aliased = select_columns(table, names.values()).toDF(*names)
-    ranked = stage(ranked_values(sliced_values({"": aliased}))).rows
+    numeric = columns_of_type({"": table}, is_numeric)
+    ranked = stage(ranked_values(sliced_values(numeric))).rows
 
     def find(filters: Iterable[str]) -> dict[str, list[Row]]:
         found = defaultdict(list)
         for row in ranked.where(" OR ".join(["false", *filters])).collect():
-            found[row.column_name].append(row)
+            found[row.column_id].append(row)
         return found
 
     shrinking = columns = {
-        alias: _Remainder(alias, row.value_count, first=0, last=row.value_count - 1)
-        for alias, (row,) in find(["first_rank = 0"]).items()
+        key: _Remainder(key, row.value_count, first=0, last=row.value_count - 1)
+        for key, (row,) in find(["first_rank = 0"]).items()
     }
     while shrinking:
-        for alias, rows in find(c.around_quartiles() for c in shrinking.values()).items():
-            columns[alias].set_bounds(rows)
+        for key, rows in find(c.around_quartiles() for c in shrinking.values()).items():
+            columns[key].set_bounds(rows)
         outliers = find(c.innermost_outliers() for c in shrinking.values() if c.bounds)
-        for alias, rows in outliers.items():
-            columns[alias].drop(rows)
-        shrinking = {alias: columns[alias] for alias in outliers}
+        for key, rows in outliers.items():
+            columns[key].drop(rows)
+        shrinking = {key: columns[key] for key in outliers}
 
     results = []
-    for alias, column in columns.items():
+    for key, column in columns.items():
         kept = column.last - column.first + 1
         bounds = column.bounds or (None, None)
-        results.append((names[alias], column.passes, *bounds, kept, column.total - kept))
-    return local_frame(table.sparkSession, results, _STABLE_BOUNDS)
+        results.append((key, column.passes, *bounds, kept, column.total - kept))
+    bounds = name_columns(local_frame(table.sparkSession, results, _STABLE_BOUNDS), numeric)
+    return bounds.drop("table_name", "data_type", "is_nullable")

@@ -6,47 +6,35 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.frames import Tables, local_frame, session_of
+from plumbline.frames import Tables
 from plumbline.functions.exact import percent_column
-from plumbline.operators.frequencies import value_frequencies
+from plumbline.operators.frequencies import name_columns, value_frequencies
 from plumbline.operators.tallies import non_null_count, null_pct
-from plumbline.schemas import COLUMN_KEY, COLUMN_LIST, COLUMN_STATISTICS
+from plumbline.schemas import COLUMN_KEY, COLUMN_STATISTICS
 
 TOP_VALUES = 20
 
 STATISTICS = COLUMN_STATISTICS.names[3:]
-_COUNTS = ["row_count", "null_count", "distinct_count", "empty_string_count"]
-
-
-def list_columns(tables: Tables) -> DataFrame:
-    """Every column with its type, from the schemas alone."""
-    columns = [
-        (name, field.name, field.dataType.simpleString(), field.nullable)
-        for name, table in tables.items()
-        for field in table.schema
-    ]
-    return local_frame(session_of(tables), columns, COLUMN_LIST)
 
 
 def _summarize(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def rows_where(flag: str) -> Column:
-        return F.sum(F.when(F.col(flag), F.col("n_records")).otherwise(0))
-
-    totals = frequencies.groupBy(*keys).agg(
-        F.sum("n_records").alias("row_count"),
-        rows_where("is_null").alias("null_count"),
-        F.count_if(~F.col("is_null")).alias("distinct_count"),
-        F.min("number").alias("min_value"),
-        F.max("number").alias("max_value"),
-        rows_where("is_empty").alias("empty_string_count"),
-    )
-    return totals.select("*", null_pct())
+    totals = [
+        "sum(n_records) AS row_count",
+        "sum(if(is_null, n_records, 0)) AS null_count",
+        "count_if(NOT is_null) AS distinct_count",
+        "min(number) AS min_value",
+        "max(number) AS max_value",
+        "sum(if(is_empty, n_records, 0)) AS empty_string_count",
+    ]
+    return frequencies.groupBy(*keys).agg(*map(F.expr, totals)).select("*", null_pct())
 
 
-def describe_columns(tables: Tables, frequencies: DataFrame) -> DataFrame:
-    """The column list with each column's statistics. An empty table's columns count zero."""
-    statistics = _summarize(frequencies, COLUMN_KEY)
-    return list_columns(tables).join(statistics, COLUMN_KEY, "left").fillna(0, _COUNTS)
+def column_statistics(tables: Tables, frequencies: DataFrame) -> DataFrame:
+    """The statistics of every ``column_id``. Those of an empty table count zero."""
+    column_count = sum(len(table.columns) for table in tables.values())
+    ids = frequencies.sparkSession.range(column_count, numPartitions=1)
+    uncounted = ids.selectExpr("int(id) AS column_id", "0L AS n_records")
+    return _summarize(frequencies.unionByName(uncounted, allowMissingColumns=True), ["column_id"])
 
 
 def profile_tables(tables: Tables) -> DataFrame:
@@ -55,13 +43,14 @@ def profile_tables(tables: Tables) -> DataFrame:
     Text compares exactly, NaN is one value above all numbers, and a nested value counts as a
     whole. The mapping's keys become ``table_name``; qualify them to keep schemas apart.
     """
-    return describe_columns(tables, value_frequencies(tables)).select(COLUMN_STATISTICS.names)
+    statistics = column_statistics(tables, value_frequencies(tables))
+    return name_columns(statistics, tables).select(COLUMN_STATISTICS.names)
 
 
 def profile_segments(table: DataFrame, by: Mapping[str, Column]) -> DataFrame:
     """The statistics of every column within each group of rows, such as each load day."""
-    keys = [*by, "column_name"]
-    return _summarize(value_frequencies({"": table}, by), keys).select(*keys, *STATISTICS)
+    statistics = _summarize(value_frequencies({"": table}, by), [*by, "column_id"])
+    return name_columns(statistics, {"": table}).select(*by, "column_name", *STATISTICS)
 
 
 def with_uniqueness(profile: DataFrame) -> DataFrame:
@@ -74,20 +63,24 @@ def with_uniqueness(profile: DataFrame) -> DataFrame:
     )
 
 
-def top_values(frequencies: DataFrame, k: int = TOP_VALUES) -> DataFrame:
-    """Each column's ``k`` most common non-null values; ties go by text form.
+def top_values(tables: Tables, k: int = TOP_VALUES) -> DataFrame:
+    """Each column's ``k`` most common non-null values; ties go by text form."""
+    named = name_columns(commonest(value_frequencies(tables), k), tables)
+    return named.select(*COLUMN_KEY, "value_rank", "value", "value_count")
+
+
+def commonest(frequencies: DataFrame, k: int = TOP_VALUES) -> DataFrame:
+    """The same by ``column_id``.
 
     Spark applies the limit before the shuffle, so a column's task gets ``k`` rows per partition.
     Null is ranked last and dropped afterwards: a filter in front would sink below the counting
     shuffle and keep other statistics from sharing it.
     """
-    commonest_first = Window.partitionBy(*COLUMN_KEY).orderBy(
-        "is_null", F.desc("n_records"), "value"
-    )
+    most_first = Window.partitionBy("column_id").orderBy("is_null", F.desc("n_records"), "value")
     return (
-        frequencies.withColumn("value_rank", F.row_number().over(commonest_first))
-        .where((F.col("value_rank") <= k) & ~F.col("is_null"))
-        .select(*COLUMN_KEY, "value_rank", "value", F.col("n_records").alias("value_count"))
+        frequencies.withColumn("value_rank", F.row_number().over(most_first))
+        .where(f"value_rank <= {k} AND NOT is_null")
+        .selectExpr("column_id", "value_rank", "value", "n_records AS value_count")
     )
 
 

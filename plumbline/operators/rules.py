@@ -11,7 +11,7 @@ from plumbline.frames import Tables
 from plumbline.functions.conditions import EMPTY_PCT, NULL_MULTIPLIER
 from plumbline.functions.exact import as_decimal
 from plumbline.functions.values import is_numeric, is_text
-from plumbline.schemas import RULES
+from plumbline.schemas import RULE_BODY, RULES
 
 UNKNOWN_TABLE = "unknown table"
 
@@ -77,7 +77,14 @@ class Rule:
         return None
 
 
+def with_rule_ids(rules: DataFrame) -> DataFrame:
+    """Give each rule an id that follows from its content, so that nobody has to number them."""
+    content = F.to_json(F.struct(*RULE_BODY.names))
+    return rules.select(F.xxhash64(content).alias("rule_id"), *RULE_BODY.names)
+
+
 def rules_for(suite: DataFrame, table_names: Iterable[str]) -> list[Rule]:
-    """The suite's rules on the named tables: configuration, a few lines per column."""
+    """The suite's different rules on the named tables: configuration, a few lines per column."""
     wanted = suite.where(F.col("table_name").isin(list(table_names))).select(RULES.names)
-    return sorted((Rule(*row) for row in wanted.collect()), key=lambda rule: rule.rule_id)
+    by_id = {row.rule_id: Rule(*row) for row in wanted.collect()}
+    return [by_id[rule_id] for rule_id in sorted(by_id)]

@@ -17,7 +17,7 @@ from plumbline.functions.conditions import (
 from plumbline.functions.exact import Number, exceeds_percent, percent_column
 from plumbline.functions.values import column, is_text, or_false, sentence
 from plumbline.operators.checks import key_pair
-from plumbline.operators.frequencies import value_frequencies
+from plumbline.operators.frequencies import name_columns, value_frequencies
 from plumbline.operators.sketches import estimate_distinct
 from plumbline.operators.suggest import MAX_CATEGORY_VALUES
 from plumbline.operators.tallies import count_profile, non_null_count
@@ -79,7 +79,7 @@ def value_drift(
     names = [row.column_name for row in likely.collect()]
     sides = {_BASELINE: select_columns(baseline, names), _CURRENT: select_columns(current, names)}
     counts = (
-        value_frequencies(sides)
+        name_columns(value_frequencies(sides), sides)
         .where(~F.col("is_null"))
         .withColumnRenamed("table_name", "side")
         .groupBy("column_name", "value")

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from plumbline.functions.conditions import EMPTY_PCT, NULL_MULTIPLIER
 from plumbline.functions.exact import exact_pct, quartile_fences
 from plumbline.functions.values import or_false, record_of
+from plumbline.operators.rules import with_rule_ids
 from plumbline.operators.runs import newest_runs, with_baseline
 from plumbline.schemas import COLUMN_KEY, RULE_ARGUMENTS, RULES
 
@@ -79,12 +80,10 @@ def suggest_rules(
     rules = F.array_compact(F.when(is_key(), key_rules).otherwise(other_rules))
 
     earlier = profile.limit(0) if baseline is None else baseline
-    return (
+    return with_rule_ids(
         with_baseline(profile, earlier.select(*COLUMN_KEY, "null_pct"), "left")
         .select(*COLUMN_KEY, F.posexplode(rules).alias("position", "rule"))
         .select(*COLUMN_KEY, (F.col("position") + 1).alias("rule_order"), "rule.*")
-        .withColumn("rule_id", F.xxhash64(*RULE_KEY))
-        .select(RULES.names)
     )
 
 

@@ -10,7 +10,7 @@ from plumbline.frames import Tables, local_frame, select_columns
 from plumbline.functions.conditions import outside, rate_above, unlisted
 from plumbline.functions.values import column, or_false
 from plumbline.operators.checks import check_orphans
-from plumbline.operators.frequencies import value_frequencies
+from plumbline.operators.frequencies import name_columns, value_frequencies
 from plumbline.operators.rules import UNKNOWN_TABLE, Rule, rules_for
 from plumbline.schemas import COLUMN_KEY, FREQUENCIES
 from plumbline.scratch import union_of_many
@@ -58,9 +58,9 @@ def _count_failures(name: str, rules: list[Rule], tables: Tables) -> Iterator[Da
         yield _outcomes(table, {rule.rule_id: _failures_in_rows(rule) for rule in row_rules})
 
     if value_rules := [rule for rule in rules if rule.rule_kind in _VALUE_KINDS]:
-        checked = select_columns(table, sorted({rule.column_name for rule in value_rules}))
+        checked = {name: select_columns(table, sorted({rule.column_name for rule in value_rules}))}
         counts = {rule.rule_id: _failures_in_values(rule) for rule in value_rules}
-        yield _outcomes(value_frequencies({name: checked}), counts)
+        yield _outcomes(name_columns(value_frequencies(checked), checked), counts)
 
     for rule in rules:
         if rule.rule_kind == "orphans":

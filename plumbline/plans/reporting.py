@@ -8,12 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.frames import empty_frame
 from plumbline.functions.conditions import DEFAULT_THRESHOLDS, Thresholds
 from plumbline.operators.detection import findings_table, foreign_key_findings, profile_findings
+from plumbline.operators.findings import worst_first
 from plumbline.operators.rich_profile import quick_profile, rich_profile
 from plumbline.operators.runs import newest_runs
 from plumbline.operators.suggest import suggest_rules
 from plumbline.plans.profiling import profile_in_batches
+from plumbline.schemas import RULES
 from plumbline.scratch import stage
 from plumbline.sources.findings_csv import write_findings
 from plumbline.sources.store import Store
@@ -66,7 +69,7 @@ def profile_and_report(
     tables = warehouse.tables(exclude)
     broken_keys = foreign_key_findings(tables, warehouse.monitored(exclude), warehouse.read)
     findings = stage(findings_table(changes.unionByName(broken_keys), profiled_at)).rows
-    write_findings(findings, store.findings_csv)
+    write_findings(findings.orderBy(worst_first()), store.findings_csv)
 
     report = Report(findings, len(tables), sum(len(table.columns) for table in tables.values()))
     log.info("%d columns of %d tables profiled", report.column_count, report.table_count)
@@ -81,9 +84,9 @@ def generate_suite(profiles: DataFrame, store: Store, sort_values: bool = False)
     current, baseline = newest_runs(profiles, 2)
     if current.at is None:
         raise NoProfileSaved("there is no saved profile to derive a suite from")
-    rules = stage(suggest_rules(current.rows, baseline.rows, sort_values))
+    rules = stage(suggest_rules(current.rows, baseline.rows, sort_values).drop("rule_id"))
     if rules.count == 0:
-        return rules.rows
+        return empty_frame(store.spark, RULES)
     write_suite(rules.rows, store.suite)
     return read_suite(store.spark, store.suite)
 

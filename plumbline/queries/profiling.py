@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.frames import for_each_table
 from plumbline.functions.times import time_literal
-from plumbline.operators.frequencies import value_frequencies
 from plumbline.operators.nested import profile_nested
 from plumbline.operators.percentiles import PERCENTILES, exact_percentiles
 from plumbline.operators.profile import profile_tables, top_values, with_uniqueness
@@ -127,7 +126,7 @@ def profile_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_top_values(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most common values of each column of the orders."""
-    return top_values(value_frequencies(read_tables(spark, folder, ORDERS))).drop("table_name")
+    return top_values(read_tables(spark, folder, ORDERS)).drop("table_name")
 
 
 def profile_rich(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,8 +51,7 @@ RICH_PROFILE = _struct(
 )
 
 FREQUENCIES = _struct(
-    table_name=_TEXT,
-    column_name=_TEXT,
+    column_id=T.IntegerType(),
     value=_TEXT,
     number=_NUMBER,
     is_null=_FLAG,
@@ -90,17 +89,13 @@ RULE_ARGUMENTS = _struct(
     accepted_values=T.ArrayType(_TEXT),
 )
 
-RULES = _struct(
-    *_struct(
-        rule_id=_COUNT,
-        table_name=_TEXT,
-        column_name=_TEXT,
-        rule_kind=_TEXT,
-        rule_order=T.IntegerType(),
-    ),
+RULE_BODY = _struct(
+    *_struct(table_name=_TEXT, column_name=_TEXT, rule_kind=_TEXT, rule_order=T.IntegerType()),
     *RULE_ARGUMENTS,
 )
 
+RULES = _struct(*_struct(rule_id=_COUNT), *RULE_BODY)
+
 FINDING_BODY = _struct(
     table_name=_TEXT,
     column_name=_TEXT,

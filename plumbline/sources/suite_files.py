@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.folders import Folder
-from plumbline.schemas import COLUMN_KEY, RULES
+from plumbline.operators.rules import with_rule_ids
+from plumbline.schemas import COLUMN_KEY, RULE_BODY
 
 
 def write_suite(rules: DataFrame, path: str) -> None:
@@ -12,10 +13,10 @@ def write_suite(rules: DataFrame, path: str) -> None:
     Unused arguments are left out, so a changed rule shows as one short changed line.
     """
     Folder(rules.sparkSession, path).require_replaceable("json")
-    ordered = rules.select(RULES.names).orderBy(*COLUMN_KEY, "rule_order")
+    ordered = rules.select(RULE_BODY.names).orderBy(*COLUMN_KEY, "rule_order")
     ordered.write.mode("overwrite").json(path, ignoreNullFields=True)
 
 
 def read_suite(spark: SparkSession, path: str) -> DataFrame:
     """A line that is not a rule fails the read; skipping it would silently drop a check."""
-    return spark.read.json(path, schema=RULES, mode="FAILFAST")
+    return with_rule_ids(spark.read.json(path, schema=RULE_BODY, mode="FAILFAST"))

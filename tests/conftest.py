@@ -30,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """Its time zone has an odd offset and daylight saving, so that any reliance on it shows."""
     session = (
         session_builder("tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -7,7 +7,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from plumbline.operators import percentiles
-from plumbline.operators.frequencies import value_frequencies
 from plumbline.operators.nested import profile_nested
 from plumbline.operators.percentiles import exact_percentiles
 from plumbline.operators.profile import profile_tables, top_values
@@ -107,7 +106,7 @@ def test_paths_inside_nested_columns():
 
 def test_top_values_break_ties_by_text_and_leave_out_null():
     rows = table("n int, nothing int", [(n, None) for n in [9, 9, 10, 10, 3, 20, None, None, None]])
-    commonest = top_values(value_frequencies({"t": rows}), k=3).drop("table_name")
+    commonest = top_values({"t": rows}, k=3).drop("table_name")
     assert_rows(commonest, [("n", 1, "10", 2), ("n", 2, "9", 2), ("n", 3, "20", 1)])
 
 

@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from plumbline.operators import joins
 from plumbline.operators.ranking import number_rows
 from plumbline.queries import checks, estimates, history, profiling
 from plumbline.scratch import stage
+from tests.comparing import assert_rows
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -67,3 +69,16 @@ def test_numbering_spreads_copies_of_one_row(spark, as_if_large):
     numbered = number_rows(copies, ["text"], "n").rows
     assert len(numbered.inputFiles()) > 1 and "Window" not in executed_plan(numbered)
     assert sorted(row.n for row in numbered.collect()) == list(range(1, 1_001))
+
+
+def test_retried_tasks_neither_lose_nor_double_rows(spark, store):
+    def lost_halfway(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    flaky = spark.range(1_000, numPartitions=2).mapInArrow(lost_halfway, "id long")
+    staged = stage(flaky, total=F.sum("id"))
+    assert (staged.count, staged.metrics["total"]) == (1_000, sum(range(1_000)))
+    assert_rows(staged.rows, spark.range(1_000))
+    assert_rows(store.publish("ids", flaky), spark.range(1_000))

@@ -12,6 +12,7 @@ from plumbline.plans.outcome import ChecksFailed
 from plumbline.plans.reporting import NoProfileSaved, generate_suite
 from plumbline.plans.validation import quarantine_table, run_suite
 from plumbline.schemas import RULE_ARGUMENTS
+from plumbline.sources.suite_files import read_suite
 from tests.building import NAN, one_column, rich_history, rule, seen, suite, table
 from tests.comparing import assert_rows
 
@@ -149,6 +150,14 @@ def test_a_broken_rule_is_reported_and_stops_no_other(tables, store):
         outcome.raise_if_failed()
 
 
+def test_a_hand_written_suite_needs_no_ids_and_may_repeat_a_line(spark, tables, tmp_path):
+    lines = [rule("unique", "x"), rule("not_null"), rule("not_null"), {"column_name": "c"}]
+    path = tmp_path / "suite.json"
+    path.write_text("\n".join(json.dumps({"table_name": "t", **each}) for each in lines))
+    results = evaluate_suite(read_suite(spark, str(path)), tables)
+    assert_rows(results.select("status"), [("pass",), ("fail",), ("fail",), ("error",)])
+
+
 def test_undefined_rates_pass(store):
     rules = suite(rule("null_drift", baseline_pct=0.0), rule("empty_strings"), rule("unique"))
     assert run_suite(rules, {"t": one_column("c string", [])}, store).passed
