@@ -86,7 +86,7 @@ def freshness(store: Store, options: Options) -> Outcome:
 def report(store: Store, options: Options) -> None:
     """save a rich profile, check it and the foreign keys, and write the findings CSV"""
     run = (_warehouse(store, options), store, options.at, options.exclude, options.sample)
-    done = profile_and_report(*run, _limits(options))
+    done = profile_and_report(*run, _limits(options), options.scan_values)
     print(f"{done.column_count} columns of {done.table_count} tables; see {store.findings_csv}")
 
 
@@ -170,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["profile"].add_argument(
         "--resumable", action="store_true", help="store table by table, and resume an open run"
     )
+    commands.choices["report"].add_argument(
+        "--scan-values", action="store_true", help="also find outliers, bad formats, stale dates"
+    )
     commands.choices["freshness"].add_argument("--max-hours", type=int, default=STALE_HOURS)
     return parser
 

@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.frames import Tables, emit, empty_frame, session_of
+from plumbline.frames import Tables, emit, empty_frame, for_each_table, session_of, union_all
 from plumbline.functions.conditions import (
     DEFAULT_THRESHOLDS,
+    STALE_HOURS,
     Thresholds,
     null_growth,
     null_spike,
@@ -18,7 +20,7 @@ from plumbline.functions.conditions import (
 from plumbline.functions.exact import exact_pct, percent
 from plumbline.functions.times import time_literal
 from plumbline.functions.values import record_of, sentence
-from plumbline.operators.checks import check_orphans
+from plumbline.operators.checks import check_orphans, data_freshness, detect_patterns
 from plumbline.operators.drift import (
     COLUMN_ADDED,
     COLUMN_REMOVED,
@@ -30,6 +32,7 @@ from plumbline.operators.drift import (
     schema_change,
 )
 from plumbline.operators.findings import HIGH, LOW, MEDIUM
+from plumbline.operators.outliers import outlier_scan
 from plumbline.operators.runs import Run, newest_runs, with_baseline
 from plumbline.operators.tallies import non_null_count
 from plumbline.relations import Relation
@@ -65,7 +68,7 @@ def findings_table(findings: DataFrame, detected_at: datetime | None) -> DataFra
 
 
 def profile_findings(current: Run, baseline: Run, limits: Thresholds) -> DataFrame:
-    """What two profiles show: changed schemas and volumes, null spikes, empty and all-null text."""
+    """What two profiles show: changes of schema and volume, nulls and empty strings."""
     columns = with_baseline(current.rows, baseline.rows, "full")
     candidates = _content_findings(limits) + (_schema_findings() if baseline.at else [])
     volume = emit(paired_row_counts(current, baseline), ["table_name"], [_volume_finding(limits)])
@@ -133,6 +136,43 @@ def _volume_finding(limits: Thresholds) -> Column:
     )
 
 
+def value_findings(tables: Tables, as_of: datetime) -> DataFrame:
+    """What only the values themselves show: outliers, malformed text and stale dates."""
+    if not tables:
+        return empty_frame(session_of(tables), FINDING_BODY)
+    beyond, malformed = F.col("below_count") + F.col("above_count"), F.col("violation_count")
+    outliers = _finding(
+        beyond > 0,
+        category="outliers",
+        severity=LOW,
+        message=sentence("%s of %s values are far from the rest", beyond, F.col("value_count")),
+        detail=F.format_string("Expected from %.2f to %.2f", "lower_bound", "upper_bound"),
+        current_value=beyond,
+    )
+    pattern = _finding(
+        malformed > 0,
+        category="pattern",
+        severity=LOW,
+        message=sentence("%s values are not a valid %s", malformed, F.col("pattern")),
+        detail=sentence("The format fits %s%% of the filled values", F.col("match_pct")),
+        current_value=malformed,
+    )
+    stale = _finding(
+        F.lit(True),
+        category="freshness",
+        severity=MEDIUM,
+        message=sentence("Nothing is newer than %s", F.col("newest_value")),
+        detail=f"Up to {STALE_HOURS} hours are allowed",
+        current_value=F.col("hours_since"),
+    )
+    checks = [
+        (outlier_scan(tables), outliers),
+        (for_each_table(tables, detect_patterns), pattern),
+        (for_each_table(tables, partial(data_freshness, as_of=as_of)), stale),
+    ]
+    return union_all(emit(failures, COLUMN_KEY, [finding]) for failures, finding in checks)
+
+
 def foreign_key_findings(
     tables: Tables, relations: Iterable[Relation], read_target: Callable[[str], DataFrame]
 ) -> DataFrame:

@@ -36,16 +36,12 @@ def outlier_scan(tables: Tables) -> DataFrame:
         .where(F.isnotnull("lower_bound"))
     )
     bounded = bounds.collect()
-    counts = union_all(
-        _count_beyond(table, [row for row in bounded if row.table_name == name]).withColumn(
-            "table_name", F.lit(name)
-        )
-        for name, table in tables.items()
-    )
-    return bounds.join(counts.drop("row_count"), COLUMN_KEY)
+    counts = union_all(_count_beyond(name, table, bounded) for name, table in tables.items())
+    return bounds.join(counts, COLUMN_KEY)
 
 
-def _count_beyond(table: DataFrame, bounds: list[Row]) -> DataFrame:
+def _count_beyond(name: str, table: DataFrame, all_bounds: list[Row]) -> DataFrame:
+    bounds = [row for row in all_bounds if row.table_name == name]
     limits = {quoted(row.column_name): (row.lower_bound, row.upper_bound) for row in bounds}
 
     def side(value: str, _: DataType) -> str:
@@ -55,7 +51,8 @@ def _count_beyond(table: DataFrame, bounds: list[Row]) -> DataFrame:
     def measures(value: str, _: DataType) -> dict[str, str]:
         return {"below_count": f"count_if({value} < 0)", "above_count": f"count_if({value} > 0)"}
 
-    return tally(table, measures, [row.column_name for row in bounds], prepare=side)
+    counts = tally(table, measures, [row.column_name for row in bounds], prepare=side)
+    return counts.withColumn("table_name", F.lit(name)).drop("row_count")
 
 
 @dataclass

@@ -30,11 +30,12 @@ _AGENDA = (
 )
 
 
-def profile_in_batches(tables: Tables, profiler: Callable[[Tables], DataFrame]) -> DataFrame:
+def in_table_batches(tables: Tables, operator: Callable[[Tables], DataFrame]) -> DataFrame:
+    """Apply an operator with a few rows per column to any number of tables."""
     if len(tables) <= TABLES_PER_QUERY:
-        return profiler(tables)
+        return operator(tables)
     batches = batched(tables.items(), TABLES_PER_QUERY)
-    return union_of_many(stage(profiler(dict(batch))).rows for batch in batches)
+    return union_of_many(stage(operator(dict(batch))).rows for batch in batches)
 
 
 def run_profile(
@@ -45,7 +46,7 @@ def run_profile(
     The run appears whole or not at all, and a rerun under the same time replaces its rows. An
     unreadable table fails the run before anything is stored.
     """
-    profile = profile_in_batches(warehouse.tables(exclude), profile_tables)
+    profile = in_table_batches(warehouse.tables(exclude), profile_tables)
     return store.history.store_run(profile, profiled_at)
 
 

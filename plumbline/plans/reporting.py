@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from plumbline.frames import empty_frame
 from plumbline.functions.conditions import DEFAULT_THRESHOLDS, Thresholds
-from plumbline.operators.detection import findings_table, foreign_key_findings, profile_findings
+from plumbline.operators.detection import (
+    findings_table,
+    foreign_key_findings,
+    profile_findings,
+    value_findings,
+)
 from plumbline.operators.findings import worst_first
 from plumbline.operators.rich_profile import quick_profile, rich_profile
 from plumbline.operators.runs import newest_runs
 from plumbline.operators.suggest import suggest_rules
-from plumbline.plans.profiling import profile_in_batches
+from plumbline.plans.profiling import in_table_batches
 from plumbline.schemas import RULES
 from plumbline.scratch import stage
 from plumbline.sources.findings_csv import write_findings
@@ -47,7 +52,7 @@ def save_rich_profile(
     """Save the rich profile of the monitored tables, or of that fraction of their rows."""
     profiler = rich_profile if sample is None else partial(quick_profile, fraction=sample)
     with_keys = partial(profiler, relations=warehouse.monitored(exclude))
-    profile = profile_in_batches(warehouse.tables(exclude), with_keys)
+    profile = in_table_batches(warehouse.tables(exclude), with_keys)
     return store.rich_history.store_run(profile, profiled_at)
 
 
@@ -58,17 +63,23 @@ def profile_and_report(
     exclude: Patterns = (),
     sample: float | None = None,
     limits: Thresholds = DEFAULT_THRESHOLDS,
+    scan_values: bool = False,
 ) -> Report:
     """Save a rich profile, compare it with the one before, check foreign keys, write the CSV.
 
     The report is about what went wrong, so it leaves out columns that merely are not filled.
+    ``scan_values`` reads the tables again for outliers, malformed text and stale dates.
     """
     save_rich_profile(warehouse, store, profiled_at, exclude, sample)
     current, baseline = newest_runs(store.rich_history.newest(2, until=profiled_at), 2)
     changes = profile_findings(current, baseline, limits).where(F.col("category") != "all_null")
     tables = warehouse.tables(exclude)
     broken_keys = foreign_key_findings(tables, warehouse.monitored(exclude), warehouse.read)
-    findings = stage(findings_table(changes.unionByName(broken_keys), profiled_at)).rows
+    found = changes.unionByName(broken_keys)
+    if scan_values:
+        scan = partial(value_findings, as_of=profiled_at)
+        found = found.unionByName(in_table_batches(tables, scan))
+    findings = stage(findings_table(found, profiled_at)).rows
     write_findings(findings.orderBy(worst_first()), store.findings_csv)
 
     report = Report(findings, len(tables), sum(len(table.columns) for table in tables.values()))

@@ -82,13 +82,17 @@ DATA_FRESHNESS = f"""
     GROUP BY table_name, column_name HAVING hours_since > 48
 """
 
-OUTLIER_SCAN = f"""
-    WITH bounds AS (
-        SELECT table_name, column_name, value_count, p25, p75,
-            {fence("p25", "p75")} AS lower_bound, {fence("p75", "p25")} AS upper_bound
-        FROM {percentiles(LIVE)} WHERE p75 > p25)
-    SELECT bounds.*,
-        count(*) FILTER (number < lower_bound) AS below_count,
-        count(*) FILTER (number > upper_bound) AS above_count
-    FROM bounds JOIN {cells(LIVE)} {SAME_COLUMN} GROUP BY ALL
-"""
+
+def beyond_bounds(tables: dict[str, str]) -> str:
+    return f"""(
+        WITH bounds AS (
+            SELECT table_name, column_name, value_count, p25, p75,
+                {fence("p25", "p75")} AS lower_bound, {fence("p75", "p25")} AS upper_bound
+            FROM {percentiles(tables)} WHERE p75 > p25 AND isfinite(p25 + p75))
+        SELECT bounds.*,
+            count(*) FILTER (number < lower_bound) AS below_count,
+            count(*) FILTER (number > upper_bound) AS above_count
+        FROM bounds JOIN {cells(tables)} {SAME_COLUMN} GROUP BY ALL)"""
+
+
+OUTLIER_SCAN = f"SELECT * FROM {beyond_bounds(LIVE)}"

@@ -7,7 +7,17 @@ from plumbline.operators import sketches
 from plumbline.operators.keys import screen_orphans
 from plumbline.operators.profile import profile_sample
 from plumbline.plans.loads import sketch_new_days
-from plumbline.queries.shop import ORDERS, PAYMENTS, TRAITS, new_store, read, read_tables
+from plumbline.plans.reporting import save_rich_profile
+from plumbline.queries.shop import (
+    AS_OF,
+    ORDERS,
+    PAYMENTS,
+    TRAITS,
+    live,
+    new_store,
+    read,
+    read_tables,
+)
 
 
 def profile_sampled(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,6 +25,11 @@ def profile_sampled(spark: SparkSession, folder: str) -> DataFrame:
     return profile_sample(read(spark, folder, ORDERS), fraction=0.1).drop("data_type", "null_count")
 
 
+def profile_rich_sampled(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the quick rich profile of orders and customers, from a 10 percent sample of each."""
+    return save_rich_profile(live(spark, folder), new_store(spark), AS_OF, sample=0.1)
+
+
 def approx_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct counts of every column of the orders and the customer traits."""
     return for_each_table(read_tables(spark, folder, ORDERS, TRAITS), sketches.estimate_distinct)

@@ -24,6 +24,12 @@ def detect_findings(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_findings(read(spark, folder, shop.HISTORY), shop.new_store(spark))
 
 
+def detect_value_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Outliers, malformed text and stale dates of orders, customers and payments as findings."""
+    tables = shop.read_tables(spark, folder, shop.ORDERS, shop.CUSTOMERS, shop.PAYMENTS)
+    return detection.findings_table(detection.value_findings(tables, shop.AS_OF), shop.AS_OF)
+
+
 def findings_table(spark: SparkSession, folder: str) -> DataFrame:
     """The shop schema's broken foreign keys as ten-column findings, with ids and a run time."""
     schema = ParquetWarehouse(spark, folder, "shop")

@@ -1,5 +1,6 @@
 """Findings and their reports in DuckDB's SQL."""
 
+from plumbline.queries.checks_sql import DATA_FRESHNESS, DETECT_PATTERNS, beyond_bounds
 from plumbline.queries.keys_sql import CHECK_DECLARED_KEYS
 from plumbline.queries.sql_parts import (
     DATED_FINDINGS,
@@ -7,6 +8,7 @@ from plumbline.queries.sql_parts import (
     FINDING_LINES,
     LIVE,
     NOW,
+    PAYMENTS,
     SAME_COLUMN,
     TYPED_FINDINGS,
     hundredths,
@@ -50,9 +52,23 @@ def _detected(history: str) -> str:
         SELECT *, (SELECT max(profiled_at) FROM h) AS detected_at FROM found)"""
 
 
-# These three leave out the id, the message and the detail, whose form is free.
+# These four leave out the id, the message and the detail, whose form is free.
 DETECT_FINDINGS = f"SELECT * FROM {_detected('dq_history')}"
 
+DETECT_VALUE_FINDINGS = f"""
+    SELECT * REPLACE (current_value::TEXT AS current_value), {NOW} AS detected_at
+    FROM (
+        SELECT table_name, column_name, 'LOW' AS severity, 'outliers' AS category,
+            below_count + above_count AS current_value
+        FROM {beyond_bounds(LIVE | PAYMENTS)}
+        UNION ALL
+        SELECT table_name, column_name, 'LOW', 'pattern', violation_count FROM ({DETECT_PATTERNS})
+        UNION ALL
+        SELECT table_name, column_name, 'MEDIUM', 'freshness', hours_since FROM ({DATA_FRESHNESS})
+        WHERE table_name <> 'staging_traits') found
+    WHERE found.current_value > 0
+"""
+
 FINDINGS_TABLE = f"""
     SELECT table_name, column_name, 'HIGH' AS severity, 'fk_mismatch' AS category,
         bad_rows::TEXT AS current_value, NULL::TEXT AS baseline_value, {NOW} AS detected_at

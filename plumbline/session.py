@@ -2,14 +2,16 @@
 
 from pyspark.sql import SparkSession
 
-# Profiles build expressions per column. Recording a Python call site for each of them costs more
-# than building it, and a default-sized cache of generated code would be emptied by every job.
 SETTINGS = {
+    # Recording a Python call site for each expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job over a few tables would empty a cache of the default size.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Rows that go to a clean or a quarantine table need not be sorted by which it is.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
 def session_builder(name: str = "plumbline") -> SparkSession.Builder:
-    """Any session will do; this one only plans faster. The master is left to ``spark-submit``."""
+    """Any session will do; this one is only faster. The master is left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)

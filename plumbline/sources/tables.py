@@ -4,13 +4,14 @@ Overwriting Parquet in place deletes before it writes, so a reader can see part
 stopped job can lose one. Here every write goes to a new numbered folder, which counts only once
 Spark has left its ``_SUCCESS`` marker in it::
 
-    findings/00000001-full/     the whole table
-    findings/00000002-part/     changes to it
+    findings/00000001-9f3c2a1b-full/     the whole table
+    findings/00000002-07d4e6c5-part/     changes to it
 
-Nothing is deleted; ``superseded`` names the folders that a retention job may remove. A table has
-one writer at a time.
+Nothing is deleted; ``superseded`` names the folders that a retention job may remove. Writers that
+overlap never share a folder, but if both write the same rows, either may win.
 """
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,7 +51,7 @@ class _WrittenTable:
         return int(max(self._folder.find(_ANY_WRITE), default="0").split("-")[0]) + 1
 
     def _write(self, rows: DataFrame, scope: str, partition_by: Sequence[str] = ()) -> str:
-        write = f"{self._next_number():08d}-{scope}"
+        write = f"{self._next_number():08d}-{uuid.uuid4().hex[:8]}-{scope}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(f"{self.path}/{write}")
         return write

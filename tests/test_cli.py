@@ -25,7 +25,7 @@ def test_the_commands_in_the_order_that_a_team_uses_them(spark, run, capsys):
     assert (run("check"), run("validate --schema cli")) == (1, 1)
     assert "This bigint column is now string" in capsys.readouterr().out
 
-    assert run("report --schema cli --at 2025-03-02 --sample 0.5") == 0
+    assert run("report --schema cli --at 2025-03-02 --sample 0.5 --scan-values") == 0
     assert run("findings --min-severity HIGH --views-in cli") == 0
     assert spark.sql("SELECT category FROM cli.dq_findings").collect() == [("schema_change",)]
     assert run("build --schema cli --at 2025-03-03") == 1

@@ -147,3 +147,15 @@ def test_sampled_profile_is_close_and_repeats_however_the_files_are_split(
 
     configure("spark.sql.files.maxPartitionBytes", "20000")
     assert_rows(estimates.profile_sampled(spark, shop_folder), profile)
+
+
+def test_quick_rich_profile_is_close(spark, shop_folder, shop):
+    profile = estimates.profile_rich_sampled(spark, shop_folder).where(f"table_name = '{ORDERS}'")
+    size = len(shop[ORDERS]["loaded_at"])
+    allowed = 3 * size / math.sqrt(size / 10)
+    for row in profile.collect():
+        values = shop[ORDERS][row.column_name]
+        assert row.row_count == size and abs(row.null_count - (size - len(values))) <= allowed
+        if row.p50 is not None:
+            assert sum(value < row.p50 for value in values) <= len(values) / 2 + allowed
+            assert sum(value > row.p50 for value in values) <= len(values) / 2 + allowed

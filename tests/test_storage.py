@@ -32,7 +32,7 @@ def test_a_failed_or_unfinished_write_is_never_seen(spark, tmp_path):
 
     stored.replace(second)
     assert_rows(stored.read(), second)
-    assert {"00000001-full", "00000007-full"} <= {Path(p).name for p in stored.superseded()}
+    assert {"00000001", "00000007"} <= {Path(p).name.split("-")[0] for p in stored.superseded()}
 
 
 def test_upserts_replace_withdraw_and_survive_compaction(spark, tmp_path, monkeypatch):
@@ -61,7 +61,7 @@ def test_history_opens_and_rewrites_only_the_runs_concerned(store):
     assert_rows(store.history.newest(1, until=day(5)), history(seen(2, row_count=7), seen(2, "d")))
     assert len({Path(path).parent for path in store.history.newest(2).inputFiles()}) == 2
     (replaced,) = store.history.superseded()
-    assert replaced.endswith("00000001-part/partition_label=2025-03-02T000000")
+    assert Path(replaced).match("00000001-*/partition_label=2025-03-02T000000")
 
 
 def test_run_times_with_a_zone_are_stored_in_utc(store):
