@@ -22,7 +22,7 @@ from plumbline.functions.conditions import (
 )
 from plumbline.functions.exact import Number, exact_pct, exceeds_percent, percent
 from plumbline.functions.times import hours_between, time_literal
-from plumbline.functions.values import or_false, record, sentence
+from plumbline.functions.values import or_false, record_of, sentence
 from plumbline.operators.runs import (
     BASELINE,
     Run,
@@ -32,7 +32,7 @@ from plumbline.operators.runs import (
     with_baseline,
 )
 from plumbline.operators.tallies import empty_string_pct, non_null_count
-from plumbline.schemas import COLUMN_KEY
+from plumbline.schemas import COLUMN_KEY, FAILURE
 
 COLUMN_ADDED, COLUMN_REMOVED, TYPE_CHANGED = "column_added", "column_removed", "type_changed"
 
@@ -196,16 +196,8 @@ def list_failures(paired: DataFrame, limits: Thresholds, keep: Sequence[str] = (
     """
 
     def failure(check_type: str, holds: Column, message: Column, **given: Column) -> Column:
-        no_text = F.lit(None).cast("string")
-        fields = {
-            "column_name": F.col("column_name"),
-            "check_type": F.lit(check_type),
-            "metric": given.pop("metric", F.lit(None)).cast("double"),
-            "baseline_type": no_text,
-            "current_type": no_text,
-            "message": message,
-        }
-        return F.when(holds, record(**(fields | given)))
+        fields = {"column_name": F.col("column_name"), "message": message} | given
+        return F.when(holds, record_of(FAILURE, check_type=check_type, **fields))
 
     nulls, baseline_nulls = both("null_pct")
     data_type, baseline_type = both("data_type")
@@ -224,7 +216,7 @@ def list_failures(paired: DataFrame, limits: Thresholds, keep: Sequence[str] = (
             volume_moved(*both("row_count"), limits.row_change_pct),
             sentence("The table's size moved by %s%%", change),
             metric=change,
-            column_name=F.lit(None).cast("string"),
+            column_name=F.lit(None),
         ),
         failure(
             "empty_strings",

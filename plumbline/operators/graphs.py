@@ -2,46 +2,42 @@
 
 Following one link per job would take as many jobs as the longest chain has links. Here every step
 also points each node at the node that its target points at, so a chain is crossed in a number of
-steps that grows with the logarithm of its length. The state never outgrows the input, and each
-step writes it to the shared folder, which ends the lineage and survives lost executors.
+steps that grows with the logarithm of its length. The state stays within a row per node and link.
+Each step writes it to the shared folder, which ends the lineage and survives lost executors.
 """
 
-from collections.abc import Callable
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.frames import emit
-from plumbline.functions.values import record
 from plumbline.operators.joins import lookup
 from plumbline.scratch import Staged, stage
 
-ROOTED, ORPHANED, LOOP = "rooted", "orphaned", "loop"
-
 # Distances along a loop double for ever. They are held here, where a sum of two still fits.
 _ENDLESS = 2**61
 
-_Best = Callable[[Column], Column]
+_Best = Literal["min", "max"]
 
 
 def chain_ends(parents: DataFrame) -> DataFrame:
     """Where the chain of each ``node`` ends, given its one ``parent`` or null for a root.
 
-    Returns ``node``, ``outcome``, ``end`` and ``depth``. The end is the root, the parent that is no
-    node, or the smallest node on the loop that the chain runs into, which has no depth.
+    The ``outcome`` is ``rooted``, ``orphaned`` or ``loop``. The ``end`` is the root, the parent
+    that is no node, or the smallest node on the loop; ``depth`` counts links to the first two.
     """
-    is_root = F.isnull("parent")
     state = stage(
-        parents.select(
+        parents.selectExpr(
             "node",
-            F.when(is_root, ROOTED).alias("outcome"),
-            F.ifnull("parent", "node").alias("end"),
-            (~is_root).cast("long").alias("depth"),
-            F.col("node").alias("least_passed"),
-            F.when(is_root, F.col("node")).alias("least_ahead"),
-            F.lit(True).alias("changed"),
+            "if(parent IS NULL, 'rooted', NULL) AS outcome",
+            "ifnull(parent, node) AS reached",
+            "if(parent IS NULL, 0L, 1L) AS depth",
+            "node AS least_passed",
+            "if(parent IS NULL, node, NULL) AS least_ahead",
+            "parent IS NOT NULL AS changed",
         ),
-        changed=F.count_if(F.isnull("outcome")),
+        changed=F.count_if("changed"),
     )
     # Once no chain finds its end, all open ones run into loops. Once the smallest node on the
     # stretch ahead is the same for every doubling of that stretch, it is the smallest on the loop.
@@ -49,30 +45,30 @@ def chain_ends(parents: DataFrame) -> DataFrame:
         earlier, state = state, stage(_double_chains(state), changed=F.count_if("changed"))
         earlier.folder.remove()
 
-    ended = F.isnotnull("outcome")
-    return state.rows.select(
+    return state.rows.selectExpr(
         "node",
-        F.ifnull("outcome", F.lit(LOOP)).alias("outcome"),
-        F.when(ended, F.col("end")).otherwise(F.col("least_ahead")).alias("end"),
-        F.when(ended, F.col("depth")).alias("depth"),
+        "ifnull(outcome, 'loop') AS outcome",
+        "if(outcome IS NULL, least_ahead, reached) AS end",
+        "if(outcome IS NULL, NULL, depth) AS depth",
     )
 
 
 def _double_chains(state: Staged) -> DataFrame:
-    ahead = F.struct("outcome", "end", "depth", "least_passed").alias("ahead")
-    targets = state.reduced_to(state.rows.select(F.col("node").alias("end"), ahead))
-    outcome = F.when(F.isnull("ahead"), ORPHANED).otherwise(F.col("ahead.outcome"))
-    changed = outcome.isNotNull() | ~F.equal_null("least_ahead", "ahead.least_passed")
-    advanced = lookup(state.rows.where(F.isnull("outcome")), targets, "end").select(
+    """Append to every open chain the chain of the node that it has reached."""
+    ahead = "struct(outcome, reached, depth, least_passed) AS ahead"
+    targets = state.rows.selectExpr(ahead, "node").withColumnRenamed("node", "reached")
+    outcome = "if(ahead IS NULL, 'orphaned', ahead.outcome)"
+    joined = lookup(state.rows.where("outcome IS NULL"), state.reduced_to(targets), "reached")
+    advanced = joined.selectExpr(
         "node",
-        outcome.alias("outcome"),
-        F.ifnull("ahead.end", "end").alias("end"),
-        (F.col("depth") + F.ifnull("ahead.depth", F.lit(0))).alias("depth"),
-        F.least("least_passed", "ahead.least_passed").alias("least_passed"),
-        F.col("ahead.least_passed").alias("least_ahead"),
-        changed.alias("changed"),
+        f"{outcome} AS outcome",
+        "ifnull(ahead.reached, reached) AS reached",
+        "depth + ifnull(ahead.depth, 0) AS depth",
+        "least(least_passed, ahead.least_passed) AS least_passed",
+        "ahead.least_passed AS least_ahead",
+        f"{outcome} IS NOT NULL OR least_ahead IS DISTINCT FROM ahead.least_passed AS changed",
     )
-    ended = state.rows.where(F.isnotnull("outcome")).withColumn("changed", F.lit(False))
+    ended = state.rows.where("outcome IS NOT NULL").withColumn("changed", F.lit(False))
     return ended.unionByName(advanced)
 
 
@@ -82,48 +78,44 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     ``links`` lead from ``node`` to ``target``; ``sources`` has a ``node`` column. The smallest
     source wins a tie.
     """
-    routes = _stage_routes(_first_routes(links, sources), F.min)
+    routes = _keep_best(_first_routes(links, sources), "min")
+    # A route that has run through a loop is never the shortest, and would keep others waiting.
+    without_loop = f"target IS DISTINCT FROM node AND distance <= {routes.metrics['open']}"
     while routes.metrics["improved"]:
-        routes = _extend_routes(routes, F.min)
-    return routes.rows.where(F.isnull("target")).select("node", "distance", "source")
+        routes = _extend_routes(routes.reduced_to(routes.rows.where(without_loop)), "min")
+    return routes.rows.where("target IS NULL").select("node", "distance", "source")
 
 
 def longest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Every node from which all paths end at a source, with the ``distance`` of the longest.
 
     Every target must be a source or have links, and sources have none. A node that reaches a loop
-    is left out.
+    is left out: once a step closes no route, those still open never will.
     """
-    routes, open_before = _stage_routes(_first_routes(links, sources), F.max), None
+    routes, open_before = _keep_best(_first_routes(links, sources), "max"), None
     while routes.metrics["open"] not in (0, open_before):
         open_before = routes.metrics["open"]
-        routes = _extend_routes(routes, F.max)
+        routes = _extend_routes(routes, "max")
     return (
         routes.rows.groupBy("node")
         .agg(F.max("distance").alias("distance"), F.count("target").alias("open"))
-        .where(F.col("open") == 0)
+        .where("open = 0")
         .drop("open")
     )
 
 
 def _first_routes(links: DataFrame, sources: DataFrame) -> DataFrame:
     """A route is open and has come as far as its ``target``, or has arrived at its ``source``."""
-    arrived = sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source"))
-    under_way = links.select("node", "target", F.lit(1).cast("long").alias("distance"))
-    routes = under_way.unionByName(arrived, allowMissingColumns=True)
-    return routes.withColumn("is_new", F.isnull("target"))
+    under_way = links.selectExpr("node", "target", "1L AS distance", "false AS is_new")
+    arrived = sources.selectExpr("node", "node AS source", "0L AS distance", "true AS is_new")
+    return under_way.unionByName(arrived, allowMissingColumns=True)
 
 
-def _stage_routes(routes: DataFrame, best: _Best) -> Staged:
-    """Keep each node's best arrived route and its best route to each target."""
-    kept = routes.groupBy("node", "target").agg(
-        best(F.struct("distance", "source", "is_new")).alias("best")
-    )
-    return stage(
-        kept.select("node", "target", "best.*"),
-        open=F.count("target"),
-        improved=F.count_if("is_new"),
-    )
+def _keep_best(routes: DataFrame, best: _Best) -> Staged:
+    """Store each node's best arrived route and its best route to each target."""
+    winner = F.expr(f"{best}(struct(distance, source, is_new)) AS winner")
+    kept = routes.groupBy("node", "target").agg(winner).select("node", "target", "winner.*")
+    return stage(kept, open=F.count("target"), improved=F.count_if("is_new"))
 
 
 def _extend_routes(routes: Staged, best: _Best) -> Staged:
@@ -132,28 +124,25 @@ def _extend_routes(routes: Staged, best: _Best) -> Staged:
     It gains the target's arrived route. It ends if the target has no open route, jumps along it if
     there is one, and waits if there are several, so that routes never multiply.
     """
-    is_open = F.isnotnull("target")
     known = routes.rows.groupBy("node").agg(
-        best(F.when(~is_open, F.struct("distance", "source"))).alias("arrived"),
-        F.count("target").alias("ways_on"),
-        F.max("target").alias("next_target"),
-        F.max(F.when(is_open, F.col("distance"))).alias("next_distance"),
+        F.expr(f"{best}(if(target IS NULL, struct(distance, source), NULL)) AS arrived"),
+        F.expr("count(target) AS ways_on"),
+        F.expr("max(target) AS next_target"),
+        F.expr("max(if(target IS NULL, NULL, distance)) AS next_distance"),
     )
 
-    def route(target: Column, further: Column, source: str = "source") -> Column:
-        distance = F.least(F.col("distance") + further, F.lit(_ENDLESS))
-        is_new = F.lit(source != "source")
-        return record(target=target, distance=distance, source=F.col(source), is_new=is_new)
+    def route(holds: str, target: str, further: str, source="source", is_new="false") -> str:
+        distance = f"least(distance + {further}, {_ENDLESS})"
+        fields = f"{target} AS target, {distance} AS distance, {source} AS source"
+        return f"if({holds}, struct({fields}, {is_new} AS is_new), NULL)"
 
-    ways_on = F.col("ways_on")
-    gained = route(F.lit(None), F.col("arrived.distance"), "arrived.source")
     candidates = [
-        F.when(F.isnotnull("arrived"), gained),
-        F.when(ways_on == 1, route(F.col("next_target"), F.col("next_distance"))),
-        F.when(~is_open | (ways_on > 1), route(F.col("target"), F.lit(0))),
+        route("arrived IS NOT NULL", "NULL", "arrived.distance", "arrived.source", is_new="true"),
+        route("ways_on = 1", "next_target", "next_distance"),
+        route("ways_on > 1 OR target IS NULL", "target", "0"),
     ]
     targets = routes.reduced_to(known.withColumnRenamed("node", "target"))
-    continued = emit(lookup(routes.rows, targets, "target"), ["node"], candidates)
-    extended = _stage_routes(continued, best)
+    joined = lookup(routes.rows, targets, "target")
+    extended = _keep_best(emit(joined, ["node"], list(map(F.expr, candidates))), best)
     routes.folder.remove()
     return extended

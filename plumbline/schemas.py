@@ -78,6 +78,15 @@ KEY_FLAGS = _struct(
     fk_target_column=_TEXT,
 )
 
+FAILURE = _struct(
+    column_name=_TEXT,
+    check_type=_TEXT,
+    metric=_NUMBER,
+    baseline_type=_TEXT,
+    current_type=_TEXT,
+    message=_TEXT,
+)
+
 RULE_ARGUMENTS = _struct(
     baseline_pct=_NUMBER,
     threshold_multiplier=_NUMBER,

@@ -193,4 +193,7 @@ def test_long_chains_take_logarithmically_many_steps(spark, monkeypatch):
     source = one_column("node long", [0])
     assert graphs.chain_ends(links).where("depth = node AND end = 0").count() == 1000
     assert graphs.longest_paths(links, source).where("distance = node").count() == 1001
-    assert graphs.nearest_sources(links, source).where("distance = node").count() == 1001
+
+    to_looping_hub = spark.range(-1, 1001).selectExpr("id AS node", "-1L AS target")
+    tangled = links.drop("parent").unionByName(to_looping_hub)
+    assert graphs.nearest_sources(tangled, source).where("distance = node").count() == 1001
