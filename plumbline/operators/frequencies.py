@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructF
 
 from plumbline.frames import Tables, empty_frame, session_of, union_all, with_comparable_columns
 from plumbline.functions.values import constant, is_integer, is_numeric, is_text, quoted, text_form
+from plumbline.operators.scans import spread_rows
 from plumbline.schemas import COLUMN_LIST, FREQUENCIES
 
 # Beyond about this width the generated code grows too large to be compiled well. Wider tables are
@@ -31,7 +32,7 @@ def value_frequencies(tables: Tables, by: Mapping[str, Column] | None = None) ->
     expressions over the table's rows whose groups are counted apart.
     """
     parts, next_id = [], 0
-    for table in tables.values():
+    for table in map(spread_rows, tables.values()):
         for fields in batched(_fields_by_slot(table), COLUMNS_PER_SCAN):
             parts.append(_count_cells(table, fields, next_id, by or {}))
             next_id += len(fields)

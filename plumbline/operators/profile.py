@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.frames import Tables
 from plumbline.functions.exact import percent_column
 from plumbline.operators.frequencies import name_columns, value_frequencies
+from plumbline.operators.scans import sample_rows
 from plumbline.operators.tallies import non_null_count, null_pct
 from plumbline.schemas import COLUMN_KEY, COLUMN_STATISTICS
 
@@ -84,20 +84,6 @@ def commonest(frequencies: DataFrame, k: int = TOP_VALUES) -> DataFrame:
     )
 
 
-def sample_rows(table: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
-    """Keep each row with the given chance.
-
-    Parquet rows are drawn by their place in their file, so the same files give the same sample on
-    a cluster of any size. Other sources repeat as long as they are split in the same way.
-    """
-    try:
-        origin = table.metadataColumn("_metadata")
-        draw = F.xxhash64(origin["file_name"], origin["row_index"], F.lit(seed)) / 2.0**64 + 0.5
-        return table.where(draw < fraction)
-    except AnalysisException:
-        return table.sample(fraction=float(fraction), seed=seed)
-
-
 def profile_sample(table: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """The quick profile. ``row_count`` is exact; the rest describes ``sampled_rows``, unscaled."""
     return profile_tables({"": sample_rows(table, fraction, seed)}).select(

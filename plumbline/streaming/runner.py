@@ -1,5 +1,6 @@
 """Starting the queries behind a streaming check."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Settings belong to the session, so only one query at a time may change them to start.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -78,7 +82,7 @@ class Watch:
         if self.state_partitions:
             settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
-        with _configured(spark, settings):
+        with _STARTING, _configured(spark, settings):
             return self._start(name, writer)
 
     def append(self, name: str, rows: DataFrame) -> Monitor:

@@ -4,11 +4,11 @@ import io
 import re
 from contextlib import redirect_stdout
 
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.operators import joins
+from plumbline.operators import joins, scans
 from plumbline.operators.ranking import number_rows
 from plumbline.queries import checks, estimates, history, profiling
 from plumbline.scratch import stage
@@ -51,6 +51,21 @@ def test_filters_reach_the_scan(spark, shop_folder, configure):
     assert executed_plan(history.null_drift(spark, shop_folder)).count("EqualTo(profiled_at") == 2
 
 
+def test_only_a_table_with_too_few_row_groups_is_dealt_out(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.files.minPartitionNum", "8")
+    monkeypatch.setattr(scans, "SPREAD_FROM_BYTES", 1)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    for files in (1, 8):
+        spark.range(1_000, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
+    one_group, many = (spark.read.parquet(f"{tmp_path}/{files}") for files in (1, 8))
+
+    spread = scans.spread_rows(one_group)
+    assert spread.select(F.spark_partition_id()).distinct().count() == 8
+    assert_rows(spread, one_group)
+    for table in (many, one_group.distinct()):
+        assert scans.spread_rows(table) is table
+
+
 def test_a_lookup_spreads_hot_and_null_keys(spark, as_if_large, configure, monkeypatch):
     configure("spark.sql.shuffle.partitions", "16")
     monkeypatch.setattr(joins, "ROWS_PER_PART", 100)
