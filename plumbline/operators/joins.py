@@ -3,18 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.scratch import Staged, stage
+from plumbline.scratch import Staged, shuffle_partitions, stage
 
-# A key with more rows than this is split into parts of that size, or into more parts than any
-# shuffle has tasks.
+# A key is split into parts of a quarter of a task's even share, but of this many rows at least.
 ROWS_PER_PART = 20_000
-MAX_PARTS = 1_000_000
+PARTS_PER_TASK = 4
 
-# Bounds the broadcast list of such keys. A key beyond it has under 0.01 percent of the rows and is
-# joined unsplit.
-MAX_SPLIT_KEYS = 10_000
-
-_WAYS, _SALT = "_lookup_ways", "_lookup_salt"
+_WAYS, _SALT, _ROWS = "_lookup_ways", "_lookup_salt", "_lookup_rows"
 
 
 def lookup(rows: DataFrame, table: Staged, key: str, keys: DataFrame | None = None) -> DataFrame:
@@ -26,23 +21,36 @@ def lookup(rows: DataFrame, table: Staged, key: str, keys: DataFrame | None = No
     """
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.rows), key, "left")
+    counts = (rows if keys is None else keys).groupBy(key).agg(F.count(key).alias(_ROWS))
+    frequent = stage(counts.where(F.col(_ROWS) > ROWS_PER_PART), **{_ROWS: F.sum(_ROWS)})
+    return _split_join(rows, table.rows, key, _hot_keys(frequent, key, _ROWS), "left")
+
+
+def join_counted(rows: DataFrame, table: Staged, key: str, count: str) -> DataFrame:
+    """Inner-join ``rows`` to an aggregate of themselves, splitting hot keys as ``lookup`` does.
+
+    The table's column ``count`` holds each key's number of rows, and its metric of the same name
+    their sum, so nothing has to be counted again.
+    """
+    if table.fits_broadcast:
+        return rows.join(F.broadcast(table.rows), key)
+    return _split_join(rows, table.rows, key, _hot_keys(table, key, count), "inner")
 
-    hot = F.broadcast(_hot_keys(rows if keys is None else keys, key))
+
+def _hot_keys(counts: Staged, key: str, count: str) -> DataFrame:
+    """Every key with more rows than a part holds. They are fewer than there are parts."""
+    parts = PARTS_PER_TASK * shuffle_partitions(counts.rows.sparkSession)
+    part_rows = max(ROWS_PER_PART, (counts.metrics[count] or 0) // parts)
+    ways = F.ceil(F.col(count) / part_rows).alias(_WAYS)
+    return F.broadcast(counts.rows.where(F.col(count) > part_rows).select(key, ways))
+
+
+def _split_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, how: str) -> DataFrame:
     ways = F.coalesce(_WAYS, F.lit(1))
     # Salting by input partition splits even identical rows, and a retried task salts alike.
     source = F.spark_partition_id()
     salt = F.when(F.isnull(key), source).otherwise(F.pmod(source, ways))
     spread = rows.join(hot, key, "left").withColumn(_SALT, salt).drop(_WAYS)
-    copies = table.rows.join(hot, key, "left")
+    copies = table.join(hot, key, "left")
     copies = copies.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1))).drop(_WAYS)
-    return spread.join(copies, [key, _SALT], "left").drop(_SALT)
-
-
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    hot = (
-        rows.where(F.isnotnull(key))
-        .groupBy(key)
-        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_PART), F.lit(MAX_PARTS)).alias(_WAYS))
-        .where(F.col(_WAYS) > 1)
-    )
-    return stage(hot.orderBy(F.desc(_WAYS)).limit(MAX_SPLIT_KEYS)).rows
+    return spread.join(copies, [key, _SALT], how).drop(_SALT)

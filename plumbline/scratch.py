@@ -7,7 +7,7 @@ has a measured size on which to base the choice of a join.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -22,6 +22,7 @@ from plumbline.folders import TemporaryFolder
 from plumbline.frames import union_all
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Files can be far smaller than the rows they expand to, so the row count is limited as well.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -59,6 +60,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** " kmgtp".index(unit or " ")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Staged:
     """Rows that were written out, with what was measured on the way."""
@@ -109,6 +114,29 @@ def short_lived_stages() -> Iterator[None]:
             folder.remove()
 
 
+def stage_result(compute: Callable[[], DataFrame], **metrics: Column) -> Staged:
+    """Stage the rows that ``compute`` returns, and remove whatever it staged on the way."""
+    outer = _short_lived.get([])
+    with short_lived_stages():
+        result = stage(compute(), **metrics)
+        outer.append(_short_lived.get().pop())
+    return result
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, and not at some later collection.
+
+    A job of several large steps then needs the disk space of its largest step, not of their sum.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def union_of_many(frames: Iterable[DataFrame]) -> DataFrame:
     """A union of small results, one or more per table of a warehouse, computed batch by batch."""
     frames = list(frames)
