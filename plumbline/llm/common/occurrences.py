@@ -40,7 +40,7 @@ def later_ranges(docs: DataFrame, find: Finder) -> DataFrame:
     Rows that are equal in id and text count as one.
     """
     rank = F.rank().over(_same_fingerprint().orderBy(*KEY, "start"))
-    return _ranges(_locate(docs, find, merge_equal_rows=True), F.isnull("fingerprint") | (rank > 1))
+    return _ranges(_locate(docs, find, merge_equal_rows=True), rank > 1)
 
 
 def repeated_ranges(docs: DataFrame, find: Finder) -> DataFrame:
@@ -55,8 +55,9 @@ def _same_fingerprint() -> WindowSpec:
 
 
 def _ranges(located: DataFrame, wanted: Column) -> DataFrame:
+    """The settled ranges, which are all later occurrences, and the wanted ones among the rest."""
     return (
-        located.withColumn("wanted", wanted)
+        located.withColumn("wanted", F.isnull("fingerprint") | wanted)
         .where("wanted")
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
