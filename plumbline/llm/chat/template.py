@@ -14,8 +14,8 @@ class ChatTemplate:
     """A turn is ``role_open``, its role, ``role_close``, its text and ``turn_end``.
 
     Inside roles and texts, a backslash is put after the first character of every marker and of
-    every ``reserved`` string, and backslashes are doubled. So no text can pose as a turn, and
-    dropping the added backslashes restores it.
+    every ``reserved`` string, also of one that only begins at the text's end, and backslashes are
+    doubled. So no text can pose as a turn, and dropping the added backslashes restores it.
     """
 
     role_open: str = "<|"
@@ -27,6 +27,9 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         if any(len(control) < 2 or "\\" in control for control in self.controls):
             raise ValueError("a control string needs two characters, and cannot hold a backslash")
+        beginnings = tuple(self.turn_end[: size + 1] for size in range(len(self.turn_end)))
+        if self.role_open.endswith(beginnings) or self.role_close.endswith(beginnings):
+            raise ValueError("the markers of a role must not run into the marker of a turn's end")
 
     @property
     def controls(self) -> list[str]:
@@ -34,11 +37,14 @@ class ChatTemplate:
         return [marker.strip() for marker in markers]
 
     def escape(self, text: Column) -> Column:
-        openings = (f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in self.controls)
-        return F.regexp_replace(text, "|".join([r"\\", *openings]), r"$0\\")
+        def opening(control: str) -> str:
+            first, *rest = map(re.escape, control)
+            return f"{first}(?={''.join(rf'(?:{character}|\z)' for character in rest)})"
+
+        return F.regexp_replace(text, "|".join([r"\\", *map(opening, self.controls)]), r"$0\\")
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+        return F.regexp_replace(text, r"(?s)\\(.?)", "$1")
 
     def header(self, role: Column) -> Column:
         return F.concat(F.lit(self.role_open), self.escape(role), F.lit(self.role_close))
