@@ -28,11 +28,12 @@ STALE_HOURS = 48
 
 @dataclass(frozen=True)
 class Thresholds:
-    """The limits of the checks that compare one profile with another."""
+    """The limits of the checks that need no rule."""
 
     null_multiplier: Number = NULL_MULTIPLIER
     row_change_pct: Number = ROW_CHANGE_PCT
     empty_pct: Number = EMPTY_PCT
+    stale_hours: int = STALE_HOURS
 
 
 DEFAULT_THRESHOLDS = Thresholds()

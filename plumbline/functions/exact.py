@@ -22,12 +22,12 @@ _MEASURE = "decimal(31,12)"
 _LITERAL_DIGITS = 20
 
 
-def as_decimal(number: Number) -> Decimal:
+def as_decimal(number: Number | str) -> Decimal:
     """The number as it is written, so that 0.7 is seven tenths."""
     return Decimal(str(number))
 
 
-def as_fraction(number: Number) -> Fraction:
+def as_fraction(number: Number | str) -> Fraction:
     return Fraction(as_decimal(number))
 
 

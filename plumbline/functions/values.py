@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """A text as a SQL literal, for statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str) -> Column:
     return F.expr(quoted(name))
 
@@ -59,6 +64,10 @@ def is_integer(kind: T.DataType) -> bool:
     return isinstance(kind, T.IntegralType)
 
 
+def is_exact_number(kind: T.DataType) -> bool:
+    return isinstance(kind, (T.IntegralType, T.DecimalType))
+
+
 def is_text(kind: T.DataType) -> bool:
     return isinstance(kind, (T.StringType, T.VarcharType, T.CharType))
 
@@ -127,7 +136,7 @@ def join_form(value: Column, kind: T.DataType, other: T.DataType) -> Column:
         return comparable(value, kind)
     if is_integer(kind) and is_integer(other):
         return value.cast("bigint")
-    if all(isinstance(side, (T.IntegralType, T.DecimalType)) for side in (kind, other)):
+    if is_exact_number(kind) and is_exact_number(other):
         scale = max(getattr(side, "scale", 0) for side in (kind, other))
         return value.try_cast(T.DecimalType(38, scale))
     if is_numeric(kind) and is_numeric(other):

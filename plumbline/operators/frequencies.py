@@ -11,28 +11,31 @@ from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField
+from pyspark.sql.types import ArrayType, DataType, DecimalType, LongType, StringType, StructField
 
 from plumbline.frames import Tables, empty_frame, session_of, union_all, with_comparable_columns
 from plumbline.functions.values import constant, is_integer, is_numeric, is_text, quoted, text_form
-from plumbline.operators.scans import spread_rows
 from plumbline.schemas import COLUMN_LIST, FREQUENCIES
 
 # Beyond about this width the generated code grows too large to be compiled well. Wider tables are
 # read in groups of columns, which in a columnar file still reads every byte once.
 COLUMNS_PER_SCAN = 50
 
+# A double tells apart all numbers of up to this many digits.
+_DOUBLE_DIGITS = 15
+
 
 def value_frequencies(tables: Tables, by: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per ``column_id`` and different value, null included, with its ``n_records``.
 
     Ids count the tables' columns from 0; they group and sort faster than the names that
     ``name_columns`` gives them. ``value`` is the text form and ``number`` the value of a numeric
-    column as a double; ``is_null`` and ``is_empty`` mark null and the empty string. ``by`` names
-    expressions over the table's rows whose groups are counted apart.
+    column as a double; where that may be rounded, ``excess`` orders the values that share it.
+    ``is_null`` and ``is_empty`` mark null and the empty string. ``by`` names expressions over the
+    table's rows whose groups are counted apart.
     """
     parts, next_id = [], 0
-    for table in map(spread_rows, tables.values()):
+    for table in tables.values():
         for fields in batched(_fields_by_slot(table), COLUMNS_PER_SCAN):
             parts.append(_count_cells(table, fields, next_id, by or {}))
             next_id += len(fields)
@@ -92,13 +95,25 @@ def _count_cells(
 
     texts = [text_form(F.expr(slot), counted.schema[slot].dataType) for slot in slots.values()]
     numbers = [f"double({slot})" for kind, slot in slots.items() if is_numeric(kind)]
+    excesses = [_excess(slot, kind) for kind, slot in slots.items()]
     unfilled = [f"{slot} IS NULL" for slot in slots.values()]
     return counted.select(
         *by,
         "column_id",
         F.coalesce(*texts).alias("value"),
         F.expr(f"coalesce({', '.join([*numbers, 'double(NULL)'])}) AS number"),
+        F.expr(f"coalesce({', '.join(excesses)}) AS excess"),
         F.expr(f"{' AND '.join(unfilled)} AS is_null"),
         F.expr(f"{slots.get(StringType(), 'NULL')} <=> '' AS is_empty"),
         "n_records",
     )
+
+
+def _excess(slot: str, kind: DataType) -> str:
+    """How far a long integer or decimal lies above its double; null for all other values."""
+    kind = DecimalType(19, 0) if is_integer(kind) else kind
+    if not isinstance(kind, DecimalType) or kind.precision <= _DOUBLE_DIGITS:
+        return "double(NULL)"
+    rounded = f"try_cast(double({slot}) AS decimal({min(kind.precision + 1, 38)}, {kind.scale}))"
+    is_long = f"abs(double({slot})) >= 1e{_DOUBLE_DIGITS - kind.scale}"
+    return f"if({is_long}, double({slot} - {rounded}), NULL)"

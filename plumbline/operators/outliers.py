@@ -1,8 +1,9 @@
 """Outlier bounds taken from the data itself."""
 
 import math
+import sys
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -10,16 +11,20 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from plumbline.frames import Tables, columns_of_type, local_frame, union_all
-from plumbline.functions.exact import FENCE_WIDTH, quartile_fences
-from plumbline.functions.values import is_numeric, quoted
-from plumbline.operators.frequencies import name_columns
-from plumbline.operators.percentiles import exact_percentiles, interpolate
-from plumbline.operators.sorted_values import ranked_values, sliced_values
+from plumbline.frames import Tables, columns_of_type, local_frame, session_of, union_all
+from plumbline.functions.exact import FENCE_WIDTH
+from plumbline.functions.values import is_exact_number, is_numeric, quoted
+from plumbline.operators.frequencies import name_columns, value_frequencies
+from plumbline.operators.percentiles import find_percentiles, interpolate
+from plumbline.operators.sorted_values import counted_numbers, ranked_values
 from plumbline.operators.tallies import tally
 from plumbline.schemas import COLUMN_KEY
 from plumbline.scratch import stage
 
+_BOUNDS = (
+    "table_name string, column_name string, value_count bigint, "
+    "p25 double, p75 double, lower_bound double, upper_bound double"
+)
 _STABLE_BOUNDS = (
     "column_id int, rounds int, lower_bound double, upper_bound double, "
     "kept_count bigint, removed_count bigint"
@@ -27,34 +32,51 @@ _STABLE_BOUNDS = (
 
 
 def outlier_scan(tables: Tables) -> DataFrame:
-    """Quartile bounds of every numeric column with a spread, and the values beyond them."""
-    lower, upper = quartile_fences(F.col("p25"), F.col("p75"))
-    bounds = (
-        exact_percentiles(tables)
-        .select(*COLUMN_KEY, "value_count", "p25", "p75")
-        .withColumns({"lower_bound": lower, "upper_bound": upper})
-        .where(F.isnotnull("lower_bound"))
-    )
-    bounded = bounds.collect()
-    counts = union_all(_count_beyond(name, table, bounded) for name, table in tables.items())
-    return bounds.join(counts, COLUMN_KEY)
-
-
-def _count_beyond(name: str, table: DataFrame, all_bounds: list[Row]) -> DataFrame:
-    bounds = [row for row in all_bounds if row.table_name == name]
-    limits = {quoted(row.column_name): (row.lower_bound, row.upper_bound) for row in bounds}
-
-    def side(value: str, _: DataType) -> str:
-        lower, upper = (f"double('{limit}')" for limit in limits.get(value, (0, 0)))
+    """Quartile bounds of every numeric column with a spread, and the values beyond them.
+
+    Integers and decimals of any length are ranked and compared exactly, and shown as doubles.
+    """
+    rows, fences = [], defaultdict(dict)
+    for (table_name, name), found in find_percentiles(tables).items():
+        p25, p75 = found.at.get(25), found.at.get(75)
+        if isinstance(p25, Fraction) and isinstance(p75, Fraction) and p25 < p75:
+            margin = (p75 - p25) * Fraction(FENCE_WIDTH)
+            fences[table_name][name] = bounds = round(p25 - margin, 2), round(p75 + margin, 2)
+            rows.append((table_name, name, found.value_count, *map(_double, (p25, p75, *bounds))))
+    counts = union_all(_count_beyond(name, table, fences[name]) for name, table in tables.items())
+    return local_frame(session_of(tables), rows, _BOUNDS).join(counts, COLUMN_KEY)
+
+
+def _double(number: Fraction) -> float:
+    return float(number) if abs(number) <= sys.float_info.max else math.inf * (number / abs(number))
+
+
+def _count_beyond(
+    name: str, table: DataFrame, fences: dict[str, tuple[Fraction, Fraction]]
+) -> DataFrame:
+    limits = {quoted(column_name): bounds for column_name, bounds in fences.items()}
+
+    def side(value: str, kind: DataType) -> str:
+        lower, upper = limits.get(value, (0, 0))
+        lower, upper = _literal(lower, kind, math.ceil), _literal(upper, kind, math.floor)
         return f"CASE WHEN {value} < {lower} THEN -1 WHEN {value} > {upper} THEN 1 END"
 
     def measures(value: str, _: DataType) -> dict[str, str]:
         return {"below_count": f"count_if({value} < 0)", "above_count": f"count_if({value} > 0)"}
 
-    counts = tally(table, measures, [row.column_name for row in bounds], prepare=side)
+    counts = tally(table, measures, fences, prepare=side)
     return counts.withColumn("table_name", F.lit(name)).drop("row_count")
 
 
+def _literal(bound: Fraction, kind: DataType, inward: Callable[[Fraction], int]) -> str:
+    """A bound as SQL, moved to the last value inside it that an integer or decimal can have."""
+    if is_exact_number(kind):
+        scale = getattr(kind, "scale", 0)
+        if abs(units := inward(bound * 10**scale)) < 10**38:
+            return f"{units}e-{scale}BD" if scale else str(units)
+    return f"double('{_double(bound)}')"
+
+
 @dataclass
 class _Remainder:
     """The values of a column that are still in. They always are a range of its ranks."""
@@ -71,8 +93,8 @@ class _Remainder:
         return " OR ".join(self._ranks(math.floor(p), math.ceil(p)) for p in self._positions())
 
     def set_bounds(self, neighbours: list[Row]) -> None:
-        def value_at(rank: int) -> float:
-            return next(row.number for row in neighbours if row.first_rank <= rank <= row.last_rank)
+        def value_at(rank: int) -> Row:
+            return next(row for row in neighbours if row.first_rank <= rank <= row.last_rank)
 
         def quartile(at: Fraction) -> Fraction:
             return interpolate(value_at(math.floor(at)), value_at(math.ceil(at)), at)
@@ -112,7 +134,7 @@ def stable_outlier_bounds(table: DataFrame) -> DataFrame:
     once. A pass is then two lookups without a shuffle, whose filters skip most of the sorted files.
     """
     numeric = columns_of_type({"": table}, is_numeric)
-    ranked = stage(ranked_values(sliced_values(numeric))).rows
+    ranked = stage(ranked_values(counted_numbers(value_frequencies(numeric)))).rows
 
     def find(filters: Iterable[str]) -> dict[str, list[Row]]:
         found = defaultdict(list)

@@ -1,59 +1,47 @@
-"""Choosing and spreading a table's rows in ways that a retried task repeats."""
+"""Sampling a table's rows in a way that a retried task repeats."""
+
+import posixpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Smaller tables are done before a shuffle would pay, and larger ones have row groups enough.
-SPREAD_FROM_BYTES = 4 * 2**20
-SPREAD_UP_TO_BYTES = 2**30
 
+def sample_rows(table: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
+    """Keep each row with the given chance.
 
-def _plan(table: DataFrame):
-    return table._jdf.queryExecution().optimizedPlan()
+    The same Parquet files give the same sample on a cluster of any size, also after the table has
+    moved. Other sources repeat as long as they are split in the same way.
+    """
+    hashed = _row_hash(table, seed)
+    if hashed is None:
+        return table.sample(fraction=float(fraction), seed=seed)
+    return table.where(hashed / 2.0**64 + 0.5 < fraction)
 
 
 def _row_hash(table: DataFrame, seed: int) -> Column | None:
-    """A hash of each row's place in its Parquet file, if rows come straight from such files.
+    """A hash of each row's place in its table's Parquet files, if rows come straight from those.
 
     Spark also offers a place behind a join or ``distinct``, but there it does not identify a row.
     """
-    source = _plan(table)
+    plans = table._jdf.queryExecution()
+    source = plans.optimizedPlan()
     while source.nodeName() in ("Project", "Filter"):
         source = source.child()
     if source.nodeName() != "LogicalRelation":
         return None
     try:
         origin = table.metadataColumn("_metadata")
-        hashed = F.xxhash64(origin["file_name"], origin["row_index"], F.lit(seed))
-        table.select(hashed)
+        table.select(origin["row_index"])
     except AnalysisException:
         return None
-    return hashed
-
+    file = _below_root(origin["file_path"], plans.analyzed().collectLeaves().head())
+    return F.xxhash64(file, origin["row_index"], F.lit(seed))
 
-def sample_rows(table: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
-    """Keep each row with the given chance.
 
-    The same Parquet files give the same sample on a cluster of any size. Other sources repeat as
-    long as they are split in the same way.
-    """
-    hashed = _row_hash(table, seed)
-    if hashed is None:
-        return table.sample(fraction=float(fraction), seed=seed)
-    return table.where(hashed / 2.0**64 + 0.5 < fraction)
-
-
-def spread_rows(table: DataFrame) -> DataFrame:
-    """Deal a middling Parquet table out over the cores if its row groups would leave most idle.
-
-    A row group cannot be split, and may hold millions of rows. Finding out reads only footers.
-    """
-    size = int(str(_plan(table).stats().sizeInBytes()))
-    hashed = _row_hash(table, seed=-1) if SPREAD_FROM_BYTES <= size <= SPREAD_UP_TO_BYTES else None
-    if hashed is None:
-        return table
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, 8 * size // SPREAD_FROM_BYTES)
-    busy = table.select(F.spark_partition_id()).distinct().count()
-    return table.repartition(wanted, hashed) if 4 * busy <= wanted else table
+def _below_root(file: Column, source) -> Column:
+    """A file's path inside its table. Its name alone recurs in every partition's folder."""
+    roots = source.relation().location().rootPaths()
+    root = posixpath.commonpath([roots.apply(i).toUri().getRawPath() for i in range(roots.size())])
+    found = F.instr(file, root)
+    return F.when(found > 0, F.substr(file, found + len(root))).otherwise(file)

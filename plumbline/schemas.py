@@ -48,12 +48,15 @@ RICH_PROFILE = _struct(
     fk_target_table=_TEXT,
     fk_target_column=_TEXT,
     most_common_values=T.ArrayType(_struct(value=_TEXT, count=_COUNT)),
+    # Null unless the profile comes from a sample.
+    sampled_rows=_COUNT,
 )
 
 FREQUENCIES = _struct(
     column_id=T.IntegerType(),
     value=_TEXT,
     number=_NUMBER,
+    excess=_NUMBER,
     is_null=_FLAG,
     is_empty=_FLAG,
     n_records=_COUNT,
@@ -105,6 +108,17 @@ RULE_BODY = _struct(
 
 RULES = _struct(*_struct(rule_id=_COUNT), *RULE_BODY)
 
+RULE_FAILURES = _struct(
+    *RULES[:4],
+    row_id=_COUNT,
+    failing_value=_TEXT,
+    outlier_value=_NUMBER,
+    violation_type=_TEXT,
+    n_records=_COUNT,
+    observed_pct=_NUMBER,
+    limit_pct=_NUMBER,
+)
+
 FINDING_BODY = _struct(
     table_name=_TEXT,
     column_name=_TEXT,
@@ -131,3 +145,7 @@ SIGHTINGS = _struct(
 )
 
 PROBLEMS = _struct(*SIGHTINGS, state=_TEXT)
+
+LOAD_VERDICTS = _struct(
+    load_day=T.DateType(), row_count=_COUNT, reasons=T.ArrayType(_TEXT), published=_FLAG
+)

@@ -4,6 +4,8 @@ from decimal import Decimal
 from fractions import Fraction
 from statistics import quantiles
 
+import pytest
+
 from plumbline.operators import checks
 from plumbline.operators.outliers import outlier_scan, stable_outlier_bounds
 from plumbline.queries import checks as shop_checks
@@ -86,6 +88,18 @@ def test_outlier_scan_skips_columns_without_a_spread():
     assert_rows(outlier_scan({"t": rows}), [("t", "n", 5, 1.0, 3.0, -2.0, 6.0, 1, 0)])
 
 
+@pytest.mark.parametrize(("kind", "start"), [("long", 2**60), ("decimal(38,0)", -(10**30))])
+def test_outlier_scan_is_exact_for_numbers_that_doubles_round(kind, start):
+    steps = [-53, -52, *range(99), 150, 151, 152]
+    ids = one_column("id string", [str(start + step) for step in steps])
+    found = outlier_scan({"t": ids.selectExpr(f"cast(id AS {kind}) AS id")})
+    # The quartiles are 23.75 and 75.25 above the start, and so the bounds -53.5 and 152.5.
+    assert_rows(found.select("value_count", "below_count", "above_count"), [(104, 0, 0)])
+    ids = one_column("id string", [str(start + step) for step in [-54, *steps[1:-1], 153]])
+    found = outlier_scan({"t": ids.selectExpr(f"cast(id AS {kind}) AS id")})
+    assert_rows(found.select("value_count", "below_count", "above_count"), [(104, 1, 1)])
+
+
 def _tighten_by_hand(rows) -> list[tuple]:
     results = []
     for name, column in zip(rows.columns, zip(*rows.collect()), strict=True):

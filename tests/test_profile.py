@@ -6,7 +6,6 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from plumbline.operators import percentiles
 from plumbline.operators.nested import profile_nested
 from plumbline.operators.percentiles import exact_percentiles
 from plumbline.operators.profile import profile_tables, top_values
@@ -134,9 +133,13 @@ def test_percentiles_are_exact(any_size):
     _assert_percentiles_match_numpy(_skewed_columns(20_000))
 
 
-def test_percentiles_stay_exact_when_the_sample_misleads(as_if_large, monkeypatch):
-    monkeypatch.setattr(percentiles, "STANDARD_ERRORS", 0)
-    _assert_percentiles_match_numpy(_skewed_columns(2_000))
+def test_percentiles_take_as_many_jobs_for_many_tables_as_their_shuffles_need(spark):
+    def jobs_for(count: int) -> int:
+        spark.sparkContext.setJobGroup(group := f"percentiles of {count}", "")
+        exact_percentiles({f"t{n}": spark.range(10 + n) for n in range(count)})
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(8) <= jobs_for(2) + 6
 
 
 def test_percentiles_next_to_nan_and_infinity(any_size):
@@ -170,8 +173,17 @@ def test_rich_profile_carries_uniqueness_common_values_and_declared_keys():
     )
 
 
-def test_quick_profile_scales_counts_and_claims_no_uniqueness(spark):
-    rows = spark.range(20_000).selectExpr("id", "if(id < 5000, NULL, 'x') AS note")
-    profile = {row.column_name: row for row in quick_profile({"t": rows}, [], 0.1).collect()}
-    assert profile["id"].row_count == 20_000 and not profile["id"].is_unique
-    assert profile["note"].null_count == pytest.approx(5_000, rel=0.15)
+def test_a_quick_profile_counts_exactly_and_confirms_what_its_sample_suggests(spark):
+    rows = spark.range(20_000).selectExpr(
+        *("id", "greatest(id, 1) AS nearly_id", "id % 500 AS varied"),
+        "CASE id WHEN 7 THEN NULL WHEN 8 THEN '' ELSE 'x' END AS note",
+    )
+    profile = quick_profile({"t": rows, "tiny": one_column("unfilled int", [None] * 2)}, [], 0.1)
+    shown = ["column_name", "row_count", "null_count", "empty_string_count", "is_unique"]
+    assert_rows(
+        profile.select(shown),
+        [(name, 20_000, 0, 0, name == "id") for name in ("id", "nearly_id", "varied")]
+        + [("note", 20_000, 1, 1, False), ("unfilled", 2, 2, 0, False)],
+    )
+    note = profile.where("column_name = 'note'").first()
+    assert note.distinct_count == 2 and note.sampled_rows == pytest.approx(2_000, abs=200)
