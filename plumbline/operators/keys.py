@@ -1,19 +1,19 @@
 """Auditing primary and foreign keys."""
 
-import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import astuple, dataclass
-from functools import cache, reduce
+from functools import cache
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.frames import local_frame, union_all
+from plumbline.functions.values import is_integer
 from plumbline.operators.checks import key_pair
 from plumbline.relations import ForeignKey, Relation
-from plumbline.scratch import broadcast_limit, union_of_many
+from plumbline.scratch import union_of_many
 
 _AUDIT = (
     "table_name string, column_name string, key_kind string, "
@@ -21,10 +21,8 @@ _AUDIT = (
 )
 _KEYS_PER_SHUFFLE = 16
 
-# A Bloom filter with 4 keys per 64-bit word and 5 bits per key lets 1 orphan in 200 through.
-_KEYS_PER_WORD = 4
-_BITS_PER_KEY = 5
-_BYTES_PER_WORD_ROW = 16
+# Integer keys that differ only in so many low bits are screened together.
+_WORD_BITS = 3
 
 
 @dataclass(frozen=True)
@@ -94,40 +92,32 @@ def _audit(
 
 
 def screen_orphans(table: DataFrame, name: str, target: DataFrame, target_name: str) -> DataFrame:
-    """A cheaper ``check_orphans`` that misses about 1 orphan in 200 and never accuses a valid key.
+    """``check_orphans`` for two large tables, with one shuffle and neither a join nor a sort.
 
-    The target's keys are folded into a Bloom filter of 2 bytes per key, kept as a table of 64-bit
-    words so that no task has to hold all of it. If it is small enough to broadcast, valid rows are
-    dropped in the scan and only orphans are shuffled. Otherwise the different keys join its words.
+    Neighbouring integer keys share a word, which holds a bit for each one that the target has and a
+    count for each one that the table uses. Both sides are folded into words before the shuffle, so
+    a run of ids travels as one row and a hot key as one count. Any other key is a word of its own.
     """
     key, target_key = key_pair(table, name, target, target_name)
-    word_count = max(1, math.ceil(target.count() / _KEYS_PER_WORD))
-
-    def word(value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(word_count)).alias("word")
-
-    def bits(value: Column) -> Column:
-        hashed, one = F.xxhash64(value, F.lit("bits")), F.lit(1).cast("long")
-        places = (F.shiftright(hashed, 6 * i).bitwiseAND(63) for i in range(_BITS_PER_KEY))
-        masks = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
-        return reduce(lambda mask, other: mask.bitwiseOR(other), masks)
-
-    words = (
-        target.where(target_key.isNotNull())
-        .groupBy(word(target_key))
-        .agg(F.bit_or(bits(target_key)).alias("bits"))
+    used = table.select(key.alias("value"), F.lit(True).alias("is_used"))
+    known = target.select(target_key.alias("value"), F.lit(False).alias("is_used"))
+    if is_integer(kind := used.schema["value"].dataType):
+        places = range(2**_WORD_BITS)
+        word, place = f"shiftright(value, {_WORD_BITS})", f"int(value & {places[-1]})"
+        value = f"cast(shiftleft(word, {_WORD_BITS}) + place AS {kind.simpleString()})"
+    else:
+        places, word, place, value = range(1), "value", "0", "word"
+
+    counts = ", ".join(f"count_if(is_used AND {place} = {each})" for each in places)
+    return (
+        used.unionByName(known)
+        .where(F.isnotnull("value"))
+        .groupBy(F.expr(f"{word} AS word"))
+        .agg(
+            F.expr(f"bit_or(if(is_used, 0, shiftleft(1, {place}))) AS known"),
+            F.expr(f"array({counts}) AS counts"),
+        )
+        .selectExpr("word", "known", "posexplode(counts) AS (place, orphaned_count)")
+        .where("orphaned_count > 0 AND getbit(known, place) = 0")
+        .selectExpr(f"{value} AS orphaned_value", "orphaned_count")
     )
-    value = F.col("orphaned_value")
-    unset = bits(value).bitwiseAND(F.bitwise_not(F.ifnull("bits", F.lit(0))))
-
-    def absent(rows: DataFrame, bloom: DataFrame) -> DataFrame:
-        probed = rows.select("*", word(value)).join(bloom, "word", "left")
-        return probed.where(unset != 0).select(rows.columns)
-
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(value).agg(F.count("*").alias("orphaned_count"))
-
-    used = table.select(key.alias("orphaned_value")).where(value.isNotNull())
-    if word_count * _BYTES_PER_WORD_ROW <= broadcast_limit(table.sparkSession):
-        return counted(absent(used, F.broadcast(words)))
-    return absent(counted(used), words)

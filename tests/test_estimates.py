@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from plumbline.operators import sketches
 from plumbline.operators.keys import screen_orphans
+from plumbline.operators.scans import sample_rows
 from plumbline.queries import estimates
 from plumbline.queries.shop import ORDERS, PAYMENTS, TRAITS, read
 from tests.building import INF, NAN, one_column, table
@@ -132,6 +133,25 @@ def test_orphan_screen_never_accuses_a_valid_key(spark, any_size):
     assert_rows(screen_orphans(lone, "parent", parents.limit(0), "id"), [(1, 1)])
 
 
+def test_orphan_screen_of_negative_extreme_and_text_keys():
+    cases = {"long": [-(2**63), -9, -8, -1, 0, 2**63 - 1], "string": [*"abc", ""]}
+    for kind, keys in cases.items():
+        children, parents = (one_column(f"key {kind}", each) for each in (keys * 2, keys[1::3]))
+        orphans = [(key, 2) for key in keys if key not in keys[1::3]]
+        assert_rows(screen_orphans(children, "key", parents, "key"), orphans)
+
+
+def test_a_sample_of_many_folders_with_one_file_name_has_the_right_size(spark, tmp_path):
+    rows = spark.range(1_200, numPartitions=1).selectExpr("id", "id div 4 AS hour")
+    rows.write.partitionBy("hour").parquet(f"{tmp_path}/a table")
+    assert len({file.name for file in tmp_path.rglob("*.parquet")}) == 1
+    sample = sample_rows(spark.read.parquet(f"{tmp_path}/a table"), 0.1).collect()
+    assert abs(len(sample) - 120) <= 2 * math.sqrt(1_200) + 2
+
+    moved = (tmp_path / "a table").rename(tmp_path / "moved")
+    assert_rows(sample_rows(spark.read.parquet(str(moved)), 0.1), sample)
+
+
 def test_sampled_profile_is_close_and_repeats_however_the_files_are_split(
     spark, shop_folder, shop, configure
 ):
