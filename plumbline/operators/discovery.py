@@ -1,9 +1,4 @@
-"""Finding keys in tables that declare none."""
-
-import operator
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from itertools import accumulate, combinations
+"""Finding foreign keys in tables that declare none."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,31 +8,16 @@ from plumbline.frames import (
     columns_of_type,
     for_each_table,
     local_frame,
-    select_columns,
     session_of,
     union_all,
-    with_comparable_columns,
 )
 from plumbline.functions.exact import percent_column
-from plumbline.functions.values import constant, is_integer, quoted
-from plumbline.operators.joins import lookup
-from plumbline.operators.sketches import estimate_distinct
+from plumbline.functions.values import is_integer, quoted
 from plumbline.operators.suggest import MAX_CATEGORY_VALUES
 from plumbline.operators.tallies import count_profile, non_null_count
 from plumbline.schemas import COLUMN_KEY
 from plumbline.scratch import stage
 
-# The sample shows a repeat in nearly every set of columns with under a million combinations.
-SAMPLE_ROWS = 4_000
-TRIAL_ROWS = 50_000
-
-# About one row in twenty agrees with another in a column that has this many different values per
-# row, or in several columns that have this many possible combinations per row.
-_VALUES_PER_ROW = 0.975
-_COMBINATIONS_PER_ROW = 20
-
-_Positions = tuple[int, ...]
-
 
 def discover_foreign_keys(
     tables: Tables, min_unique_pct: int = 95, min_contained_pct: int = 95
@@ -94,82 +74,3 @@ def _count_holder_sets(integers: Tables, width: int) -> DataFrame:
         .count()
         .selectExpr(f"{ids} AS ids", "count")
     )
-
-
-def discover_composite_keys(table: DataFrame, max_columns: int = 3) -> DataFrame:
-    """The minimal sets of columns that tell all of the table's different rows apart.
-
-    Grouping the table once per candidate would take hundreds of shuffles. But one repeat rules a
-    candidate out, so repeats are first sought in a small sample, then among a share of the values,
-    and only the candidates that are left are tried on the whole table.
-    """
-    names = sorted(table.columns)
-    aliases = [f"c{position}" for position in range(len(names))]
-    rows = stage(with_comparable_columns(select_columns(table, names)).toDF(*aliases).distinct())
-    keys = {
-        candidate
-        for size in range(1, max_columns + 1)
-        for candidate in combinations(range(len(names)), size)
-    }
-    if rows.count > SAMPLE_ROWS:
-        sample = rows.rows.sample(fraction=SAMPLE_ROWS / rows.count, seed=0)
-        keys -= _with_repeats(sample.withColumn("family", F.lit(0)), [sorted(keys)])
-
-    estimates = {name: estimate for name, _, estimate in estimate_distinct(rows.rows).collect()}
-    variety = [max(estimates[alias], 1) for alias in aliases]
-    trial_shares = [TRIAL_ROWS / rows.count] if rows.count > 4 * TRIAL_ROWS else []
-    for share in [*trial_shares, 1.0]:
-        families = defaultdict(list)
-        for candidate in sorted(keys):
-            families[_most_varied(candidate, variety, rows.count)].append(candidate)
-        if families:
-            keys -= _with_repeats(_suspects(rows.rows, families, share), list(families.values()))
-
-    minimal = [
-        (",".join(names[i] for i in key), len(key))
-        for key in sorted(keys)
-        if keys.isdisjoint(combinations(key, len(key) - 1))
-    ]
-    return local_frame(table.sparkSession, minimal, "key_columns string, column_count int")
-
-
-def _most_varied(candidate: _Positions, variety: Sequence[int], row_count: int) -> _Positions:
-    """The fewest columns of the candidate in which only a few rows are likely to agree."""
-    ordered = sorted(candidate, key=lambda position: -variety[position])
-    if variety[ordered[0]] >= _VALUES_PER_ROW * row_count:
-        return (ordered[0],)
-    combinations_so_far = accumulate((variety[position] for position in ordered), operator.mul)
-    too_few = sum(possible < _COMBINATIONS_PER_ROW * row_count for possible in combinations_so_far)
-    return tuple(ordered[: too_few + 1])
-
-
-def _suspects(rows: DataFrame, families: Iterable[_Positions], share: float) -> DataFrame:
-    """The rows that may agree with another in the columns that a family of candidates shares.
-
-    Only hashes of those columns are shuffled. Rows that agree have the same hash, so a share of the
-    hashes holds that share of the repeats, where a sample of rows would hold its square.
-    """
-    hashes = [
-        F.xxhash64(F.lit(family), *(f"c{position}" for position in shared))
-        for family, shared in enumerate(families)
-    ]
-    hashed = rows.select("*", F.posexplode(F.array(*hashes)).alias("family", "hash"))
-    hashed = hashed.where(F.col("hash") / 2.0**64 + 0.5 <= share)
-    repeated = stage(hashed.groupBy("hash").count().where(F.col("count") > 1))
-    return lookup(hashed, repeated, "hash").where(F.isnotnull("count"))
-
-
-def _with_repeats(rows: DataFrame, families: list[list[_Positions]]) -> set[_Positions]:
-    """Compare each row, by its real values, on the candidates of its ``family``."""
-    candidates = constant(families, "array<array<array<int>>>")
-    used = sorted({i for family in families for candidate in family for i in candidate})
-    values = [F.expr(f"if(array_contains(members, {i}), c{i}, NULL)") for i in used]
-    repeating = (
-        rows.select("*", F.posexplode(F.get(candidates, "family")).alias("number", "members"))
-        .groupBy("family", "number", *values)
-        .agg(F.count("*").alias("agreeing"))
-        .where(F.col("agreeing") > 1)
-        .select("family", "number")
-        .distinct()
-    )
-    return {families[family][number] for family, number in repeating.collect()}

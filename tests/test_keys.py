@@ -4,8 +4,9 @@ from itertools import combinations, count
 
 import pytest
 
-from plumbline.operators import discovery, graphs
-from plumbline.operators.discovery import discover_composite_keys, discover_foreign_keys
+from plumbline.operators import composite_keys, graphs
+from plumbline.operators.composite_keys import discover_composite_keys
+from plumbline.operators.discovery import discover_foreign_keys
 from plumbline.operators.integrity import orphan_cascade, reference_chains
 from plumbline.operators.keys import audit_keys
 from plumbline.queries import keys as shop_keys
@@ -55,8 +56,8 @@ def _minimal_keys_by_hand(rows) -> list[tuple]:
 
 
 def test_composite_keys_match_trying_every_combination(any_size, monkeypatch):
-    monkeypatch.setattr(discovery, "SAMPLE_ROWS", 20)
-    monkeypatch.setattr(discovery, "TRIAL_ROWS", 50)
+    monkeypatch.setattr(composite_keys, "SAMPLE_ROWS", 20)
+    monkeypatch.setattr(composite_keys, "CANDIDATES_PER_BATCH", 5)
     chance = random.Random(3)
     records = [
         (n // 20, n % 20 or None, chance.randrange(300), chance.choice("abcde"), float(n))
@@ -70,6 +71,20 @@ def test_composite_keys_match_trying_every_combination(any_size, monkeypatch):
     assert_rows(discover_composite_keys(rows), expected)
 
 
+def test_neither_a_superset_of_a_key_nor_a_set_of_too_few_values_is_tried(spark, monkeypatch):
+    tried, keys_among = set(), composite_keys._keys_among
+
+    def noting(candidates, *arguments):
+        tried.update(candidates)
+        return keys_among(candidates, *arguments)
+
+    monkeypatch.setattr(composite_keys, "_keys_among", noting)
+    monkeypatch.setattr(composite_keys, "SAMPLE_ROWS", 1)
+    rows = spark.range(100).selectExpr("id div 10 AS a", "id % 10 AS b", "id % 3 AS c", "id")
+    assert_rows(discover_composite_keys(rows), [("a,b", 2), ("id", 1)])
+    assert tried == {(0, 1)}
+
+
 @pytest.mark.parametrize("copies", [0, 2])
 def test_every_column_is_a_key_of_fewer_than_two_different_rows(copies):
     rows = table("b int, `a.a` string", [(None, "x")] * copies)
