@@ -13,11 +13,21 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The paths below the folder that match a glob, relative to it and sorted."""
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        found = self._file_system().globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
+        found = self._file_system().globStatus(self._hadoop_path(self.glob(pattern))) or []
         depth = pattern.count("/") + 1
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def glob(self, pattern: str) -> str:
+        """The pattern below the folder, whose own path is taken literally."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        return f"{literal}/{pattern}"
+
+    def absolute(self) -> str:
+        return self._file_system().makeQualified(self._hadoop_path(self.path)).toString()
+
+    def exists(self) -> bool:
+        return self._file_system().exists(self._hadoop_path(self.path))
+
     def size_in_bytes(self) -> int:
         return self._file_system().getContentSummary(self._hadoop_path(self.path)).getLength()
 
@@ -35,6 +45,18 @@ class Folder:
         if not self._file_system().rename(self._hadoop_path(self.path), self._hadoop_path(target)):
             raise OSError(f"could not move {self.path} to {target}")
 
+    def copy_file(self, name: str, target: str) -> None:
+        """Write one of the folder's files to exactly the target path, over any file there."""
+        source, copy = self._hadoop_path(f"{self.path}/{name}"), self._hadoop_path(target)
+        settings = self.spark._jsc.hadoopConfiguration()
+        if (target_system := copy.getFileSystem(settings)).isDirectory(copy):
+            raise IsADirectoryError(target)
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        if target_system.getScheme() == "file":
+            # A checksum file beside the copy would make it unreadable once it is edited by hand.
+            target_system = target_system.getRawFileSystem()
+        files.copy(self._file_system(), source, target_system, copy, False, True, settings)
+
     def _hadoop_path(self, path: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

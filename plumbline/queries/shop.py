@@ -1,13 +1,17 @@
 """The shop's tables and the settings that its queries share."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.folders import TemporaryFolder
 from plumbline.frames import union_all
+from plumbline.functions.values import sql_text
 from plumbline.scratch import new_folder
 from plumbline.sources.store import Store
 from plumbline.sources.warehouse import FrameWarehouse, read_parquet_table, relations_in
@@ -37,7 +41,19 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, Data
 
 
 def new_store(spark: SparkSession) -> Store:
-    return Store(spark, new_folder(spark, "store"))
+    """An empty store that lasts as long as the application."""
+    return Store(spark, TemporaryFolder(spark, new_folder(spark, "store")).path)
+
+
+@contextmanager
+def new_database(spark: SparkSession) -> Iterator[str]:
+    """An empty database of the session's catalog, for views and external tables."""
+    name = f"plumbline_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_text(new_folder(spark, 'database'))}")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
 
 
 def live(spark: SparkSession, folder: str) -> FrameWarehouse:

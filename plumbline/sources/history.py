@@ -1,6 +1,6 @@
 """Tables with one partition per run, the profile history among them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.functions.times import naive_utc, time_literal
-from plumbline.operators.runs import append_profile
+from plumbline.operators.runs import Run, append_profile
 from plumbline.schemas import PROFILE
 from plumbline.scratch import stage
 from plumbline.sources.tables import PartitionedTable
 
 
+def _is_one_of(runs: Iterable[datetime]) -> Callable[[str], bool]:
+    wanted = set(map(naive_utc, runs))
+    return lambda label: datetime.fromisoformat(label) in wanted
+
+
 class RunTable:
     """Runs are found by listing folders, so reading two opens two, however many there are."""
 
@@ -27,10 +32,11 @@ class RunTable:
 
     def read(self, runs: Iterable[datetime] | None = None) -> DataFrame:
         """All rows, or only those of the given runs."""
-        if runs is None:
-            return self._table.read()
-        wanted = set(map(naive_utc, runs))
-        return self._table.read(lambda label: datetime.fromisoformat(label) in wanted)
+        return self._table.read() if runs is None else self._table.read(_is_one_of(runs))
+
+    def as_sql(self, runs: Iterable[datetime]) -> str:
+        """A query that any session can run for the given runs as they are now."""
+        return self._table.as_sql(_is_one_of(runs))
 
     def newest(self, count: int, until: datetime = datetime.max) -> DataFrame:
         """The last ``count`` runs that are not later than ``until``."""
@@ -52,8 +58,26 @@ class RunTable:
 class ProfileHistory(RunTable):
     """Stored profiles. A merge rewrites only the runs that it touches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = PROFILE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType = PROFILE,
+        on_write: Callable[[], None] = lambda: None,
+    ):
         super().__init__(spark, path, schema, run_column="profiled_at")
+        self._on_write = on_write
+
+    def run_and_baseline(self, profiled_at: datetime) -> tuple[Run, Run]:
+        """The run of that time, which has no rows if it found no table, and the one before it."""
+        at = naive_utc(profiled_at)
+        earlier = [run for run in self.runs() if run < at][-1:]
+        return Run(at, self.read([at])), Run(max(earlier, default=None), self.read(earlier))
+
+    def replace_runs(self, rows: DataFrame) -> list[datetime]:
+        replaced = super().replace_runs(rows)
+        self._on_write()
+        return replaced
 
     def store_run(self, profile: DataFrame, profiled_at: datetime) -> DataFrame:
         """Merge a profile in under the given run time, and return its rows as written."""

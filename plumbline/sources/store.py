@@ -1,10 +1,9 @@
 """The folder in which the monitor keeps its own tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from plumbline.folders import Folder
 from plumbline.functions.values import quoted
 from plumbline.schemas import RICH_PROFILE
 from plumbline.sources.history import ProfileHistory
@@ -15,33 +14,56 @@ from plumbline.sources.warehouse import Warehouse
 class Store:
     """Names the tables that several jobs share. Put it on storage that all executors reach.
 
-    With ``views_in``, a database of Spark's catalog, every published table also gets a view there,
-    such as ``dq_findings``, which gives SQL and dashboards a name that does not change.
+    With ``views_in``, a database of Spark's catalog, the history, its baseline and every published
+    table also get a view there, such as ``dq_baseline`` or ``dq_findings``. These give SQL and
+    dashboards names that do not change. The store remembers the database, so every later job keeps
+    the views current.
     """
 
     def __init__(self, spark: SparkSession, folder: str, views_in: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.views_in = views_in
-        self.history = ProfileHistory(spark, self.path("history"))
+        self.history = ProfileHistory(spark, self.path("history"), on_write=self._expose_history)
         self.rich_history = ProfileHistory(spark, self.path("rich_history"), RICH_PROFILE)
         self.findings_csv = self.path("findings_csv")
         self.suite = self.path("suite")
+        if views_in:
+            self.keep_views_in(views_in)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table whole and return what it now holds."""
         table = SnapshotTable(self.spark, self.path(name), rows.schema)
-        table.replace(rows, partition_by)
-        if self.views_in:
-            view = f"{self.views_in}.{quoted(Warehouse.own_prefix + name)}"
-            files = f"parquet.{quoted(table.current_folder())}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {files}")
+        table.replace(rows)
+        self.expose(name, table.as_sql())
         return table.read()
 
     def read(self, name: str) -> DataFrame:
         """What was last published under the name."""
         table = SnapshotTable(self.spark, self.path(name), StructType())
         return self.spark.read.parquet(table.current_folder())
+
+    def keep_views_in(self, database: str) -> None:
+        if not self.spark.catalog.databaseExists(database):
+            raise LookupError(f"there is no database {database} to keep views in")
+        Folder(self.spark, self.path(f"views_in/{database}")).create()
+        self._expose_history()
+
+    def view_databases(self) -> list[str]:
+        """Where views are kept, as far as this session's catalog knows those databases."""
+        remembered = Folder(self.spark, self.path("views_in")).find("*")
+        return list(filter(self.spark.catalog.databaseExists, remembered))
+
+    def expose(self, name: str, query: str) -> None:
+        """Make the query the named view, wherever views are kept."""
+        for database in self.view_databases():
+            view = f"{database}.{quoted(Warehouse.own_prefix + name)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+    def _expose_history(self) -> None:
+        if self.view_databases():
+            runs = self.history.runs()
+            self.expose("profile_history", self.history.as_sql(runs))
+            self.expose("baseline", self.history.as_sql(runs[-2:-1]))

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.folders import Folder
+from plumbline.folders import Folder, TemporaryFolder
 from plumbline.operators.rules import with_rule_ids
 from plumbline.schemas import COLUMN_KEY, RULE_BODY
+from plumbline.scratch import new_folder
+
+_ORDER = [*COLUMN_KEY, "rule_order"]
 
 
 def write_suite(rules: DataFrame, path: str) -> None:
@@ -13,10 +16,20 @@ def write_suite(rules: DataFrame, path: str) -> None:
     Unused arguments are left out, so a changed rule shows as one short changed line.
     """
     Folder(rules.sparkSession, path).require_replaceable("json")
-    ordered = rules.select(RULE_BODY.names).orderBy(*COLUMN_KEY, "rule_order")
+    ordered = rules.select(RULE_BODY.names).orderBy(_ORDER)
     ordered.write.mode("overwrite").json(path, ignoreNullFields=True)
 
 
+def export_suite(rules: DataFrame, path: str) -> None:
+    """Write the same lines as one file at exactly the given path, to be committed and compared."""
+    spark = rules.sparkSession
+    draft = TemporaryFolder(spark, new_folder(spark, "suite"))
+    ordered = rules.select(RULE_BODY.names).repartition(1).sortWithinPartitions(_ORDER)
+    ordered.write.mode("append").json(draft.path, ignoreNullFields=True)
+    draft.copy_file(*draft.find("part-*"), path)
+    draft.remove()
+
+
 def read_suite(spark: SparkSession, path: str) -> DataFrame:
     """A line that is not a rule fails the read; skipping it would silently drop a check."""
     return with_rule_ids(spark.read.json(path, schema=RULE_BODY, mode="FAILFAST"))

@@ -27,6 +27,8 @@ _ANY_WRITE = "[0-9]" * 8 + "-*"
 
 
 class _WrittenTable:
+    COMPACT_AFTER = 32
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -50,12 +52,34 @@ class _WrittenTable:
     def _next_number(self) -> int:
         return int(max(self._folder.find(_ANY_WRITE), default="0").split("-")[0]) + 1
 
-    def _write(self, rows: DataFrame, scope: str, partition_by: Sequence[str] = ()) -> str:
+    def _write(
+        self,
+        rows: DataFrame,
+        scope: str,
+        partition_by: Sequence[str] = (),
+        empty_folders: Iterable[str] = (),
+    ) -> str:
         write = f"{self._next_number():08d}-{uuid.uuid4().hex[:8]}-{scope}"
+        for folder in empty_folders:
+            Folder(self.spark, f"{self.path}/{write}/{folder}").create()
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(f"{self.path}/{write}")
+        writer.mode("append").partitionBy(*partition_by).parquet(f"{self.path}/{write}")
         return write
 
+    def _is_fragmented(self) -> bool:
+        return len(self._live_writes()) > self.COMPACT_AFTER
+
+    def _query(self, folders: Sequence[str]) -> str:
+        """Plain SQL for the rows in the folders, with the table's columns and types."""
+        listed = "{" + ",".join(folders) + "}"
+        has_files = bool(folders) and bool(self._folder.find(f"{listed}/[^_.]*"))
+        columns = []
+        for field in self.schema:
+            name, kind = quoted(field.name), field.dataType.simpleString()
+            columns.append(name if has_files else f"CAST(NULL AS {kind}) AS {name}")
+        source = f"FROM parquet.{quoted(self._folder.glob(listed))}" if has_files else "WHERE false"
+        return f"SELECT {', '.join(columns)} {source}"
+
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
@@ -75,6 +99,10 @@ class SnapshotTable(_WrittenTable):
     def read(self) -> DataFrame:
         return self._own_columns(self._scan(self._live_writes(), self.schema))
 
+    def as_sql(self) -> str:
+        """A query that any session can run for the rows as they are now."""
+        return self._query(self._live_writes())
+
     def current_folder(self) -> str:
         """Where the table's rows lie now, as plain Parquet."""
         if not (writes := self._live_writes()):
@@ -87,34 +115,50 @@ class PartitionedTable(_WrittenTable):
 
     _LABEL = "partition_label"
 
-    def replace_partitions(self, rows: DataFrame, label: Column) -> list[str]:
-        """Replace every partition that has rows, and return their labels.
+    def replace_partitions(
+        self, rows: DataFrame, label: Column, emptied: Iterable[str] = ()
+    ) -> list[str]:
+        """Replace every partition that has rows or is to be ``emptied``, and return their labels.
 
         Labels must be usable as folder names.
         """
-        labelled = self._own_columns(rows).withColumn(self._LABEL, label)
-        write = self._write(labelled, _PART, [self._LABEL])
+        labelled = rows.select(*map(quoted, self.schema.names), label.alias(self._LABEL))
+        write = self._write(labelled, _PART, [self._LABEL], (f"{self._LABEL}={e}" for e in emptied))
         return [path.split("=", 1)[1] for path in self._folder.find(f"{write}/{self._LABEL}=*")]
 
+    def compact(self, label: str, wanted: Callable[[str], bool]) -> None:
+        """After ``COMPACT_AFTER`` writes, replace the table by its wanted partitions, made one."""
+        if self._is_fragmented():
+            merged = self.read(wanted).withColumn(self._LABEL, F.lit(label))
+            self._write(merged, _FULL, [self._LABEL])
+
     def labels(self) -> list[str]:
         return list(self._partitions())
 
     def read(self, wanted: Callable[[str], bool] = lambda label: True) -> DataFrame:
         """The whole table, or only the partitions whose label is wanted."""
-        folders = [folder for label, folder in self._partitions().items() if wanted(label)]
-        return self._scan(folders, self.schema)
+        return self._scan(self._folders_of(wanted), self.schema)
+
+    def as_sql(self, wanted: Callable[[str], bool] = lambda label: True) -> str:
+        """A query that any session can run for those rows as they are now."""
+        return self._query(self._folders_of(wanted))
 
     def superseded(self) -> list[str]:
-        """The folders of partitions that a later write has replaced."""
-        current = self._partitions()
-        folders = self._folder.find(f"{_ANY_WRITE}/{self._LABEL}=*")
-        return [f"{self.path}/{f}" for f in folders if f < current.get(f.split("=", 1)[1], "")]
+        """The folders of writes that were compacted, and of partitions that were replaced."""
+        current = set(self._partitions().values())
+        replaced = (folder for folder in self._live_folders() if folder not in current)
+        return [*super().superseded(), *(f"{self.path}/{folder}" for folder in replaced)]
+
+    def _folders_of(self, wanted: Callable[[str], bool]) -> list[str]:
+        return [folder for label, folder in self._partitions().items() if wanted(label)]
 
     def _partitions(self) -> dict[str, str]:
         """Each label with its folder in the latest finished write that holds it."""
-        live = set(self._live_writes())
-        folders = self._folder.find(f"{_ANY_WRITE}/{self._LABEL}=*")
-        return {path.split("=", 1)[1]: path for path in folders if path.split("/")[0] in live}
+        return {folder.split("=", 1)[1]: folder for folder in self._live_folders()}
+
+    def _live_folders(self) -> list[str]:
+        live = self._live_writes()
+        return self._folder.find(f"{{{','.join(live)}}}/{self._LABEL}=*") if live else []
 
 
 class KeyedTable(_WrittenTable):
@@ -123,7 +167,6 @@ class KeyedTable(_WrittenTable):
     Readers take each key's latest row. Every ``COMPACT_AFTER`` writes are folded into one.
     """
 
-    COMPACT_AFTER = 32
     _WRITE, _WITHDRAWN = "write_number", "is_withdrawn"
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
@@ -136,13 +179,17 @@ class KeyedTable(_WrittenTable):
     def upsert(self, rows: DataFrame, withdraw: Column | None = None) -> None:
         """Store rows, one per key. Where ``withdraw`` holds, the key is removed instead."""
         self._write(self._marked(rows, F.lit(False) if withdraw is None else withdraw), _PART)
-        if len(self._live_writes()) > self.COMPACT_AFTER:
+        if self._is_fragmented():
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table, or the keys that ``narrow`` keeps of it before anything is shuffled.
+
+        It must keep all stored versions of a key or none.
+        """
         writes = self._live_writes()
         stored = StructType(list(self.schema)).add(self._WRITE, "long")
-        rows = self._scan(writes, stored.add(self._WITHDRAWN, "boolean"))
+        rows = narrow(self._scan(writes, stored.add(self._WITHDRAWN, "boolean")))
         if len(writes) > 1:
             latest_first = Window.partitionBy(*map(quoted, self.key)).orderBy(F.desc(self._WRITE))
             rows = rows.withColumn("write_age", F.row_number().over(latest_first))

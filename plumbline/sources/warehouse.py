@@ -1,16 +1,22 @@
 """Finding the tables to monitor, and the keys declared on them."""
 
+import logging
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.frames import Tables, session_of
-from plumbline.functions.values import quoted
+from plumbline.functions.values import quoted, sql_text
 from plumbline.relations import ForeignKey, Relation
 
+log = logging.getLogger(__name__)
+
 Patterns = str | Iterable[str]
 
 
@@ -57,10 +63,19 @@ class Warehouse(ABC):
         return {relation.name: self.read(relation.name) for relation in self.monitored(exclude)}
 
     def tables_and_targets(self, exclude: Patterns = ()) -> dict[str, DataFrame]:
-        """The monitored tables and those that their foreign keys point to: what a suite needs."""
+        """The monitored tables and those that their foreign keys point to: what a suite needs.
+
+        One that cannot be opened is left out, which makes errors of its rules and of no others.
+        """
         relations = self.monitored(exclude)
         targets = {key.target_table for relation in relations for key in relation.foreign_keys}
-        return {name: self.read(name) for name in sorted(targets.union(r.name for r in relations))}
+        tables = {}
+        for name in sorted(targets.union(relation.name for relation in relations)):
+            try:
+                tables[name] = self.read(name)
+            except (PySparkException, Py4JJavaError):
+                log.exception("%s cannot be opened", name)
+        return tables
 
 
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,7 +120,13 @@ class ParquetWarehouse(Warehouse):
 
 
 class CatalogWarehouse(Warehouse):
-    """A database of the session's own catalog, which declares no keys."""
+    """A database of the session's own catalog. Keys are declared as table properties::
+
+        ALTER TABLE shop.orders SET TBLPROPERTIES (
+            'plumbline.primary_key' = 'id', 'plumbline.references.customer_id' = 'customers.id')
+    """
+
+    _PRIMARY_KEY, _REFERENCES = "plumbline.primary_key", "plumbline.references."
 
     def __init__(self, spark: SparkSession, schema: str):
         super().__init__(spark)
@@ -113,13 +134,36 @@ class CatalogWarehouse(Warehouse):
 
     def relations(self) -> list[Relation]:
         return [
-            Relation(table.name, is_view=table.tableType == "VIEW")
+            replace(self._keys(table.name), is_view=table.tableType == "VIEW")
             for table in self.spark.catalog.listTables(self.schema)
             if not table.isTemporary
         ]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.schema}.{quoted(name)}")
+        return self.spark.table(self._qualified(name))
+
+    def declare(self, relation: Relation) -> None:
+        """Store the relation's keys with its table."""
+        properties = {self._PRIMARY_KEY: relation.primary_key or ""} | {
+            self._REFERENCES + key.column: f"{key.target_table}.{key.target_column}"
+            for key in relation.foreign_keys
+        }
+        listed = ", ".join(" = ".join(map(sql_text, entry)) for entry in properties.items())
+        self.spark.sql(f"ALTER TABLE {self._qualified(relation.name)} SET TBLPROPERTIES ({listed})")
+
+    def _keys(self, name: str) -> Relation:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(name)}").collect())
+        foreign_keys = []
+        for key, target in sorted(properties.items()):
+            if key.startswith(self._REFERENCES):
+                if "." not in target:
+                    raise ValueError(f"{key} of {name} must be a table and a column, as in 'a.id'")
+                column = key.removeprefix(self._REFERENCES)
+                foreign_keys.append(ForeignKey(column, *target.split(".", 1)))
+        return Relation(name, properties.get(self._PRIMARY_KEY) or None, tuple(foreign_keys))
+
+    def _qualified(self, name: str) -> str:
+        return f"{self.schema}.{quoted(name)}"
 
 
 class FrameWarehouse(Warehouse):

@@ -5,7 +5,8 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from plumbline.operators import joins, percentiles
+from plumbline.operators import joins
+from plumbline.queries.shop import new_database
 from plumbline.session import session_builder
 from plumbline.sources.store import Store
 
@@ -44,8 +45,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def shop_folder(request: pytest.FixtureRequest) -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/{request.config.getoption('--tables')}"
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def shop_folder(request: pytest.FixtureRequest, data_folder: str) -> str:
+    return f"{data_folder}/{request.config.getoption('--tables')}"
 
 
 @pytest.fixture
@@ -53,6 +61,14 @@ def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def views(spark: SparkSession, store: Store) -> Iterator[str]:
+    """The database in which the store keeps its views."""
+    with new_database(spark) as database:
+        store.keep_views_in(database)
+        yield database
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""
@@ -76,7 +92,6 @@ def as_if_large(configure, monkeypatch: pytest.MonkeyPatch) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(joins, "ROWS_PER_PART", 5)
-    monkeypatch.setattr(percentiles, "ONE_TASK_ROWS", 5)
 
 
 @pytest.fixture(params=["small", "large"])

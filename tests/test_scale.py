@@ -4,14 +4,18 @@ import io
 import re
 from contextlib import redirect_stdout
 
-from pyspark import SparkContext, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.operators import joins, scans
+from plumbline.operators import joins
+from plumbline.operators.checks import check_orphans
+from plumbline.operators.keys import screen_orphans
 from plumbline.operators.ranking import number_rows
-from plumbline.queries import checks, estimates, history, profiling
-from plumbline.scratch import stage
+from plumbline.operators.rich_profile import count_once
+from plumbline.queries import checks, estimates, history, profiling, shop
+from plumbline.scratch import stage, stage_result
+from plumbline.sources.tables import KeyedTable
 from tests.comparing import assert_rows
 
 
@@ -29,9 +33,9 @@ def test_a_profile_scans_a_table_once_and_a_wide_one_once_per_fifty_columns(spar
     assert executed_plan(profiling.profile_wide_table(spark, shop_folder)).count("FileScan") == 4
 
 
-def test_counts_and_common_values_share_a_shuffle_and_limit_before_the_next(spark, shop_folder):
-    plan = executed_plan(profiling.profile_rich(spark, shop_folder))
-    assert plan.count("FileScan") == 2 and plan.count("ReusedExchange") == 2
+def test_counts_common_values_and_percentiles_share_one_scan_and_shuffle(spark, shop_folder):
+    plan = executed_plan(count_once(shop.live(spark, shop_folder).tables()))
+    assert plan.count("FileScan") == 2 and plan.count("ReusedExchange") == 4
     assert re.search(r"WindowGroupLimit .*Partial", plan) and "from_json" not in plan
 
 
@@ -51,19 +55,34 @@ def test_filters_reach_the_scan(spark, shop_folder, configure):
     assert executed_plan(history.null_drift(spark, shop_folder)).count("EqualTo(profiled_at") == 2
 
 
-def test_only_a_table_with_too_few_row_groups_is_dealt_out(spark, tmp_path, configure, monkeypatch):
-    configure("spark.sql.files.minPartitionNum", "8")
-    monkeypatch.setattr(scans, "SPREAD_FROM_BYTES", 1)
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
-    for files in (1, 8):
-        spark.range(1_000, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
-    one_group, many = (spark.read.parquet(f"{tmp_path}/{files}") for files in (1, 8))
+def test_the_orphan_screen_shuffles_once_where_the_check_does_twice(spark, as_if_large):
+    children, parents = spark.range(1_000), spark.range(0, 1_000, 2)
+    screened = executed_plan(screen_orphans(children, "id", parents, "id"))
+    checked = executed_plan(check_orphans(children, "id", parents, "id"))
+    assert (screened.count("Exchange"), checked.count("Exchange")) == (1, 2)
+    assert "Join" not in screened and "Sort" not in screened
 
-    spread = scans.spread_rows(one_group)
-    assert spread.select(F.spark_partition_id()).distinct().count() == 8
-    assert_rows(spread, one_group)
-    for table in (many, one_group.distinct()):
-        assert scans.spread_rows(table) is table
+
+def test_a_narrowed_read_drops_other_keys_before_it_shuffles(spark, tmp_path):
+    rows = spark.range(1_000).withColumn("parent", F.col("id") % 100)
+    stored = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
+    stored.upsert(rows)
+    stored.upsert(rows.where("id < 500"), withdraw=F.lit(True))
+    touched = stage(spark.range(1).toDF("parent")).rows
+    narrowed = stored.read(lambda versions: versions.join(touched, "parent", "left_semi"))
+    assert re.search(r"(?s)Exchange hashpartitioning.*BroadcastHashJoin", executed_plan(narrowed))
+    assert_rows(narrowed, rows.where("id >= 500 AND parent = 0"))
+
+
+def test_only_the_result_of_a_staged_computation_is_left(spark):
+    steps = []
+
+    def compute() -> DataFrame:
+        steps.append(stage(spark.range(5)))
+        return steps[0].rows.where("id > 2")
+
+    assert_rows(stage_result(compute).rows, [(3,), (4,)])
+    assert not steps[0].folder.exists()
 
 
 def test_a_lookup_spreads_hot_and_null_keys(spark, as_if_large, configure, monkeypatch):
