@@ -8,6 +8,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from plumbline.folders import Folder
+from plumbline.frames import empty_frame
 from plumbline.functions.conditions import (
     EMPTY_PCT,
     NULL_MULTIPLIER,
@@ -20,7 +22,7 @@ from plumbline.operators.findings import LOW
 from plumbline.operators.suite import PASS
 from plumbline.plans.build import build_and_test
 from plumbline.plans.findings import load_findings
-from plumbline.plans.monitoring import check_history
+from plumbline.plans.monitoring import check_history, check_stored_run
 from plumbline.plans.outcome import Outcome
 from plumbline.plans.profiling import begin_profile, continue_profile, run_profile
 from plumbline.plans.reporting import (
@@ -29,7 +31,8 @@ from plumbline.plans.reporting import (
     profile_and_generate,
     profile_and_report,
 )
-from plumbline.plans.validation import run_suite
+from plumbline.plans.validation import run_suite, store_failures
+from plumbline.schemas import RULES
 from plumbline.session import session_builder
 from plumbline.sources.database import DatabaseWarehouse
 from plumbline.sources.store import Store
@@ -49,27 +52,36 @@ def _warehouse(store: Store, options: Options) -> Warehouse:
 
 
 def _limits(options: Options) -> Thresholds:
-    return Thresholds(options.null_multiplier, options.row_change_pct, options.empty_pct)
+    rates = options.null_multiplier, options.row_change_pct, options.empty_pct
+    return Thresholds(*rates, getattr(options, "max_hours", STALE_HOURS))
 
 
 def _suite(store: Store, options: Options) -> DataFrame:
     return read_suite(store.spark, options.suite or store.suite)
 
 
-def _announce_suite(store: Store, rules: DataFrame) -> None:
+def _has_suite(store: Store, options: Options) -> bool:
+    return bool(options.suite) or Folder(store.spark, store.suite).exists()
+
+
+def _announce_suite(rules: DataFrame, path: str) -> None:
     count = rules.count()
-    print(f"Wrote {count} rules to {store.suite}" if count else "No rule follows from the profile")
+    print(f"Wrote {count} rules to {path}" if count else "No rule follows from the profile")
 
 
-def profile(store: Store, options: Options) -> None:
+def profile(store: Store, options: Options) -> Outcome | None:
     """profile a schema and add the run to the history"""
     warehouse = _warehouse(store, options)
+    if not warehouse.monitored(options.exclude):
+        # Such a run leaves no rows that a later check could find, so it is checked at once.
+        return check_stored_run(store, options.at)
     if options.resumable:
         begin_profile(warehouse, store, options.at, options.exclude)
         continue_profile(warehouse, store)
     else:
         run_profile(warehouse, store, options.at, options.exclude)
     print(f"The history now has {len(store.history.runs())} run(s)")
+    return None
 
 
 def check(store: Store, options: Options) -> Outcome:
@@ -92,19 +104,22 @@ def report(store: Store, options: Options) -> None:
 
 def generate(store: Store, options: Options) -> None:
     """derive a check suite from the saved rich profiles"""
-    _announce_suite(store, generate_from_saved(store))
+    _announce_suite(generate_from_saved(store, options.output), options.output or store.suite)
 
 
 def bootstrap(store: Store, options: Options) -> None:
     """report, then generate"""
     run = (_warehouse(store, options), store, options.at, options.exclude, options.sample)
-    _announce_suite(store, profile_and_generate(*run))
+    audit = profile_and_generate(*run, _limits(options), options.scan_values, options.output)
+    _announce_suite(audit.rules, options.output or store.suite)
 
 
 def validate(store: Store, options: Options) -> Outcome:
     """run a check suite against a schema's tables"""
     tables = _warehouse(store, options).tables_and_targets(options.exclude)
     outcome = run_suite(_suite(store, options), tables, store)
+    if options.store_failures:
+        store_failures(_suite(store, options), tables, store)
     return Outcome(outcome.rows.where(outcome.rows.status != PASS).drop("rule_id"), outcome.passed)
 
 
@@ -116,12 +131,14 @@ def findings(store: Store, options: Options) -> None:
 
 def build(store: Store, options: Options) -> Outcome:
     """findings, profile, check and validate; repeat --at to resume a stopped build"""
-    warehouse = _warehouse(store, options)
+    warehouse, has_suite = _warehouse(store, options), _has_suite(store, options)
+    if not has_suite:
+        print("There is no suite to run yet; 'bootstrap' derives one")
     return build_and_test(
         store,
         runs={options.at: warehouse},
         findings_csv=options.csv or store.findings_csv,
-        suite=_suite(store, options),
+        suite=_suite(store, options) if has_suite else empty_frame(store.spark, RULES),
         tables=warehouse.tables_and_targets(options.exclude),
         exclude=options.exclude,
         min_severity=options.min_severity,
@@ -130,8 +147,8 @@ def build(store: Store, options: Options) -> Outcome:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, run, sample, limits, suite, csv = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    source, run, depth, limits, age, suite, output, csv = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     source.add_argument("--schema", required=True, help="by default one of Spark's own catalog")
     source.add_argument("--exclude", default="", help="table patterns, such as 'staging_*,tmp_?'")
@@ -142,7 +159,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--at", type=datetime.fromisoformat, default=datetime.now(UTC), help="run time, in UTC"
     )
-    sample.add_argument("--sample", type=float, metavar="FRACTION", help="profile only a sample")
+    depth.add_argument("--sample", type=float, metavar="FRACTION", help="profile from a sample")
+    depth.add_argument(
+        "--scan-values", action="store_true", help="also find outliers, bad formats, stale dates"
+    )
+    age.add_argument("--max-hours", type=int, default=STALE_HOURS)
+    output.add_argument("--output", metavar="FILE", help="write the suite to this file as well")
     limits.add_argument("--null-multiplier", type=float, default=NULL_MULTIPLIER)
     limits.add_argument("--row-change-pct", type=float, default=ROW_CHANGE_PCT)
     limits.add_argument("--empty-pct", type=float, default=EMPTY_PCT)
@@ -155,10 +177,10 @@ def _parser() -> argparse.ArgumentParser:
     for job, groups in {
         profile: [source, run],
         check: [limits],
-        freshness: [run],
-        report: [source, run, sample, limits],
-        generate: [],
-        bootstrap: [source, run, sample],
+        freshness: [run, age],
+        report: [source, run, depth, limits, age],
+        generate: [output],
+        bootstrap: [source, run, depth, limits, age, output],
         validate: [source, suite],
         findings: [csv],
         build: [source, run, limits, suite, csv],
@@ -170,10 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["profile"].add_argument(
         "--resumable", action="store_true", help="store table by table, and resume an open run"
     )
-    commands.choices["report"].add_argument(
-        "--scan-values", action="store_true", help="also find outliers, bad formats, stale dates"
+    commands.choices["validate"].add_argument(
+        "--store-failures", action="store_true", help="also store the failing rows and values"
     )
-    commands.choices["freshness"].add_argument("--max-hours", type=int, default=STALE_HOURS)
     return parser
 
 

@@ -136,7 +136,7 @@ def _volume_finding(limits: Thresholds) -> Column:
     )
 
 
-def value_findings(tables: Tables, as_of: datetime) -> DataFrame:
+def value_findings(tables: Tables, as_of: datetime, max_hours: int = STALE_HOURS) -> DataFrame:
     """What only the values themselves show: outliers, malformed text and stale dates."""
     if not tables:
         return empty_frame(session_of(tables), FINDING_BODY)
@@ -162,13 +162,13 @@ def value_findings(tables: Tables, as_of: datetime) -> DataFrame:
         category="freshness",
         severity=MEDIUM,
         message=sentence("Nothing is newer than %s", F.col("newest_value")),
-        detail=f"Up to {STALE_HOURS} hours are allowed",
+        detail=f"Up to {max_hours} hours are allowed",
         current_value=F.col("hours_since"),
     )
     checks = [
         (outlier_scan(tables), outliers),
         (for_each_table(tables, detect_patterns), pattern),
-        (for_each_table(tables, partial(data_freshness, as_of=as_of)), stale),
+        (for_each_table(tables, partial(data_freshness, as_of=as_of, max_hours=max_hours)), stale),
     ]
     return union_all(emit(failures, COLUMN_KEY, [finding]) for failures, finding in checks)
 

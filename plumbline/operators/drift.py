@@ -183,7 +183,11 @@ def all_null_columns(history: DataFrame) -> DataFrame:
 
 def check_all(history: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The catch-all check: everything that broke between the two newest runs."""
-    current, baseline = newest_runs(history, 2)
+    return check_run(*newest_runs(history, 2), limits)
+
+
+def check_run(current: Run, baseline: Run, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Everything that broke between two given runs."""
     return list_failures(with_baseline(current.rows, baseline.rows, "full"), limits)
 
 

@@ -15,7 +15,7 @@ from plumbline.functions.conditions import (
     volume_moved,
 )
 from plumbline.functions.exact import Number, exceeds_percent, percent_column
-from plumbline.functions.values import column, is_text, or_false, sentence
+from plumbline.functions.values import is_text, or_false, sentence
 from plumbline.operators.checks import key_pair
 from plumbline.operators.frequencies import name_columns, value_frequencies
 from plumbline.operators.sketches import estimate_distinct
@@ -136,32 +136,31 @@ def row_change_breakdown(baseline: DataFrame, current: DataFrame, key: str) -> D
 
 
 def judge_daily_loads(
-    table: DataFrame,
-    loaded_at: str,
-    never_empty: Iterable[str] = (),
-    limits: Thresholds = DEFAULT_THRESHOLDS,
+    counts: DataFrame, never_empty: Iterable[str] = (), limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Each load day's ``reasons`` for being held back, against the latest earlier day with rows.
 
-    Volume and null rates are checked everywhere, empty strings in the columns of ``never_empty``.
+    ``counts`` is a ``count_profile`` by ``load_day``. Volume and null rates are checked everywhere,
+    empty strings in the columns of ``never_empty``. Rows without a day are always held.
     """
 
     def day_before(statistic: str) -> Column:
-        return F.lag(statistic).over(Window.partitionBy("column_name").orderBy("load_day"))
+        dated = Window.partitionBy("column_name", F.isnull("load_day"))
+        return F.lag(statistic).over(dated.orderBy("load_day"))
 
     name = F.col("column_name")
     volume = volume_moved(F.col("row_count"), day_before("row_count"), limits.row_change_pct)
     nulls = null_spike(F.col("null_pct"), day_before("null_pct"), limits.null_multiplier)
     empties = exceeds_percent(F.col("empty_string_count"), non_null_count(), limits.empty_pct)
     found = F.array(
+        F.when(F.isnull("load_day"), "undated"),
         F.when(volume, "row_count"),
         F.when(nulls, sentence("null_drift:%s", name)),
         F.when(name.isin(list(never_empty)) & empties, sentence("empty_strings:%s", name)),
     )
     reasons = F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_list("found")))))
     return (
-        count_profile(table, by={"load_day": column(loaded_at).cast("date")})
-        .withColumn("found", found)
+        counts.withColumn("found", found)
         .groupBy("load_day", "row_count")
         .agg(reasons.alias("reasons"))
         .withColumn("published", F.size("reasons") == 0)

@@ -1,25 +1,34 @@
-"""Running a check suite. Rules share scans wherever they can."""
+"""Running a check suite. Rules share scans wherever they can, and fail apart where they must."""
 
+import logging
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.frames import Tables, local_frame, select_columns
+from plumbline.frames import Tables, local_frame, select_columns, session_of
 from plumbline.functions.conditions import outside, rate_above, unlisted
 from plumbline.functions.values import column, or_false
-from plumbline.operators.checks import check_orphans
 from plumbline.operators.frequencies import name_columns, value_frequencies
+from plumbline.operators.keys import audit_keys
 from plumbline.operators.rules import UNKNOWN_TABLE, Rule, rules_for
+from plumbline.relations import ForeignKey, Relation
 from plumbline.schemas import COLUMN_KEY, FREQUENCIES
-from plumbline.scratch import union_of_many
+from plumbline.threads import side_by_side
+
+log = logging.getLogger(__name__)
 
 PASS, FAIL, ERROR = "pass", "fail", "error"
+UNREADABLE = "the data could not be read"
+
+ROW_KINDS = ("not_null", "outliers")
+RATE_KINDS = ("null_drift", "empty_strings")
+VALUE_KINDS = ("unique", "accepted_values")
 
-_ROW_KINDS = ("not_null", "outliers", "null_drift", "empty_strings")
-_VALUE_KINDS = ("unique", "accepted_values")
-_OUTCOME = "rule_id: long, failures: long, defect: string"
+_JOBS_AT_ONCE = 16
 
 
 def evaluate_suite(suite: DataFrame, tables: Tables) -> DataFrame:
@@ -27,71 +36,110 @@ def evaluate_suite(suite: DataFrame, tables: Tables) -> DataFrame:
 
     Failures are rows for ``not_null`` and ``outliers``, different values for ``unique``,
     ``accepted_values`` and ``orphans``, and 0 or 1 for the two rates. A rule that does not fit the
-    tables gets the status ``error`` and its ``defect``, and does not stop the others.
+    tables, or whose data cannot be read, gets the status ``error`` and its ``defect``, and does not
+    stop the others.
     """
-    defects, runnable = [], defaultdict(list)
-    for rule in rules_for(suite, tables):
-        if defect := rule.defect(tables):
-            defects.append((rule.rule_id, None, defect))
-        else:
-            runnable[rule.table_name].append(rule)
-
-    outcomes = [
-        local_frame(suite.sparkSession, defects, _OUTCOME),
-        *(part for name in runnable for part in _count_failures(name, runnable[name], tables)),
-    ]
+    counted, defects = run_in_groups(suite, tables, _count_failures)
+    counts = [pair for group in counted for pair in group.items()]
+    outcomes = local_frame(suite.sparkSession, counts, "rule_id bigint, failures bigint")
     failures = F.col("failures")
-    return suite.join(union_of_many(outcomes), "rule_id", "left").select(
-        "rule_id",
-        *COLUMN_KEY,
-        "rule_kind",
-        failures,
+    return with_defects(suite.join(outcomes, "rule_id", "left"), tables, defects).select(
+        *("rule_id", *COLUMN_KEY, "rule_kind", failures),
         F.when(failures == 0, PASS).when(failures > 0, FAIL).otherwise(ERROR).alias("status"),
-        F.when(failures.isNull(), F.ifnull("defect", F.lit(UNKNOWN_TABLE))).alias("defect"),
+        "defect",
     )
 
 
-def _count_failures(name: str, rules: list[Rule], tables: Tables) -> Iterator[DataFrame]:
-    """One scan for a table's row rules, one shuffle for its value rules, one join per key."""
-    table = tables[name]
-    if row_rules := [rule for rule in rules if rule.rule_kind in _ROW_KINDS]:
-        yield _outcomes(table, {rule.rule_id: _failures_in_rows(rule) for rule in row_rules})
+def run_in_groups[Result](
+    suite: DataFrame, tables: Tables, work: Callable[[list[Rule], Tables], Result]
+) -> tuple[list[Result], dict[int, str]]:
+    """What ``work`` makes of each group of rules, and the defects of the other rules by id.
+
+    A group is one Spark job: a table's rules on rows and rates, its rules on values, or all rules
+    that point to one target column.
+    """
+    defects, groups = {}, defaultdict(list)
+    for rule in rules_for(suite, tables):
+        if defect := rule.defect(tables):
+            defects[rule.rule_id] = defect
+        elif rule.rule_kind == "orphans":
+            groups[rule.target_table, rule.target_column].append(rule)
+        else:
+            groups[rule.table_name, rule.rule_kind in VALUE_KINDS].append(rule)
+
+    def attempt(rules: list[Rule]) -> list[Result]:
+        names = sorted({rule.table_name for rule in rules})
+        try:
+            return [work(rules, tables)]
+        except (PySparkException, Py4JJavaError):
+            log.exception("rules on %s could not be run", ", ".join(names))
+        if len(names) == 1:
+            defects.update({rule.rule_id: UNREADABLE for rule in rules})
+            return []
+        by_table = ([rule for rule in rules if rule.table_name == name] for name in names)
+        return [result for own in by_table for result in attempt(own)]
+
+    attempts = side_by_side(suite.sparkSession, attempt, groups.values(), _JOBS_AT_ONCE)
+    return [result for results in attempts for result in results], defects
 
-    if value_rules := [rule for rule in rules if rule.rule_kind in _VALUE_KINDS]:
-        checked = {name: select_columns(table, sorted({rule.column_name for rule in value_rules}))}
-        counts = {rule.rule_id: _failures_in_values(rule) for rule in value_rules}
-        yield _outcomes(name_columns(value_frequencies(checked), checked), counts)
 
-    for rule in rules:
-        if rule.rule_kind == "orphans":
-            target = tables[rule.target_table]
-            orphans = check_orphans(table, rule.column_name, target, rule.target_column)
-            yield _outcomes(orphans, {rule.rule_id: F.count("*")})
+def with_defects(suite: DataFrame, tables: Tables, defects: dict[int, str]) -> DataFrame:
+    """Add each rule's ``defect``, which is null if it ran."""
+    found = local_frame(suite.sparkSession, defects.items(), "rule_id bigint, defect string")
+    is_known = F.col("table_name").isin(list(tables))
+    defect = F.when(is_known, F.col("defect")).otherwise(UNKNOWN_TABLE)
+    return suite.join(found, "rule_id", "left").withColumn("defect", defect)
 
 
-def _failures_in_rows(rule: Rule) -> Column:
+def row_fails(rule: Rule) -> Column:
     value = column(rule.column_name)
-    nulls = F.count("*") - F.count(value)
     if rule.rule_kind == "not_null":
-        return nulls
-    if rule.rule_kind == "outliers":
-        return F.count_if(outside(value, rule.lower_bound, rule.upper_bound))
+        return value.isNull()
+    return outside(value, rule.lower_bound, rule.upper_bound)
+
+
+def rate_of(rule: Rule) -> tuple[Column, Column]:
+    """The aggregates whose ratio a rule on a rate limits."""
+    value = column(rule.column_name)
     if rule.rule_kind == "null_drift":
-        return or_false(rate_above(nulls, F.count("*"), rule.limit_pct))
-    return or_false(rate_above(F.count_if(value == ""), F.count(value), rule.limit_pct))
+        return F.count("*") - F.count(value), F.count("*")
+    return F.count_if(value == ""), F.count(value)
+
 
+def checked_values(rules: list[Rule], table: DataFrame) -> DataFrame:
+    """The value frequencies of the rules' columns, which ``value_fails`` judges."""
+    checked = {"": select_columns(table, sorted({rule.column_name for rule in rules}))}
+    return name_columns(value_frequencies(checked), checked)
 
-def _failures_in_values(rule: Rule) -> Column:
+
+def value_fails(rule: Rule) -> Column:
     if rule.rule_kind == "unique":
         fails = ~F.col("is_null") & (F.col("n_records") > 1)
     else:
         fails = unlisted(F.col("value"), FREQUENCIES["value"].dataType, rule.accepted_values)
-    return F.count_if((F.col("column_name") == rule.column_name) & fails)
+    return (F.col("column_name") == rule.column_name) & fails
+
+
+def _count_failures(rules: list[Rule], tables: Tables) -> dict[int, int]:
+    kind, rows = rules[0].rule_kind, tables[rules[0].table_name]
+    if kind == "orphans":
+        return _count_orphans(rules, tables)
 
+    def failures(rule: Rule) -> Column:
+        if rule.rule_kind in RATE_KINDS:
+            return or_false(rate_above(*rate_of(rule), rule.limit_pct)).cast("bigint")
+        return F.count_if(row_fails(rule) if rule.rule_kind in ROW_KINDS else value_fails(rule))
 
-def _outcomes(rows: DataFrame, failures: dict[int, Column]) -> DataFrame:
-    """Compute the rules' aggregates together and return one row for each rule."""
-    no_defect = F.lit(None)
-    outcomes = [F.struct(F.lit(rule_id), count, no_defect) for rule_id, count in failures.items()]
-    together = F.array(*(outcome.cast(f"struct<{_OUTCOME}>") for outcome in outcomes))
-    return rows.agg(together.alias("outcomes")).select(F.inline("outcomes"))
+    checked = checked_values(rules, rows) if kind in VALUE_KINDS else rows
+    (counts,) = checked.agg(*map(failures, rules)).collect()
+    return dict(zip((rule.rule_id for rule in rules), counts, strict=True))
+
+
+def _count_orphans(rules: list[Rule], tables: Tables) -> dict[int, int]:
+    keys = [
+        Relation(r.table_name, None, (ForeignKey(r.column_name, r.target_table, r.target_column),))
+        for r in rules
+    ]
+    audits = audit_keys(session_of(tables), keys, tables.get).collect()
+    orphans = {(row.table_name, row.column_name): row.bad_values for row in audits}
+    return {rule.rule_id: orphans[rule.table_name, rule.column_name] for rule in rules}

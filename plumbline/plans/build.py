@@ -13,7 +13,7 @@ from plumbline.functions.times import naive_utc
 from plumbline.operators.findings import LOW
 from plumbline.operators.suite import FAIL, PASS
 from plumbline.plans.findings import load_findings
-from plumbline.plans.monitoring import check_history
+from plumbline.plans.monitoring import check_stored_run
 from plumbline.plans.outcome import Outcome
 from plumbline.plans.profiling import run_profile
 from plumbline.plans.validation import run_suite
@@ -27,21 +27,6 @@ _STEPS = (
     StructType().add("step", StringType()).add("row_count", LongType()).add("status", StringType())
 )
 
-_BASELINE_VIEW = """
-    CREATE OR REPLACE TEMPORARY VIEW dq_baseline AS
-    SELECT * FROM dq_profile_history
-    WHERE profiled_at = (
-        SELECT max(profiled_at) FROM dq_profile_history
-        WHERE profiled_at < (SELECT max(profiled_at) FROM dq_profile_history)
-    )
-"""
-
-
-def expose_views(store: Store) -> None:
-    """Let SQL read the runs stored so far as ``dq_profile_history``, and ``dq_baseline`` of it."""
-    store.history.read().createOrReplaceTempView("dq_profile_history")
-    store.spark.sql(_BASELINE_VIEW)
-
 
 def build_and_test(
     store: Store,
@@ -56,12 +41,14 @@ def build_and_test(
     """Load the findings and store the profile ``runs``, then check for drift and run the suite.
 
     Returns one row per step with the rows it built or the failures it found. A failing check does
-    not stop the next. The build is known by its newest run time, and each step is recorded when it
-    ends, so calling this again carries on after the last finished one.
+    not stop the next. The build is known by its newest run time and checks that run, also if the
+    store has later ones. Each step is recorded when it ends, so calling this again carries on after
+    the last finished one. A store that keeps no views yet gets them in the current database.
     """
-    spark = store.spark
-    ledger_path = store.path(f"builds/{max(map(naive_utc, runs)):%Y%m%dT%H%M%S%f}")
-    ledger = SnapshotTable(spark, ledger_path, _STEPS)
+    spark, built_at = store.spark, max(map(naive_utc, runs))
+    if not store.view_databases():
+        store.keep_views_in(spark.catalog.currentDatabase())
+    ledger = SnapshotTable(spark, store.path(f"builds/{built_at:%Y%m%dT%H%M%S%f}"), _STEPS)
     finished = {row.step: tuple(row) for row in ledger.read().collect()}
 
     def step(name: str, work: Callable[[], DataFrame], is_check: bool = False) -> None:
@@ -81,8 +68,7 @@ def build_and_test(
 
     step("findings", lambda: load_findings(findings_csv, store, min_severity))
     step("history", store_runs)
-    expose_views(store)
-    step("baseline", lambda: spark.table("dq_baseline"))
-    step("drift", lambda: check_history(store.history.newest(2), store, limits).rows, is_check=True)
+    step("baseline", lambda: store.history.run_and_baseline(built_at)[1].rows)
+    step("drift", lambda: check_stored_run(store, built_at, limits).rows, is_check=True)
     step("suite", unmet_rules, is_check=True)
     return Outcome(ledger.read(), passed=all(status != FAIL for *_, status in finished.values()))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.folders import Folder
+from plumbline.frames import empty_frame
 from plumbline.functions.conditions import DEFAULT_THRESHOLDS, Thresholds
 from plumbline.operators.detection import detect_findings
 from plumbline.operators.findings import (
@@ -15,7 +17,7 @@ from plumbline.operators.findings import (
     worst_first,
 )
 from plumbline.operators.ranking import sort_rows
-from plumbline.schemas import PROBLEMS, SIGHTINGS
+from plumbline.schemas import FINDINGS_AS_TEXT, PROBLEMS, SIGHTINGS
 from plumbline.sources.findings_csv import read_findings
 from plumbline.sources.history import RunTable
 from plumbline.sources.store import Store
@@ -30,9 +32,13 @@ def _replace_findings(findings: DataFrame, store: Store, min_severity: str) -> D
 def load_findings(csv_path: str, store: Store, min_severity: str = LOW) -> DataFrame:
     """Rebuild the findings table, worst first, from a findings CSV.
 
-    Lines whose time cannot be read go to ``rejected_findings`` as they are.
+    Lines whose time cannot be read go to ``rejected_findings`` as they are. The store's own CSV is
+    empty until a report has written it; any other must exist.
     """
-    lines = read_findings(store.spark, csv_path)
+    if csv_path == store.findings_csv and not Folder(store.spark, csv_path).exists():
+        lines = empty_frame(store.spark, FINDINGS_AS_TEXT)
+    else:
+        lines = read_findings(store.spark, csv_path)
     store.publish("rejected_findings", lines.where(has_unreadable_time()))
     accepted = typed_findings(lines.where(~has_unreadable_time()))
     return _replace_findings(accepted, store, min_severity)

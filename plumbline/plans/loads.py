@@ -1,22 +1,28 @@
 """Jobs that work day by day on a table that grows by loads."""
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.frames import local_frame
 from plumbline.functions.conditions import DEFAULT_THRESHOLDS, Thresholds
 from plumbline.functions.times import time_literal
 from plumbline.functions.values import column
 from plumbline.operators.profile import profile_segments
 from plumbline.operators.sketches import daily_sketches
 from plumbline.operators.snapshots import judge_daily_loads
+from plumbline.operators.tallies import count_profile
+from plumbline.schemas import LOAD_VERDICTS
 from plumbline.sources.store import Store
-from plumbline.sources.tables import KeyedTable
+from plumbline.sources.tables import KeyedTable, PartitionedTable, SnapshotTable
 
 _DAY = timedelta(days=1)
+_DAY_AND_COLUMN = ["load_day", "column_name"]
+_LABEL = "_load_day"
 
 
 def profile_new_days(table: DataFrame, loaded_at: str, path: str) -> DataFrame:
@@ -38,7 +44,7 @@ def _add_new_days(
     table: DataFrame, loaded_at: str, path: str, summarize: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     schema = summarize(table).schema
-    stored = KeyedTable(table.sparkSession, path, schema, key=["load_day", "column_name"])
+    stored = KeyedTable(table.sparkSession, path, schema, _DAY_AND_COLUMN)
     days = {row.load_day for row in stored.read().select("load_day").distinct().collect()}
     fresh = table.where(_on_other_days(table, loaded_at, days))
     if not fresh.isEmpty():
@@ -63,26 +69,58 @@ def _on_other_days(table: DataFrame, loaded_at: str, days: set[date]) -> Column:
     return unseen
 
 
+@dataclass(frozen=True)
+class GatedLoads:
+    verdicts: DataFrame
+    published: DataFrame
+    held: DataFrame
+
+
 def gate_daily_loads(
     table: DataFrame,
     loaded_at: str,
     store: Store,
     never_empty: Iterable[str] = (),
     limits: Thresholds = DEFAULT_THRESHOLDS,
-) -> DataFrame:
-    """Publish the load days that pass, hold back the others, and return each day's verdict.
+) -> GatedLoads:
+    """Write the load days that pass to ``published_loads`` and the others to ``held_loads``.
 
-    Rows go to ``gated_loads``, under ``gate=published`` or ``gate=held`` and then by day. It is one
-    write that takes effect at once and replaces the last, so no day is ever partial or doubled.
+    Only ``loaded_at`` is read of the whole table. A day is profiled if it is new or its number of
+    rows has changed, and written then or if its verdict has. Stored days that the table no longer
+    has stay as they are. The verdicts are stored last, so a stopped run is repeated by the next.
     """
-    judged = judge_daily_loads(table, loaded_at, never_empty, limits)
-    verdicts = store.publish("load_verdicts", judged)
-    passed = verdicts.where("published").select("load_day", F.lit("published").alias("gate"))
-    # The broadcast has at most one row per day of the calendar.
-    routed = (
-        table.withColumn("load_day", column(loaded_at).cast("date"))
-        .join(F.broadcast(passed), "load_day", "left")
-        .fillna("held", ["gate"])
-    )
-    store.publish("gated_loads", routed, partition_by=["gate", "load_day"])
-    return verdicts
+    load_day = column(loaded_at).cast("date")
+    sizes = dict(table.groupBy(load_day).count().collect())
+    stored = SnapshotTable(store.spark, store.path("load_verdicts"), LOAD_VERDICTS)
+    before = {row.load_day: row for row in stored.read().collect()}
+
+    def rows_of(days: set[date | None]) -> DataFrame:
+        undated = load_day.isNull() & F.lit(None in days)
+        return table.where(_on_other_days(table, loaded_at, sizes.keys() - days - {None}) | undated)
+
+    changed = {day for day in sizes if day not in before or before[day].row_count != sizes[day]}
+    profile = count_profile(rows_of(changed), by={"load_day": load_day})
+    profile = profile.drop("min_value", "max_value")
+    counts = KeyedTable(store.spark, store.path("load_counts"), profile.schema, _DAY_AND_COLUMN)
+    if changed:
+        counts.upsert(profile)
+
+    verdicts = judge_daily_loads(counts.read(), never_empty, limits).collect()
+    passes = {row.load_day: row.published for row in verdicts}
+    turned = {day for day in before if before[day].published != passes[day]}
+    if lost := turned - sizes.keys():
+        raise LookupError(f"the verdict on {min(lost)} has changed, but the table lacks that day")
+
+    gates = []
+    for name, passing in (("published_loads", True), ("held_loads", False)):
+        gate = PartitionedTable(store.spark, store.path(name), table.schema)
+        coming = {day for day in changed | turned if passes[day] == passing}
+        leaving = [str(day) for day in turned if passes[day] != passing]
+        if coming or leaving:
+            label = F.ifnull(load_day.cast("string"), F.lit("undated"))
+            by_day = rows_of(coming).withColumn(_LABEL, label).hint("rebalance", _LABEL)
+            gate.replace_partitions(by_day, F.col(_LABEL), emptied=leaving)
+        store.expose(name, gate.as_sql())
+        gates.append(gate.read())
+    published = store.publish("load_verdicts", local_frame(store.spark, verdicts, LOAD_VERDICTS))
+    return GatedLoads(published, *gates)

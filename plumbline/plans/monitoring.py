@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from plumbline.functions.conditions import DEFAULT_THRESHOLDS, Thresholds
-from plumbline.operators.drift import check_all
-from plumbline.operators.runs import has_history_key, latest_deliveries
+from plumbline.operators.drift import check_run
+from plumbline.operators.runs import Run, has_history_key, latest_deliveries, newest_runs
 from plumbline.plans.outcome import Outcome
 from plumbline.plans.profiling import run_profile
+from plumbline.scratch import short_lived_stages
 from plumbline.sources.store import Store
 from plumbline.sources.tables import KeyedTable
 from plumbline.sources.warehouse import Patterns, Warehouse
@@ -18,7 +19,18 @@ def check_history(
     history: DataFrame, store: Store, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> Outcome:
     """Store what broke between the two newest runs. The job fails exactly if there is anything."""
-    failures = store.publish("drift_failures", check_all(history, limits))
+    return _check(*newest_runs(history, 2), store, limits)
+
+
+def check_stored_run(
+    store: Store, profiled_at: datetime, limits: Thresholds = DEFAULT_THRESHOLDS
+) -> Outcome:
+    """The same for the run of a given time. If that found no table, all earlier ones are gone."""
+    return _check(*store.history.run_and_baseline(profiled_at), store, limits)
+
+
+def _check(current: Run, baseline: Run, store: Store, limits: Thresholds) -> Outcome:
+    failures = store.publish("drift_failures", check_run(current, baseline, limits))
     return Outcome(failures, passed=failures.isEmpty())
 
 
@@ -31,7 +43,7 @@ def monitor(
 ) -> Outcome:
     """Profile, store the run, and check it against the stored run before it, if there is one."""
     run_profile(warehouse, store, profiled_at, exclude)
-    return check_history(store.history.newest(2, until=profiled_at), store, limits)
+    return check_stored_run(store, profiled_at, limits)
 
 
 def merge_arrivals(arrivals: DataFrame, store: Store) -> DataFrame:
@@ -43,5 +55,6 @@ def merge_arrivals(arrivals: DataFrame, store: Store) -> DataFrame:
     path = store.path("rejected_arrivals")
     rejected = KeyedTable(store.spark, path, arrivals.schema, key=["delivery_id"])
     rejected.upsert(arrivals.where(~has_history_key()).distinct())
-    store.history.merge(latest_deliveries(arrivals))
+    with short_lived_stages():
+        store.history.merge(latest_deliveries(arrivals))
     return store.history.read()

@@ -2,25 +2,27 @@
 
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import batched
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
-from plumbline.frames import Tables, local_frame
+from plumbline.frames import Tables, local_frame, session_of
 from plumbline.functions.times import naive_utc
 from plumbline.operators.profile import profile_tables
 from plumbline.schemas import COLUMN_STATISTICS
-from plumbline.scratch import stage, union_of_many
+from plumbline.scratch import short_lived_stages, stage_result, union_of_many
+from plumbline.sources.history import ProfileHistory
 from plumbline.sources.store import Store
 from plumbline.sources.tables import SnapshotTable
 from plumbline.sources.warehouse import Patterns, Warehouse
+from plumbline.threads import side_by_side
 
 # Tables in one Spark query. They run side by side, but a plan over thousands would be too large.
 TABLES_PER_QUERY = 16
+QUERIES_AT_ONCE = 4
 
 _AGENDA = (
     StructType()
@@ -34,8 +36,24 @@ def in_table_batches(tables: Tables, operator: Callable[[Tables], DataFrame]) ->
     """Apply an operator with a few rows per column to any number of tables."""
     if len(tables) <= TABLES_PER_QUERY:
         return operator(tables)
+
+    def apply(batch: tuple) -> DataFrame:
+        return stage_result(lambda: operator(dict(batch))).rows
+
     batches = batched(tables.items(), TABLES_PER_QUERY)
-    return union_of_many(stage(operator(dict(batch))).rows for batch in batches)
+    return union_of_many(side_by_side(session_of(tables), apply, batches, QUERIES_AT_ONCE))
+
+
+def profile_into(
+    history: ProfileHistory,
+    tables: Tables,
+    profiled_at: datetime,
+    profiler: Callable[[Tables], DataFrame],
+) -> DataFrame:
+    """Store the tables' profile as a run, free its scratch data, and return their stored rows."""
+    with short_lived_stages():
+        history.store_run(in_table_batches(tables, profiler), profiled_at)
+    return history.read([profiled_at]).where(F.col("table_name").isin(list(tables)))
 
 
 def run_profile(
@@ -46,8 +64,7 @@ def run_profile(
     The run appears whole or not at all, and a rerun under the same time replaces its rows. An
     unreadable table fails the run before anything is stored.
     """
-    profile = in_table_batches(warehouse.tables(exclude), profile_tables)
-    return store.history.store_run(profile, profiled_at)
+    return profile_into(store.history, warehouse.tables(exclude), profiled_at, profile_tables)
 
 
 def _agenda(store: Store) -> SnapshotTable:
@@ -94,11 +111,7 @@ def continue_profile(
     def profile(name: str) -> None:
         results[name].replace(profile_tables({name: warehouse.read(name)}))
 
-    with ThreadPoolExecutor(at_once) as pool:
-        in_session = (inheritable_thread_target(store.spark)(profile) for _ in due)
-        for task in list(map(pool.submit, in_session, due)):
-            task.result()
-
+    side_by_side(store.spark, profile, due, at_once)
     if due != unfinished:
         return False
     if entries:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.frames import empty_frame
+from plumbline.frames import Tables, empty_frame
 from plumbline.functions.conditions import DEFAULT_THRESHOLDS, Thresholds
 from plumbline.operators.detection import (
     findings_table,
@@ -20,12 +20,12 @@ from plumbline.operators.findings import worst_first
 from plumbline.operators.rich_profile import quick_profile, rich_profile
 from plumbline.operators.runs import newest_runs
 from plumbline.operators.suggest import suggest_rules
-from plumbline.plans.profiling import in_table_batches
+from plumbline.plans.profiling import in_table_batches, profile_into
 from plumbline.schemas import RULES
 from plumbline.scratch import stage
 from plumbline.sources.findings_csv import write_findings
 from plumbline.sources.store import Store
-from plumbline.sources.suite_files import read_suite, write_suite
+from plumbline.sources.suite_files import export_suite, read_suite, write_suite
 from plumbline.sources.warehouse import Patterns, Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,12 @@ class Report:
     column_count: int
 
 
+@dataclass(frozen=True)
+class Audit:
+    report: Report
+    rules: DataFrame
+
+
 def save_rich_profile(
     warehouse: Warehouse,
     store: Store,
@@ -49,11 +55,15 @@ def save_rich_profile(
     exclude: Patterns = (),
     sample: float | None = None,
 ) -> DataFrame:
-    """Save the rich profile of the monitored tables, or of that fraction of their rows."""
-    profiler = rich_profile if sample is None else partial(quick_profile, fraction=sample)
-    with_keys = partial(profiler, relations=warehouse.monitored(exclude))
-    profile = in_table_batches(warehouse.tables(exclude), with_keys)
-    return store.rich_history.store_run(profile, profiled_at)
+    """Save the rich profile of the monitored tables, or a quick one from that sample."""
+    relations = warehouse.monitored(exclude)
+
+    def profile(tables: Tables) -> DataFrame:
+        if sample is not None:
+            return quick_profile(tables, relations, sample)
+        return rich_profile(tables, relations).withColumn("sampled_rows", F.expr("bigint(NULL)"))
+
+    return profile_into(store.rich_history, warehouse.tables(exclude), profiled_at, profile)
 
 
 def profile_and_report(
@@ -71,13 +81,13 @@ def profile_and_report(
     ``scan_values`` reads the tables again for outliers, malformed text and stale dates.
     """
     save_rich_profile(warehouse, store, profiled_at, exclude, sample)
-    current, baseline = newest_runs(store.rich_history.newest(2, until=profiled_at), 2)
+    current, baseline = store.rich_history.run_and_baseline(profiled_at)
     changes = profile_findings(current, baseline, limits).where(F.col("category") != "all_null")
     tables = warehouse.tables(exclude)
     broken_keys = foreign_key_findings(tables, warehouse.monitored(exclude), warehouse.read)
     found = changes.unionByName(broken_keys)
     if scan_values:
-        scan = partial(value_findings, as_of=profiled_at)
+        scan = partial(value_findings, as_of=profiled_at, max_hours=limits.stale_hours)
         found = found.unionByName(in_table_batches(tables, scan))
     findings = stage(findings_table(found, profiled_at)).rows
     write_findings(findings.orderBy(worst_first()), store.findings_csv)
@@ -99,12 +109,18 @@ def generate_suite(profiles: DataFrame, store: Store, sort_values: bool = False)
     if rules.count == 0:
         return empty_frame(store.spark, RULES)
     write_suite(rules.rows, store.suite)
+    rules.folder.remove()
     return read_suite(store.spark, store.suite)
 
 
-def generate_from_saved(store: Store) -> DataFrame:
+def generate_from_saved(
+    store: Store, output: str | None = None, until: datetime = datetime.max
+) -> DataFrame:
     """The second half of ``profile_and_generate``, which needs nothing but the store."""
-    return generate_suite(store.rich_history.newest(2), store, sort_values=True)
+    rules = generate_suite(store.rich_history.newest(2, until), store, sort_values=True)
+    if output and not rules.isEmpty():
+        export_suite(rules, output)
+    return rules
 
 
 def profile_and_generate(
@@ -113,7 +129,13 @@ def profile_and_generate(
     profiled_at: datetime,
     exclude: Patterns = (),
     sample: float | None = None,
-) -> DataFrame:
-    """Profile, report and derive the suite. If profiling raises, the old suite stays."""
-    profile_and_report(warehouse, store, profiled_at, exclude, sample)
-    return generate_from_saved(store)
+    limits: Thresholds = DEFAULT_THRESHOLDS,
+    scan_values: bool = False,
+    output: str | None = None,
+) -> Audit:
+    """Profile, report and derive the suite. If profiling raises, the old suite stays.
+
+    ``output`` is the path of one file that gets the suite as well, for version control.
+    """
+    report = profile_and_report(warehouse, store, profiled_at, exclude, sample, limits, scan_values)
+    return Audit(report, generate_from_saved(store, output, until=profiled_at))

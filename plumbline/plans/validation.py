@@ -10,10 +10,13 @@ from plumbline.frames import Tables
 from plumbline.operators.quarantine import with_reasons
 from plumbline.operators.suggest import suggest_rules
 from plumbline.operators.suite import PASS, evaluate_suite
+from plumbline.operators.suite_failures import find_failures
 from plumbline.plans.outcome import Outcome
 from plumbline.plans.reporting import save_rich_profile
+from plumbline.scratch import short_lived_stages
 from plumbline.sources.store import Store
 from plumbline.sources.suite_files import read_suite, write_suite
+from plumbline.sources.tables import SnapshotTable
 from plumbline.sources.warehouse import Warehouse
 
 _VERDICT = "row_verdict"
@@ -25,6 +28,18 @@ def run_suite(suite: DataFrame, tables: Tables, store: Store) -> Outcome:
     return Outcome(results, passed=results.where(F.col("status") != PASS).isEmpty())
 
 
+def store_failures(suite: DataFrame, tables: Tables, store: Store, row_id: str = "id") -> Outcome:
+    """Replace ``rule_failures`` by the failing rows and values of every rule.
+
+    Rules that could not run are listed in ``rule_errors``. The job passes if both are empty.
+    """
+    with short_lived_stages():
+        found, broken = find_failures(suite, tables, row_id)
+        failures = store.publish("rule_failures", found)
+    errors = store.publish("rule_errors", broken)
+    return Outcome(failures, passed=failures.isEmpty() and errors.isEmpty())
+
+
 def suggest_and_validate(
     snapshot: Warehouse, taken_at: datetime, tables: Tables, store: Store
 ) -> Outcome:
@@ -44,11 +59,18 @@ def quarantine_table(name: str, tables: Tables, suite: DataFrame, store: Store)
     """Write the named table's passing rows to one table and the rest, with reasons, to another.
 
     The two are the folders ``row_verdict=clean`` and ``row_verdict=quarantined`` of one write. Rows
-    are so judged once, every row is in exactly one, and a rerun replaces both together.
+    are so judged once, every row is in exactly one, and a rerun replaces both together. Their views
+    are ``dq_clean_<name>`` and ``dq_quarantined_<name>``.
     """
     verdict = F.when(F.size("reasons") == 0, "clean").otherwise("quarantined")
-    judged = with_reasons(name, tables, suite).withColumn(_VERDICT, verdict)
-    stored = store.publish(f"checked_{name}", judged, partition_by=[_VERDICT])
+    with short_lived_stages():
+        judged = with_reasons(name, tables, suite).withColumn(_VERDICT, verdict)
+        both = SnapshotTable(store.spark, store.path(f"checked_{name}"), judged.schema)
+        both.replace(judged, partition_by=[_VERDICT])
+    for side, hidden in {"clean": f"{_VERDICT}, reasons", "quarantined": _VERDICT}.items():
+        query = f"SELECT * EXCEPT ({hidden}) FROM ({both.as_sql()}) WHERE {_VERDICT} = '{side}'"
+        store.expose(f"{side}_{name}", query)
+    stored = both.read()
     return Split(
         clean=stored.where(F.col(_VERDICT) == "clean").drop(_VERDICT, "reasons"),
         quarantined=stored.where(F.col(_VERDICT) == "quarantined").drop(_VERDICT),

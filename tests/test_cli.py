@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from plumbline.cli import main
@@ -31,6 +33,32 @@ def test_the_commands_in_the_order_that_a_team_uses_them(spark, run, capsys):
     assert run("build --schema cli --at 2025-03-03") == 1
 
 
+def test_declared_keys_of_a_catalog_schema_reach_a_suite_file(spark, run, store, tmp_path):
+    spark.sql("CREATE DATABASE keyed")
+    spark.range(3).write.saveAsTable("keyed.people")
+    orders = spark.range(100).selectExpr("id % 5 AS buyer", "DATE '2025-02-28' AS placed")
+    orders.write.saveAsTable("keyed.orders")
+    reference = "'plumbline.references.buyer' = 'people.id'"
+    spark.sql(f"ALTER TABLE keyed.orders SET TBLPROPERTIES ({reference})")
+    assert run("build --schema keyed --at 2025-02-28") == 0
+
+    file = tmp_path / "checks" / "suite.jsonl"
+    bootstrap = f"bootstrap --schema keyed --scan-values --max-hours 12 --output {file} --at"
+    assert run(f"{bootstrap} 2025-03-01") == 0
+    written = file.read_text()
+    (orphans,) = (json.loads(line) for line in written.splitlines() if "orphans" in line)
+    assert (orphans["column_name"], orphans["target_table"]) == ("buyer", "people")
+    found = spark.read.csv(store.findings_csv, header=True).collect()
+    assert sorted(row.category for row in found) == ["fk_mismatch", "freshness"]
+    assert run(f"{bootstrap} 2025-03-02") == 0 and file.read_text() == written
+
+    assert run(f"validate --schema keyed --suite {file} --store-failures") == 1
+    assert sorted(row.failing_value for row in store.read("rule_failures").collect()) == ["3", "4"]
+    file.write_text("".join(line for line in written.splitlines(True) if "orphans" not in line))
+    assert run(f"validate --schema keyed --suite {file}") == 0
+    assert run("profile --schema keyed --exclude * --at 2025-03-03") == 1
+
+
 def test_generating_without_a_profile_is_an_error(run, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("generate")

@@ -4,17 +4,21 @@ from pathlib import Path
 import pytest
 
 from plumbline.operators.profile import profile_tables
+from plumbline.operators.suite import evaluate_suite
 from plumbline.plans import build, profiling, reporting
 from plumbline.plans.loads import gate_daily_loads, profile_new_days
 from plumbline.plans.monitoring import monitor
 from plumbline.plans.profiling import begin_profile, continue_profile, run_profile
+from plumbline.queries import shop
+from plumbline.queries import suites as shop_suites
+from plumbline.queries.suites_sql import PROFILE_AND_GENERATE
 from plumbline.relations import ForeignKey, Relation
 from plumbline.schemas import PROFILE
 from plumbline.sources.findings_csv import read_findings, write_findings
 from plumbline.sources.store import Store
 from plumbline.sources.warehouse import FrameWarehouse
 from tests.building import day, finding_lines, line, one_column, rule, suite, table
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 class Watched(FrameWarehouse):
@@ -115,7 +119,7 @@ def test_a_build_resumes_after_its_last_finished_step(spark, store, monkeypatch)
     arguments = (store, runs, store.findings_csv, suite(rule("unique", "n")), numbers(t=20))
 
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
-        stopped.setattr(build, "check_history", lambda *_: 1 / 0)
+        stopped.setattr(build, "check_stored_run", lambda *_: 1 / 0)
         build.build_and_test(*arguments)
 
     for _ in range(2):
@@ -134,6 +138,57 @@ def test_a_build_resumes_after_its_last_finished_step(spark, store, monkeypatch)
     assert_rows(spark.sql("SELECT row_count, profiled_at FROM dq_baseline"), [(10, day(1))])
 
 
+def test_a_backfill_build_checks_its_own_run_and_needs_no_findings_file(store, views):
+    for number in (1, 8, 9):
+        run_profile(FrameWarehouse(numbers(t=10)), store, day(number))
+    runs = {day(2): FrameWarehouse(numbers(t=100))}
+    outcome = build.build_and_test(store, runs, store.findings_csv, suite(), numbers(t=100))
+    assert_rows(
+        outcome.rows.where("step IN ('findings', 'drift')"),
+        [("findings", 0, "built"), ("drift", 1, "fail")],
+    )
+
+
+def test_a_schema_that_lost_all_its_tables_fails(store):
+    full, emptied = FrameWarehouse(numbers(a=5)), FrameWarehouse({})
+    assert monitor(full, store, day(1)).passed
+    outcome = monitor(emptied, store, day(2))
+    assert not outcome.passed
+    assert_rows(outcome.rows.select("table_name", "check_type"), [("a", "schema_drift")])
+
+    reporting.profile_and_report(full, store, day(1))
+    found = reporting.profile_and_report(emptied, store, day(2)).findings
+    assert_rows(found.select("detail", "detected_at"), [("column_removed", day(2))])
+
+
+def test_views_follow_every_run_for_other_sessions_and_later_jobs(spark, store, views):
+    dashboard = spark.newSession()
+
+    def sizes(view: str) -> list[int]:
+        return sorted(row.row_count for row in dashboard.sql(f"FROM {views}.{view}").collect())
+
+    assert sizes("dq_profile_history") == sizes("dq_baseline") == []
+    baselines = []
+    for number in (1, 4, 3, 3, 5):
+        run_profile(FrameWarehouse(numbers(t=number)), Store(spark, store.folder), day(number))
+        baselines.append(sizes("dq_baseline"))
+        assert dashboard.table(f"{views}.dq_baseline").schema == PROFILE
+    assert baselines == [[], [1], [3], [3], [4]] and sizes("dq_profile_history") == [1, 3, 4, 5]
+
+
+def test_rules_from_a_quick_run_hold_on_their_own_tables(spark, store, shop_folder):
+    warehouse = shop.live(spark, shop_folder)
+    quick = reporting.profile_and_generate(warehouse, store, day(1), sample=0.1).rules
+    lists = quick.where("rule_kind IN ('not_null', 'accepted_values') AND column_name <> 'id'")
+    assert {row.status for row in evaluate_suite(lists, warehouse.tables()).collect()} == {"pass"}
+
+    unbounded = "rule_kind <> 'outliers'"
+    estimated = shop_suites.quick_run(spark, shop_folder)
+    exact = f"SELECT * FROM ({PROFILE_AND_GENERATE}) WHERE {unbounded}"
+    assert_matches_sql(estimated.where(unbounded), exact, shop_folder)
+    assert estimated.where("p25 < p75 AND sampled_rows > 0").count() > 2
+
+
 def _loads(*rows: tuple):
     return table("loaded_at timestamp_ntz, note string", rows)
 
@@ -151,13 +206,13 @@ def test_only_days_that_are_not_stored_are_profiled(tmp_path):
     assert sorted(tmp_path.iterdir()) == written
 
 
-def test_days_are_published_or_held_whole(store):
+def test_days_are_published_or_held_whole(spark, store, views):
     notes = {1: ["a"] * 9 + [None], 3: ["a"] * 6 + [None] * 4, 4: [""] * 5, 9: ["a"] * 6}
     loads = _loads(*((day(n), note) for n in notes for note in notes[n]))
     for _ in range(2):
-        verdicts = gate_daily_loads(loads, "loaded_at", store, never_empty=["note"])
+        gated = gate_daily_loads(loads, "loaded_at", store, never_empty=["note"])
     assert_rows(
-        verdicts,
+        gated.verdicts,
         [
             (date(2025, 3, 1), 10, [], True),
             (date(2025, 3, 3), 10, ["null_drift:note"], False),
@@ -165,7 +220,23 @@ def test_days_are_published_or_held_whole(store):
             (date(2025, 3, 9), 6, [], True),
         ],
     )
-    routed = store.read("gated_loads")
     for gate, days in {"published": "(1, 9)", "held": "(3, 4)"}.items():
-        stored = routed.where(routed.gate == gate).drop("gate", "load_day")
-        assert_rows(stored, loads.where(f"day(date(loaded_at)) IN {days}"))
+        for stored in (getattr(gated, gate), spark.table(f"{views}.dq_{gate}_loads")):
+            assert_rows(stored, loads.where(f"day(date(loaded_at)) IN {days}"))
+
+
+def test_the_gate_writes_one_file_for_each_new_changed_or_rejudged_day(store):
+    def gate(sizes: dict[int, int]) -> tuple[list[str], list[int], list[int]]:
+        """The days written, published and held."""
+        before = set(Path(store.folder).glob("*_loads/*/*/*.parquet"))
+        loads = _loads(*((day(n), str(i)) for n, size in sizes.items() for i in range(size)))
+        gated = gate_daily_loads(loads.repartition(8), "loaded_at", store)
+        written = set(Path(store.folder).glob("*_loads/*/*/*.parquet")) - before
+        assert_rows(gated.published.union(gated.held), loads)
+        sides = (side.collect() for side in (gated.published, gated.held))
+        days = (sorted({row.loaded_at.day for row in rows}) for rows in sides)
+        return sorted(file.parent.name[-1] for file in written), *days
+
+    assert gate({1: 10, 2: 5, 3: 10}) == (["1", "2", "3"], [1], [2, 3])
+    assert gate({1: 10, 2: 5, 3: 10, 4: 10}) == (["4"], [1, 4], [2, 3])
+    assert gate({1: 10, 2: 10, 3: 10, 4: 10}) == (["2", "3"], [1, 2, 3, 4], [])

@@ -10,10 +10,16 @@ from plumbline.operators.suggest import suggest_rules, suite_changes
 from plumbline.operators.suite import evaluate_suite
 from plumbline.plans.outcome import ChecksFailed
 from plumbline.plans.reporting import NoProfileSaved, generate_suite
-from plumbline.plans.validation import quarantine_table, run_suite
+from plumbline.plans.validation import (
+    quarantine_table,
+    run_suite,
+    store_failures,
+    suggest_and_validate,
+)
 from plumbline.schemas import RULE_ARGUMENTS
 from plumbline.sources.suite_files import read_suite
-from tests.building import NAN, one_column, rich_history, rule, seen, suite, table
+from plumbline.sources.warehouse import FrameWarehouse
+from tests.building import NAN, day, one_column, rich_history, rule, seen, suite, table
 from tests.comparing import assert_rows
 
 
@@ -188,3 +194,65 @@ def test_quarantine_and_clean_table_hold_every_row_once(store, any_size):
         + [(*rest[2], ["owner:orphans", "state:accepted_values"])]
         + [(*row, ["id:not_null"]) for row in rest[3:]],
     )
+
+
+def test_an_unreadable_file_costs_only_the_verdicts_that_need_it(spark, store, tmp_path):
+    one_column("c int", [1]).write.parquet(f"{tmp_path}/bad")
+    tables = {"t": one_column("c int", [1, 1, None]), "bad": spark.read.parquet(f"{tmp_path}/bad")}
+    for file in tmp_path.glob("bad/*.parquet"):
+        file.write_bytes(b"corrupted on purpose for the test")
+    rules = suite(
+        rule("unique"),
+        rule("orphans", target_table="t", target_column="c"),
+        rule("orphans", table_name="bad", target_table="t", target_column="c"),
+        rule("orphans", target_table="bad", target_column="c"),
+        rule("not_null", table_name="bad"),
+    )
+    assert_rows(
+        run_suite(rules, tables, store).rows.select("rule_id", "status"),
+        enumerate(["fail", "pass", "error", "error", "error"], start=1),
+    )
+    failures = store_failures(rules, tables, store).rows
+    assert_rows(failures.select("rule_id", "failing_value", "n_records"), [(1, "1", 2)])
+    assert_rows(store.read("rule_errors").select("rule_id"), [(3,), (4,), (5,)])
+
+
+def test_failing_rows_values_and_rates_are_stored_until_they_are_mended(store):
+    rules = suite(
+        rule("not_null"),
+        rule("outliers", lower_bound=0.0, upper_bound=5.0),
+        rule("null_drift", baseline_pct=0.7),
+        rule("accepted_values", accepted_values=["1.0", "-1.0"]),
+    )
+    rows = table("id int, c double", [(1, None), (None, -1.0), (3, NAN), (3, NAN), (4, 1.0)])
+    outcome = store_failures(rules, {"t": rows}, store)
+    assert not outcome.passed
+    assert_rows(
+        outcome.rows.drop("table_name", "column_name", "rule_kind"),
+        [
+            (1, 1, None, None, None, 1, None, None),
+            (2, None, None, -1.0, "below_lower_bound", 1, None, None),
+            *[(2, 3, None, NAN, "above_upper_bound", 1, None, None)] * 2,
+            (3, None, None, None, None, 1, 20.0, 2.1),
+            (4, None, "NaN", None, None, 2, None, None),
+        ],
+    )
+    assert store_failures(rules, {"t": rows.where("id = 4")}, store).passed
+    assert store.read("rule_failures").isEmpty()
+
+
+def test_rules_from_a_snapshot_catch_what_went_wrong_since(store):
+    rows = [(n, "ab"[n % 2]) for n in range(100)]
+    trusted = FrameWarehouse({"t": table("id int, kind string", rows)})
+    today = {"t": table("id int, kind string", [*rows, (7, "c")])}
+    outcome = suggest_and_validate(trusted, day(1), today, store)
+    assert_rows(
+        outcome.rows.where("status <> 'pass'").select("column_name", "rule_kind", "failures"),
+        [("id", "unique", 1), ("kind", "accepted_values", 1)],
+    )
+
+
+def test_clean_and_quarantined_rows_each_have_a_view(spark, store, views):
+    quarantine_table("t", {"t": one_column("c int", [1, None])}, suite(rule("not_null")), store)
+    assert_rows(spark.table(f"{views}.dq_clean_t"), [(1,)])
+    assert_rows(spark.table(f"{views}.dq_quarantined_t"), [(None, ["c:not_null"])])
