@@ -1,34 +1,84 @@
 """Alerts from streams of profile rows and of findings."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from plumbline.frames import union_all
 from plumbline.functions.conditions import NULL_MULTIPLIER, null_growth, null_spike
 from plumbline.functions.exact import Number
+from plumbline.functions.values import or_false
 from plumbline.operators.findings import HIGH, dated_findings, has_unreadable_time
 from plumbline.operators.runs import latest_deliveries
 from plumbline.schemas import COLUMN_KEY, HISTORY_KEY
+from plumbline.scratch import stage
 from plumbline.sources.history import ProfileHistory
 from plumbline.sources.tables import KeyedTable
 from plumbline.streaming.runner import Monitor, Watch
 
 _SALTS = 256
+_RATES = [*HISTORY_KEY, "null_pct"]
 
 
 def null_drift_alerts(history: DataFrame, multiplier: Number = NULL_MULTIPLIER) -> DataFrame:
     """Every null spike in a history, each row against the same column's latest earlier row."""
-    column_runs = Window.partitionBy(*COLUMN_KEY).orderBy("profiled_at")
-    rates = F.col("current_null_pct"), F.col("baseline_null_pct")
-    return (
-        history.select(
-            *HISTORY_KEY,
-            F.lag("profiled_at").over(column_runs).alias("baseline_at"),
-            F.col("null_pct").alias("current_null_pct"),
-            F.lag("null_pct").over(column_runs).alias("baseline_null_pct"),
-        )
-        .where(null_spike(*rates, multiplier))
-        .withColumn("multiplier", null_growth(*rates).cast("double"))
+    return _judged(history.select(_RATES), multiplier).where("is_spike").drop("is_spike")
+
+
+def _column_runs() -> WindowSpec:
+    return Window.partitionBy(*COLUMN_KEY).orderBy("profiled_at")
+
+
+def _judged(rates: DataFrame, multiplier: Number) -> DataFrame:
+    both = F.col("current_null_pct"), F.col("baseline_null_pct")
+    return rates.select(
+        *(name for name in rates.columns if name != "null_pct"),
+        F.lag("profiled_at").over(_column_runs()).alias("baseline_at"),
+        F.col("null_pct").alias("current_null_pct"),
+        F.lag("null_pct").over(_column_runs()).alias("baseline_null_pct"),
+    ).withColumns(
+        {
+            "multiplier": null_growth(*both).cast("double"),
+            "is_spike": or_false(null_spike(*both, multiplier)),
+        }
+    )
+
+
+def _with_neighbours(changed: DataFrame, history: ProfileHistory) -> DataFrame:
+    """The null rates around the changed rows: at least each one's predecessor and successor.
+
+    Those nearly always lie in the adjacent runs. Runs further off are opened only if a column has
+    no row there, and only for such columns.
+    """
+    spans = stage(
+        changed.groupBy(*COLUMN_KEY).agg(
+            F.min("profiled_at").alias("first"), F.max("profiled_at").alias("last")
+        ),
+        first=F.min("first"),
+        last=F.max("last"),
+    )
+    runs = history.runs()
+    start = max(runs.index(spans.metrics["first"]) - 1, 0)
+    end = runs.index(spans.metrics["last"]) + 2
+
+    def rates_of(columns: DataFrame, among: list[datetime]) -> DataFrame:
+        return history.read(among).select(_RATES).join(columns, COLUMN_KEY)
+
+    at, whole_column = F.col("profiled_at"), Window.partitionBy(*COLUMN_KEY)
+    gaps = {
+        "lacks_earlier": (at == F.col("first")) & (at == F.min(at).over(whole_column)),
+        "lacks_later": (at == F.col("last")) & (at == F.max(at).over(whole_column)),
+    }
+    near = stage(
+        rates_of(spans.rows, runs[start:end]).withColumns(gaps),
+        **{gap: F.count_if(gap) for gap in gaps},
     )
+    found = [near.rows.select(_RATES)]
+    for gap, further in (("lacks_earlier", runs[:start]), ("lacks_later", runs[end:])):
+        if further and near.metrics[gap]:
+            found.append(rates_of(near.rows.where(gap).select(COLUMN_KEY), further))
+    return union_all(found)
 
 
 def watch_null_drift(
@@ -37,8 +87,8 @@ def watch_null_drift(
     """Merge delivered profile rows into the history and keep its null drift alerts current.
 
     The state remembers each key's winning delivery, so an older one that comes later loses. A
-    correction or a late run can change the verdict on its neighbour too, so the alerts of every
-    touched column are worked out anew, and those that no longer hold are withdrawn.
+    correction or a late run can change the verdict on its neighbour too, so each changed row and
+    the one after it are judged anew, and alerts that no longer hold are withdrawn.
     """
     known = null_drift_alerts(history.read(), multiplier)
     path = watch.path("null_drift_alerts")
@@ -47,10 +97,13 @@ def watch_null_drift(
         alerts.replace(known)
 
     def revise(winners: DataFrame, _: int) -> None:
-        touched = history.merge(winners)
-        standing = alerts.read().join(touched, COLUMN_KEY, "left_semi").select(HISTORY_KEY)
-        due = null_drift_alerts(history.read().join(touched, COLUMN_KEY, "left_semi"), multiplier)
-        alerts.upsert(due.join(standing, HISTORY_KEY, "full"), withdraw=F.isnull("baseline_at"))
+        changed = history.merge(winners).select(*HISTORY_KEY, F.lit(True).alias("is_changed"))
+        if changed.isEmpty():
+            return
+        is_due = F.col("is_changed") | F.lag("is_changed").over(_column_runs())
+        rates = _with_neighbours(changed, history).join(changed, HISTORY_KEY, "left")
+        due = _judged(rates.withColumn("is_due", is_due), multiplier).where("is_due")
+        alerts.upsert(due, withdraw=~F.col("is_spike"))
 
     winners = latest_deliveries(arrivals)
     query = watch.for_each_batch("null_drift_alerts", winners, "update", revise, large_state=True)

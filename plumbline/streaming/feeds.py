@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumbline.folders import Folder
+from plumbline.folders import Folder, TemporaryFolder
 from plumbline.scratch import new_folder
 from plumbline.sources.findings_csv import CSV_OPTIONS
 from plumbline.streaming.runner import SHUFFLE_PARTITIONS, Monitor, Watch
@@ -48,17 +48,18 @@ def replay(
     All rows are dealt at random into deliveries, so they arrive in no order. After each delivery
     lands, ``start`` is called with one stream per table and a ``Watch``; the check works off the
     new files and stops, and the next start resumes from its stored progress, as under a scheduler.
+    The deliveries are removed at the end, and the results with the application.
     """
     spark = tables[0].sparkSession
-    folder = new_folder(spark, "replay")
-    feeds = {f"{folder}/feed_{number}": table for number, table in enumerate(tables)}
+    copies, results = (TemporaryFolder(spark, new_folder(spark, n)) for n in ("feeds", "replay"))
+    feeds = {f"{copies.path}/feed_{number}": table for number, table in enumerate(tables)}
     for feed, table in feeds.items():
         dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
         writer = dealt.write.format(file_format.name).options(**file_format.options)
         writer.partitionBy("delivery").save(f"{feed}/waiting")
         Folder(spark, f"{feed}/landed").create()
 
-    watch = Watch(folder, state_partitions=_partitions_for(Folder(spark, folder)))
+    watch = Watch(results.path, state_partitions=_partitions_for(copies))
     for delivery in range(deliveries):
         for feed in feeds:
             for due in Folder(spark, f"{feed}/waiting").find(f"delivery={delivery}"):
@@ -69,6 +70,7 @@ def replay(
         ]
         monitor = start(*streams, watch)
         monitor.wait()
+    copies.remove()
     return monitor.read()
 
 

@@ -43,6 +43,8 @@ def watch_orphans(
     def store(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn(_KEY, key).where(F.isnotnull(_KEY))
         unknown = lookup(keyed, known, _KEY).where(F.isnull(_KNOWN))
+        # A batch that is repeated after a stop must still find its rows apart, to replace them.
+        orphans.compact("earlier", wanted=lambda label: label != str(batch_id))
         orphans.replace_partitions(unknown, label=F.lit(batch_id))
 
     return Monitor([watch.for_each_batch("orphaned_rows", rows, "append", store)], orphans.read)
@@ -79,7 +81,8 @@ def watch_parents(
         staged = stage(batch)
         touched = staged.rows.where("is_parent").select(earliest.columns)
         arrived = staged.rows.where(F.isnull("is_parent")).select(children.columns)
-        stored = violations.read().select(*children.columns, F.struct(arrival).alias("stored"))
+        reopened = violations.read(lambda rows: rows.join(touched, "parent_id", "left_semi"))
+        stored = reopened.select(*children.columns, F.struct(arrival).alias("stored"))
         # A batch that is repeated after a stop finds its own violations stored already.
         candidates = stored.join(arrived, children.columns, "full")
         changed = F.ifnull(F.col("stored") != F.struct(arrival), violation.isNotNull())

@@ -10,6 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.folders import Folder
+from plumbline.scratch import shared_folder
+from plumbline.sources.tables import PartitionedTable
 from plumbline.streaming.alerts import watch_findings, watch_null_drift
 from plumbline.streaming.feeds import CSV, PARQUET, read_feed, replay
 from plumbline.streaming.keys import watch_orphans, watch_parents, watch_unique
@@ -95,6 +98,46 @@ def test_orphans_are_appended_once(deliver, any_size):
     assert_rows(stored, [(2, day(1))] * 21)
 
 
+def test_stored_orphans_are_compacted_without_doubling_a_repeated_batch(deliver, monkeypatch):
+    monkeypatch.setattr(PartitionedTable, "COMPACT_AFTER", 2)
+    check = partial(watch_orphans, name="id", target=one_column("n int", []), target_name="n")
+    for number in range(4):
+        stored = deliver(check, loads((number, day(1))), twice=number == 2)
+    assert_rows(stored, [(number, day(1)) for number in range(4)])
+    assert len({Path(file).parent for file in stored.inputFiles()}) == 3
+
+
+def test_a_replay_removes_its_copy_of_the_input(spark):
+    scratch = Folder(spark, f"{shared_folder(spark)}/plumbline")
+    check = partial(watch_unique, key="id", loaded_at="loaded_at")
+    repeats = replay([loads((1, day(1)), (1, day(2)))], check, deliveries=1)
+    assert repeats.count() == 1 and not scratch.find("feeds-*")
+
+
+def test_a_delivery_opens_far_runs_only_for_a_column_that_skips_the_near_ones(
+    deliver, store, monkeypatch
+):
+    rows = [seen(n, null_pct=1.0) for n in range(1, 9)]
+    rows += [seen(1, "rare", null_pct=1.0), seen(8, "rare", null_pct=2.0)]
+    store.history.merge(history(*rows))
+    opened, read = set(), store.history.read
+
+    def noting(runs=None):
+        opened.update(runs or ())
+        return read(runs)
+
+    monkeypatch.setattr(store.history, "read", noting)
+    check = partial(watch_null_drift, history=store.history)
+
+    deliver(check, deliveries(seen(5, null_pct=9.0, delivery_id=1, received_at=day(20))))
+    assert opened == {day(4), day(5), day(6)}
+    between = seen(5, "rare", null_pct=0.5, delivery_id=2, received_at=day(20))
+    assert_rows(
+        deliver(check, deliveries(between)).select("column_name", "profiled_at", "baseline_at"),
+        [("c", day(5), day(4)), ("rare", day(8), day(5))],
+    )
+
+
 def test_a_violation_is_revised_and_withdrawn_as_earlier_parents_arrive(deliver):
     def violations(children: list[tuple], parents: list[tuple], **options) -> DataFrame:
         rows = table("id long, parent_id long, loaded_at timestamp_ntz", children)
