@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.operators import snapshots
+from plumbline.operators import reconciliation, snapshots
 from plumbline.plans import loads
 from plumbline.queries import shop
 from plumbline.queries.shop import ORDERS, read
@@ -23,7 +23,8 @@ def profile_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
 def gate_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the days of orders that resemble the day before; return each day's verdict."""
     orders, store = read(spark, folder, ORDERS), shop.new_store(spark)
-    return loads.gate_daily_loads(orders, "loaded_at", store, never_empty=["status", "email"])
+    gated = loads.gate_daily_loads(orders, "loaded_at", store, never_empty=["status", "email"])
+    return gated.verdicts
 
 
 def null_drift_by_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +41,13 @@ def value_drift(spark: SparkSession, folder: str) -> DataFrame:
 def row_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Where the change in the number of orders and customers comes from."""
     return shop.compare_snapshots(spark, folder, partial(snapshots.row_change_breakdown, key="id"))
+
+
+def cell_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The values of orders and customers that were wiped, filled or rewritten meanwhile."""
+    return shop.compare_snapshots(spark, folder, partial(reconciliation.cell_changes, key="id"))
+
+
+def distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the whole distribution of each numeric column has moved since the snapshot."""
+    return shop.compare_snapshots(spark, folder, reconciliation.distribution_drift)

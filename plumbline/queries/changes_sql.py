@@ -80,3 +80,45 @@ def _breakdown(current: str, baseline: str) -> str:
 
 
 ROW_CHANGE_BREAKDOWN = " UNION ALL ".join(_breakdown(*pair) for pair in EARLIER.items())
+
+
+def _rows_by_id(tables: dict[str, str]) -> str:
+    different = {name: f"(SELECT DISTINCT * FROM {source})" for name, source in tables.items()}
+    return f"""(
+        SELECT table_name, column_name, kept AS id, count(*) AS n, any_value(value) AS value
+        FROM {cells(different, keep="id")} WHERE column_name <> 'id' GROUP BY ALL)"""
+
+
+CELL_CHANGES = f"""
+    SELECT table_name, column_name,
+        count(*) FILTER (single) AS compared_ids,
+        count(*) FILTER (NOT single) AS ambiguous_ids,
+        count(*) FILTER (single AND was IS NOT DISTINCT FROM now) AS unchanged,
+        count(was) FILTER (single AND now IS NULL) AS became_null,
+        count(now) FILTER (single AND was IS NULL) AS became_filled,
+        count(*) FILTER (single AND was <> now) AS rewritten
+    FROM (
+        SELECT table_name, column_name, b.n + c.n = 2 AS single, b.value AS was, c.value AS now
+        FROM {_rows_by_id(EARLIER)} b
+        JOIN {_rows_by_id(LIVE)} c USING (table_name, column_name, id))
+    GROUP BY table_name, column_name
+"""
+
+DISTRIBUTION_DRIFT = f"""
+    WITH sides AS (
+        SELECT *, 0 AS side FROM {cells(EARLIER)} WHERE is_numeric
+        UNION ALL SELECT *, 1 FROM {cells(LIVE)} WHERE is_numeric),
+    gaps AS (
+        SELECT table_name, column_name, number AS at_value,
+            count(*) FILTER (side = 0) OVER whole AS baseline_count,
+            count(*) FILTER (side = 1) OVER whole AS current_count,
+            count(*) FILTER (side = 0) OVER so_far * current_count
+                - count(*) FILTER (side = 1) OVER so_far * baseline_count AS gap
+        FROM sides WHERE number IS NOT NULL
+        WINDOW whole AS (PARTITION BY table_name, column_name),
+            so_far AS (PARTITION BY table_name, column_name ORDER BY number))
+    SELECT DISTINCT ON (table_name, column_name) table_name, column_name,
+        baseline_count, current_count, abs(gap) / (baseline_count * current_count) AS max_gap,
+        at_value, CASE sign(gap) WHEN 1 THEN 'up' WHEN -1 THEN 'down' ELSE 'none' END AS direction
+    FROM gaps WHERE baseline_count * current_count > 0 ORDER BY abs(gap) DESC, at_value
+"""

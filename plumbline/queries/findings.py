@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.folders import Folder
 from plumbline.operators import detection, findings
 from plumbline.plans import reporting
 from plumbline.plans.findings import load_findings, refresh_findings, track_problems
@@ -9,7 +10,7 @@ from plumbline.queries import shop
 from plumbline.queries.shop import RAW_FINDINGS, read
 from plumbline.schemas import COLUMN_KEY
 from plumbline.sources.findings_csv import read_findings, write_findings
-from plumbline.sources.warehouse import ParquetWarehouse
+from plumbline.sources.warehouse import CatalogWarehouse, ParquetWarehouse, relations_in
 
 
 def profile_and_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +20,23 @@ def profile_and_report(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.profile_and_report(shop.live(spark, folder), store, shop.AS_OF).findings
 
 
+def audit_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Put the shop's tables and keys in the catalog, report every finding and export a suite."""
+    store = shop.new_store(spark)
+    reporting.save_rich_profile(shop.snapshot(spark, folder), store, shop.SNAPSHOT_AT)
+    with shop.new_database(spark) as database:
+        schema = CatalogWarehouse(spark, database)
+        for relation in relations_in(read(spark, folder, shop.CATALOG)):
+            if relation.name in (shop.ORDERS, shop.CUSTOMERS, shop.PAYMENTS):
+                files = Folder(spark, f"{folder}/{relation.name}.parquet").absolute()
+                spark.catalog.createTable(f"{database}.{relation.name}", files, "parquet")
+                schema.declare(relation)
+        audit = reporting.profile_and_generate(
+            schema, store, shop.AS_OF, scan_values=True, output=store.path("suite.jsonl")
+        )
+    return audit.report.findings
+
+
 def detect_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The findings table, rebuilt from the warehouse's newest profile run."""
     return refresh_findings(read(spark, folder, shop.HISTORY), shop.new_store(spark))

@@ -52,7 +52,7 @@ def _detected(history: str) -> str:
         SELECT *, (SELECT max(profiled_at) FROM h) AS detected_at FROM found)"""
 
 
-# These four leave out the id, the message and the detail, whose form is free.
+# These five leave out the id, the message and the detail, whose form is free.
 DETECT_FINDINGS = f"SELECT * FROM {_detected('dq_history')}"
 
 DETECT_VALUE_FINDINGS = f"""
@@ -82,6 +82,12 @@ PROFILE_AND_REPORT = f"""
     SELECT * FROM ({FINDINGS_TABLE}) WHERE table_name IN ('shop_orders', 'shop_customers')
 """
 
+AUDIT_SCHEMA = f"""
+    SELECT * FROM {_detected(two_runs(EARLIER, LIVE | PAYMENTS))} WHERE category <> 'all_null'
+    UNION ALL BY NAME SELECT * FROM ({FINDINGS_TABLE}) WHERE starts_with(table_name, 'shop_')
+    UNION ALL BY NAME SELECT * FROM ({DETECT_VALUE_FINDINGS})
+"""
+
 FINDINGS_EXPORT = f"SELECT * FROM {FINDING_LINES}"
 
 FINDINGS_LOAD = f"""

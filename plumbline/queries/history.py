@@ -1,8 +1,9 @@
 """Checks and reports over the warehouse's profile history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plumbline.frames import union_all
+from plumbline.frames import local_frame, union_all
 from plumbline.functions.times import time_literal
 from plumbline.operators import drift, runs, timeline
 from plumbline.plans.monitoring import check_history, merge_arrivals, monitor
@@ -11,6 +12,15 @@ from plumbline.queries.profiling import profile_table
 from plumbline.queries.shop import HISTORY, read
 from plumbline.schemas import COLUMN_KEY
 
+_RUNS_IN_VIEW = """
+    SELECT profiled_at, count(DISTINCT table_name), count(*), count_if(null_count > 0)
+    FROM IDENTIFIER(?) GROUP BY profiled_at
+"""
+_RUNS_SEEN = (
+    "write_number int, relation string, profiled_at timestamp_ntz, "
+    "table_count bigint, column_count bigint, columns_with_nulls bigint"
+)
+
 
 def check_all(spark: SparkSession, folder: str) -> DataFrame:
     """Everything that broke in the warehouse between its two newest runs."""
@@ -33,6 +43,25 @@ def history_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merge_arrivals(read(spark, folder, shop.ARRIVALS), store)
 
 
+def publish_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs that another session finds in the two views as the history is stored.
+
+    The older runs are written first, then the newest, and then, late, the one before it.
+    """
+    history, store = read(spark, folder, HISTORY), shop.new_store(spark)
+    newest, late = runs.newest_runs(history, 2)
+    older = history.where(F.col("profiled_at") < time_literal(late.at))
+    dashboard, seen = spark.newSession(), []
+    with shop.new_database(spark) as database:
+        store.keep_views_in(database)
+        for number, rows in enumerate([older, newest.rows, late.rows], start=1):
+            store.history.merge(rows)
+            for relation, view in (("history", "dq_profile_history"), ("baseline", "dq_baseline")):
+                found = dashboard.sql(_RUNS_IN_VIEW, args=[f"{database}.{view}"]).collect()
+                seen += [(number, relation, *run) for run in found]
+    return local_frame(spark, seen, _RUNS_SEEN)
+
+
 def append_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The history with a new run of the payments' profile."""
     return runs.append_profile(read(spark, folder, HISTORY), profile_table(spark, folder))

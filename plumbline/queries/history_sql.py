@@ -224,3 +224,20 @@ THRESHOLD_SWEEP = f"""
         count(table_name) AS alert_count, count(DISTINCT table_name) AS tables_alerted
     FROM grid LEFT JOIN alerts USING (check_type, threshold) GROUP BY ALL
 """
+
+PUBLISH_HISTORY = """
+    WITH runs AS (
+        SELECT profiled_at, count(DISTINCT table_name) AS table_count, count(*) AS column_count,
+            count(*) FILTER (null_count > 0) AS columns_with_nulls,
+            CASE row_number() OVER (ORDER BY profiled_at DESC)
+                WHEN 1 THEN 2 WHEN 2 THEN 3 ELSE 1 END AS written_by
+        FROM dq_history GROUP BY profiled_at),
+    stored AS (
+        SELECT unnest(range(written_by, 4))::INT AS write_number, 'history' AS relation,
+            * EXCLUDE (written_by)
+        FROM runs)
+    SELECT * FROM stored
+    UNION ALL
+    SELECT * REPLACE ('baseline' AS relation) FROM stored
+    QUALIFY row_number() OVER (PARTITION BY write_number ORDER BY profiled_at DESC) = 2
+"""

@@ -23,8 +23,21 @@ def profile_and_generate(spark: SparkSession, folder: str) -> DataFrame:
     """Profile orders and customers, report findings against the snapshot, and derive the suite."""
     store = shop.new_store(spark)
     reporting.save_rich_profile(shop.snapshot(spark, folder), store, shop.SNAPSHOT_AT)
-    suite = reporting.profile_and_generate(shop.live(spark, folder), store, shop.AS_OF)
-    return suite.drop("rule_id", "rule_order")
+    audit = reporting.profile_and_generate(shop.live(spark, folder), store, shop.AS_OF)
+    return audit.rules.drop("rule_id", "rule_order")
+
+
+def quick_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The same from 10 percent samples, with each sample's size and the estimated quartiles."""
+    store = shop.new_store(spark)
+    reporting.save_rich_profile(shop.snapshot(spark, folder), store, shop.SNAPSHOT_AT, sample=0.1)
+    audit = reporting.profile_and_generate(shop.live(spark, folder), store, shop.AS_OF, sample=0.1)
+    is_bound = F.col("rule_kind") == "outliers"
+    return audit.rules.join(store.rich_history.newest(1), COLUMN_KEY).select(
+        *(*suggest.RULE_KEY, "sampled_rows", "baseline_pct", "threshold_multiplier", "max_pct"),
+        *(F.when(is_bound, F.col(quartile)).alias(quartile) for quartile in ("p25", "p75")),
+        *("lower_bound", "upper_bound", "target_table", "target_column", "accepted_values"),
+    )
 
 
 def suite_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +99,12 @@ def run_suite(spark: SparkSession, folder: str) -> DataFrame:
     return outcome.rows.drop("defect")
 
 
+def suite_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rows, values and rates behind those verdicts."""
+    tables = read_tables(spark, folder, ORDERS, CUSTOMERS, PAYMENTS)
+    return validation.store_failures(read(spark, folder, RULES), tables, shop.new_store(spark)).rows
+
+
 def suggest_and_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Today's orders and customers, held to rules derived from the snapshot."""
     trusted, tables = shop.snapshot(spark, folder), read_tables(spark, folder, ORDERS, CUSTOMERS)

@@ -152,6 +152,41 @@ SUITE_DIFF = f"""
 
 RUN_SUITE = f"SELECT * FROM {_verdicts('dq_rules', LIVE | PAYMENTS)}"
 
+SUITE_FAILURES = f"""
+    WITH failing AS MATERIALIZED (
+        FROM dq_rules WHERE rule_id IN (SELECT rule_id FROM ({RUN_SUITE}) WHERE status = 'fail')),
+    everything AS MATERIALIZED {cells(LIVE | PAYMENTS, keep="id")},
+    checked AS MATERIALIZED (FROM failing JOIN everything {SAME_COLUMN}),
+    found AS (
+        SELECT rule_id, kept AS row_id, 1::BIGINT AS n_records
+        FROM checked WHERE rule_kind = 'not_null' AND value IS NULL
+        UNION ALL BY NAME
+        SELECT rule_id, kept AS row_id, 1 AS n_records, number AS outlier_value,
+            if(number < lower_bound, 'below_lower_bound', 'above_upper_bound') AS violation_type
+        FROM checked WHERE rule_kind = 'outliers' AND number NOT BETWEEN lower_bound AND upper_bound
+        UNION ALL BY NAME
+        SELECT rule_id, c.value AS failing_value, count(*) AS n_records
+        FROM checked c ANTI JOIN everything t
+            ON (t.table_name, t.column_name, t.value) = (target_table, target_column, c.value)
+        WHERE c.value IS NOT NULL
+        GROUP BY rule_id, rule_kind, accepted_values, c.value
+        HAVING CASE rule_kind WHEN 'unique' THEN count(*) > 1 WHEN 'orphans' THEN true
+            WHEN 'accepted_values' THEN NOT list_contains(accepted_values, c.value) END
+        UNION ALL BY NAME
+        SELECT rule_id, count(*) - count(value) AS n_records,
+            {pct("n_records", "count(*)")} AS observed_pct,
+            min(baseline_pct * coalesce(threshold_multiplier, 3)) AS limit_pct
+        FROM checked WHERE rule_kind = 'null_drift' GROUP BY rule_id
+        UNION ALL BY NAME
+        SELECT rule_id, count(*) FILTER (value = '') AS n_records,
+            {pct("n_records", "count(value)")} AS observed_pct,
+            min(coalesce(max_pct, 30)) AS limit_pct
+        FROM checked WHERE rule_kind = 'empty_strings' GROUP BY rule_id)
+    SELECT rule_id, table_name, column_name, rule_kind, row_id, failing_value, outlier_value,
+        violation_type, n_records, observed_pct, limit_pct
+    FROM found JOIN failing USING (rule_id)
+"""
+
 SUGGEST_AND_VALIDATE = f"""
     WITH trusted AS MATERIALIZED {rich_profile(EARLIER)},
     derived AS (SELECT *, row_number() OVER () AS rule_id FROM {_rules("trusted", "trusted")})
