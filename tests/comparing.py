@@ -47,9 +47,11 @@ def assert_rows(actual, expected, tolerance: float = 1e-11) -> None:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The result agrees with the SQL in all of the columns that the SQL states."""
+    """The result agrees with the SQL in all of the columns that the SQL states, and has rows."""
     with connect(folder) as connection:
         cursor = connection.execute(sql)
         names = [description[0] for description in cursor.description]
         assert names == [name for name in result.columns if name in names]
-        assert_rows(result.select(names), cursor.fetchall())
+        expected = cursor.fetchall()
+    assert expected, "two empty results prove nothing"
+    assert_rows(result.select(names), expected)

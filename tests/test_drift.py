@@ -175,3 +175,44 @@ def test_coverage_counts_missed_runs_and_not_missed_nights():
 def test_sweep_lists_thresholds_without_alerts():
     counts = timeline.threshold_sweep(history()).select("alert_count", "tables_alerted")
     assert_rows(counts, [(0, 0)] * 12)
+
+
+def test_schema_drift_and_each_kind_of_it():
+    rows = history(seen(1), seen(2), seen(1, "old"), seen(2, "new"))
+    rows = rows.union(history(seen(1, "wider"), seen(2, "wider", data_type="bigint")))
+    changes = [
+        ("t", "new", "column_added", None, "int"),
+        ("t", "old", "column_removed", "int", None),
+        ("t", "wider", "type_changed", "int", "bigint"),
+    ]
+    assert_rows(drift.schema_drift(rows), changes)
+    for change in changes:
+        assert_rows(drift.schema_drift(rows, [change[2]]), [change])
+
+
+def test_all_null_columns_tell_when_they_were_last_filled():
+    nulls = {"emptied": (0, 99, 100), "never": (100, 100, 100), "filled": (100, 100, 99)}
+    rows = _changes("null_count", nulls).union(history(seen(3, row_count=0)))
+    assert_rows(
+        drift.all_null_columns(rows), [("emptied", "c", 100, day(2)), ("never", "c", 100, None)]
+    )
+
+
+def test_uniqueness_is_lost_only_by_a_column_that_had_it():
+    rows = _changes("distinct_count", {"lost": (100, 97), "kept": (100, 100), "never": (99, 50)})
+    assert_rows(drift.uniqueness_lost(rows), [("lost", "c", 100, 97, 3)])
+
+
+def test_backfill_and_sweep_judge_each_run_against_the_one_before():
+    rows = _changes("null_pct", {"a": (1.0, 4.0, 10.0)})
+    rows = rows.union(_changes("row_count", {"b": (100, 125, 50)}))
+    assert_rows(
+        timeline.drift_backfill(rows).select("profiled_at", "table_name", "check_type", "metric"),
+        [(day(2), "a", "null_drift", 4.0), (day(3), "b", "row_count_anomaly", -60.0)],
+    )
+    assert_rows(
+        timeline.threshold_sweep(rows, (2, 3, 4), (20, 25), (10,)),
+        [("null_drift", 2, 2, 1), ("null_drift", 3, 1, 1), ("null_drift", 4, 0, 0)]
+        + [("row_count_anomaly", 20, 2, 1), ("row_count_anomaly", 25, 1, 1)]
+        + [("empty_strings", 10, 0, 0)],
+    )

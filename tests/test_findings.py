@@ -3,10 +3,11 @@ from itertools import product
 from pathlib import Path
 
 from plumbline.operators import findings
+from plumbline.operators.detection import value_findings
 from plumbline.plans.findings import load_findings, track_problems
 from plumbline.schemas import FINDINGS_AS_TEXT
 from plumbline.sources.findings_csv import read_findings, write_findings
-from tests.building import day, finding_lines, line
+from tests.building import day, finding_lines, line, table
 from tests.comparing import assert_rows
 
 # Made up for the test: text that is deliberately hostile to CSV.
@@ -119,3 +120,20 @@ def test_problems_do_not_depend_on_how_runs_are_applied(store):
     assert_rows(apply(3).select("state"), [("new",), ("new",), ("ongoing",), ("resolved",)])
     assert_rows(apply(2), expected)
     assert_rows(apply(3), expected)
+
+
+def test_outliers_malformed_text_and_stale_dates_become_findings():
+    rows = [(n, f"user{n}@example.com", day(1), day(9)) for n in range(19)]
+    rows = table(
+        "n int, email string, stale timestamp_ntz, fresh timestamp_ntz",
+        [*rows, (900, "nobody", day(2), day(9))],
+    )
+    found = value_findings({"t": rows}, as_of=day(10))
+    assert_rows(
+        found.select("column_name", "category", "severity", "current_value"),
+        [
+            ("n", "outliers", "LOW", "1"),
+            ("email", "pattern", "LOW", "1"),
+            ("stale", "freshness", "MEDIUM", "192"),
+        ],
+    )
