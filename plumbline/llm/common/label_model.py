@@ -7,7 +7,8 @@ import numpy as np
 
 # The starting belief weighs as much as this many rows, which steadies the fit on few.
 _BELIEF_ROWS = 20.0
-# Sensitivity and specificity add up to this at least: no labeller is taken to be worse than chance.
+# A labeller's accuracies on positives and on negatives add up to this at least: none is taken to be
+# worse than chance.
 _LEAST_SKILL = 1.1
 _MOST_TRUST = 0.999
 _STEPS, _SETTLED = 200, 1e-7
@@ -19,57 +20,52 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """Labellers that vote +1, -1 or 0 to abstain, independently once the true label is given.
+    """Labellers that vote +1, -1 or 0 to abstain, independently once the true class is given.
 
-    When one votes, it is right about a positive with its ``sensitivity`` and about a negative with
-    its ``specificity``. ``prior`` is the share of positives.
+    The first class is the positive one, and each further one a kind of negative. ``shares`` says
+    how common each is, and ``accuracies`` how often each labeller is right about it when it votes.
     """
 
-    prior: float
-    sensitivity: np.ndarray
-    specificity: np.ndarray
-
-    @property
-    def vote_weights(self) -> tuple[np.ndarray, np.ndarray]:
-        """What each labeller's vote for and against adds to the log odds."""
-        return (
-            np.log(self.sensitivity / (1 - self.specificity)),
-            np.log((1 - self.sensitivity) / self.specificity),
-        )
+    shares: np.ndarray
+    accuracies: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of a positive for each row of votes."""
-        in_favour, against = self.vote_weights
-        odds = np.log(self.prior / (1 - self.prior))
-        return sigmoid(odds + (votes > 0) @ in_favour + (votes < 0) @ against)
+        return self._memberships(votes)[0]
 
     def fitted(self, votes: np.ndarray, counts: np.ndarray, symmetric: bool = False) -> Self:
         """Expectation-maximisation from this belief, on patterns of votes and their counts.
 
-        A ``symmetric`` fit keeps the prior and gives each labeller one accuracy for both classes,
+        A ``symmetric`` fit keeps the shares and gives each labeller one accuracy for all classes,
         which is all that can be learned of one that only ever votes one way.
         """
-        model, posterior = self, self.posterior(votes)
+        model, memberships = self, self._memberships(votes)
         for _ in range(_STEPS):
-            model = self._likeliest(votes, counts * posterior, counts * (1 - posterior), symmetric)
-            earlier, posterior = posterior, model.posterior(votes)
-            if np.abs(posterior - earlier).max(initial=0) < _SETTLED:
+            model = self._likeliest(votes, counts * memberships, symmetric)
+            earlier, memberships = memberships, model._memberships(votes)
+            if np.abs(memberships - earlier).max(initial=0) < _SETTLED:
                 break
         return model
 
-    def _likeliest(
-        self, votes: np.ndarray, positives: np.ndarray, negatives: np.ndarray, symmetric: bool
-    ) -> Self:
-        def rate(hits, trials, belief, least=1 - _MOST_TRUST):
-            smoothed = (hits + _BELIEF_ROWS * belief) / (trials + _BELIEF_ROWS)
-            return np.clip(smoothed, least, _MOST_TRUST)
+    def _memberships(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of each class for each row of votes."""
+        in_favour = np.vstack([self.accuracies[:1], 1 - self.accuracies[1:]])
+        evidence = np.log(in_favour) @ (votes > 0).T + np.log(1 - in_favour) @ (votes < 0).T
+        joint = self.shares[:, None] * np.exp(evidence)
+        return joint / joint.sum(axis=0)
+
+    def _likeliest(self, votes: np.ndarray, rows: np.ndarray, symmetric: bool) -> Self:
+        """The model that best explains so many rows of each class with each pattern."""
+
+        def rate(hits: np.ndarray, trials: np.ndarray, belief: np.ndarray) -> np.ndarray:
+            return (hits + _BELIEF_ROWS * belief) / (trials + _BELIEF_ROWS)
 
-        right = np.array([positives @ (votes > 0), negatives @ (votes < 0)])
-        cast = np.array([positives @ (votes != 0), negatives @ (votes != 0)])
+        right = np.vstack([rows[:1] @ (votes > 0), rows[1:] @ (votes < 0)])
+        cast = rows @ (votes != 0)
         if symmetric:
-            accuracy = rate(right.sum(0), cast.sum(0), self.sensitivity, _LEAST_SKILL / 2)
-            return LabelModel(self.prior, accuracy, accuracy)
-        sensitivity = rate(right[0], cast[0], self.sensitivity, _LEAST_SKILL / 2)
-        specificity = rate(right[1], cast[1], self.specificity, _LEAST_SKILL - sensitivity)
-        prior = rate(positives.sum(), positives.sum() + negatives.sum(), self.prior)
-        return LabelModel(float(prior), sensitivity, specificity)
+            accuracies = rate(right.sum(axis=0), cast.sum(axis=0), self.accuracies)
+            return LabelModel(self.shares, np.clip(accuracies, _LEAST_SKILL / 2, _MOST_TRUST))
+        positive, *negative = rate(right, cast, self.accuracies)
+        positive = np.clip(positive, _LEAST_SKILL / 2, _MOST_TRUST)
+        accuracies = np.vstack([positive, np.clip(negative, _LEAST_SKILL - positive, _MOST_TRUST)])
+        return LabelModel(rate(rows.sum(axis=1), rows.sum(), self.shares), accuracies)

@@ -115,19 +115,20 @@ def fit_personal_data_detector(
 def _train(kind: Kind, features: np.ndarray, counts: np.ndarray) -> SpanClassifier:
     """The weights are drawn towards the label model's, which so decides patterns never seen."""
     votes = features[:, : len(kind.labellers)]
-    belief = np.full(len(kind.labellers), _STARTING_ACCURACY)
-    labellers = LabelModel(0.5, belief, belief).fitted(votes, counts, symmetric=True)
+    belief = LabelModel(np.full(2, 0.5), np.full((2, len(kind.labellers)), _STARTING_ACCURACY))
+    labellers = belief.fitted(votes, counts, symmetric=True)
+    accuracies = labellers.accuracies[0]
     # A candidate that no labeller speaks for is no evidence of personal data.
     labels = labellers.posterior(votes) * (votes > 0).any(axis=1)
 
-    centre = np.append(labellers.vote_weights[0], np.zeros(len(_TRAITS)))
+    centre = np.append(np.log(accuracies / (1 - accuracies)), np.zeros(len(_TRAITS)))
     # The greatest curvature that the loss can have: steps taken with it never overshoot.
     curvature = (features.T * counts) @ features / 4 + np.eye(len(centre))
     weights = centre.copy()
     for _ in range(_NEWTON_STEPS):
         errors = counts * (sigmoid(features @ weights) - labels)
         weights -= np.linalg.solve(curvature, features.T @ errors + weights - centre)
-    reliabilities = dict(zip(kind.labellers, labellers.sensitivity.tolist(), strict=True))
+    reliabilities = dict(zip(kind.labellers, accuracies.tolist(), strict=True))
     return SpanClassifier(kind, reliabilities, weights.tolist())
 
 

@@ -17,11 +17,20 @@ from plumbline.llm.common.arrays import records
 from plumbline.llm.common.documents import keep_where, with_fields
 from plumbline.llm.common.label_model import LabelModel
 from plumbline.llm.common.texts import Texts, per_text
-from plumbline.llm.quality.labellers import LABELLERS, cast_votes
+from plumbline.llm.quality.labellers import FAMILIES, LABELLERS, cast_votes
 from plumbline.llm.quality.scorer import FEATURES_SCHEMA, SLOTS, features, score, train
 
-# Prose passes nearly every heuristic, while junk is usually junk in only some ways.
-_BELIEF = LabelModel(0.8, np.full(len(LABELLERS), 0.98), np.full(len(LABELLERS), 0.4))
+# Prose passes nearly every heuristic, while junk fails only some. With a single class for all junk,
+# a rare kind would be outvoted by the labellers that the common kinds have made trustworthy.
+_BELIEF = LabelModel(
+    shares=np.array([0.8, *[0.2 / len(FAMILIES)] * len(FAMILIES)]),
+    accuracies=np.array(
+        [
+            [0.98] * len(LABELLERS),
+            *([0.9 if each in own else 0.2 for each in LABELLERS] for own in FAMILIES.values()),
+        ]
+    ),
+)
 
 # A pattern of votes is one number, with a ternary digit per labeller.
 _DIGITS = 3 ** np.arange(len(LABELLERS))

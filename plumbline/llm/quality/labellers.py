@@ -32,19 +32,29 @@ class Labeller(NamedTuple):
     min_words: int
 
 
-LABELLERS = (
-    Labeller("symbol_share", good=(0, 0.03), tolerable=(0, 0.08), min_words=3),
-    Labeller("letter_share", good=(0.88, 1), tolerable=(0.75, 1), min_words=20),
-    Labeller("capital_share", good=(0, 0.2), tolerable=(0, 0.4), min_words=3),
-    Labeller("word_length", good=(3, 10), tolerable=(2.5, 15), min_words=20),
-    Labeller("plain_words", good=(0.8, 1), tolerable=(0.65, 1), min_words=10),
-    Labeller("exclamations", good=(0, 0.1), tolerable=(0, 0.4), min_words=3),
-    Labeller("sentence_ends", good=(0.02, 0.3), tolerable=(0.005, 0.6), min_words=60),
-    Labeller("stop_words", good=(0.08, 0.7), tolerable=(0.04, 0.85), min_words=20),
-    Labeller("doubled_words", good=(0, 0.1), tolerable=(0, 0.4), min_words=5),
-    Labeller("top_word", good=(0, 0.15), tolerable=(0, 0.3), min_words=20),
-    Labeller("vocabulary", good=(0.8, 1), tolerable=(0.65, 1), min_words=5),
-)
+# The labellers by the kind of junk that they are meant to notice.
+FAMILIES = {
+    "markup": (
+        Labeller("symbol_share", good=(0, 0.03), tolerable=(0, 0.08), min_words=3),
+        Labeller("letter_share", good=(0.88, 1), tolerable=(0.75, 1), min_words=20),
+        Labeller("plain_words", good=(0.8, 1), tolerable=(0.65, 1), min_words=10),
+    ),
+    "shouting": (
+        Labeller("capital_share", good=(0, 0.2), tolerable=(0, 0.4), min_words=3),
+        Labeller("exclamations", good=(0, 0.1), tolerable=(0, 0.4), min_words=3),
+    ),
+    "lists": (
+        Labeller("word_length", good=(3, 10), tolerable=(2.5, 15), min_words=20),
+        Labeller("sentence_ends", good=(0.02, 0.3), tolerable=(0.005, 0.6), min_words=60),
+        Labeller("stop_words", good=(0.08, 0.7), tolerable=(0.04, 0.85), min_words=20),
+    ),
+    "repetition": (
+        Labeller("doubled_words", good=(0, 0.1), tolerable=(0, 0.4), min_words=5),
+        Labeller("top_word", good=(0, 0.15), tolerable=(0, 0.3), min_words=20),
+        Labeller("vocabulary", good=(0.8, 1), tolerable=(0.65, 1), min_words=5),
+    ),
+}
+LABELLERS = [labeller for family in FAMILIES.values() for labeller in family]
 
 
 def cast_votes(texts: Texts) -> np.ndarray:

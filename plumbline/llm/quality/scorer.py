@@ -31,6 +31,7 @@ def _slots(texts: Texts) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """Each word's text, its three features, and what one occurrence counts in each text.
 
     The features are the word itself, its shape, and whether it repeats one of the two before it.
+    A word that does is not counted again, or repeating a good word would make a good text.
     """
     words = texts.words()
     owners = words.owners
@@ -40,6 +41,7 @@ def _slots(texts: Texts) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     echo = np.zeros(len(hashes), np.uint8)
     for distance in (2, 1):
         echo[distance:][in_text[distance:] == in_text[:-distance]] = distance
+    hashes[echo > 0] = 0
     slots = [(each >> (64 - _BITS)).view(np.int64) for each in (hashes, mix(shape), mix(echo))]
     return owners, slots, 1 / (words.counts + _DAMPING_WORDS)
 
