@@ -1,7 +1,7 @@
 """Narrowing a corpus to circles of sets, such that every similar pair lies inside one.
 
-A circle holds the sets of the posting lists that have the same first set. Near copies share most of
-their lists, so they meet once and not once per list, and no pair is ever a row.
+A circle is a union of probed posting lists, named after the first set of one of them. Near copies
+share many lists, so they meet about once and not once per list, and no pair is ever a row.
 """
 
 from dataclasses import dataclass
@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.common.documents import key_columns
 from plumbline.llm.common.texts import per_text
-from plumbline.llm.jaccard.segments import SIGNED_SCHEMA, Similarity, allocate, sign
+from plumbline.llm.jaccard.segments import (
+    ALLOCATED_SCHEMA,
+    SIGNED_SCHEMA,
+    Similarity,
+    allocate,
+    sign,
+)
 from plumbline.operators.joins import join_counted
 from plumbline.scratch import Staged, stage, stage_result
 
 # The shingles of a block of sets that is compared in memory.
 BLOCK_SHINGLES = 2**18
 
+# A list joins the circle of its prober's longest list, unless that is over so many times as long.
+_MERGE_RATIO = 64
+
 
 @dataclass(frozen=True)
 class Candidates:
@@ -94,46 +103,56 @@ def _different_sets(docs: DataFrame, similarity: Similarity) -> Staged:
 def _circles(
     sets: DataFrame, similarity: Similarity, block_rows: int, deletions: bool
 ) -> DataFrame:
-    """The members of the circles in which some set probes."""
-    members = stage(_memberships(sets, similarity, block_rows, deletions)).rows
+    """The sets of all lists that some set probes, by circle."""
+    entries = stage(_shared_postings(sets, similarity, deletions)).rows
+    joins_longest = F.col("list.length") * _MERGE_RATIO >= F.col("longest.length")
+    meeting = F.max(F.when(joins_longest, F.greatest("longest", "list")).otherwise(F.col("list")))
+    crowded = meeting["length"] > block_rows
+    probed = (
+        entries.where("probes")
+        .groupBy("signature")
+        .agg(
+            F.max("list.length").alias("length"),
+            F.xxhash64(meeting["head"], crowded, F.lit(deletions)).alias("circle"),
+            crowded.alias("crowded"),
+        )
+    )
+    weight = F.least(F.greatest("size", F.lit(BLOCK_SHINGLES // block_rows)), F.lit(BLOCK_SHINGLES))
+    members = stage(
+        join_counted(entries, stage(probed, length=F.sum("length")), "signature", "length")
+        .groupBy("circle", "crowded", "set_id", "typicality", weight.alias("weight"))
+        .agg(F.max("probes").alias("probes"))
+    ).rows
     circles = members.groupBy("circle").agg(
         F.count("*").alias("members"),
-        F.max("probes").alias("probed"),
         blocks_for(F.sum("weight")).alias("blocks"),
         F.max_by("set_id", "typicality").alias("centre"),
     )
-    probed = stage(circles.where("probed").drop("probed"), members=F.sum("members"))
-    return join_counted(members, probed, "circle", "members").drop("members", "typicality")
+    circles = stage(circles, members=F.sum("members"))
+    return join_counted(members, circles, "circle", "members").drop("members", "typicality")
 
 
-def _memberships(
-    sets: DataFrame, similarity: Similarity, block_rows: int, deletions: bool
-) -> DataFrame:
+def _shared_postings(sets: DataFrame, similarity: Similarity, deletions: bool) -> DataFrame:
+    """The postings whose ``list`` has others too, and whether their set ``probes`` it."""
     postings = sets.select("set_id", F.inline("postings"))
     lists = postings.groupBy("signature").agg(
         F.count("*").alias("length"), F.min("set_id").alias("head")
     )
     shared = stage(lists.where(F.col("length") > 1), length=F.sum("length"))
 
-    @F.arrow_udf("array<boolean>")
-    def probes(sizes: pa.Array, entries: pa.Array) -> pa.Array:
+    @F.arrow_udf(ALLOCATED_SCHEMA)
+    def allocated(sizes: pa.Array, entries: pa.Array) -> pa.Array:
         return allocate(sizes, entries, similarity, deletions)
 
-    crowded = F.col("entries.length") > block_rows
-    least_weight = F.lit(BLOCK_SHINGLES // block_rows)
+    filled = F.filter("entries", lambda entry: ~entry["is_empty"])["list"]
+    company = F.aggregate(filled["length"], F.lit(0.0), lambda total, length: total + length)
     return (
         join_counted(postings, shared, "signature", "length")
         .repartition("set_id")
         .groupBy("set_id")
         .agg(F.collect_list(F.struct("signature", "unit", "length", "head")).alias("entries"))
         .join(sets.select("set_id", "size"), "set_id")
-        .withColumn("probes", probes("size", "entries"))
-        .select("set_id", "size", F.inline(F.arrays_zip("entries", "probes")))
-        .groupBy("set_id", "size", "entries.head", crowded.alias("crowded"))
-        .agg(F.max("probes").alias("probes"), F.sum("entries.length").alias("typicality"))
-        .select(
-            F.xxhash64("head", "crowded", F.lit(deletions)).alias("circle"),
-            F.least(F.greatest("size", least_weight), F.lit(BLOCK_SHINGLES)).alias("weight"),
-            *("set_id", "crowded", "probes", "typicality"),
-        )
+        .withColumn("entries", allocated("size", "entries"))
+        .withColumns({"longest": F.array_max(filled), "typicality": company})
+        .select("set_id", "size", "longest", "typicality", F.inline("entries"))
     )

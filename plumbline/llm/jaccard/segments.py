@@ -27,6 +27,8 @@ from plumbline.llm.common.arrays import (
 from plumbline.llm.common.texts import Texts
 
 SIGNED_SCHEMA = "size bigint, postings array<struct<signature: bigint, unit: int>>"
+ALLOCATED_SCHEMA = """array<struct<signature: bigint, list: struct<length: bigint, head: bigint>,
+    is_empty: boolean, probes: boolean>>"""
 
 # The greatest set size of each band.
 _BAND_LIMITS = np.unique((1.4 ** np.arange(66)).astype(np.int64))
@@ -121,7 +123,8 @@ def allocate(
     neighbourhood is never taken before its subset. An empty subset says nothing of a set and
     would draw a fixed share of the band into the comparison, so it comes last.
     """
-    owners, signature, unit, length = flatten_records(shared, "signature", "unit", "length")
+    fields = "signature", "unit", "length", "head"
+    owners, signature, unit, length, head = flatten_records(shared, *fields)
     sizes = sizes.to_numpy()
     bands = _band(sizes)
     empty = signature.view(np.uint64) == _empty_signature(bands[owners], unit >> 1)
@@ -139,4 +142,6 @@ def allocate(
         chosen = np.zeros(len(costs), bool)
         chosen[stride * np.argsort(costs[::stride], kind="stable")[:needed]] = True
         probes[own] = chosen[unit[own]]
-    return lists_by_owner(owners, pa.array(probes), len(sizes))
+    lists = records(length=length, head=head)
+    allocated = records(signature=signature, list=lists, is_empty=empty, probes=probes)
+    return lists_by_owner(owners, allocated, len(sizes))
