@@ -26,7 +26,7 @@ from plumbline.llm.jaccard.candidates import (
 from plumbline.llm.jaccard.components import connected_components, with_root
 from plumbline.llm.jaccard.segments import Similarity
 from plumbline.llm.jaccard.verification import verify
-from plumbline.operators.joins import join_counted
+from plumbline.operators.joins import join_counted, lookup
 from plumbline.scratch import Staged, short_lived_shuffles, stage, stage_result
 
 
@@ -35,7 +35,7 @@ def similarity_classes(
 ) -> DataFrame:
     """Per row its ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it can reach."""
     classes = _classes(docs, _similarity(words, threshold), block_rows)
-    return join_counted(docs.select("doc_id", text_digest()), classes, "digest", "copies").select(
+    return _per_row(docs, classes).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, _id_of("node")).otherwise(F.col("doc_id")).alias("component_id"),
@@ -70,19 +70,50 @@ def similar_pairs(
     """
     similarity = _similarity(words, threshold)
 
-    def links() -> DataFrame:
+    def pairs() -> DataFrame:
+        links = _all_links(find_candidates(docs, similarity, block_rows), similarity)
+        return links.select(_id_of("node").alias("doc_id"), _id_of("other").alias("other_id"))
+
+    with short_lived_shuffles(docs.sparkSession):
+        return stage_result(pairs).rows
+
+
+def count_links(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, block_rows: int = 256
+) -> DataFrame:
+    """Per row its ``doc_id``, its ``n_links`` to other rows, and the ``first_copy`` of its text.
+
+    That is the id under which ``similar_pairs`` lists the text. The cost is that of the pairs.
+    """
+    similarity = _similarity(words, threshold)
+
+    def counts() -> DataFrame:
         found = find_candidates(docs, similarity, block_rows)
-        tiles = _crossing_tiles(found.members.withColumn("component", F.col("set_id")))
-        return (
-            verify(tiles.rows, found.texts, similarity, forest=False)
-            .where(F.col("node") != F.col("other"))
-            .selectExpr("least(node, other) AS low", "greatest(node, other) AS high")
-            .distinct()
-            .select(_id_of("low").alias("doc_id"), _id_of("high").alias("other_id"))
-        )
+        sets, links = found.sets.rows.drop("postings"), stage(_all_links(found, similarity)).rows
+        others = found.sets.reduced_to(sets.selectExpr("node AS other", "copies"))
+        both_ways = lookup(links.union(links.select("other", "node")), others, "other")
+        linked = both_ways.groupBy("node").agg(F.sum("copies").alias("linked"))
+        n_links = F.expr("if(size > 0, copies - 1 + ifnull(linked, 0), 0)")
+        return sets.join(linked, "node", "left").withColumn("n_links", n_links)
 
     with short_lived_shuffles(docs.sparkSession):
-        return stage_result(links).rows
+        counted = stage_result(counts, copies=F.sum("copies"))
+    return _per_row(docs, counted).select("doc_id", "n_links", _id_of("node").alias("first_copy"))
+
+
+def _per_row(docs: DataFrame, texts: Staged) -> DataFrame:
+    """Each ``doc_id`` with what is known of its text."""
+    return join_counted(docs.select("doc_id", text_digest()), texts, "digest", "copies")
+
+
+def _all_links(found: Candidates, similarity: Similarity) -> DataFrame:
+    tiles = _crossing_tiles(found.members.withColumn("component", F.col("set_id")))
+    return (
+        verify(tiles.rows, found.texts, similarity, forest=False)
+        .where(F.col("node") != F.col("other"))
+        .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+        .distinct()
+    )
 
 
 def _similarity(words: int, threshold: float) -> Similarity:
