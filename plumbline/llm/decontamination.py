@@ -5,14 +5,14 @@ many items there are, and the corpus is not shuffled.
 """
 
 import math
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.common.arrays import (
@@ -22,12 +22,13 @@ from plumbline.llm.common.arrays import (
     offsets_of,
     records,
 )
-from plumbline.llm.common.documents import keep_where, with_fields
+from plumbline.llm.common.documents import KEY, keep_where, keyed_texts, with_facts, with_fields
 from plumbline.llm.common.texts import ALPHANUMERIC, Pieces, Texts, per_text
-from plumbline.scratch import stage
+from plumbline.scratch import stage, union_of_many
 
 _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, end_word: bigint>>"
 _RESULT = f"n_words bigint, n_hit bigint, hit_spans {_SPANS}, item_ids array<string>"
+_FOUND = ("hit_spans", "item_ids")
 
 _NORMAL_FORM = bytes(
     value if is_letter else ord(" ") for value, is_letter in enumerate(ALPHANUMERIC)
@@ -52,7 +53,7 @@ def find_contamination(
 
     The benchmark is measured before it is broadcast. If its windows exceed ``automaton_bytes``, of
     which each takes about 60 bytes of a worker's memory, it is scanned for in parts of that size,
-    one after another and with the same result.
+    one after another. Only the hits of each part are written, and joined to the last scan.
 
     A null text or field has no words, and a text of any length is read whole. Benchmark rows that
     share an ``item_id`` are one item, and a null id is the empty string. Documents are judged one
@@ -69,19 +70,21 @@ def find_contamination(
     )
     parts = max(math.ceil((passages.metrics["size"] or 0) / automaton_bytes), 1)
 
-    earlier = F.array().cast(_SPANS), F.array().cast("array<string>")
-    written = None
-    for part in range(parts):
-        if part:
-            outdated, written = written, stage(docs)
-            docs, earlier = written.rows, ("hit_spans", "item_ids")
-            if outdated:
-                outdated.folder.remove()
+    def scanner(part: int) -> Callable[..., Column]:
         own = passages.rows.where(F.pmod(F.xxhash64("item", "passage"), F.lit(parts)) == part)
         shared = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in own.collect()])
-        docs = with_fields(docs, per_text(_Scanner(shared, window).scan, _RESULT)("text", *earlier))
+        return partial(per_text(_Scanner(shared, window).scan, _RESULT), "text")
+
+    nothing = F.array().cast(_SPANS), F.array().cast("array<string>")
+    scans = (with_fields(keyed_texts(docs), scanner(part)(*nothing)) for part in range(1, parts))
+    hits = [stage(scan.where("n_hit > 0").select(*KEY, *_FOUND)).rows for scan in scans]
+    last_scan = scanner(0)
     passages.folder.remove()
-    return docs
+    if not hits:
+        return with_fields(docs, last_scan(*nothing))
+    merged = (F.flatten(F.collect_set(name)).alias(name) for name in _FOUND)
+    earlier = union_of_many(hits).groupBy(*KEY).agg(*merged)
+    return with_facts(docs, earlier, lambda fact: last_scan(*(fact[name] for name in _FOUND)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -139,7 +142,7 @@ class _Scanner:
         within_text = after >= widths[window]
         owners, after, window = owners[within_text], after[within_text], window[within_text]
 
-        found = [set(known) for known in item_ids.to_pylist()]
+        found = [set(known or ()) for known in item_ids.to_pylist()]
         for pair in np.unique(owners << 32 | window).tolist():
             found[pair >> 32] |= items[pair & 0xFFFFFFFF]
 
