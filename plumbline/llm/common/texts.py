@@ -126,7 +126,7 @@ def chunks(column: pa.Array) -> Iterator[tuple[slice, Texts]]:
 
 
 def per_text(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """A Spark function of a text and further columns, from a function of ``Texts`` and arrays."""
+    """A function of a named text column and further columns, from one of ``Texts`` and arrays."""
 
     def over_chunks(*columns: pa.Array) -> pa.Array:
         text, *others = columns
@@ -134,4 +134,5 @@ def per_text(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Co
             [compute(texts, *(other[rows] for other in others)) for rows, texts in chunks(text)]
         )
 
-    return F.arrow_udf(over_chunks, returns)
+    function = F.arrow_udf(over_chunks, returns)
+    return lambda text, *others: function(F.col(text).cast("string"), *others)

@@ -84,7 +84,7 @@ def fit_quality_classifier(docs: DataFrame, train_rows: int = 20_000) -> Quality
     share = min(train_rows / max(int(counts.sum()), 1), 1)
     shards = max(math.ceil(share * sizes.sum() / _SHARD_BYTES), 1)
     drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
-    sample = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    sample = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).dropDuplicates(["draw"])
     return QualityClassifier(labellers, _averaged_weights(sample, labellers, shards))
 
 
@@ -95,7 +95,7 @@ def _averaged_weights(sample: DataFrame, labellers: LabelModel, shards: int) ->
         return records(label=labellers.posterior(cast_votes(texts)), features=features(texts))
 
     def fit(shard: pa.Table) -> pa.Table:
-        shard = shard.take(np.unique(shard["draw"].to_numpy(), return_index=True)[1])
+        shard = shard.sort_by("draw")
         slots, weights = train(shard["features"].combine_chunks(), shard["label"].to_numpy())
         return pa.table({"slot": slots, "weight": weights})
 
