@@ -53,6 +53,6 @@ def approx_distinct_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_orphan_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearly all of the order ids in payments that no order has."""
+    """The order ids in payments that no order has, from a single shuffle."""
     payments, orders = read(spark, folder, PAYMENTS), read(spark, folder, ORDERS)
     return screen_orphans(payments, "order_id", orders, "id")
