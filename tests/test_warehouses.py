@@ -75,6 +75,9 @@ def database_url(spark) -> str:
             FOREIGN KEY (a, b) REFERENCES pairs)""",
         "CREATE VIEW recent AS SELECT * FROM pairs",
         "INSERT INTO hr.people VALUES 7",
+        "CREATE TABLE hr.visits (rare INT, flag INT, seen DATE)",
+        *(f"INSERT INTO hr.visits VALUES (NULL, {n % 2}, '2025-03-1{n}')" for n in range(9)),
+        "INSERT INTO hr.visits VALUES (1, 0, NULL), (1000, 0, NULL)",
         """INSERT INTO "odd orders" ("select", owner, a)
             VALUES (1, 7, ''), (50, 7, 'x'), (3000000000, NULL, NULL)""",
     ]
@@ -101,3 +104,9 @@ def test_a_database_tells_its_tables_types_and_single_column_keys(spark, databas
             ("B", "string", 3, 3, 0, False),
         ],
     )
+
+
+def test_a_table_without_a_key_is_split_on_the_column_that_spreads_best(spark, database_url):
+    visits = DatabaseWarehouse(spark, database_url, "HR", connections=3).read("VISITS")
+    sizes = [row["count"] for row in visits.groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) == 3 and sum(sizes) == 11 and max(sizes) <= 5
