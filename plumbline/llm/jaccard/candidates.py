@@ -20,6 +20,7 @@ from plumbline.llm.jaccard.segments import (
     allocate,
     sign,
 )
+from plumbline.llm.jaccard.steps import sized_by
 from plumbline.operators.joins import join_counted
 from plumbline.scratch import Staged, stage, stage_result
 
@@ -104,12 +105,12 @@ def _circles(
     sets: DataFrame, similarity: Similarity, block_rows: int, deletions: bool
 ) -> DataFrame:
     """The sets of all lists that some set probes, by circle."""
-    entries = stage(_shared_postings(sets, similarity, deletions)).rows
+    entries = stage(_shared_postings(sets, similarity, deletions))
     joins_longest = F.col("list.length") * _MERGE_RATIO >= F.col("longest.length")
     meeting = F.max(F.when(joins_longest, F.greatest("longest", "list")).otherwise(F.col("list")))
     crowded = meeting["length"] > block_rows
     probed = (
-        entries.where("probes")
+        entries.rows.where("probes")
         .groupBy("signature")
         .agg(
             F.max("list.length").alias("length"),
@@ -117,19 +118,24 @@ def _circles(
             crowded.alias("crowded"),
         )
     )
+    probed = stage(sized_by(probed, entries), length=F.sum("length"))
+
     weight = F.least(F.greatest("size", F.lit(BLOCK_SHINGLES // block_rows)), F.lit(BLOCK_SHINGLES))
-    members = stage(
-        join_counted(entries, stage(probed, length=F.sum("length")), "signature", "length")
+    members = (
+        join_counted(entries.rows, probed, "signature", "length")
         .groupBy("circle", "crowded", "set_id", "typicality", weight.alias("weight"))
         .agg(F.max("probes").alias("probes"))
-    ).rows
-    circles = members.groupBy("circle").agg(
+    )
+    members = stage(sized_by(members, entries))
+
+    circles = members.rows.groupBy("circle").agg(
         F.count("*").alias("members"),
         blocks_for(F.sum("weight")).alias("blocks"),
         F.max_by("set_id", "typicality").alias("centre"),
     )
-    circles = stage(circles, members=F.sum("members"))
-    return join_counted(members, circles, "circle", "members").drop("members", "typicality")
+    circles = stage(sized_by(circles, members), members=F.sum("members"))
+    placed = join_counted(members.rows, circles, "circle", "members")
+    return sized_by(placed.drop("members", "typicality"), members)
 
 
 def _shared_postings(sets: DataFrame, similarity: Similarity, deletions: bool) -> DataFrame:
@@ -152,7 +158,8 @@ def _shared_postings(sets: DataFrame, similarity: Similarity, deletions: bool) -
         .groupBy("set_id")
         .agg(F.collect_list(F.struct("signature", "unit", "length", "head")).alias("entries"))
         .join(sets.select("set_id", "size"), "set_id")
-        .withColumn("entries", allocated("size", "entries"))
+        # Behind a generator the function runs once, and not again for a filter on its result.
+        .withColumn("entries", F.explode(F.array(allocated("size", "entries"))))
         .withColumns({"longest": F.array_max(filled), "typicality": company})
         .select("set_id", "size", "longest", "typicality", F.inline("entries"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.frames import union_all
+from plumbline.llm.jaccard.steps import sized_by
 from plumbline.operators.joins import lookup
 from plumbline.scratch import Staged, stage, stage_result
 
@@ -18,10 +19,10 @@ def connected_components(links: DataFrame) -> Staged:
     links = stage(_downward(links))
     forests = []
     while links.count or not forests:
-        hooks = links.rows.groupBy("node").agg(F.min("other").alias("root"))
+        hooks = sized_by(links.rows.groupBy("node").agg(F.min("other").alias("root")), links)
         forests.append(roots := _flattened(hooks))
         contracted = with_root(with_root(links.rows, roots, "node"), roots, "other")
-        earlier, links = links, stage(_downward(contracted))
+        earlier, links = links, stage(sized_by(_downward(contracted), links))
         earlier.folder.remove()
     return forests[0] if len(forests) == 1 else _flattened(union_all(f.rows for f in forests))
 
@@ -39,11 +40,11 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _flattened(hooks: DataFrame) -> Staged:
-    forest = stage(hooks.select("node", "root"))
+    forest = stage(hooks)
     while True:
         pointers = forest.rows.select("node", "root", F.col("root").alias("parent"))
         jumped = stage_result(
-            lambda: with_root(pointers, forest, "root"),
+            lambda: sized_by(with_root(pointers, forest, "root"), forest),
             moved=F.count_if(F.col("root") != F.col("parent")),
         )
         forest.folder.remove()

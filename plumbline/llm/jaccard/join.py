@@ -25,6 +25,7 @@ from plumbline.llm.jaccard.candidates import (
 )
 from plumbline.llm.jaccard.components import connected_components, with_root
 from plumbline.llm.jaccard.segments import Similarity
+from plumbline.llm.jaccard.steps import sized_by
 from plumbline.llm.jaccard.verification import verify
 from plumbline.operators.joins import join_counted, lookup
 from plumbline.scratch import Staged, short_lived_shuffles, stage, stage_result
@@ -132,7 +133,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_rows: int) -> Staged
     def classify() -> DataFrame:
         found = find_candidates(docs, similarity, block_rows)
         sets = found.sets.rows.selectExpr("digest", "size", "copies", "node", "node AS own")
-        rooted = with_root(sets, _roots(found, similarity), "node")
+        rooted = sized_by(with_root(sets, _roots(found, similarity), "node"), found.sets)
         return rooted.withColumn("is_first", F.col("own") == F.col("node")).drop("own")
 
     wordless = F.count_if(F.col("size") == 0)
