@@ -151,7 +151,8 @@ def mix_sources(
         draws=F.sum("draws"),
         documents=F.sum("documents"),
     )
-    slots = draw_slots(sources, block_tokens, shard_blocks, seed)
+    # Until they are written, Spark takes the slots for as few as the sources and broadcasts them.
+    slots = stage(draw_slots(sources, block_tokens, shard_blocks, seed)).rows
     return Mix(tokenized, sizes.drop("source"), sources, slots, block_tokens)
 
 
