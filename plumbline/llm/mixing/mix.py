@@ -1,5 +1,6 @@
 """Packing each source's tokens into blocks, and joining the blocks to the slots drawn for them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,25 +25,34 @@ def _whole(dividend: Column, divisor: Column | int) -> Column:
 class Mix:
     """A planned mix. Its ``blocks`` are the training data, and its ``usage`` accounts for them."""
 
-    tokenized: DataFrame
+    contents: DataFrame
+    tokenize: Callable[[Column], Column]
     sizes: DataFrame
     sources: Staged
     slots: DataFrame
     block_tokens: int
 
     def blocks(self) -> DataFrame:
-        """A row per ``shard`` and ``slot``: its ``source``, ``tokens`` and their ``doc_ids``."""
+        """A row per ``shard`` and ``slot``: its ``source``, ``tokens`` and their ``doc_ids``.
+
+        Arrays of tokens take twice the room of their text. So documents are split only once they
+        are in place, and their pieces travel to the blocks as strings.
+        """
 
         def piece(block: Column) -> Column:
             start, end = self._within(block)
             skipped = block * self.block_tokens + start - F.col("offset")
             tokens = F.slice("tokens", (skipped + 1).cast("int"), (end - start).cast("int"))
-            return record(block=block, start=start, tokens=tokens)
+            joined = F.array_join(tokens.cast("array<string>"), " ")
+            return record(block=block, start=start, tokens=joined)
 
         pieces = F.array_sort(F.collect_list(F.struct("start", "doc_id", "tokens")))
         taken = F.filter("pieces", lambda piece: piece["start"] < F.col("length"))
+        placed = self._placed(self.contents, lambda rows: _tokenized(rows, self.tokenize))
+        tokens = F.split(F.array_join("pieces.tokens", " "), " ")
+        tokens = F.slice(tokens, 1, F.col("length").cast("int"))
         return (
-            self._placed(self.tokenized.where(F.col("size") > 0))
+            placed.where(F.col("size") > 0)
             .select("stream", "source", "doc_id", F.inline(F.transform(self._blocks(), piece)))
             .repartition("stream", "block")
             .groupBy("stream", "block", "source")
@@ -51,7 +61,7 @@ class Mix:
             .select(
                 *("shard", "slot", "source"),
                 taken["doc_id"].alias("doc_ids"),
-                F.slice(F.flatten("pieces.tokens"), 1, F.col("length").cast("int")).alias("tokens"),
+                tokens.cast(dict(placed.dtypes)["tokens"]).alias("tokens"),
             )
         )
 
@@ -73,8 +83,10 @@ class Mix:
             "doc_id", "size", "source_size", "target", "taken", "source"
         )
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """Add each document's ``offset`` in its source's stream of tokens.
+    def _placed(
+        self, rows: DataFrame, measure: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Add each document's ``offset`` in its source's tokens, once ``measure`` has sized it.
 
         Documents are ordered by their ``draw``, whose leading bits cut a source into buckets that
         are summed apart. How many buckets there are does not change an offset.
@@ -88,8 +100,7 @@ class Mix:
         in_order = Window.partitionBy("stream", "bucket").orderBy("draw", "doc_id", "size")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
-            rows.select("*", bucket)
-            .join(starts, ["stream", "bucket"])
+            measure(rows.select("*", bucket).join(starts, ["stream", "bucket"]))
             .withColumn("offset", F.col("offset") + F.sum("size").over(so_far) - F.col("size"))
             .withColumn("place", F.row_number().over(in_order))
         )
@@ -114,14 +125,16 @@ def mix_sources(
     max_epochs: int = 2,
     block_tokens: int = 1024,
     shard_blocks: int = 4096,
-    tokens: Column | None = None,
+    content: str = "text",
+    tokenize: Callable[[Column], Column] = words,
     seed: int = 0,
 ) -> Mix:
     """Plan a mix of ``volume`` times the corpus's tokens, shared among its sources by weight.
 
     ``weights`` maps a ``source`` to its weight, and leaves out those that it lacks; a list is dealt
     to the sources in the order of their names, over and over. No document is used more than
-    ``max_epochs`` times. ``tokens`` is an array per document, by default its words.
+    ``max_epochs`` times. ``tokenize`` turns the column ``content`` into an array of integers, or of
+    strings without blanks.
 
     Each source gives its target, rounded to a whole token. Blocks have ``block_tokens`` tokens,
     except the last of each pass over a source and the one at which the target is reached. All
@@ -131,17 +144,16 @@ def mix_sources(
     one is spread over as many blocks as it needs. Every row counts, also repeated ones and those
     with a null id. Other columns are ignored, and no rows give an empty mix.
     """
-    tokens = words(F.col("text")) if tokens is None else tokens
     source = F.col("source").cast("string")
-    tokenized = docs.select(
+    contents = docs.select(
         "doc_id",
         source.alias("source"),
         # The source in a form that is never null, so that it can be joined on.
         F.to_json(F.array(source)).alias("stream"),
-        F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"),
-        tokens.alias("tokens"),
-    ).withColumn("size", F.coalesce(F.array_size("tokens"), F.lit(0)).cast("bigint"))
-    sizes = stage(tokenized.drop("tokens")).rows
+        F.xxhash64("doc_id", content, F.lit(seed)).alias("draw"),
+        F.col(content).alias("content"),
+    )
+    sizes = stage(_tokenized(contents, tokenize).drop("tokens")).rows
 
     totals = sizes.groupBy("stream", "source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
@@ -153,7 +165,12 @@ def mix_sources(
     )
     # Until they are written, Spark takes the slots for as few as the sources and broadcasts them.
     slots = stage(draw_slots(sources, block_tokens, shard_blocks, seed)).rows
-    return Mix(tokenized, sizes.drop("source"), sources, slots, block_tokens)
+    return Mix(contents, tokenize, sizes.drop("source"), sources, slots, block_tokens)
+
+
+def _tokenized(rows: DataFrame, tokenize: Callable[[Column], Column]) -> DataFrame:
+    split = rows.withColumn("tokens", tokenize(F.col("content"))).drop("content")
+    return split.withColumn("size", F.coalesce(F.array_size("tokens"), F.lit(0)).cast("bigint"))
 
 
 def _with_draws(sources: DataFrame, block_tokens: int) -> DataFrame:

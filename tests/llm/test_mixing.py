@@ -72,6 +72,13 @@ def test_only_the_seed_decides_the_mix(docs, configure):
     assert {block.source for block in first} == {"a", None}
 
 
+def test_token_ids_are_packed_as_they_are(spark):
+    rows = [(1, "a", [5, 6, 7]), (2, "a", None)]
+    docs = local_frame(spark, rows, "doc_id int, source string, ids array<int>")
+    mix = mix_sources(docs, [1], block_tokens=2, content="ids", tokenize=lambda ids: ids)
+    assert_rows(mix.blocks().select("tokens"), [([5, 6],), ([7],)])
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (1, None, "x"), (2, "a b", None), (2, "a b", None)]
     rows += [(None, "w " * 300_000, "y"), (3, "", "y")]
