@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.values import record
 from plumbline.llm.chat.template import ChatTemplate
 
 
@@ -11,7 +12,8 @@ def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTempla
 
     ``turns_sha256`` covers the role and text of every new turn, each followed by a line break, and
     ``loss_sha256`` the unescaped text under the loss mask. Such a digest cannot be built from
-    parts, so unlike the formatting this holds a conversation's text in one row.
+    parts, so unlike the formatting this holds a conversation's text in one row. A conversation that
+    lies in one stretch is digested where it is, and only the texts of the others are shuffled.
     """
 
     def masked(span: Column) -> Column:
@@ -27,20 +29,31 @@ def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTempla
         F.array_join(F.transform("turns", lines), "").alias("turns"),
         F.array_join(F.transform("loss_spans", masked), "").alias("loss"),
     )
-    return (
+    stretches = (
         windows.withColumn("turns", new_turns)
-        .groupBy("conv_id")
+        .groupBy("stretch")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
             F.sum(F.length("text")).alias("formatted_chars"),
             F.count("*").alias("n_windows"),
+            F.sort_array(F.collect_list(part)).alias("parts"),
+            (F.sum("n_new") == F.max("conversation_turns")).alias("is_whole"),
         )
-        .select(
-            *("conv_id", "n_turns"),
-            F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-            F.length(F.array_join("parts.loss", "")).cast("bigint").alias("loss_chars"),
-            F.sha2(F.array_join("parts.loss", ""), 256).alias("loss_sha256"),
-            *("formatted_chars", "n_windows"),
-        )
+    )
+    unfinished = F.when(~F.col("is_whole"), F.col("parts"))
+    conversations = stretches.groupBy("stretch.conv_id").agg(
+        *(F.sum(count).alias(count) for count in ("n_turns", "formatted_chars", "n_windows")),
+        F.first(F.when(F.col("is_whole"), _digests(F.col("parts")))).alias("digests"),
+        F.sort_array(F.flatten(F.collect_list(unfinished))).alias("parts"),
+    )
+    digested = conversations.withColumn("digests", F.coalesce("digests", _digests(F.col("parts"))))
+    return digested.select("conv_id", "n_turns", "digests.*", "formatted_chars", "n_windows")
+
+
+def _digests(parts: Column) -> Column:
+    turns, loss = F.array_join(parts["turns"], ""), F.array_join(parts["loss"], "")
+    return record(
+        turns_sha256=F.sha2(turns, 256),
+        loss_chars=F.length(loss).cast("bigint"),
+        loss_sha256=F.sha2(loss, 256),
     )

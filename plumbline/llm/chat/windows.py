@@ -3,17 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.values import record
+from plumbline.llm.chat.segments import turn_segments
 from plumbline.llm.chat.template import ChatTemplate
-from plumbline.llm.common.documents import LAST
 from plumbline.llm.common.expressions import last_of, let, totals_before
 
-# Turn numbers that agree in all but so many low bits are put in order by one task.
-_RANGE_BITS = 12
-
 TokenCounter = Callable[[Column], Column]
 
 
@@ -52,46 +49,13 @@ def chat_windows(
 
     A window has its ``conv_id``, the position from 0 of its ``first_turn`` that is new,
     ``n_repeated`` and ``n_new`` turns, ``n_tokens``, the formatted ``text`` and its ``loss_spans``
-    in code points.
+    in code points. ``conversation_turns`` counts the turns of its whole conversation. The result is
+    partitioned by ``stretch``, a part of one conversation, so grouping by that needs no shuffle.
 
     A null role or text is empty. Null turn numbers come last, and ties go by role and then text.
     Every row is a turn, also a repeated one, and rows with a null ``conv_id`` are one conversation.
     Other columns are ignored, and no rows give no rows.
     """
-    segments = _segments(_numbered(turns), budget, template, count_tokens)
-    cuts = let(totals_before(F.transform("turns", _cost)), lambda sums: _cuts(sums, budget))
-    windows = F.transform(cuts, lambda cut: _window(cut, budget, template))
-    return segments.select("conversation.conv_id", F.inline(windows))
-
-
-def _numbered(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``position`` and the text of its conversation's opening ``system`` turn."""
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.col("turn").cast("bigint"), F.lit(LAST)).alias("turn"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("range", F.shiftright("turn", _RANGE_BITS))
-
-    system = F.when(F.col("role") == "system", F.col("text")).alias("system")
-    ranges = rows.groupBy("conversation", "range").agg(
-        F.count("*").alias("size"), F.min(F.struct("turn", "role", system)).alias("opening")
-    )
-    so_far = Window.partitionBy("conversation").orderBy("range")
-    starts = ranges.select(
-        *("conversation", "range"),
-        (F.sum("size").over(so_far) - F.col("size")).alias("before"),
-        F.first("opening.system").over(so_far).alias("system"),
-    )
-    in_order = Window.partitionBy("conversation", "range").orderBy("turn", "role", "text")
-    position = F.col("before") + F.row_number().over(in_order) - 1
-    return rows.join(starts, ["conversation", "range"]).withColumn("position", position)
-
-
-def _segments(
-    numbered: DataFrame, budget: Budget, template: ChatTemplate, count_tokens: TokenCounter
-) -> DataFrame:
-    """Up to ``max_turns`` formatted ``turns`` per row, after the ``carried`` ones before them."""
 
     def formatted(position: Column, role: Column, text: Column) -> Column:
         return let(
@@ -104,25 +68,10 @@ def _segments(
             ),
         )
 
-    position, size = F.col("position"), budget.max_turns
-    start = position - position % size
-    next_start = F.when(position % size >= size - budget.history_turns, start + size)
-    system = formatted(F.lit(0), F.lit("system"), F.col("system"))
-    return (
-        numbered.select(
-            "conversation",
-            formatted(position, F.col("role"), F.col("text")).alias("turn"),
-            F.when((position == start) & F.isnotnull("system"), system).alias("system"),
-            F.explode(F.array_compact(F.array(start, next_start))).alias("start"),
-        )
-        .groupBy("conversation", "start")
-        .agg(
-            F.sort_array(F.collect_list("turn")).alias("turns"),
-            F.first("system", ignorenulls=True).alias("system"),
-            F.count_if(F.col("turn.position") < F.col("start")).cast("int").alias("carried"),
-        )
-        .where(F.col("carried") < F.size("turns"))
-    )
+    segments = turn_segments(turns, budget.max_turns, budget.history_turns, formatted)
+    cuts = let(totals_before(F.transform("turns", _cost)), lambda sums: _cuts(sums, budget))
+    windows = F.transform(cuts, lambda cut: _window(cut, budget, template))
+    return segments.select("stretch.conv_id", F.inline(windows), "conversation_turns", "stretch")
 
 
 def _cost(turn: Column) -> Column:

@@ -82,6 +82,22 @@ def test_a_long_conversation_is_cut_without_losing_context(spark):
     assert_rows(read_back(windows), digests_of(rows))
 
 
+def test_gaps_in_turn_numbers_do_not_change_the_windows(spark):
+    roles = ["system", *["user", "assistant"] * 11]
+    gaps = (1, 700, 1500, 10**9)
+    rows = [
+        (gap, (i - 4) * gap, role, f"{i}{'x' * (i % 4)}")
+        for gap in gaps
+        for i, role in enumerate(roles)
+    ]
+    budget = Budget(tokens=9, history_turns=3, history_tokens=5, max_turns=7)
+    windows = chat_windows(local_frame(spark, rows, TURNS), budget, count_tokens=count_x)
+    found = windows.drop("stretch").orderBy("first_turn").collect()
+    dense, *sparse = ([window[1:] for window in found if window.conv_id == gap] for gap in gaps)
+    assert len(dense) > 4 and sparse == [dense] * 3
+    assert {window.conversation_turns for window in found} == {len(roles)}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "user", "z"), (1, -4, None, None), (1, 0, "user", "b"), (1, 0, "user", "a")]
     rows += [(2, 0, "assistant", "twice")] * 2 + [(3, 0, "system", ""), (None, 1, "assistant", "")]
