@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.values import record
-from plumbline.llm.common.arrays import flatten_records
 from plumbline.llm.search.max_score import Shard
 from plumbline.scratch import Staged, shuffle_partitions, stage
 
@@ -75,15 +74,21 @@ def top_k(
 
 
 def _vectors(table: DataFrame) -> Staged:
+    """Per ``id``, its ``terms`` and ``weights`` as lists, which shuffle smaller than structs."""
+
     def entry(item: Column) -> Column:
         term, weight = item["term"].cast("bigint"), item["weight"].cast("bigint")
-        return F.when(F.isnotnull(term) & (weight != 0), record(term=term, weight=weight))
+        return F.when(F.isnotnull(term) & (weight != 0), F.array(term, weight))
+
+    def every_other(first: int) -> Column:
+        return F.filter("entries", lambda _, i: i % 2 == first)
 
+    entries = F.flatten(F.array_compact(F.transform("terms", entry)))
     vectors = (
         table.where(F.isnotnull("id") & F.isnotnull("terms"))
         .groupBy(F.col("id").cast("bigint").alias("id"))
-        .agg(F.max("terms").alias("terms"))
-        .withColumn("terms", F.array_compact(F.transform("terms", entry)))
+        .agg(F.max(entries).alias("entries"))
+        .select("id", every_other(0).alias("terms"), every_other(1).alias("weights"))
     )
     return stage(vectors, postings=F.sum(F.size("terms") + 1))
 
@@ -92,11 +97,18 @@ def _parts(vectors: Staged, postings: int) -> int:
     return max(math.ceil((vectors.metrics["postings"] or 0) / postings), 1)
 
 
+def _postings(vectors: pa.Table) -> tuple[np.ndarray, ...]:
+    """The row, term and weight of every entry."""
+    terms, weights = vectors["terms"].combine_chunks(), vectors["weights"].combine_chunks()
+    columns = terms.value_parent_indices(), terms.flatten(), weights.flatten()
+    return tuple(column.to_numpy() for column in columns)
+
+
 def _search_tile(shard: pa.Table, block: pa.Table, k: int, exclude_own: bool) -> pa.Table:
     found = [np.zeros((3, 0), np.int64)]
     if len(shard) and len(block):
-        rows, terms, weights = flatten_records(shard["terms"].combine_chunks(), "term", "weight")
-        askers, asked, factors = flatten_records(block["terms"].combine_chunks(), "term", "weight")
+        rows, terms, weights = _postings(shard)
+        askers, asked, factors = _postings(block)
         heaviest = np.bincount(askers, np.abs(factors.astype(float))).max(initial=0)
         index, ids = Shard(len(shard), rows, terms, weights, heaviest), shard["id"].to_numpy()
         bounds = np.searchsorted(askers, np.arange(len(block) + 1))
