@@ -82,11 +82,12 @@ class _Remainder:
     """The values of a column that are still in. They always are a range of its ranks."""
 
     column_id: int
+    kind: DataType
     total: int
     first: int
     last: int
     passes: int = 0
-    bounds: tuple[float, float] | None = None
+    bounds: tuple[Fraction, Fraction] | None = None
 
     def around_quartiles(self) -> str:
         """A filter for the at most four values from which the quartiles are interpolated."""
@@ -104,22 +105,40 @@ class _Remainder:
         if all(math.isfinite(row.number) for row in neighbours):
             p25, p75 = map(quartile, self._positions())
             if margin := (p75 - p25) * Fraction(FENCE_WIDTH):
-                self.bounds = float(p25 - margin), float(p75 + margin)
+                self.bounds = p25 - margin, p75 + margin
 
     def innermost_outliers(self) -> str:
-        """A filter for each slice's last value below the bounds and first value above them."""
-        lower, upper = (f"{bound!r}D" for bound in self.bounds)
-        below = f"number < {lower} AND (next >= {lower} OR next IS NULL)"
-        above = f"number > {upper} AND (previous <= {upper} OR previous IS NULL)"
+        """A filter for each slice's last value below the bounds and first value above them.
+
+        The doubles narrow the search and let the scan skip files. The exact values decide.
+        """
+        low, high = (f"double('{_double(bound)}')" for bound in self.bounds)
+        lower = _literal(self.bounds[0], self.kind, math.ceil)
+        upper = _literal(self.bounds[1], self.kind, math.floor)
+        own = self._exact("number", "digits")
+        next_is_in = f"next >= {low} AND {self._exact('next', 'next_digits')} >= {lower}"
+        last_is_in = (
+            f"previous <= {high} AND {self._exact('previous', 'previous_digits')} <= {upper}"
+        )
+        below = f"number <= {low} AND {own} < {lower} AND ({next_is_in} OR next IS NULL)"
+        above = f"number >= {high} AND {own} > {upper} AND ({last_is_in} OR previous IS NULL)"
         return f"{self._ranks(self.first, self.last)} AND ({below} OR {above})"
 
     def drop(self, outliers: list[Row]) -> None:
+        middle = Fraction(self.first + self.last, 2)
         for row in outliers:
-            if row.number < self.bounds[0]:
+            if row.last_rank < middle:
                 self.first = max(self.first, row.last_rank + 1)
             else:
                 self.last = min(self.last, row.first_rank - 1)
 
+    def _exact(self, number: str, digits: str) -> str:
+        """A ranked number in the column's own type, as SQL."""
+        if not is_exact_number(self.kind):
+            return number
+        kind = self.kind.simpleString()
+        return f"coalesce(try_cast({digits} AS {kind}), try_cast({number} AS {kind}))"
+
     def _positions(self) -> list[Fraction]:
         return [self.first + Fraction(quarter, 4) * (self.last - self.first) for quarter in (1, 3)]
 
@@ -132,20 +151,24 @@ def stable_outlier_bounds(table: DataFrame) -> DataFrame:
 
     Bad values so stop widening the bounds that should catch them. The values are sorted and ranked
     once. A pass is then two lookups without a shuffle, whose filters skip most of the sorted files.
+    Integers and decimals are compared with the bounds exactly, which are then shown as doubles.
     """
     numeric = columns_of_type({"": table}, is_numeric)
     ranked = stage(ranked_values(counted_numbers(value_frequencies(numeric)))).rows
 
-    def find(filters: Iterable[str]) -> dict[str, list[Row]]:
+    def find(filters: Iterable[str]) -> dict[int, list[Row]]:
         found = defaultdict(list)
         for row in ranked.where(" OR ".join(["false", *filters])).collect():
             found[row.column_id].append(row)
         return found
 
-    shrinking = columns = {
-        key: _Remainder(key, row.value_count, first=0, last=row.value_count - 1)
-        for key, (row,) in find(["first_rank = 0"]).items()
-    }
+    columns = {}
+    smallest = ranked.where("first_rank = 0").withColumn("key", F.col("column_id"))
+    for row in name_columns(smallest, numeric).collect():
+        kind, total = table.schema[row.column_name].dataType, row.value_count
+        columns[row.key] = _Remainder(row.key, kind, total, first=0, last=total - 1)
+
+    shrinking = columns
     while shrinking:
         for key, rows in find(c.around_quartiles() for c in shrinking.values()).items():
             columns[key].set_bounds(rows)
@@ -157,7 +180,7 @@ def stable_outlier_bounds(table: DataFrame) -> DataFrame:
     results = []
     for key, column in columns.items():
         kept = column.last - column.first + 1
-        bounds = column.bounds or (None, None)
+        bounds = map(_double, column.bounds) if column.bounds else (None, None)
         results.append((key, column.passes, *bounds, kept, column.total - kept))
     bounds = name_columns(local_frame(table.sparkSession, results, _STABLE_BOUNDS), numeric)
     return bounds.drop("table_name", "data_type", "is_nullable")

@@ -126,6 +126,22 @@ def test_stable_bounds_match_tightening_by_hand(any_size):
     assert_rows(stable_outlier_bounds(rows), _tighten_by_hand(rows), tolerance=0)
 
 
+def test_stable_bounds_are_exact_for_numbers_that_doubles_round():
+    steps = [-(10**6), -56, -55, -50, *range(99), 148, 153, 154, 400]
+    rows = table(
+        "id long, amount decimal(30,2)",
+        [(2**60 + step, Decimal(step - 10**26).scaleb(-2)) for step in steps],
+    )
+    expected = _tighten_by_hand(rows)
+    assert all(removed > 2 for *_, removed in expected)
+    assert_rows(stable_outlier_bounds(rows), expected, tolerance=0)
+
+
+def test_stable_bounds_drop_infinite_values():
+    rows = one_column("x double", [float("-inf"), *map(float, range(20)), float("inf")])
+    assert_rows(stable_outlier_bounds(rows), [("x", 2, -9.5, 28.5, 20, 2)])
+
+
 def test_stable_bounds_of_the_orders(spark, shop_folder):
     expected = _tighten_by_hand(read(spark, shop_folder, ORDERS).select(ORDER_MEASURES))
     assert_rows(shop_checks.stable_outlier_bounds(spark, shop_folder), expected, tolerance=0)
