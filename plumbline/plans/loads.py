@@ -82,12 +82,14 @@ def gate_daily_loads(
     store: Store,
     never_empty: Iterable[str] = (),
     limits: Thresholds = DEFAULT_THRESHOLDS,
+    reloaded: Iterable[date] = (),
 ) -> GatedLoads:
     """Write the load days that pass to ``published_loads`` and the others to ``held_loads``.
 
     Only ``loaded_at`` is read of the whole table. A day is profiled if it is new or its number of
-    rows has changed, and written then or if its verdict has. Stored days that the table no longer
-    has stay as they are. The verdicts are stored last, so a stopped run is repeated by the next.
+    rows has changed, and written then or if its verdict has. A correction that keeps that number
+    cannot be seen so: name its day as ``reloaded``. Stored days that the table no longer has stay
+    as they are. The verdicts are stored last, so a stopped run is repeated by the next.
     """
     load_day = column(loaded_at).cast("date")
     sizes = dict(table.groupBy(load_day).count().collect())
@@ -99,6 +101,7 @@ def gate_daily_loads(
         return table.where(_on_other_days(table, loaded_at, sizes.keys() - days - {None}) | undated)
 
     changed = {day for day in sizes if day not in before or before[day].row_count != sizes[day]}
+    changed |= sizes.keys() & set(reloaded)
     profile = count_profile(rows_of(changed), by={"load_day": load_day})
     profile = profile.drop("min_value", "max_value")
     counts = KeyedTable(store.spark, store.path("load_counts"), profile.schema, _DAY_AND_COLUMN)

@@ -240,3 +240,14 @@ def test_the_gate_writes_one_file_for_each_new_changed_or_rejudged_day(store):
     assert gate({1: 10, 2: 5, 3: 10}) == (["1", "2", "3"], [1], [2, 3])
     assert gate({1: 10, 2: 5, 3: 10, 4: 10}) == (["4"], [1, 4], [2, 3])
     assert gate({1: 10, 2: 10, 3: 10, 4: 10}) == (["2", "3"], [1, 2, 3, 4], [])
+
+
+def test_a_corrected_day_of_the_same_size_is_judged_again_when_named(store):
+    def gate(note: str, **options):
+        loads = _loads((day(1), "a"), (day(2), note))
+        return gate_daily_loads(loads, "loaded_at", store, never_empty=["note"], **options)
+
+    assert_rows(gate("").held, [(day(2), "")])
+    corrected = gate("b", reloaded=[date(2025, 3, 2)])
+    assert_rows(corrected.published, [(day(1), "a"), (day(2), "b")])
+    assert corrected.held.isEmpty()
