@@ -98,6 +98,13 @@ def test_gaps_in_turn_numbers_do_not_change_the_windows(spark):
     assert {window.conversation_turns for window in found} == {len(roles)}
 
 
+def test_windows_are_grouped_by_stretch_without_another_shuffle(spark, as_if_large):
+    windows = chat_windows(local_frame(spark, [(1, 0, "user", "a"), (2, 0, "user", "b")], TURNS))
+    plan = physical_plan(windows.groupBy("stretch").agg(F.max("text")))
+    above_segments = plan[: plan.index("partial_collect_list(turn")]
+    assert "Exchange" not in above_segments
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "user", "z"), (1, -4, None, None), (1, 0, "user", "b"), (1, 0, "user", "a")]
     rows += [(2, 0, "assistant", "twice")] * 2 + [(3, 0, "system", ""), (None, 1, "assistant", "")]
