@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm.common.documents import key_columns
@@ -49,6 +49,17 @@ def document_node() -> Column:
     return F.struct(*key_columns()).alias("node")
 
 
+def with_row(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to each ``node`` one ``row`` of its document.
+
+    Spark thins repeated rows to one per task before the shuffle, which the join then shares. So no
+    task gets all the repeats of a row, even if they fill most of the table.
+    """
+    repeat = F.row_number().over(Window.partitionBy("node").orderBy("node"))
+    rows = docs.select(document_node(), F.struct("*").alias("row")).withColumn("repeat", repeat)
+    return rows.where(F.col("repeat") == 1).drop("repeat").join(nodes, "node")
+
+
 def blocks_for(weight: Column) -> Column:
     return F.ceil(weight / BLOCK_SHINGLES)
 
@@ -67,8 +78,8 @@ def find_candidates(docs: DataFrame, similarity: Similarity, block_rows: int) ->
     )
     wanted = members.rows.groupBy("set_id").agg(F.max("crowded").alias("crowded"))
     wanted = wanted.join(sets.rows.select("set_id", "node"), "set_id")
-    texts = docs.select(document_node(), "text").join(wanted, "node").dropDuplicates(["node"])
-    texts = stage(texts).rows
+    texts = with_row(wanted, docs.select("doc_id", "text"))
+    texts = stage(texts.select("set_id", "node", "crowded", "row.text")).rows
 
     circles = members.rows.where(~F.col("crowded"))
     if members.metrics["crowded"]:

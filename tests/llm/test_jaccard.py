@@ -1,4 +1,5 @@
 import random
+import re
 from fractions import Fraction
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 from plumbline.frames import local_frame
 from plumbline.llm.common.texts import Texts
 from plumbline.llm.jaccard import join
+from plumbline.llm.jaccard.candidates import document_node, with_row
 from plumbline.llm.jaccard.components import connected_components
 from plumbline.llm.jaccard.join import (
     count_links,
@@ -17,7 +19,7 @@ from plumbline.llm.jaccard.join import (
 from plumbline.llm.jaccard.segments import Similarity, allocate, sign
 from tests.comparing import assert_rows
 from tests.llm.brute_force import classes_by_brute_force, links_by_brute_force, smallest_reachable
-from tests.llm.corpus import documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import documents, edited, physical_plan, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +107,16 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id", "node"), [(i, "own") for i in (1, 2, 3, 4, 5, None, 7)])
 
 
+def test_repeats_of_a_row_are_thinned_before_its_only_shuffle(spark, as_if_large):
+    docs = spark.range(9000, numPartitions=3).selectExpr("least(id, 2) AS doc_id", "'a b' AS text")
+    nodes = documents(spark, {0: "a b", 2: "a b"}).select(document_node())
+    found = with_row(nodes, docs).select("row.*")
+    steps = re.findall(r"Exchange|WindowGroupLimit.*Partial|Range", physical_plan(found))
+    shuffle, thinning = steps[: steps.index("Range")]
+    assert shuffle == "Exchange" and thinning.endswith("Partial")
+    assert_rows(found, [(0, "a b"), (2, "a b")])
+
+
 def test_links_to_copies_count_without_being_listed(spark):
     assert_rows(
         count_links(documents(spark, ODD_ROWS), words=1),
