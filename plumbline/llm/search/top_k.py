@@ -31,15 +31,18 @@ def top_k(
     k: int,
     exclude_own: bool = False,
     shard_postings: int = 2**19,
-    block_postings: int = 2**16,
+    block_postings: int = 2**21,
 ) -> DataFrame:
     """Each query's ``k`` best rows, exactly: ``query_id``, ``rank`` from 1, ``id`` and ``score``.
 
     Both tables have an integer ``id`` and ``terms``, a list of integer ``term`` and ``weight``,
     such as hashed words with their impacts or a quantised vector. The score is the inner product,
     so a row that shares no term with a query scores 0 and still ranks. Ties go to the smaller id.
-    With ``exclude_own`` a query does not find the row of its own id. The two sizes bound what a
-    task holds of the collection and of the queries, and do not change the result.
+    With ``exclude_own`` a query does not find the row of its own id.
+
+    The two sizes bound what a task holds of the collection, and of the queries with their ``k``
+    answers each. They do not change the result. Every block of queries costs a shuffled copy of the
+    collection, so blocks should be as large as a task's memory allows.
 
     Rows with a null id or null terms take no part, and nor do null entries. The weights of a term
     that is listed twice add up. Of rows that share an id, that with the greatest terms counts.
@@ -49,7 +52,7 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     rows, asked = _vectors(collection), _vectors(queries)
-    shards, blocks = _parts(rows, shard_postings), _parts(asked, block_postings)
+    shards, blocks = _parts(rows, shard_postings, extra=1), _parts(asked, block_postings, extra=k)
     tasks = min(2 * shards * blocks, shuffle_partitions(collection.sparkSession))
 
     def tiled(vectors: Staged, own: str, own_parts: int, other: str, other_parts: int):
@@ -90,11 +93,13 @@ def _vectors(table: DataFrame) -> Staged:
         .agg(F.max(entries).alias("entries"))
         .select("id", every_other(0).alias("terms"), every_other(1).alias("weights"))
     )
-    return stage(vectors, postings=F.sum(F.size("terms") + 1))
+    return stage(vectors, postings=F.sum(F.size("terms")))
 
 
-def _parts(vectors: Staged, postings: int) -> int:
-    return max(math.ceil((vectors.metrics["postings"] or 0) / postings), 1)
+def _parts(vectors: Staged, postings: int, extra: int) -> int:
+    """How many parts of so many postings it takes, if each vector needs room for ``extra`` more."""
+    total = (vectors.metrics["postings"] or 0) + extra * vectors.count
+    return max(math.ceil(total / postings), 1)
 
 
 def _postings(vectors: pa.Table) -> tuple[np.ndarray, ...]:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.frames import local_frame
+from plumbline.llm.search import top_k as tiling
 from plumbline.llm.search.max_score import Shard
 from plumbline.llm.search.top_k import quantized_terms, top_k
 from tests.comparing import assert_rows
@@ -41,6 +42,17 @@ def test_a_frequent_weak_term_is_probed_and_not_traversed(monkeypatch):
     assert (best.tolist(), scores.tolist(), traversed) == ([0, 100, 200], [51] * 3, [1])
 
 
+@pytest.mark.parametrize(("k", "blocks"), [(2, 1), (29, 3)])
+def test_answers_count_towards_the_size_of_a_block(spark, monkeypatch, k, blocks):
+    grid, parts = [], tiling._parts
+    monkeypatch.setattr(tiling, "_parts", lambda *a, **b: grid.append(parts(*a, **b)) or grid[-1])
+    vectors = {i: {0: i + 1} for i in range(10)}
+    table = local_frame(spark, [(i, list(v.items())) for i, v in vectors.items()], VECTORS)
+    found = top_k(table, table, k, exclude_own=True, block_postings=100)
+    assert_rows(found, best_by_brute_force(vectors, list(vectors), k))
+    assert grid == [1, blocks]
+
+
 def test_vectors_with_a_gap_or_an_infinity_take_no_part(spark):
     vectors = [[0.5, -0.01, 0.01], None, [1.0, None], [math.nan], [-math.inf], []]
     table = local_frame(spark, enumerate(vectors), "id bigint, vector array<float>")
