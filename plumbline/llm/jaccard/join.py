@@ -12,16 +12,16 @@ Columns other than ``doc_id`` and ``text`` are not looked at, and no rows give n
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.llm.common.documents import LAST
+from plumbline.llm.common.documents import LAST, unused_name
 from plumbline.llm.jaccard.candidates import (
     Candidates,
     blocks_for,
+    document_node,
     find_candidates,
     text_digest,
-    with_row,
 )
 from plumbline.llm.jaccard.components import connected_components, with_root
 from plumbline.llm.jaccard.segments import Similarity
@@ -48,8 +48,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class, that with the smallest id, and all rows without words."""
     classes = _classes(docs, _similarity(words, threshold), block_rows)
-    firsts = classes.rows.where("is_first AND size > 0").select("node")
-    kept = with_row(firsts, docs).select("row.*")
+    node, copy = unused_name(docs, "node"), unused_name(docs, "copy")
+    firsts = classes.rows.where("is_first AND size > 0").select(F.col("node").alias(node))
+    kept = (
+        docs.withColumn(node, document_node())
+        .join(firsts, node, "left_semi")
+        .withColumn(copy, F.row_number().over(Window.partitionBy(node).orderBy(node)))
+        .where(F.col(copy) == 1)
+        .drop(node, copy)
+    )
     if not classes.metrics["wordless"]:
         return kept
     return kept.union(docs.where(F.isnull("text") | ~F.col("text").rlike(r"[^\x20\x09-\x0D]")))
