@@ -27,12 +27,9 @@ def license_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_sentences(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of three sentences, or of 50 words, that came before.
-
-    Repeats of fewer than 20 words are stock phrases and not passages, so they stay.
-    """
+    """Each document without the runs of three sentences, or of 50 words, that came before."""
     docs = _documents(spark, folder)
-    cut = remove_repeated_sentences(docs, span_sentences=3, min_words=20, long_words=50)
+    cut = remove_repeated_sentences(docs, span_sentences=3, min_words=0, long_words=50)
     return cut.select("doc_id", "text", "n_sentences", "n_removed", "removed_spans")
 
 

@@ -16,7 +16,7 @@ from tests.llm.brute_force import (
     removed_by_brute_force,
     targets_by_resharing,
 )
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, documents
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,16 @@ def test_deduplicated_sentences(spark, folder, texts):
     assert sum(rows[doc_id].text == text for doc_id, text in texts.items()) > 0.6 * len(texts)
 
 
+def test_a_short_passage_stays_only_where_it_first_occurs(spark, tmp_path):
+    # Made up for the test: boilerplate of three sentences and ten words.
+    passage = "Thanks for reading. Please share this page. Come back soon."
+    texts = {i: f"Page {i} begins. {passage} Page {i} ends." for i in range(300)} | {300: passage}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    cut = queries.deduplicated_sentences(spark, str(tmp_path)).select("doc_id", "text", "n_removed")
+    later = [(i, f"Page {i} begins. Page {i} ends.", 3) for i in range(1, 300)]
+    assert_rows(cut, [(0, texts[0], 0), *later, (300, "", 3)])
+
+
 def test_formatted_conversations(spark, folder):
     digests = queries.formatted_conversations(read_parquet_table(spark, folder, "conversations"))
     turns = table(folder, "conversations", "conv_id", "turn", "role", "text")
