@@ -16,7 +16,7 @@ GRAM, WINDOW = 3, 4
 
 # How many words an alignment may drift from the diagonals on which fingerprints were found.
 _MAX_DRIFT = 24
-# A candidate must hold one in so many of its template's fingerprints.
+# A candidate must hold one in so many of the fingerprints of its template, or of a quote from it.
 _ONE_IN = 10
 # Leading bits of the fingerprints, in a table that turns away most of a text's grams at once.
 _SIEVE_BITS = 18
@@ -47,6 +47,10 @@ class Wording:
     def drift(self) -> int:
         return min(_MAX_DRIFT, len(self.words) // 2)
 
+    def fingerprints_in(self, words: int) -> float:
+        """How many fingerprints a quote of so many words holds on average."""
+        return self.fingerprints * min(1, words / len(self.words))
+
 
 class TemplateIndex:
     def __init__(self, templates: Sequence[Template]):
@@ -75,18 +79,22 @@ class TemplateIndex:
         )
 
     def candidates(
-        self, words: Pieces, hashes: np.ndarray
+        self, words: Pieces, hashes: np.ndarray, quote_words: int
     ) -> Iterator[tuple[int, Wording, int, int]]:
-        """A text, a wording, and the least and greatest word at which that wording may begin."""
+        """A text, a wording, and the least and greatest word at which that wording may begin.
+
+        A quote of ``quote_words`` words is enough, however long the wording is.
+        """
         for (owner, number), hits in sorted(self._hits(words, hashes).items()):
             wording = self.wordings[number]
+            expected = wording.fingerprints_in(quote_words)
             bands = []
             for hit in sorted(hits):
                 if not bands or hit[0] - bands[-1][0][0] > wording.drift:
                     bands.append([])
                 bands[-1].append(hit)
             for band in bands:
-                if _ONE_IN * len({position for _, position in band}) >= wording.fingerprints:
+                if _ONE_IN * len({position for _, position in band}) >= expected:
                     yield owner, wording, band[0][0] - wording.drift, band[-1][0] + wording.drift
 
     def _hits(self, words: Pieces, hashes: np.ndarray) -> dict[tuple[int, int], list]:

@@ -13,7 +13,7 @@ from plumbline.llm.common.arrays import lists_by_owner, merge_ranges, records
 from plumbline.llm.common.documents import with_fields
 from plumbline.llm.common.texts import Pieces, Texts, per_text
 from plumbline.llm.licenses.alignment import align
-from plumbline.llm.licenses.index import TemplateIndex, hashed_words
+from plumbline.llm.licenses.index import TemplateIndex, Wording, hashed_words
 from plumbline.llm.licenses.templates import TEMPLATES, Template
 
 # Every task gets the index. This is several times the texts of all licenses that SPDX lists.
@@ -22,17 +22,34 @@ MAX_TEMPLATE_CHARS = 2**25
 _RESULT = """matches array<struct<license: string, coverage: double, start: bigint, end: bigint,
     spans: array<struct<start: bigint, end: bigint>>>>"""
 
+_FREE = -1
+
 
 class _Match(NamedTuple):
     owner: int
     words: list[int]
-    license: str
-    coverage: float
+    wording: Wording
+    band: tuple[int, int]
     score: int
 
+    @property
+    def license(self) -> str:
+        return self.wording.license
+
+    @property
+    def coverage(self) -> float:
+        return len(self.words) / len(self.wording.words)
+
+    @property
+    def extent(self) -> slice:
+        return slice(self.words[0], self.words[-1] + 1)
+
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.75
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    min_coverage: float = 0.75,
+    quote_words: int = 30,
 ) -> DataFrame:
     """Add each document's license ``matches``, in order, and the sorted names of its ``licenses``.
 
@@ -41,44 +58,86 @@ def scan_licenses(
     with the template word for word. Of overlapping matches the best aligned one stays; a tie goes
     to the greater coverage, then to the earlier template.
 
+    A match holds its template's key words, and either ``min_coverage`` of its words or at least
+    ``quote_words`` of them. So a one-line notice must be nearly whole, while a part of a long text
+    is reported with the coverage that it has. Such a quote ends where a match of ``min_coverage``
+    or a better quote begins, but takes in a notice of its own license that it spells out.
+
     A null or empty text has no matches, and a text of any length is read whole. Rows are judged
     one by one, so ids may be null and rows repeated. Other columns pass through unless a result
     replaces them. No rows give no rows.
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
-    scan = partial(_scan, index=TemplateIndex(templates), min_coverage=min_coverage)
+    index = TemplateIndex(templates)
+    scan = partial(_scan, index=index, min_coverage=min_coverage, quote_words=quote_words)
     scanned = with_fields(docs, per_text(scan, _RESULT)("text"))
     return scanned.withColumn("licenses", F.array_sort(F.array_distinct("matches.license")))
 
 
-def _scan(texts: Texts, index: TemplateIndex, min_coverage: float) -> pa.StructArray:
+def _scan(
+    texts: Texts, index: TemplateIndex, min_coverage: float, quote_words: int
+) -> pa.StructArray:
+    def is_whole(match: _Match) -> bool:
+        return match.coverage >= min_coverage
+
+    def counts(match: _Match) -> bool:
+        enough = is_whole(match) or len(match.words) >= quote_words
+        return enough and match.wording.key_words.issubset(hashes[match.words].tolist())
+
     words, hashes = hashed_words(texts)
-    claimed = np.zeros(len(hashes), bool)
+    # For each word, the number of the match that it lies in.
+    claims = np.full(len(hashes), _FREE, np.int32)
     matches = []
-    aligned = _aligned(index, words, hashes, min_coverage)
-    for match in sorted(aligned, key=lambda match: (-match.score, -match.coverage)):
-        extent = claimed[match.words[0] : match.words[-1] + 1]
-        if not extent.any():
-            extent[:] = True
-            matches.append(match)
-    return records(matches=_as_lists(sorted(matches), texts, words))
+    aligned = filter(counts, _aligned(index, words, hashes, quote_words))
+    for match in sorted(aligned, key=lambda m: (not is_whole(m), -m.score, -m.coverage)):
+        if (claims[match.extent] == _FREE).all():
+            parts = [match]
+        else:
+            parts = [] if is_whole(match) else _free_parts(match, hashes, claims, matches)
+        for part in filter(counts, parts):
+            claims[part.extent] = len(matches)
+            matches.append(part)
+    kept = [match for n, match in enumerate(matches) if (claims[match.extent] == n).all()]
+    return records(matches=_as_lists(sorted(kept), texts, words))
 
 
 def _aligned(
-    index: TemplateIndex, words: Pieces, hashes: np.ndarray, min_coverage: float
+    index: TemplateIndex, words: Pieces, hashes: np.ndarray, quote_words: int
 ) -> Iterator[_Match]:
-    for owner, wording, low, high in index.candidates(words, hashes):
+    for owner, wording, low, high in index.candidates(words, hashes, quote_words):
         first = max(low, int(words.bounds[owner]))
-        region = hashes[first : min(high + len(wording.words), words.bounds[owner + 1])].tolist()
-        if not wording.key_words.issubset(region):
-            continue
-        score, pairs = align(wording.words, region, low - first, high - first)
-        coverage = len(pairs) / len(wording.words)
-        has_key_words = wording.key_words.issubset(wording.words[row] for row, _ in pairs)
-        if pairs and coverage >= min_coverage and has_key_words:
-            matched = [first + column for _, column in pairs]
-            yield _Match(owner, matched, wording.license, coverage, score)
+        after = min(high + len(wording.words), words.bounds[owner + 1])
+        yield from _best_in(hashes[first:after].tolist(), first, owner, wording, (low, high))
+
+
+def _best_in(
+    region: list[int], first: int, owner: int, wording: Wording, band: tuple[int, int]
+) -> Iterator[_Match]:
+    """The best alignment, if there is one, with the region that begins at word ``first``."""
+    if wording.key_words.issubset(region):
+        score, pairs = align(wording.words, region, band[0] - first, band[1] - first)
+        if pairs:
+            yield _Match(owner, [first + column for _, column in pairs], wording, band, score)
+
+
+def _free_parts(
+    quote: _Match, hashes: np.ndarray, claims: np.ndarray, matches: list[_Match]
+) -> Iterator[_Match]:
+    """A quote aligned anew between other matches, into which it may have run on by chance.
+
+    A notice of the same license that is made of the quote's own words belongs to the quote.
+    """
+
+    def belongs(match: _Match) -> bool:
+        return match.license == quote.license and set(match.words).issubset(quote.words)
+
+    claimed = claims[quote.extent]
+    free = np.isin(claimed, [n for n in np.unique(claimed) if n == _FREE or belongs(matches[n])])
+    edges = quote.words[0] + np.flatnonzero(np.diff(free, prepend=False, append=False))
+    for first, after in edges.reshape(-1, 2).tolist():
+        region = hashes[first:after].tolist()
+        yield from _best_in(region, first, quote.owner, quote.wording, quote.band)
 
 
 def _as_lists(matches: list[_Match], texts: Texts, words: Pieces) -> pa.ListArray:

@@ -10,6 +10,8 @@ from plumbline.llm.licenses.templates import TEMPLATES, Template
 from tests.llm.corpus import by_id, documents, edited, physical_plan, prose, with_clashing_columns
 
 MIT = TEMPLATES[0].text
+BSD = TEMPLATES[3].text
+APACHE = TEMPLATES[4].text
 
 
 def smith_waterman(template: list[int], text: list[int]) -> int:
@@ -56,10 +58,39 @@ def test_coverage_and_spans_of_altered_texts(spark):
     assert rows[2].licenses == ["MIT"] and 0.88 < rows[2].matches[0].coverage < 0.95
     first, second = (texts[3][span.start : span.end] for span in rows[3].matches[0].spans)
     assert first.endswith("to do so") and second.startswith("subject to")
-    assert rows[4].matches == rows[5].matches == []
+    assert rows[5].matches == []
     assert [m.license for m in rows[6].matches] == ["All-Rights-Reserved"] * 3 + ["Apache-2.0"]
     half = by_id(scan_licenses(documents(spark, texts), min_coverage=0.4))[4].matches[0]
     assert half.coverage == pytest.approx(0.5, abs=0.06)
+    assert rows[4].matches == [half] and rows[4].licenses == ["MIT"]
+
+
+def test_a_part_of_a_long_text_is_reported_with_its_coverage(spark):
+    grant = MIT[: MIT.index(". THE")]
+    header = APACHE[: APACHE.index(" Unless")]
+    texts = {1: f"{prose(1, 30)} {grant}. {prose(2, 30)}", 2: header, 3: "under the MIT"}
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    found = {
+        i: [(m.license, m.coverage, texts[i][m.start : m.end]) for m in row.matches]
+        for i, row in rows.items()
+    }
+    assert found == {1: [("MIT", 87 / 163, grant)], 2: [("Apache-2.0", 39 / 86, header)], 3: []}
+
+
+def test_a_quote_is_found_however_long_its_template_is(spark):
+    # Made up for the test: a license of 3,000 invented words.
+    own = Template("Own", prose(1, 3000))
+    texts = {size: " ".join(own.text.split()[1000 : 1000 + size]) for size in (29, 30)}
+    rows = by_id(scan_licenses(documents(spark, texts), [own]))
+    assert [m.coverage for m in rows[30].matches] == [0.01] and rows[29].matches == []
+
+
+def test_a_quote_and_the_license_after_it_are_both_reported(spark):
+    clauses = BSD[: BSD.index(". THIS")]
+    texts = {i: f"{clauses}.\n{template.text}" for i, template in enumerate(TEMPLATES)}
+    for i, row in by_id(scan_licenses(documents(spark, texts))).items():
+        found = [(m.license, m.coverage) for m in row.matches]
+        assert found == [("BSD-3-Clause", 98 / 214), (TEMPLATES[i].license, 1.0)]
 
 
 def test_odd_rows(spark):
