@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations, count
 
 import pytest
+from pyspark.sql import functions as F
 
 from plumbline.operators import composite_keys, graphs
 from plumbline.operators.composite_keys import discover_composite_keys
@@ -85,6 +86,35 @@ def test_neither_a_superset_of_a_key_nor_a_set_of_too_few_values_is_tried(spark,
     assert tried == {(0, 1)}
 
 
+def test_columns_that_vary_together_cause_no_join_of_whole_rows(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(composite_keys, "SAMPLE_ROWS", 1)
+    rows = spark.range(4_000).selectExpr("id div 2 AS a", "id div 4 AS b", "id % 1000 AS c")
+    monkeypatch.setattr(type(rows), "join", _refusing_to_join({"c0", "c1"}, type(rows).join))
+    assert_rows(discover_composite_keys(rows), [("a,c", 2), ("b,c", 2)])
+
+
+def _refusing_to_join(columns: set[str], join):
+    def guarded(left, right, *arguments, **options):
+        assert not columns <= {*left.columns, *right.columns}
+        return join(left, right, *arguments, **options)
+
+    return guarded
+
+
+def test_colliding_hashes_neither_hide_a_key_nor_make_one(spark, monkeypatch):
+    monkeypatch.setattr(composite_keys, "SAMPLE_ROWS", 1)
+    monkeypatch.setattr(composite_keys, "_cell_hash", lambda position: F.col(f"c{position}") % 5)
+    records = [(n // 10, n % 10, n % 10) for n in range(100)] + [(7, 3, 10)]
+    assert_rows(discover_composite_keys(table("a int, b int, c int", records)), [("a,c", 2)])
+
+
+def test_one_repeat_in_a_nearly_unique_column_decides_its_keys(any_size, monkeypatch):
+    monkeypatch.setattr(composite_keys, "SAMPLE_ROWS", 1)
+    records = [(n, n // 10, n % 10) for n in range(100)] + [(0, 0, 10)]
+    keys = discover_composite_keys(table("a int, b int, c int", records))
+    assert_rows(keys, [("a,c", 2), ("b,c", 2)])
+
+
 @pytest.mark.parametrize("copies", [0, 2])
 def test_every_column_is_a_key_of_fewer_than_two_different_rows(copies):
     rows = table("b int, `a.a` string", [(None, "x")] * copies)
