@@ -56,6 +56,40 @@ def test_short_stretches_can_stay_and_long_sentences_can_go(spark):
     assert by_id(cut)[2].text == "A. B. C.\nOther."
 
 
+def test_a_long_passage_is_cut_where_it_begins_or_ends_inside_a_sentence(spark):
+    one, two, three = (" ".join(f"{letter}{n}" for n in range(18)) for letter in "abc")
+    texts = {
+        1: f"First comes {one}. {two}. {three}. End of one.",
+        2: f"Then {one}. {two}. {three}. End of two.",
+        3: f"{three}. {one}. {two} and so on.",
+        4: f"{three}. {one}. {two} and much more.",
+        5: f"Too little is shared. {two}. {three}.",
+    }
+    cut = remove_repeated_sentences(documents(spark, texts), long_words=50)
+    kept = texts | {2: f"Then {one}. End of two.", 4: f"{two} and much more."}
+    assert_rows(cut.select("doc_id", "text"), list(kept.items()))
+
+
+def test_long_passages_agree_with_brute_force(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rng, pool = random.Random(5), ["ça", "va", "ça", "va", "ça.", "va!"]
+    texts = {i: " ".join(rng.choices(pool, k=rng.randint(0, 25))) for i in range(200)}
+    rows, seen = by_id(remove_repeated_sentences(documents(spark, texts), long_words=6)), set()
+    for doc_id, text in texts.items():
+        own, removed = sentences(text), set()
+        words = [[], *(sentence.split() for sentence in own), []]
+        for length in (1, 2, 3):
+            for start in range(len(own) - length + 1):
+                run = tuple(own[start : start + length])
+                lacking = 0 if length == 3 else max(6 - len(" ".join(run).split()), 0)
+                fillers = words[start][::-1][:lacking], words[start + length + 1][:lacking]
+                spans = {(run, i, *each) for i, each in enumerate(fillers) if len(each) == lacking}
+                if spans & seen:
+                    removed.update(range(start, start + length))
+                seen |= spans
+        assert sentences(rows[doc_id].text) == [s for i, s in enumerate(own) if i not in removed]
+
+
 def test_odd_rows(spark, any_size):
     long = prose(1, 200_000)
     rows = [(1, None), (2, ""), (3, PASSAGE), (3, PASSAGE), (None, PASSAGE)]
