cell_changes: shuffle values in their own types

Symptom: Comparing 70 MB of snapshots wrote and read 292 MB of shuffle.
Evidence: The shuffles by id carry it all (239 MB for orders, 53 for customers); every number, date and flag went through as text, and so did a second copy of the id.
Fix: Keep a column's type wherever equal values mean equal text, and leave the id out of the row. Other columns still compare as text, and each task still reduces a hot id to one row.
Effect: at 1 GB of input CPU 420 -> 389 s, shuffle 3.05 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 1426 -> 1101 s, shuffle 18.28 -> 13.13 GB, spill 2.77 -> 0.00 GB, read 4.18 -> 4.18 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 404 -> 399 s, shuffle 3.09 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -126,6 +126,17 @@ def text_form(value: Column, kind: T.DataType) -> Column:
     return value.cast("string")
 
 
+def equal_like_text(kind: T.DataType, other: T.DataType) -> bool:
+    """Whether values of these two types are equal exactly when their text forms are.
+
+    Timestamps with a zone are not: when the clocks go back, two instants print alike.
+    """
+    if is_integer(kind) and is_integer(other):
+        return True
+    plain = (T.NumericType, T.BooleanType, T.BinaryType, T.DateType, T.TimestampNTZType)
+    return kind == other and isinstance(kind, plain)
+
+
 def join_form(value: Column, kind: T.DataType, other: T.DataType) -> Column:
     """The value in a form that can be matched with a key of type ``other``.
 

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.values import column, is_exact_number, text_array, text_form
+from plumbline.functions.values import (
+    column,
+    equal_like_text,
+    is_exact_number,
+    text_array,
+    text_form,
+)
 from plumbline.operators.checks import key_pair
 from plumbline.operators.frequencies import name_columns, value_frequencies
 from plumbline.operators.snapshots import shared_columns
@@ -18,28 +24,45 @@ def cell_changes(baseline: DataFrame, current: DataFrame, key: str) -> DataFrame
 
     Equal rows count once, and values compare by their text form. A key with different rows on one
     side is only counted as ambiguous. Each task reduces a key to its least and greatest row before
-    the one shuffle, so a hot key costs no more than any other.
+    the one shuffle, so a hot key costs no more than any other. Text is larger to shuffle, so a
+    column keeps its type wherever that gives the same answer.
     """
-    names = [name for name in shared_columns(baseline, current) if name != key]
+    shared = shared_columns(baseline, current)
+    names = [name for name in shared if name != key]
+    typed = {
+        name
+        for name in shared
+        if equal_like_text(baseline.schema[name].dataType, current.schema[name].dataType)
+    }
 
     def cells(table: DataFrame, key_value: Column, side: str) -> DataFrame:
-        ordered = [*names, *(name for name in table.columns if name not in names)]
-        texts = F.array(*(text_form(column(name), table.schema[name].dataType) for name in ordered))
-        return table.where(key_value.isNotNull()).select(key_value.alias("key"), texts.alias(side))
+        # The other columns only tell a key's rows apart. A typed key is the same in all of them.
+        others = [name for name in table.columns if name not in names and name not in typed]
+        values = [
+            column(name) if name in typed else text_form(column(name), table.schema[name].dataType)
+            for name in [*names, *others]
+        ]
+        row = F.struct(*(value.alias(f"cell_{i}") for i, value in enumerate(values)))
+        return table.where(key_value.isNotNull()).select(key_value.alias("key"), row.alias(side))
+
+    def outcome(position: int) -> Column:
+        before, now = (F.min(side)[f"cell_{position}"] for side in ("before", "now"))
+        found = F.when(before.eqNullSafe(now), 0).when(now.isNull(), 1).when(before.isNull(), 2)
+        return found.otherwise(3)
 
     earlier_key, later_key = key_pair(baseline, key, current, key)
-    before, now = F.get("before", "position"), F.get("now", "position")
-    outcome = F.when(before.eqNullSafe(now), 0).when(now.isNull(), 1).when(before.isNull(), 2)
+    outcomes = F.array(*map(outcome, range(len(names))))
+    in_both = F.min("before").isNotNull() & F.min("now").isNotNull()
     is_single = (F.min("before") == F.max("before")) & (F.min("now") == F.max("now"))
     compared = F.col("compared")
     counts = (
         cells(baseline, earlier_key, "before")
         .unionByName(cells(current, later_key, "now"), allowMissingColumns=True)
         .groupBy("key")
-        .agg(*(F.min(side).alias(side) for side in ("before", "now")), is_single.alias("compared"))
-        .where(F.isnotnull("before") & F.isnotnull("now"))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1))))
-        .select("position", compared, F.when(compared, outcome.otherwise(3)).alias("outcome"))
+        .agg(in_both.alias("in_both"), is_single.alias("compared"), outcomes.alias("outcomes"))
+        .where("in_both")
+        .select(compared, F.posexplode("outcomes").alias("position", "outcome"))
+        .withColumn("outcome", F.when(compared, F.col("outcome")))
         .groupBy("position")
         .agg(
             F.count_if(compared).alias("compared_ids"),

@@ -1,7 +1,9 @@
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from plumbline.operators.reconciliation import cell_changes, distribution_drift
-from tests.building import table
+from tests.building import NAN, day, one_column, table
 from tests.comparing import assert_rows
 
 
@@ -22,6 +24,51 @@ def test_cells_are_compared_only_where_an_id_has_one_row_on_each_side():
     assert_rows(cell_changes(before.limit(0), now, "id"), [(n, *[0] * 6) for n in ("note", "zip")])
 
 
+def test_cells_of_every_type_compare_as_their_text_does():
+    cases = {
+        "widened": ("smallint", 7, "bigint", 7, "unchanged"),
+        "rescaled": ("decimal(5,1)", Decimal(1), "decimal(5,2)", Decimal(1), "rewritten"),
+        "now_decimal": ("int", 1, "decimal(5,2)", Decimal(1), "rewritten"),
+        "now_double": ("float", 0.1, "double", 0.1, "unchanged"),
+        "zero": ("double", -0.0, "double", 0.0, "unchanged"),
+        "nan": ("double", NAN, "double", NAN, "unchanged"),
+        "now_time": ("date", day(1).date(), "timestamp_ntz", day(1), "rewritten"),
+        "later": ("timestamp_ntz", day(1), "timestamp_ntz", day(1, 0, 1), "rewritten"),
+        "flag": ("boolean", False, "boolean", None, "became_null"),
+        "bytes": ("binary", None, "binary", b"", "became_filled"),
+        "map": ("map<int,int>", {1: 2, 3: 4}, "map<int,int>", {3: 4, 1: 2}, "unchanged"),
+    }
+    old_kinds, old_values, kinds, values, outcomes = zip(*cases.values(), strict=True)
+
+    def twice(kinds: tuple, values: tuple):
+        fields = ", ".join(f"{name} {kind}" for name, kind in zip(cases, kinds, strict=True))
+        return table(f"id int, {fields}", [(1, *values)] * 2)
+
+    found = cell_changes(twice(old_kinds, old_values), twice(kinds, values), "id").collect()
+    expected = dict(zip(cases, outcomes, strict=True))
+    assert {row.column_name for row in found if row[expected[row.column_name]] == 1} == set(cases)
+
+
+def test_instants_that_print_alike_are_unchanged(spark, configure):
+    configure("spark.sql.session.timeZone", "Europe/Berlin")
+    before, now = (
+        spark.range(1).withColumn("at", F.lit(f"2025-10-26T0{hour}:30:00Z").cast("timestamp"))
+        for hour in (0, 1)
+    )
+    assert_rows(cell_changes(before, now, "id"), [("at", 1, 0, 1, 0, 0, 0)])
+
+
+def test_ids_that_meet_only_as_doubles_are_ambiguous():
+    before = table("id long, n int", [(2**60, 1), (2**60 + 1, 1)])
+    now = table("id double, n int", [(2.0**60, 1)])
+    assert_rows(cell_changes(before, now, "id"), [("n", 0, 1, 0, 0, 0, 0)])
+
+
+def test_tables_of_ids_alone_have_no_cells():
+    ids = one_column("id int", [1, 1, None])
+    assert_rows(cell_changes(ids, ids, "id"), [])
+
+
 def test_the_widest_gap_between_two_distributions(any_size):
     big = 2**60
     before = table(

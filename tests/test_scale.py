@@ -12,6 +12,7 @@ from plumbline.operators import joins
 from plumbline.operators.checks import check_orphans
 from plumbline.operators.keys import screen_orphans
 from plumbline.operators.ranking import number_rows
+from plumbline.operators.reconciliation import cell_changes
 from plumbline.operators.rich_profile import count_once
 from plumbline.queries import checks, estimates, history, profiling, shop
 from plumbline.scratch import stage, stage_result
@@ -63,6 +64,14 @@ def test_the_orphan_screen_shuffles_once_where_the_check_does_twice(spark, as_if
     assert "Join" not in screened and "Sort" not in screened
 
 
+def test_cells_are_reduced_per_key_and_shuffled_in_their_own_types(spark):
+    rows = spark.range(100).selectExpr("id", "id / 4 AS share", "id > 5 AS flag")
+    before, now = (rows.withColumn("n", F.col("id").cast(kind)) for kind in ("smallint", "int"))
+    plan = executed_plan(cell_changes(before, now, "id"))
+    assert re.search(r"Exchange hashpartitioning\(key.*\n.*partial_min", plan)
+    assert plan.count("hashpartitioning(key") == 1 and "as string" not in plan
+
+
 def test_a_narrowed_read_drops_other_keys_before_it_shuffles(spark, tmp_path):
     rows = spark.range(1_000).withColumn("parent", F.col("id") % 100)
     stored = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
