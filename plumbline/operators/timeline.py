threshold_sweep: join only the rows that can raise an alert

Symptom: Sweeping a 9 MB history wrote and read 47 MB of shuffle.
Evidence: The joins of each run with the one before read 1.47 million rows (42 MB) for a history of 669,423, and the tables' row counts were computed once for each side.
Fix: Hold each row against its predecessor in one narrow ordered pass and leave the passing pairs out of the joins. Repeated and null keys count as before, and the remaining rows are never broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 306 -> 316 s, shuffle 0.54 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.08 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 105 MB; at 6 GB of input CPU 813 -> 750 s, shuffle 3.17 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.46 GB, longest task 9 -> 20 s, peak JVM execution memory of a task 373 -> 302 MB; with hot keys, at 1 GB of input CPU 317 -> 335 s, shuffle 0.54 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.08 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 105 MB.

@@ -3,7 +3,9 @@
 Windows here are partitioned by table or by column, so each holds at most one row per run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,20 +21,57 @@ from plumbline.functions.conditions import (
 )
 from plumbline.functions.exact import Number, exceeds_percent
 from plumbline.functions.times import hours_between, time_literal
-from plumbline.functions.values import record
+from plumbline.functions.values import or_false, record
 from plumbline.operators.drift import COLUMN_REMOVED, TYPE_CHANGED, both, is_all_null, list_failures
 from plumbline.operators.joins import lookup
-from plumbline.operators.runs import newest_runs, run_calendar, table_row_counts, with_baseline
+from plumbline.operators.runs import (
+    BASELINE,
+    newest_runs,
+    run_calendar,
+    table_row_counts,
+    with_baseline,
+)
 from plumbline.operators.tallies import non_null_count
-from plumbline.schemas import COLUMN_KEY
-from plumbline.scratch import Staged
+from plumbline.schemas import COLUMN_KEY, HISTORY_KEY
+from plumbline.scratch import Staged, stage
+
 
+def _with_run_before(
+    rows: DataFrame, calendar: Staged, keys: Sequence[str], how: str, checks: Iterable[Column] = ()
+) -> DataFrame:
+    """Pair the rows of every run with those of the run just before, in one join.
 
-def _with_run_before(rows: DataFrame, calendar: Staged, keys: Sequence[str], how: str) -> DataFrame:
-    """Pair the rows of every run with those of the run just before, in one join."""
+    The join shuffles each row twice, so pairs known to fail none of the ``checks`` are left out.
+    """
     aged = lookup(rows, calendar, "profiled_at").drop("profiled_at")
-    one_later = aged.where(F.col("age") > 1).withColumn("age", F.col("age") - 1)
-    return with_baseline(aged, one_later, how, [*keys, "age"])
+    current, earlier = _suspects(aged, keys, reduce(or_, checks)) if checks else (aged, aged)
+    one_later = earlier.where(F.col("age") > 1).withColumn("age", F.col("age") - 1)
+    return with_baseline(current, one_later, how, [*keys, "age"])
+
+
+def _suspects(aged: DataFrame, keys: Sequence[str], fails: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that may fail against the run before, and those still needed as a baseline.
+
+    One pass in run order holds each row against the one before. That settles nothing where a key
+    is repeated in either run, and a row with a null key follows no other.
+    """
+    series, age = Window.partitionBy(*keys).orderBy(F.desc("age")), F.col("age")
+    follows = reduce(and_, map(F.isnotnull, keys)) & (F.lag(age).over(series) == age + 1)
+    rows_in_both_runs = F.count("*").over(series.rangeBetween(-1, 0))
+    is_repeated = rows_in_both_runs > F.when(follows, 2).otherwise(1)
+    figures = [name for name in aged.columns if name not in (*keys, "age")]
+    before = {BASELINE + name: F.when(follows, F.lag(name).over(series)) for name in figures}
+    next_passes = F.lead(F.col("follows") & ~F.col("is_suspect")).over(series)
+    kept = stage(
+        aged.withColumns({**before, "follows": follows, "is_repeated": is_repeated})
+        .withColumn("is_suspect", or_false(fails) | F.col("is_repeated"))
+        .withColumn("is_baseline", (age > 1) & ~or_false(next_passes))
+        .where("is_suspect OR is_baseline")
+        .select(*aged.columns, "is_suspect", "is_baseline")
+    )
+    # These rows grow with the history, so they are not to be broadcast however small their files.
+    rows, names = kept.rows.hint("merge"), aged.columns
+    return rows.where("is_suspect").select(names), rows.where("is_baseline").select(names)
 
 
 def _too_many_empties(limit_pct: Number) -> Column:
@@ -53,10 +92,14 @@ def threshold_sweep(
     empty_pcts: Sequence[int] = (10, 20, 30, 50),
 ) -> DataFrame:
     """How many alerts, and on how many tables, each threshold would have raised over all runs."""
+    # Empty strings need no baseline, so the highest limit exceeded travels in place of the counts.
+    exceeded = F.array(*(F.when(_too_many_empties(t), t) for t in empty_pcts)).cast("array<int>")
+    columns = history.select(*HISTORY_KEY, "null_pct", F.array_max(exceeded).alias("empty_over"))
     column_checks = {
         **{("null_drift", t): null_spike(*both("null_pct"), t) for t in null_multipliers},
-        **{("empty_strings", t): _too_many_empties(t) for t in empty_pcts},
+        **{("empty_strings", t): F.col("empty_over") >= t for t in empty_pcts},
     }
+    tables = table_row_counts(history).drop("column_count")
     table_checks = {
         ("row_count_anomaly", t): volume_moved(*both("row_count"), t) for t in row_change_pcts
     }
@@ -67,11 +110,12 @@ def threshold_sweep(
             F.when(fails, record(check_type=F.lit(check_type), threshold=F.lit(threshold)))
             for (check_type, threshold), fails in checks.items()
         ]
-        return emit(_with_run_before(rows, calendar, keys, "left"), ["table_name"], candidates)
+        paired = _with_run_before(rows, calendar, keys, "left", checks.values())
+        return emit(paired, ["table_name"], candidates)
 
     counts = (
-        alerts(history, COLUMN_KEY, column_checks)
-        .unionByName(alerts(table_row_counts(history), ["table_name"], table_checks))
+        alerts(columns, COLUMN_KEY, column_checks)
+        .unionByName(alerts(tables, ["table_name"], table_checks))
         .groupBy("check_type", "threshold")
         .agg(
             F.count("*").alias("alert_count"),

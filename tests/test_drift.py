@@ -216,3 +216,34 @@ def test_backfill_and_sweep_judge_each_run_against_the_one_before():
         + [("row_count_anomaly", 20, 2, 1), ("row_count_anomaly", 25, 1, 1)]
         + [("empty_strings", 10, 0, 0)],
     )
+
+
+@pytest.fixture
+def irregular():
+    """A made-up history with repeated keys, null keys and a skipped run."""
+    tables = {
+        "copied": [seen(1, null_pct=1.0)] * 2 + [seen(2, null_pct=5.0)] * 2 + [seen(3)],
+        "disputed": [seen(1, null_pct=pct) for pct in (5.0, 1.0, 5.0)]
+        + [seen(2, null_pct=5.0), seen(3)],
+        "emptied": [seen(1), seen(2), seen(2), seen(3, empty_string_count=40)],
+        "skipped": [seen(1, null_pct=1.0), seen(3, null_pct=9.0, row_count=500)],
+        "nameless": [seen(2, None, null_pct=1.0), seen(3, None, null_pct=9.0)],
+        None: [seen(2), seen(3)],
+        "timeless": [seen(1, profiled_at=None, empty_string_count=60)],
+    }
+    return history(*(row | {"table_name": name} for name, rows in tables.items() for row in rows))
+
+
+def test_sweep_counts_every_pair_of_repeated_rows_and_pairs_no_null_key(irregular, any_size):
+    assert_rows(
+        timeline.threshold_sweep(irregular, (3,), (30,), (50, 30, 40)),
+        [("null_drift", 3, 5, 2), ("row_count_anomaly", 30, 0, 0), ("empty_strings", 30, 3, 2)]
+        + [("empty_strings", 40, 1, 1), ("empty_strings", 50, 1, 1)],
+    )
+
+
+def test_sweep_may_leave_out_empty_strings(broken):
+    assert_rows(
+        timeline.threshold_sweep(broken, (3,), (30,), ()),
+        [("null_drift", 3, 1, 1), ("row_count_anomaly", 30, 1, 1)],
+    )

@@ -4,11 +4,12 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.operators import joins
+from plumbline.operators import joins, runs, timeline
 from plumbline.operators.checks import check_orphans
 from plumbline.operators.keys import screen_orphans
 from plumbline.operators.ranking import number_rows
@@ -17,6 +18,7 @@ from plumbline.operators.rich_profile import count_once
 from plumbline.queries import checks, estimates, history, profiling, shop
 from plumbline.scratch import stage, stage_result
 from plumbline.sources.tables import KeyedTable
+from tests import building
 from tests.comparing import assert_rows
 
 
@@ -72,6 +74,33 @@ def test_cells_are_reduced_per_key_and_shuffled_in_their_own_types(spark):
     assert plan.count("hashpartitioning(key") == 1 and "as string" not in plan
 
 
+@pytest.fixture
+def one_spike() -> DataFrame:
+    """Nine runs of two columns. In the last, one column's null rate and row count jump."""
+    steady = [building.seen(run, name, null_pct=2.0) for name in "ba" for run in range(1, 10)]
+    return building.history(*steady[:-1], building.seen(9, "a", null_pct=50.0, row_count=900))
+
+
+@pytest.fixture
+def joined_rows(monkeypatch) -> list[tuple[int, int]]:
+    """The number of rows on both sides of each join of runs with their baselines."""
+    sizes = []
+
+    def counting(current: DataFrame, baseline: DataFrame, *arguments) -> DataFrame:
+        sizes.append((current.count(), baseline.count()))
+        return runs.with_baseline(current, baseline, *arguments)
+
+    monkeypatch.setattr(timeline, "with_baseline", counting)
+    return sizes
+
+
+def test_a_sweep_joins_only_the_rows_behind_an_alert(one_spike, joined_rows):
+    counts = timeline.threshold_sweep(one_spike)
+    assert counts.where("alert_count = 1").count() == 8
+    assert joined_rows == [(1, 1), (1, 1)]
+    assert executed_plan(counts).count("SortMergeJoin [table_name") == 2
+
+
 def test_a_narrowed_read_drops_other_keys_before_it_shuffles(spark, tmp_path):
     rows = spark.range(1_000).withColumn("parent", F.col("id") % 100)
     stored = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
