@@ -191,6 +191,17 @@ def check_run(current: Run, baseline: Run, limits: Thresholds = DEFAULT_THRESHOL
     return list_failures(with_baseline(current.rows, baseline.rows, "full"), limits)
 
 
+def failure_conditions(limits: Thresholds) -> dict[str, Column]:
+    """By check type, when a profile row that is paired with its baseline fails."""
+    empties = F.col("empty_string_count")
+    return {
+        "null_drift": null_spike(*both("null_pct"), limits.null_multiplier),
+        "row_count_anomaly": volume_moved(*both("row_count"), limits.row_change_pct),
+        "empty_strings": exceeds_percent(empties, non_null_count(), limits.empty_pct),
+        "schema_drift": schema_change() != COLUMN_ADDED,
+    }
+
+
 def list_failures(paired: DataFrame, limits: Thresholds, keep: Sequence[str] = ()) -> DataFrame:
     """Null spikes, volume jumps, empty strings and lost or retyped columns, in one pass.
 
@@ -198,39 +209,35 @@ def list_failures(paired: DataFrame, limits: Thresholds, keep: Sequence[str] = (
     volume jump belongs to the table, so columns that agree on it give one row. The empty-string
     rate is compared before it is rounded.
     """
+    fails = failure_conditions(limits)
 
-    def failure(check_type: str, holds: Column, message: Column, **given: Column) -> Column:
+    def failure(check_type: str, message: Column, **given: Column) -> Column:
         fields = {"column_name": F.col("column_name"), "message": message} | given
-        return F.when(holds, record_of(FAILURE, check_type=check_type, **fields))
+        return F.when(fails[check_type], record_of(FAILURE, check_type=check_type, **fields))
 
     nulls, baseline_nulls = both("null_pct")
     data_type, baseline_type = both("data_type")
     change = volume_change(*both("row_count"))
-    empties = F.col("empty_string_count")
-    empty_rate = percent(empties, non_null_count(), places=1)
+    empty_rate = percent(F.col("empty_string_count"), non_null_count(), places=1)
     candidates = [
         failure(
             "null_drift",
-            null_spike(nulls, baseline_nulls, limits.null_multiplier),
             sentence("Nulls went from %s%% to %s%%", exact_pct(baseline_nulls), exact_pct(nulls)),
             metric=null_growth(nulls, baseline_nulls),
         ),
         failure(
             "row_count_anomaly",
-            volume_moved(*both("row_count"), limits.row_change_pct),
             sentence("The table's size moved by %s%%", change),
             metric=change,
             column_name=F.lit(None),
         ),
         failure(
             "empty_strings",
-            exceeds_percent(empties, non_null_count(), limits.empty_pct),
             sentence("%s%% of the values are empty strings", empty_rate),
             metric=empty_rate,
         ),
         failure(
             "schema_drift",
-            schema_change() != COLUMN_ADDED,
             sentence("This %s column is now %s", baseline_type, F.ifnull(data_type, F.lit("gone"))),
             baseline_type=baseline_type,
             current_type=data_type,

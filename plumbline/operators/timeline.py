@@ -22,7 +22,14 @@ from plumbline.functions.conditions import (
 from plumbline.functions.exact import Number, exceeds_percent
 from plumbline.functions.times import hours_between, time_literal
 from plumbline.functions.values import or_false, record
-from plumbline.operators.drift import COLUMN_REMOVED, TYPE_CHANGED, both, is_all_null, list_failures
+from plumbline.operators.drift import (
+    COLUMN_REMOVED,
+    TYPE_CHANGED,
+    both,
+    failure_conditions,
+    is_all_null,
+    list_failures,
+)
 from plumbline.operators.joins import lookup
 from plumbline.operators.runs import (
     BASELINE,
@@ -33,18 +40,26 @@ from plumbline.operators.runs import (
 )
 from plumbline.operators.tallies import non_null_count
 from plumbline.schemas import COLUMN_KEY, HISTORY_KEY
-from plumbline.scratch import Staged, stage
+from plumbline.scratch import Staged, shuffle_partitions, stage
 
 
 def _with_run_before(
-    rows: DataFrame, calendar: Staged, keys: Sequence[str], how: str, checks: Iterable[Column] = ()
+    rows: DataFrame,
+    calendar: Staged,
+    keys: Sequence[str],
+    how: str,
+    checks: Iterable[Column],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Pair the rows of every run with those of the run just before, in one join.
 
     The join shuffles each row twice, so pairs known to fail none of the ``checks`` are left out.
+    Spark chooses how many tasks join the rest, unless ``tasks`` is given.
     """
     aged = lookup(rows, calendar, "profiled_at").drop("profiled_at")
-    current, earlier = _suspects(aged, keys, reduce(or_, checks)) if checks else (aged, aged)
+    current, earlier = _suspects(aged, keys, reduce(or_, checks))
+    if tasks:
+        current = current.repartition(tasks, *keys, "age")
     one_later = earlier.where(F.col("age") > 1).withColumn("age", F.col("age") - 1)
     return with_baseline(current, one_later, how, [*keys, "age"])
 
@@ -81,7 +96,11 @@ def _too_many_empties(limit_pct: Number) -> Column:
 def drift_backfill(history: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """What the catch-all check would have reported after each run."""
     calendar = run_calendar(history)
-    paired = _with_run_before(history, calendar, COLUMN_KEY, "full")
+    figures = ["data_type", "row_count", "null_count", "null_pct", "empty_string_count"]
+    rows, checks = history.select(*HISTORY_KEY, *figures), failure_conditions(limits).values()
+    # Nearly every pair that is left fails, and a task holds its failures in memory to drop repeats.
+    tasks = shuffle_partitions(history.sparkSession)
+    paired = _with_run_before(rows, calendar, COLUMN_KEY, "full", checks, tasks)
     return list_failures(lookup(paired, calendar, "age"), limits, keep=["profiled_at"])
 
 

@@ -247,3 +247,28 @@ def test_sweep_may_leave_out_empty_strings(broken):
         timeline.threshold_sweep(broken, (3,), (30,), ()),
         [("null_drift", 3, 1, 1), ("row_count_anomaly", 30, 1, 1)],
     )
+
+
+def test_backfill_judges_every_repeated_row_and_pairs_no_null_key(irregular, any_size):
+    found = timeline.drift_backfill(irregular)
+    assert_rows(
+        found.select("profiled_at", "table_name", "column_name", "check_type", "metric"),
+        [
+            (day(2), "copied", "c", "null_drift", 5.0),
+            (day(2), "disputed", "c", "null_drift", 5.0),
+            (day(3), "emptied", "c", "empty_strings", 40.0),
+            (day(2), "skipped", "c", "schema_drift", None),
+            (day(3), "nameless", None, "schema_drift", None),
+            (day(3), None, "c", "schema_drift", None),
+            (None, "timeless", "c", "empty_strings", 60.0),
+        ],
+    )
+
+
+def test_backfill_reports_what_the_catch_all_check_does_under_strict_limits(broken):
+    slight = {"null_pct": 3.0, "row_count": 110, "empty_string_count": 9}
+    rows = broken.union(history(seen(1, null_pct=2.0), seen(2, **slight)))
+    strict = Thresholds(null_multiplier=1.2, row_change_pct=5, empty_pct=5)
+    found = timeline.drift_backfill(rows, strict).drop("profiled_at").collect()
+    assert len(found) == 8
+    assert_rows(found, drift.check_all(rows, strict))

@@ -101,6 +101,14 @@ def test_a_sweep_joins_only_the_rows_behind_an_alert(one_spike, joined_rows):
     assert executed_plan(counts).count("SortMergeJoin [table_name") == 2
 
 
+def test_a_backfill_joins_only_the_rows_behind_a_failure(one_spike, joined_rows):
+    failures = timeline.drift_backfill(one_spike)
+    assert_rows(failures.select("check_type"), [("null_drift",), ("row_count_anomaly",)])
+    assert joined_rows == [(1, 1)]
+    plan = executed_plan(failures)
+    assert plan.count("hashpartitioning(table_name") == 2 and "REPARTITION_BY_NUM" in plan
+
+
 def test_a_narrowed_read_drops_other_keys_before_it_shuffles(spark, tmp_path):
     rows = spark.range(1_000).withColumn("parent", F.col("id") % 100)
     stored = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
